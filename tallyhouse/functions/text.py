@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # Unicode has no white space above the ideographic space, U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -14,6 +14,11 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+def mentions(text: ColumnOrName, word: str) -> Column:
+    """Whether a text contains an ASCII word in any case, even inside another word."""
+    return as_column(text).rlike(rf"(?i)\Q{word}\E")
+
+
 def fingerprint(*names: str) -> Column:
     """A 128-bit digest that stands in for wide columns in shuffles; null if all of them are."""
     document = F.nullif(F.to_json(F.struct(*names), {"ignoreNullFields": "true"}), F.lit("{}"))

@@ -32,7 +32,8 @@ def skew_join(
     left = rows.selectExpr("*", f"{route} AS _route")
     right = lookup.selectExpr("*", f"{route} AS _lookup_route")
     right = right.withColumnsRenamed(dict(zip(keys, twins)))
-    condition = F.expr(" AND ".join([*matches, "_route = _lookup_route"]))
+    # As the leading key, the hash also spares a sort-merge join most comparisons of long keys.
+    condition = F.expr(" AND ".join(["_route = _lookup_route", *matches]))
     return left.join(right, condition, how).drop("_route", "_lookup_route", *twins)
 
 

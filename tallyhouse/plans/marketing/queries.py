@@ -15,10 +15,9 @@ def marketing_roi_by_asin(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing spend shared among child listings instead of repeated for each."""
     tables = Warehouse.in_folder(spark, data_dir)
-    return returns.allocate_spend(tables.costs, tables.products)
+    return returns.allocate_spend(tables.costs, tables.ad_links)
 
 
 def ad_family_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and revenue of each family of listings that are advertised together."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return returns.family_returns(tables.products, tables.costs, tables.sales)
+    return returns.family_returns(Warehouse.in_folder(spark, data_dir))

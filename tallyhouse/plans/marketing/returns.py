@@ -8,10 +8,10 @@ from tallyhouse.functions.numeric import total
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
-from tallyhouse.plans.report.actuals import SALES_DAY, expected, weighted_lines
+from tallyhouse.plans.report.actuals import SALES_DAY, expected, listed_lines, with_weight
 from tallyhouse.plans.report.campaigns import is_marketing_spend
 from tallyhouse.plans.report.marketing import linked_costs
-from tallyhouse.plans.report.products import ad_link_entries, with_product
+from tallyhouse.plans.report.products import with_product
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.sales.trends import net_revenue
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,12 +23,13 @@ def listing_returns(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     As in the report, a parent's cost counts in full for each of its links. The figures are
     additive, so they are totalled straight from the report's inputs.
     """
-    revenue = weighted_lines(tables.sales, tables.products, tables.snapshots, settings).select(
+    lines = listed_lines(tables.sales, tables.products, settings)
+    revenue = with_weight(lines, tables.snapshots).select(
         month_start(SALES_DAY).alias("month"),
         "product_asin",
         (expected("item_revenue_net") * F.col("weight")).alias("net_revenue"),
     )
-    costs = linked_costs(tables.costs, tables.products, settings)
+    costs = linked_costs(tables, settings)
     measures = ("net_revenue", "marketing_cost", "clicks", "conversions_value")
     return (
         stack(revenue, costs.withColumn("month", month_start("period")))
@@ -44,13 +45,13 @@ def listing_returns(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     )
 
 
-def allocate_spend(costs: DataFrame, products: DataFrame) -> DataFrame:
+def allocate_spend(costs: DataFrame, ad_links: DataFrame) -> DataFrame:
     """Each parent's monthly spend split equally among its children, so that totals are kept.
 
     The spend of a parent without children goes to the null listing.
     """
     parent = ["parent_asin", "merchant_customer_id"]
-    children = ad_link_entries(products).select(*parent, "product_asin").dropna().distinct()
+    children = ad_links.select(*parent, "product_asin").dropna().distinct()
     shares = skew_join(children, children.groupBy(parent).count(), parent)
     parent_months = (
         costs.where(is_marketing_spend() & F.col("cost_date").isNotNull())
@@ -68,24 +69,21 @@ def allocate_spend(costs: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def family_returns(products: DataFrame, costs: DataFrame, sales: DataFrame) -> DataFrame:
+def family_returns(tables: Warehouse) -> DataFrame:
     """Spend and revenue per family: all listings that shared parents chain together.
 
     Every code is in one family at most, so nothing is counted twice.
     """
-    links = ad_link_entries(products).select("product_asin", "parent_asin").dropna()
+    links = tables.ad_links.select("product_asin", "parent_asin").dropna()
     families = connected_components(links).toDF("asin", "family_id")
 
-    by_variation = sales.groupBy("item_variation_id").agg(net_revenue())
-    revenue = with_product(by_variation, products, "product_asin")
+    by_variation = tables.sales.groupBy("item_variation_id").agg(net_revenue())
+    revenue = with_product(by_variation, tables.products, "product_asin")
     sums = [total(name).alias(name) for name in ("spend", "net_revenue")]
-    by_code = (
-        stack(costs.where(is_marketing_spend()), revenue.withColumnRenamed("product_asin", "asin"))
-        .groupBy("asin")
-        .agg(*sums)
-    )
+    spend = tables.costs.where(is_marketing_spend())
+    amounts = stack(spend, revenue.withColumnRenamed("product_asin", "asin"))
     return (
-        families.join(by_code, "asin", "left")
+        families.join(amounts.groupBy("asin").agg(*sums), "asin", "left")
         .groupBy("family_id")
         .agg(F.count("*").alias("code_count"), *sums)
     )

@@ -79,7 +79,9 @@ def run_study(days: DataFrame, output: str, ensemble_size: int = ENSEMBLE_SIZE)
             jobs |= {name: partial(model.fit, training) for name, model in estimators.items()}
         results = models.side_by_side(spark, jobs)
     fitted = {name: results.get(name) for name in estimators}
-    findings.model.save(fitted["random_forest"])
+    forest = fitted["random_forest"]
+    findings.model.save(forest)
+    findings.table("importances").replace(models.importances(spark, REVENUE, forest))
     findings.table("scores").replace(_scoreboard(labelled(examples), fitted))
     return findings
 
@@ -166,10 +168,10 @@ def marketing_response(
 def predict_revenue(
     days: DataFrame, model: Model | None, entered: DataFrame | None = None
 ) -> DataFrame:
-    """Predicted revenue for every day, and for ``entered`` rows that give just the features."""
+    """Predicted revenue for every day, and for further rows made by ``REVENUE.entered``."""
     rows = derive_features(days)
     if entered is not None:
-        rows = stack(rows, entered.select(*REVENUE.features))
+        rows = stack(rows, entered)
     return models.predict(REVENUE, REVENUE.examples(rows), predicted_revenue=model).select(
         "row_id", "kind", "held_out", "daily_revenue", "predicted_revenue"
     )

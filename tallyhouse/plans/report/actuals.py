@@ -4,23 +4,30 @@ Money and units are weighted by ``shipping_probability``, so open orders count b
 shipping and cancelled ones not at all.
 """
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, named
 from tallyhouse.functions.dates import period_start
+from tallyhouse.operators.distinct_counts import Distinct, repeat_corrections
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report import dimensions
 from tallyhouse.plans.report.channels import is_consumer_sale, sales_platforms
 from tallyhouse.plans.report.products import master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.snapshots import FEEDS, Feed
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
 
 # Units assumed for a line whose quantity was set to 0 on cancellation.
 UNITS_PER_ZEROED_LINE = 1.04
 
 SALES_DAY = "order_purchased_on"
+CUSTOMER = "customer_surrogate_key"
 
 MEASURES = (
     "avg_available_qty",
@@ -47,11 +54,7 @@ MEASURES = (
     "sales_fee_cost",
 )
 
-# New-customer measures by prefix, with the flag that says "has bought before" at that level.
-_RETURNING_FLAGS = {
-    "global_nc": "is_existing_customer",
-    "channel_nc": "is_existing_customer_channel",
-}
+_LISTING = ("master_id", "product_asin")
 
 
 def expected(amount: ColumnOrName) -> Column:
@@ -69,19 +72,12 @@ def sales_lines(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     launches = master_launches(tables.sales, tables.products, settings.run_date)
     products = dimensions.with_launch_weeks(dimensions.keyed_products(tables.products), launches)
 
-    lines = with_product(
-        reported_sales(tables.sales, settings), tables.products, "master_id", "product_asin"
-    )
-    for feed in FEEDS:
-        readings = _by_sales_day(feed, tables.snapshots)
-        lines = skew_join(lines, readings, [feed.product_column, SALES_DAY], "left")
+    lines = with_product(reported_sales(tables.sales, settings), tables.products, *_LISTING)
+    lines = _with_snapshots(lines, tables.snapshots, Feed.rows)
     # The long descriptions are added last, so that they pass through no further shuffle.
-    lines = with_product(
-        lines.drop("master_id", "product_asin"),
-        products,
-        *dimensions.PRODUCT,
-        *dimensions.LAUNCH_WEEKS,
-    )
+    described = (*dimensions.PRODUCT, *dimensions.LAUNCH_WEEKS)
+    lookup = staged(products.select("item_variation_id", *described), "products")
+    lines = with_product(lines.drop(*_LISTING), lookup, *described)
     return dimensions.with_derived_labels(_classified(lines), SALES_DAY).select(
         "order_id",
         "item_variation_id",
@@ -94,83 +90,90 @@ def sales_lines(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     )
 
 
-def weighted_lines(
-    sales: DataFrame, products: DataFrame, snapshots: DataFrame, settings: ReportSettings
-) -> DataFrame:
-    """Reported lines with their product and a summary of their day's snapshots.
+def listed_lines(sales: DataFrame, products: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Reported lines with their master, listing and ``product_key``."""
+    keyed = dimensions.keyed_products(products)
+    return with_product(reported_sales(sales, settings), keyed, *_LISTING, "product_key")
+
+
+def with_weight(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add a summary of the day's snapshots to listed lines.
 
     A line counts once for each combination of its day's snapshots. It carries that number as its
     ``weight``, so repeated snapshots never multiply rows.
     """
-    keyed = dimensions.keyed_products(products)
-    lines = reported_sales(sales, settings)
-    lines = with_product(lines, keyed, "product_key", "master_id", "product_asin")
-    weight = F.lit(1)
-    for feed in FEEDS:
-        day = [feed.product_column, SALES_DAY]
-        lines = skew_join(lines, _daily_summary(feed, snapshots), day, "left")
-        weight *= F.coalesce(f"{feed.name}_rows", F.lit(1))
-    return lines.withColumn("weight", weight)
+    stock_rows, price_rows = (F.coalesce(f"{feed.name}_rows", F.lit(1)) for feed in FEEDS)
+    summarised = _with_snapshots(lines, snapshots, Feed.daily_summary)
+    return summarised.withColumn("weight", stock_rows * price_rows)
 
 
-def sales_cells(
-    sales: DataFrame, products: DataFrame, snapshots: DataFrame, settings: ReportSettings
-) -> DataFrame:
-    """The sales measures of every report cell."""
-    sums = {name: F.sum(term * F.col("weight")) for name, term in _line_terms().items()}
-    cells = (
-        _classified(weighted_lines(sales, products, snapshots, settings))
-        .withColumn("period", period_start(SALES_DAY))
-        .groupBy(*dimensions.CELL)
-        .agg(*named({**sums, **_reading_means(), **_distinct_counts()}))
+def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The sales measures of every report cell, from listed lines.
+
+    Every measure is expressed through plain sums, so the wide rows are shuffled by cell only once.
+    """
+    counts = _distinct_counts()
+    terms = {
+        **{name: amount * F.col("weight") for name, amount in _line_amounts().items()},
+        **{name: count.occurrence() for name, count in counts.items()},
+        **_reading_terms(),
+    }
+    contributions = stack(
+        _classified(with_weight(lines, snapshots)).select(*dimensions.CELL, *named(terms)),
+        repeat_corrections(_classified(lines), dimensions.CELL, counts),
     )
-    stock = F.col("mean_daily_total_quantity")
+    cells = contributions.groupBy(*dimensions.CELL).agg(*(F.sum(t).alias(t) for t in terms))
+
+    def mean(reading: str) -> Column:
+        return F.try_divide(f"{reading}_sum", f"{reading}_count")
+
+    stock = mean("daily_total_quantity")
     return cells.withColumns(
         {
             "avg_available_qty": F.round(stock),
             "weeks_of_inventory": F.try_divide(F.nullif(stock, F.lit(0.0)) * 100, "items_sold"),
-            "amazon_price": F.col("mean_list_price"),
-            "d2c_price": F.col("mean_list_price_d2c"),
+            "amazon_price": mean("list_price"),
+            "d2c_price": mean("list_price_d2c"),
         }
     ).select(*dimensions.CELL, *MEASURES)
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"brand_name": F.col("order_brand_name"), **sales_platforms()})
-
-
-def _by_sales_day(feed: Feed, snapshots: DataFrame) -> DataFrame:
-    return feed.rows(snapshots).withColumnRenamed("snapshot_date", SALES_DAY)
+    labels = {"period": period_start(SALES_DAY), "brand_name": F.col("order_brand_name")}
+    return lines.withColumns({**labels, **sales_platforms()})
 
 
-def _daily_summary(feed: Feed, snapshots: DataFrame) -> DataFrame:
-    summary = {f"{feed.name}_rows": F.count("*")}
-    for reading in feed.readings:
-        summary |= {f"{reading}_sum": F.sum(reading), f"{reading}_count": F.count(reading)}
-    days = _by_sales_day(feed, snapshots).groupBy(feed.product_column, SALES_DAY)
-    return days.agg(*named(summary))
+def _with_snapshots(
+    lines: DataFrame, snapshots: DataFrame, view: Callable[[Feed, DataFrame], DataFrame]
+) -> DataFrame:
+    """Join each feed by product and exact day. Lines older than all snapshots skip the joins."""
+    day = F.col(SALES_DAY)
+    first_snapshot = snapshots.agg(F.min("snapshot_date")).first()[0] or date.max
+    recent = lines.where(day >= first_snapshot)
+    for feed in FEEDS:
+        readings = view(feed, snapshots).withColumnRenamed("snapshot_date", SALES_DAY)
+        recent = skew_join(recent, readings, [feed.product_column, SALES_DAY], "left")
+    return stack(recent, lines.where(day < first_snapshot))
 
 
-def _reading_means() -> dict[str, Column]:
-    """Means over lines and snapshots; each snapshot counts once per snapshot of the other feed."""
-    means = {}
+def _reading_terms() -> dict[str, Column]:
+    """What a line adds to the means. Each snapshot counts once per snapshot of the other feed."""
+    terms = {}
     for feed in FEEDS:
         repeats = F.col("weight") / F.col(f"{feed.name}_rows")
-        for reading in feed.readings:
-            means[f"mean_{reading}"] = F.try_divide(
-                F.sum(F.col(f"{reading}_sum") * repeats), F.sum(F.col(f"{reading}_count") * repeats)
-            )
-    return means
+        parts = (f"{reading}_{part}" for reading in feed.readings for part in ("sum", "count"))
+        terms |= {name: F.col(name) * repeats for name in parts}
+    return terms
 
 
-def _line_terms() -> dict[str, Column]:
-    """What one line adds to each additive measure."""
+def _line_amounts() -> dict[str, Column]:
+    """What one line adds to each amount of money or units."""
     units = F.col("item_quantity_4er")
     unshipped = 1 - F.col("shipping_probability")
     revenue = {f"{kind}_revenue": expected(f"item_revenue_{kind}") for kind in ("gross", "net")}
     new_customer_revenue = {
-        f"{prefix}_{name}": F.when(~F.col(returning), amount).otherwise(0.0)
-        for prefix, returning in _RETURNING_FLAGS.items()
+        f"{prefix}_{name}": F.when(is_new, amount).otherwise(0.0)
+        for prefix, is_new in _new_customer_tests().items()
         for name, amount in revenue.items()
     }
     cancelled_units = F.when(units == 0, UNITS_PER_ZEROED_LINE).otherwise(units * unshipped)
@@ -187,15 +190,18 @@ def _line_terms() -> dict[str, Column]:
     }
 
 
-def _distinct_counts() -> dict[str, Column]:
-    # With FILTER, the three customer counts share one pass over the distinct customers.
-    new_customers = {
-        prefix: F.expr(f"count(DISTINCT customer_surrogate_key) FILTER (WHERE NOT {returning})")
-        for prefix, returning in _RETURNING_FLAGS.items()
+def _distinct_counts() -> dict[str, Distinct]:
+    return {
+        "orders_plenty_quantity": Distinct("order_id"),
+        "orders_external_quantity": Distinct("order_external_id"),
+        "customers_quantity": Distinct(CUSTOMER),
+        **{name: Distinct(CUSTOMER, is_new) for name, is_new in _new_customer_tests().items()},
     }
+
+
+def _new_customer_tests() -> dict[str, Column]:
+    """Whether the buyer is new to the company or to the channel, by prefix of the measures."""
     return {
-        "orders_plenty_quantity": F.count_distinct("order_id"),
-        "orders_external_quantity": F.count_distinct("order_external_id"),
-        "customers_quantity": F.count_distinct("customer_surrogate_key"),
-        **new_customers,
+        "global_nc": ~F.col("is_existing_customer"),
+        "channel_nc": ~F.col("is_existing_customer_channel"),
     }

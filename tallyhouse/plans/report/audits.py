@@ -7,9 +7,9 @@ from tallyhouse.functions.numeric import total
 from tallyhouse.functions.rules import any_of, fails, first_match
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.campaigns import inclusion_checks
-from tallyhouse.plans.report.products import ad_link_entries
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.snapshots import FEEDS
+from tallyhouse.sources.warehouse import Warehouse
 
 _ACTIVITY = ("spend", "impressions", "clicks", "conversions")
 
@@ -25,16 +25,13 @@ def campaign_exclusions(costs: DataFrame, settings: ReportSettings) -> DataFrame
     )
 
 
-def lookup_fanouts(products: DataFrame, snapshots: DataFrame) -> DataFrame:
+def lookup_fanouts(tables: Warehouse) -> DataFrame:
     """Every lookup key with several entries, each of which counts the matching facts again."""
-    links = ad_link_entries(products).distinct()
+    day, account = F.col("snapshot_date"), F.col("merchant_customer_id")
     return stack(
-        *(
-            _repeated(feed.name, feed.rows(snapshots), feed.product_column, F.col("snapshot_date"))
-            for feed in FEEDS
-        ),
-        _repeated("asin", products, "product_asin", F.lit("")),
-        _repeated("ad_link", links, "parent_asin", F.col("merchant_customer_id")),
+        *(_repeated(f.name, f.rows(tables.snapshots), f.product_column, day) for f in FEEDS),
+        _repeated("asin", tables.products, "product_asin", F.lit("")),
+        _repeated("ad_link", tables.ad_links.distinct(), "parent_asin", account),
     )
 
 

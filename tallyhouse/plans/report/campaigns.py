@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import first_match
+from tallyhouse.functions.text import mentions
 from tallyhouse.plans.report.channels import OTHER
 from tallyhouse.plans.report.settings import ReportSettings
 
@@ -30,7 +31,7 @@ def inclusion_checks(settings: ReportSettings) -> dict[str, Column]:
         "no_spend": F.col("spend") > 0,
         "platform": F.col("cost_platform").isin(*AD_PLATFORMS),
         "no_campaign": campaign.isNotNull(),
-        **{word: ~F.lower(campaign).contains(word) for word in NON_PRODUCT_WORDS},
+        **{word: ~mentions(campaign, word) for word in NON_PRODUCT_WORDS},
     }
 
 

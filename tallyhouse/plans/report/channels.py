@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rule, first_match
+from tallyhouse.functions.text import mentions
 
 OTHER = "Other"
 PARTNER = "Marketplace Partner"
@@ -63,7 +64,7 @@ def sales_platforms() -> dict[str, Column]:
     ]
     levels = (
         # The top level alone also recognises China in lower case.
-        _business(channel, MARKETPLACES, F.lower(channel).contains("china")),
+        _business(channel, MARKETPLACES, mentions(channel, "china")),
         _platform(channel, in_china),
         _outlet(channel, by_storefront, in_china),
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_start
 from tallyhouse.functions.rules import all_of
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.plans.report.campaigns import advertised_business, inclusion_checks
 from tallyhouse.plans.report.dimensions import keyed_products, outside_sales
-from tallyhouse.plans.report.products import ad_link_entries, newest_per_listing
+from tallyhouse.plans.report.products import newest_per_listing
 from tallyhouse.plans.report.settings import ReportSettings
+from tallyhouse.sources.warehouse import Warehouse
 
 # Report measures and the cost columns that they total.
 MEASURES = {
@@ -24,9 +25,7 @@ MEASURES = {
 BOOKED_PLATFORM = "Amazon DE"
 
 
-def linked_costs(
-    costs: DataFrame, products: DataFrame, settings: ReportSettings
-) -> DataFrame:
+def linked_costs(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """Reported costs per period, repeated in full for each listing linked to their parent.
 
     A cost without links appears once, with a null listing. Totals over several listings
@@ -34,7 +33,7 @@ def linked_costs(
     """
     parent = ["parent_asin", "merchant_customer_id"]
     parent_totals = (
-        costs.where(all_of(inclusion_checks(settings).values()))
+        tables.costs.where(all_of(inclusion_checks(settings).values()))
         .withColumnRenamed("asin", "parent_asin")
         .groupBy(
             *parent,
@@ -43,14 +42,14 @@ def linked_costs(
         )
         .agg(*(F.sum(source).alias(name) for name, source in MEASURES.items()))
     )
-    return skew_join(parent_totals, ad_link_entries(products).distinct(), parent, "left")
+    return fan_out_join(parent_totals, tables.ad_links.distinct(), parent)
 
 
-def marketing_cells(costs: DataFrame, products: DataFrame, settings: ReportSettings) -> DataFrame:
+def marketing_cells(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """The marketing measures of every report cell; a listing shows its newest attributes."""
-    listings = newest_per_listing(keyed_products(products), "product_key")
+    listings = newest_per_listing(keyed_products(tables.advertised_products), "product_key")
     cells = (
-        skew_join(linked_costs(costs, products, settings), listings, "product_asin", "left")
+        skew_join(linked_costs(tables, settings), listings, "product_asin", "left")
         .groupBy("period", F.col("brand_asin").alias("brand_name"), "product_key", "main_platform")
         .agg(*(F.sum(name).alias(name) for name in MEASURES))
     )

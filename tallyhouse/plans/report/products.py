@@ -90,9 +90,3 @@ def newest_per_listing(products: DataFrame, *columns: str) -> DataFrame:
         order=[nulls_last("item_created_at"), "item_variation_id"],
     )
     return newest.select("product_asin", *columns)
-
-
-def ad_link_entries(products: DataFrame) -> DataFrame:
-    """One row per ``ad_links`` entry: a child listing with its parent, brand name and account."""
-    entries = products.select("product_asin", F.explode("ad_links").alias("link"))
-    return entries.select("product_asin", "link.*")

@@ -46,15 +46,14 @@ def sales_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_report_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's sales rows: revenue, units, costs, orders, customers, stock and prices."""
     tables = Warehouse.in_folder(spark, data_dir)
-    cells = actuals.sales_cells(tables.sales, tables.products, tables.snapshots, SETTINGS)
-    return report_rows(cells, tables, SETTINGS)
+    lines = actuals.listed_lines(tables.sales, tables.products, SETTINGS)
+    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, SETTINGS)
 
 
 def sales_report_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's marketing rows: clicks, cost and conversions per advertised listing."""
     tables = Warehouse.in_folder(spark, data_dir)
-    cells = marketing.marketing_cells(tables.costs, tables.products, SETTINGS)
-    return report_rows(cells, tables, SETTINGS)
+    return report_rows(marketing.marketing_cells(tables, SETTINGS), tables, SETTINGS)
 
 
 def sales_report_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +119,4 @@ def campaign_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated lookup keys that multiply the report's sales, targets and costs."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return audits.lookup_fanouts(tables.products, tables.snapshots)
+    return audits.lookup_fanouts(Warehouse.in_folder(spark, data_dir))

@@ -16,10 +16,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import local_time, week_label, week_start
+from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.unions import stack
-from tallyhouse.plans.report.actuals import SALES_DAY, reported_sales, sales_cells
+from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, sales_cells
 from tallyhouse.plans.report.dimensions import LAUNCH_WEEKS, label_cells, launch_weeks
 from tallyhouse.plans.report.products import earliest_launch, master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
@@ -58,37 +58,38 @@ class SalesRefresh:
 
         if since is None:
             self.launches.replace(self._launches_in(history), label)
-            self.report.replace(self._rows_of(history), label)
+            self.report.replace(self._rows_of(self._listed(history), self.tables.snapshots), label)
             return True
 
         load = history.where(F.col("loaded_at") >= local_time(since))
         known = self.launches.read(as_of=since.strftime(_LOAD_LABEL))
         self.launches.replace(earliest_launch(stack(known, self._launches_in(load))), label)
 
-        touched = staged(self._in_master_weeks(load).select(_MASTER_WEEK).distinct(), "weeks")
-        recomputed = self._rows_of(self._lines_of(touched, history))
-        self.report.upsert(stack(recomputed, self._relabelled(known, touched)), _MASTER_WEEK, label)
+        touched = staged(self._listed(load).select(_MASTER_WEEK).distinct(), "touched-weeks")
+        changes = stack(self._recomputed(touched, history), self._relabelled(touched, known))
+        self.report.upsert(changes, _MASTER_WEEK, label)
         return True
 
     def _launches_in(self, sales: DataFrame) -> DataFrame:
         return master_launches(sales, self.tables.products, self.settings.run_date)
 
-    def _rows_of(self, sales: DataFrame) -> DataFrame:
-        cells = sales_cells(sales, self.tables.products, self.tables.snapshots, self.settings)
-        return label_cells(cells, self.tables.products, self.launches.read())
+    def _listed(self, sales: DataFrame) -> DataFrame:
+        lines = listed_lines(sales, self.tables.products, self.settings)
+        return lines.withColumn("week_iso", week_label(SALES_DAY))
 
-    def _in_master_weeks(self, sales: DataFrame) -> DataFrame:
-        lines = reported_sales(sales, self.settings).withColumn("week_iso", week_label(SALES_DAY))
-        return with_product(lines, self.tables.products, "master_id")
+    def _rows_of(self, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+        cells = sales_cells(lines, snapshots)
+        return label_cells(cells, self.tables.products, self.launches.read())
 
-    def _lines_of(self, touched: DataFrame, history: DataFrame) -> DataFrame:
-        """The history of the touched weeks. The date bound lets the scan skip older files."""
-        oldest = touched.agg(F.min(week_start("week_iso"))).first()[0]
-        recent = self._in_master_weeks(history.where(F.col(SALES_DAY) >= F.lit(oldest)))
-        lines = skew_join(recent, touched, _MASTER_WEEK, "semi", nulls_match=True)
-        return lines.drop(*_MASTER_WEEK)
+    def _recomputed(self, touched: DataFrame, history: DataFrame) -> DataFrame:
+        """New rows for the touched weeks. The date bound lets the scans skip older files."""
+        oldest = F.lit(touched.agg(F.min("week_iso")).first()[0]).cast("date")
+        lines = self._listed(history.where(F.col(SALES_DAY) >= oldest))
+        lines = staged(skew_join(lines, touched, _MASTER_WEEK, "semi", nulls_match=True), "lines")
+        snapshots = self.tables.snapshots.where(F.col("snapshot_date") >= oldest)
+        return self._rows_of(lines, snapshots)
 
-    def _relabelled(self, known: DataFrame, touched: DataFrame) -> DataFrame:
+    def _relabelled(self, touched: DataFrame, known: DataFrame) -> DataFrame:
         """Stored rows that keep their figures but whose master's launch has moved."""
         before = launch_weeks(known)
         changed = launch_weeks(self.launches.read()).subtract(before)

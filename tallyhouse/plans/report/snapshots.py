@@ -19,6 +19,18 @@ class Feed:
         named = (F.col("feed") == self.name) & F.col(self.product_column).isNotNull()
         return snapshots.where(named).select(self.product_column, "snapshot_date", *self.readings)
 
+    def daily_summary(self, snapshots: DataFrame) -> DataFrame:
+        """One row per product and day: the number of snapshots, and each reading's sum and count."""
+        return (
+            self.rows(snapshots)
+            .groupBy(self.product_column, "snapshot_date")
+            .agg(
+                F.count("*").alias(f"{self.name}_rows"),
+                *(F.sum(reading).alias(f"{reading}_sum") for reading in self.readings),
+                *(F.count(reading).alias(f"{reading}_count") for reading in self.readings),
+            )
+        )
+
 
 INVENTORY = Feed("inventory", "master_id", ("daily_total_quantity",))
 PRICING = Feed("pricing", "product_asin", ("list_price", "list_price_d2c"))

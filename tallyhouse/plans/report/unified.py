@@ -34,7 +34,7 @@ AVERAGES = ("avg_available_qty", "weeks_of_inventory", "amazon_price", "d2c_pric
 def report_rows(cells: DataFrame, tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """Label cells with the products and launch dates that the warehouse holds."""
     launches = master_launches(tables.sales, tables.products, settings.run_date)
-    return label_cells(cells, tables.products, launches)
+    return label_cells(cells, tables.advertised_products, launches)
 
 
 def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
@@ -43,9 +43,10 @@ def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     No two rows are equal, so none has to be removed: each source is grouped by all dimensions,
     only sales rows count orders, and the other two differ in ``data_source``.
     """
+    lines = actuals.listed_lines(tables.sales, tables.products, settings)
     sources = [
-        actuals.sales_cells(tables.sales, tables.products, tables.snapshots, settings),
-        marketing.marketing_cells(tables.costs, tables.products, settings),
+        actuals.sales_cells(lines, tables.snapshots),
+        marketing.marketing_cells(tables, settings),
         targets.target_cells(tables.unit_plans, tables.products, settings),
     ]
     cells = stack_with_zeros(sources, [name for name in MEASURES if name not in AVERAGES])

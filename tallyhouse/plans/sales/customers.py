@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start, period_start, week_label
 from tallyhouse.functions.numeric import total
-from tallyhouse.plans.report.actuals import SALES_DAY, expected
+from tallyhouse.plans.report.actuals import CUSTOMER, SALES_DAY, expected
 from tallyhouse.plans.report.channels import CHANNEL
 
-CUSTOMER = "customer_surrogate_key"
-
 _ESTIMATES = {
     "order_estimate": "order_id",
     "external_order_estimate": "order_external_id",

@@ -52,11 +52,8 @@ class SalesLoader:
         if load_id in self.quarantine.labels():
             return
         checked = with_defect(lines, products).withColumn("copies", F.lit(1).cast("bigint"))
-        is_usable = F.col("outcome").isNull()
-        new, repeats = _split_repeats(checked.where(is_usable), self._known(lines, load_id))
-
+        new, others = _sort_out(checked, self._known(lines, load_id))
         source = F.lit(load_id).alias("load_id")
-        others = stack(checked.where(~is_usable), repeats.withColumn("outcome", F.lit("repeat")))
         self.accepted.append(new.select(*SALES.columns, source), load_id)
         self.quarantine.append(others.select(*SALES.columns, source, "outcome", "copies"), load_id)
 
@@ -78,25 +75,30 @@ class SalesLoader:
         return within_range_of(earlier, lines, SALES_DAY).select(_CONTENT)
 
 
-def _split_repeats(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate the first arrival of every new line from all other arrivals.
+def _sort_out(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Separate the first arrival of every new, usable line from all other rows.
 
-    Nearly all lines are unique, which a hash is enough to prove. Only the few that share their
-    hash with another line are compared column by column.
+    Nearly all lines are usable and unique, which a hash is enough to prove. Only the few others
+    are set aside and compared column by column.
     """
     rows = stack(lines, known).withColumn("digest", F.xxhash64(*_CONTENT))
-    shared = staged(rows.groupBy("digest").count().where("count > 1").drop("count"), "digests")
-    is_arrival = F.col("copies").isNotNull()
+    shared = staged(rows.groupBy("digest").count().where(F.col("count") > 1), "digests")
+    rows = skew_join(rows, shared, "digest", "left")
+    is_arrival, is_usable = F.isnotnull("copies"), F.isnull("outcome")
+    is_plain = is_usable & F.isnull("count")
 
-    def by_arrival(copies: DataFrame) -> DataFrame:
-        return copies.groupBy(*SALES.columns).agg(F.sum("copies").alias("copies"))
+    def collapse(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*SALES.columns, "outcome").agg(F.sum("copies").alias("copies"))
 
-    unique = skew_join(rows.where(is_arrival), shared, "digest", "anti")
-    arrivals = staged(by_arrival(skew_join(rows, shared, "digest", "semi")), "arrivals")
+    doubtful = staged(collapse(rows.where(~is_plain)), "doubtful-lines")
     firsts = (
-        arrivals.groupBy(_CONTENT)
+        doubtful.where(is_usable)
+        .groupBy(_CONTENT)
         .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and(is_arrival).alias("is_new"))
         .where("is_new")
     )
-    repeats = by_arrival(stack(arrivals, firsts.withColumn("copies", F.lit(-1))))
-    return stack(unique, firsts), repeats.where(F.col("copies") > 0)
+    others = collapse(stack(doubtful, firsts.withColumn("copies", F.lit(-1))))
+    return (
+        stack(rows.where(is_plain & is_arrival), firsts),
+        others.where(F.col("copies") > 0).fillna({"outcome": "repeat"}),
+    )

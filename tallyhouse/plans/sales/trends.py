@@ -16,6 +16,7 @@ from tallyhouse.plans.report.actuals import SALES_DAY, expected
 from tallyhouse.plans.report.channels import CHANNEL, sales_platforms
 from tallyhouse.plans.report.products import launch_history, master_launches
 from tallyhouse.plans.report.settings import ReportSettings
+from tallyhouse.sources.scratch import staged
 
 
 def net_revenue() -> Column:
@@ -74,6 +75,7 @@ def launch_curves(sales: DataFrame, products: DataFrame, run_date: date) -> Data
     launched = "calculated_launched_on"
     launches = master_launches(sales, products, run_date).select("master_id", launched)
     variations = skew_join(products.select("item_variation_id", "master_id"), launches, "master_id")
+    variations = staged(variations, "launches")
     weeks = F.floor(F.datediff(SALES_DAY, launched) / 7).cast("int")
     cumulative = running_total("net_revenue", ["master_id"], "weeks_since_launch")
     return (

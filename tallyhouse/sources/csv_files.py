@@ -40,13 +40,12 @@ def read_numbered_csv(
     """Like ``read_csv``, but files without a ``row_id`` get one: from 0, in the files' order."""
     if ROW_ID in map(str.lower, spark.read.csv(path, **_DIALECT).columns):
         return read_csv(spark, path, table, line_breaks)
-    content = Table(table.name, {c: kind for c, kind in table.columns.items() if c != ROW_ID})
     position = {
         "_file": F.col("_metadata.file_path"),
         "_block": F.col("_metadata.file_block_start"),
         "_line": F.monotonically_increasing_id(),
     }
-    rows = read_csv(spark, path, content, line_breaks).withColumns(position)
+    rows = read_csv(spark, path, table.without(ROW_ID), line_breaks).withColumns(position)
     numbered = with_row_number(rows, list(position), ROW_ID)
     return table.conform(numbered.withColumn(ROW_ID, F.col(ROW_ID) - 1))
 

@@ -22,6 +22,11 @@ class Table:
         """The schema in the form that Spark's readers accept."""
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def without(self, *names: str) -> "Table":
+        """The same table with fewer columns."""
+        kept = {column: kind for column, kind in self.columns.items() if column not in names}
+        return Table(self.name, kept)
+
     def require_columns(self, rows: DataFrame) -> None:
         """Raise ``SchemaError`` unless ``rows`` has every declared column."""
         present = {column.lower() for column in rows.columns}

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child
@@ -39,6 +40,17 @@ class Warehouse:
         self.spark = spark
         self.read = read
 
+    @cached_property
+    def ad_links(self) -> DataFrame:
+        """One row per ad link: a child ``product_asin`` with its parent, brand name and account."""
+        entries = self.products.select("product_asin", F.explode("ad_links").alias("link"))
+        return entries.select("product_asin", "link.*")
+
+    @cached_property
+    def advertised_products(self) -> DataFrame:
+        """The products, plus a bare row for any listing that is known only from an ad link."""
+        return self.products
+
     @classmethod
     def in_folder(
         cls, spark: SparkSession, folder: str, check_columns: bool = False

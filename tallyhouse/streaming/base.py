@@ -1,6 +1,5 @@
 """Reading arriving files and running a stream into a stored table."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -10,19 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyhouse.sources.files import FileSystem, child
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.warehouse import Warehouse, table_path
 
 
-def arriving_rows(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files in a folder, present and future, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if FileSystem(spark, path).is_file(path):
-        # A stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = re.sub(r"(.)$", r"[\1]", path)
-    return reader.parquet(path)
+def arriving_tables(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> Warehouse:
+    """The tables of a data folder as streams of their present and future Parquet files."""
+
+    def read(table: Table) -> DataFrame:
+        reader = spark.readStream.schema(table.ddl)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        path = table_path(folder, table)
+        if FileSystem(spark, path).is_file(path):
+            # A stream takes a folder or a pattern, so a single file is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path)
+
+    return Warehouse(spark, read)
 
 
 class StreamJob(ABC):

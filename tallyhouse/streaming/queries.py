@@ -3,49 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.modelling import housing
-from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse, table_path
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.aggregates import latest_stock_job, weekly_sales_job
 from tallyhouse.streaming.alerts import SlowShipmentJob
-from tallyhouse.streaming.base import arriving_rows
+from tallyhouse.streaming.base import arriving_tables
 from tallyhouse.streaming.scoring import HousePricingJob
 from tallyhouse.streaming.totals import AdSpendJob, VendorSpeedJob
 
 
-def _stream(spark: SparkSession, data_dir: str, table: schemas.Table) -> DataFrame:
-    return arriving_rows(spark, table_path(data_dir, table), table)
-
-
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales totals per channel and brand, kept current as order lines arrive."""
-    sales = _stream(spark, data_dir, schemas.SALES)
+    sales = arriving_tables(spark, data_dir).sales
     return weekly_sales_job(sales, scratch_folder(spark, "weekly-sales")).catch_up()
 
 
 def stream_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily marketing totals per platform, from a feed that repeats and delays records."""
-    costs = _stream(spark, data_dir, schemas.COSTS)
+    costs = arriving_tables(spark, data_dir).costs
     return AdSpendJob(costs, scratch_folder(spark, "ad-spend")).catch_up()
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each master product's latest stock, from snapshots that arrive out of order."""
-    snapshots = _stream(spark, data_dir, schemas.SNAPSHOTS)
+    snapshots = arriving_tables(spark, data_dir).snapshots
     return latest_stock_job(snapshots, scratch_folder(spark, "latest-stock")).catch_up()
 
 
 def stream_slow_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on lines that took over seven business days from purchase order to shipment."""
-    purchases = _stream(spark, data_dir, schemas.PURCHASES)
-    shipments = _stream(spark, data_dir, schemas.SHIPMENTS)
-    return SlowShipmentJob(purchases, shipments, scratch_folder(spark, "slow-shipments")).catch_up()
+    arriving = arriving_tables(spark, data_dir)
+    folder = scratch_folder(spark, "slow-shipments")
+    return SlowShipmentJob(arriving.purchases, arriving.shipments, folder).catch_up()
 
 
 def stream_vendor_rolling_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's rolling 30-day shipping speed, kept current as shipments arrive."""
     tables = Warehouse.in_folder(spark, data_dir)
-    shipments = _stream(spark, data_dir, schemas.SHIPMENTS)
+    shipments = arriving_tables(spark, data_dir).shipments
     folder = scratch_folder(spark, "vendor-speed")
     return VendorSpeedJob(shipments, tables.order_lines, tables.purchases, folder).catch_up()
 
@@ -54,5 +49,5 @@ def stream_house_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the housing model, then price the blocks as they arrive."""
     model_path = scratch_folder(spark, "house-model")
     housing.train_model(Warehouse.in_folder(spark, data_dir).housing_blocks, model_path)
-    blocks = _stream(spark, data_dir, schemas.HOUSING_BLOCKS)
+    blocks = arriving_tables(spark, data_dir).housing_blocks
     return HousePricingJob(blocks, model_path, scratch_folder(spark, "house-prices")).catch_up()
