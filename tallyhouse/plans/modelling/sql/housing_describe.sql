@@ -11,7 +11,7 @@ SELECT
     max(value) AS max_value
 FROM (
     SELECT column_name, if(isfinite(cell), cell, NULL) AS value
-    FROM housing_blocks
+    FROM (FROM housing_blocks UNION ALL BY NAME SELECT NULL AS row_id)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id, ocean_proximity))))
 )
 GROUP BY column_name

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import period_start
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import fan_out_join
 from tallyhouse.plans.report.channels import PLAN_TARGET_CHANNELS, plan_platforms
 from tallyhouse.plans.report.dimensions import keyed_products, outside_sales
 from tallyhouse.plans.report.settings import ReportSettings
@@ -32,7 +32,7 @@ def target_cells(unit_plans: DataFrame, products: DataFrame, settings: ReportSet
     )
     variations = keyed_products(products).groupBy("product_asin", "product_key").count()
     cells = (
-        skew_join(planned, variations, "product_asin", "left")
+        fan_out_join(planned, variations, "product_asin")
         .groupBy("period", "brand_name", "product_key", *named(plan_platforms()))
         .agg(F.sum(F.col("units") * F.coalesce("count", F.lit(1))).alias("target_units"))
     )

@@ -49,7 +49,7 @@ class SalesLoader:
         Raises ``SchemaError`` if ``lines`` lacks a column.
         """
         lines = SALES.conform(lines)
-        if load_id in self.quarantine.labels():
+        if self.quarantine.labelled(load_id):
             return
         checked = with_defect(lines, products).withColumn("copies", F.lit(1).cast("bigint"))
         new, others = _sort_out(checked, self._known(lines, load_id))

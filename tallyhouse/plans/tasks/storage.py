@@ -80,7 +80,7 @@ class TaskFile:
 
     def run_session(self, commands: DataFrame, session_id: str) -> None:
         """Load the file, apply commands and save it. A session that was saved is not run again."""
-        if session_id in self.saves.labels():
+        if self.saves.labelled(session_id):
             return
         loaded, has_id = self.tasks(), F.col("task_id").isNotNull()
         saved = loaded.where(has_id)

@@ -37,7 +37,7 @@ class StoredTable(VersionedFolder):
 
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        return self._open([version for version in self.versions() if version.label == label])
+        return self._open(self.labelled(label)[:1])
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -45,7 +45,7 @@ class StoredTable(VersionedFolder):
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows to a table that only grows; a label that is already recorded adds nothing."""
-        if label not in self.labels():
+        if not self.labelled(label):
             self._write(rows, is_full=False, label=label)
 
     def upsert(
@@ -72,8 +72,9 @@ class StoredTable(VersionedFolder):
 
     def compact(self, partition_by: Sequence[str] = ()) -> str:
         """Fold the versions in force into one Parquet folder and return its path."""
-        if len(self.in_force()) != 1:
-            self.replace(self.read(), partition_by=partition_by)
+        versions = self.in_force()
+        if len(versions) != 1:
+            self.replace(self.read(), versions[-1].label, partition_by)
         return self.in_force()[0].path
 
     def expose(self, view_name: str) -> None:

@@ -36,6 +36,7 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path)
         self.files = FileSystem(spark, self.path)
+        self._finished: set[Version] = set()
 
     def commit(self, write: Callable[[str], None], is_full: bool = True, label: str = "") -> None:
         """Let ``write`` fill a new folder, then put it in force under ``label``."""
@@ -45,33 +46,39 @@ class VersionedFolder:
         write(folder)
         self.files.create(child(folder, _MARKER))
 
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        return [v for v in self._attempts() if self.files.exists(child(v.path, _MARKER))]
-
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions())
+        return any(map(self._is_finished, reversed(self._attempts())))
+
+    def labelled(self, label: str) -> list[Version]:
+        """The finished writes with this label; none means that it has not been applied."""
+        return [v for v in self._attempts() if v.label == label and self._is_finished(v)]
 
     def labels(self) -> list[str]:
         """The labels of finished writes, oldest first: the record of what has been applied."""
-        return [version.label for version in self.versions() if version.label]
+        finished = (v.label for v in self._attempts() if v.label and self._is_finished(v))
+        return list(dict.fromkeys(finished))
 
     def in_force(self, as_of: str | None = None) -> list[Version]:
         """The last full version and those after it, now or as of the write labelled ``as_of``."""
-        current: list[Version] = []
-        wanted: list[Version] = []
-        for version in self.versions():
-            current = [version] if version.is_full else [*current, version]
-            if as_of in (None, version.label):
-                wanted = current
-        return wanted
+        newest_first: list[Version] = []
+        for version in filter(self._is_finished, reversed(self._attempts())):
+            if newest_first or as_of in (None, version.label):
+                newest_first.append(version)
+                if version.is_full:
+                    break
+        return newest_first[::-1]
 
     def superseded(self) -> list[str]:
         """Folders older than every version in force, which a retention job may remove."""
         current = self.in_force()
         return [v.path for v in self._attempts() if current and v.number < current[0].number]
 
+    def _is_finished(self, version: Version) -> bool:
+        if version not in self._finished and self.files.exists(child(version.path, _MARKER)):
+            self._finished.add(version)
+        return version in self._finished
+
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self.files.names_in(self.path)))
         return sorted(

@@ -20,11 +20,11 @@ class Ledger:
 
     def admit(self, rows: DataFrame, label: str) -> DataFrame:
         """Store and return the rows not seen before; a repeated label returns the same rows."""
-        if label not in self.table.labels():
+        if not self.table.labelled(label):
             unseen = rows.distinct()
             if self.table.exists():
                 unseen = unseen.subtract(self.near(rows))
-            self.table.append(unseen, label)
+            self.table.append(unseen.sortWithinPartitions(self.range_column), label)
         return self.table.appended(label)
 
     def near(self, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhouse.streaming.ledger import Ledger
 
 def add_to_totals(table: StoredTable, amounts: DataFrame, keys: Sequence[str], label: str) -> None:
     """Add ``amounts`` to the table's rows with the same keys, unless ``label`` has been added."""
-    if label in table.labels():
+    if table.labelled(label):
         return
     stored = table.read_if_any()
     if stored is not None:

@@ -22,3 +22,24 @@ def test_query_matches_its_statement_on_awkward_rows(awkward_data, name):
 def test_main_jobs_match_their_statement_on_the_sample_tables(spark, sample_data, name):
     folder = str(sample_data / "sf0.01")
     assert_same_rows(QUERIES[name](spark, folder), run_sql(statement(name), folder))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_report_refresh",
+        "sales_load_validation",
+        "ad_family_returns",
+        "lead_time_weekly_backfill",
+        "fulfillment_report",
+        "item_sales_velocity",
+        "housing_column_profile",
+        "housing_correlation_matrix",
+        "housing_describe",
+        "housing_one_hot",
+        "shop_histograms",
+        "stream_vendor_rolling_days",
+    ],
+)
+def test_jobs_with_several_steps_cope_with_empty_tables(data, name):
+    assert_same_rows(data.query(name), run_sql(statement(name), data.path))
