@@ -73,7 +73,7 @@ def quote_shop(spark: SparkSession, args: Arguments) -> None:
 
 @command(_table_or_csv, _STUDY, _TREES)
 def house_study(spark: SparkSession, args: Arguments) -> None:
-    """Explore housing blocks, then fit, save and judge the price model."""
+    """Explore housing blocks, then fit, save and test the price model."""
     findings = housing.run_study(_rows(spark, args, HOUSING_BLOCKS), args.study, args.trees)
     findings.table("scores").read().show()
 

@@ -97,7 +97,8 @@ def warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def settings_from(args: Arguments, kind: type[Settings]) -> Settings:
     """A settings object filled from the options that are named like its fields."""
-    return kind(**{field.name: vars(args)[field.name] for field in fields(kind) if field.name in args})
+    names = {field.name for field in fields(kind)}
+    return kind(**{name: value for name, value in vars(args).items() if name in names})
 
 
 def announce(table: StoredTable, args: Arguments) -> None:

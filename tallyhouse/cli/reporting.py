@@ -69,7 +69,7 @@ def dashboard_extract(spark: SparkSession, args: Arguments) -> None:
     source_options,
     output_options,
     option("--forecast", "CSV file or folder with the forecast", required=True),
-    option("--years", "years to cover", type=int, nargs=2, metavar=("FIRST", "LAST"), required=True),
+    option("--years", "first and last year", type=int, nargs=2, metavar="YEAR", required=True),
 )
 def forecast_vs_sales(spark: SparkSession, args: Arguments) -> None:
     """Set the dashboard's monthly sales against a forecast file."""

@@ -37,6 +37,16 @@ def total(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def sums(names: Iterable[str]) -> list[Column]:
+    """The sum of each named column under its own name; null without terms."""
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+
+
+def totals(names: Iterable[str]) -> list[Column]:
+    """The ``total`` of each named column under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def whole_mean(value_sum: ColumnOrName, value_count: ColumnOrName) -> Column:
     """The mean of whole numbers cut toward zero (-3.5 gives -3); null without values."""
     divisor = F.nullif(as_column(value_count), F.lit(0))

@@ -1,3 +1,3 @@
 -- Order lines that are confirmed sales.
 FROM ordr_item
-WHERE ordr_type_id = 'ordr' AND NOT list_contains(['CNCL', 'AWAIT', 'APPR'], ordr_item_status_id)
+WHERE ordr_type_id = 'ordr' AND ordr_item_status_id NOT IN ('CNCL', 'AWAIT', 'APPR')

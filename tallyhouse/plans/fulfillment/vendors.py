@@ -44,14 +44,15 @@ def slowing_vendors(ship_days: DataFrame, look_back: LookBack) -> DataFrame:
     days, shipped_on = F.col("business_days"), day_of("shipped_at")
     middle = look_back.start.date()
     first, end = middle - timedelta(days=look_back.days), look_back.run_time.date()
-    periods = {"earlier": shipped_on < middle, "recent": shipped_on >= middle}
+    is_recent = shipped_on >= middle
+    periods = {"earlier": F.when(~is_recent, days), "recent": F.when(is_recent, days)}
     return (
         _measured(ship_days)
         .where((shipped_on >= first) & (shipped_on < end))
         .groupBy(VENDOR)
         .agg(
-            *(F.count_if(test).alias(f"{name}_lines") for name, test in periods.items()),
-            *(F.avg(F.when(test, days)).alias(f"{name}_avg_days") for name, test in periods.items()),
+            *(F.count(values).alias(f"{name}_lines") for name, values in periods.items()),
+            *(F.avg(values).alias(f"{name}_avg_days") for name, values in periods.items()),
         )
         .withColumn("increase_days", F.col("recent_avg_days") - F.col("earlier_avg_days"))
         .where(F.col("increase_days") > 0)

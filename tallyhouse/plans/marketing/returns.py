@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.numeric import total
+from tallyhouse.functions.numeric import totals
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
@@ -34,7 +34,7 @@ def listing_returns(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     return (
         stack(revenue, costs.withColumn("month", month_start("period")))
         .groupBy("month", "product_asin")
-        .agg(*(total(name).alias(name) for name in measures))
+        .agg(*totals(measures))
         .select(
             month_label("month").alias("year_month"),
             "product_asin",
@@ -79,7 +79,7 @@ def family_returns(tables: Warehouse) -> DataFrame:
 
     by_variation = tables.sales.groupBy("item_variation_id").agg(net_revenue())
     revenue = with_product(by_variation, tables.products, "product_asin")
-    sums = [total(name).alias(name) for name in ("spend", "net_revenue")]
+    sums = totals(["spend", "net_revenue"])
     spend = tables.costs.where(is_marketing_spend())
     amounts = stack(spend, revenue.withColumnRenamed("product_asin", "asin"))
     return (

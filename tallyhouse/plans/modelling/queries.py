@@ -43,7 +43,7 @@ def shop_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the model's features on usable days, to judge whether an input is sensible."""
+    """Statistics of the model's features on usable days, to tell whether an input is sensible."""
     usable = labelled(shop.examples_of(_days(spark, data_dir)))
     return profiling.describe(usable, shop.REVENUE.features)
 

@@ -75,10 +75,9 @@ def run_study(days: DataFrame, output: str, ensemble_size: int = ENSEMBLE_SIZE)
     estimators = candidates(ensemble_size)
     with REVENUE.training_rows(examples) as training:
         jobs = findings.exploration_jobs(REVENUE, days, derive_features(days), examples)
-        if training is not None:
-            jobs |= {name: partial(model.fit, training) for name, model in estimators.items()}
+        jobs |= {name: partial(models.fit_to, training, kind) for name, kind in estimators.items()}
         results = models.side_by_side(spark, jobs)
-    fitted = {name: results.get(name) for name in estimators}
+    fitted = {name: results[name] for name in estimators}
     forest = fitted["random_forest"]
     findings.model.save(forest)
     findings.table("importances").replace(models.importances(spark, REVENUE, forest))

@@ -12,8 +12,11 @@ WITH cells AS (
 ), present AS (
     SELECT
         *,
-        if(data_type = 'double', if(cell SIMILAR TO '-?nan', NULL, if(cell = '-0.0', '0.0', cell)), cell)
-            AS value
+        CASE
+            WHEN data_type = 'double' AND cell IN ('nan', '-nan') THEN NULL
+            WHEN data_type = 'double' AND cell = '-0.0' THEN '0.0'
+            ELSE cell
+        END AS value
     FROM layout LEFT JOIN cells USING (column_name)
 )
 SELECT

@@ -6,12 +6,14 @@ shipping and cancelled ones not at all.
 
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, named
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import period_start
+from tallyhouse.functions.numeric import sums
 from tallyhouse.operators.distinct_counts import Distinct, repeat_corrections
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.unions import stack
@@ -19,7 +21,7 @@ from tallyhouse.plans.report import dimensions
 from tallyhouse.plans.report.channels import is_consumer_sale, sales_platforms
 from tallyhouse.plans.report.products import master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.plans.report.snapshots import FEEDS, Feed
+from tallyhouse.plans.report.snapshots import FEEDS, INVENTORY, PRICING, Feed
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -112,30 +114,17 @@ def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Every measure is expressed through plain sums, so the wide rows are shuffled by cell only once.
     """
-    counts = _distinct_counts()
-    terms = {
-        **{name: amount * F.col("weight") for name, amount in _line_amounts().items()},
-        **{name: count.occurrence() for name, count in counts.items()},
-        **_reading_terms(),
-    }
+    weighted, terms = _classified(with_weight(lines, snapshots)), _line_terms()
     contributions = stack(
-        _classified(with_weight(lines, snapshots)).select(*dimensions.CELL, *named(terms)),
-        repeat_corrections(_classified(lines), dimensions.CELL, counts),
+        weighted.withColumns(terms).select(*dimensions.CELL, *terms),
+        repeat_corrections(_classified(lines), dimensions.CELL, _distinct_counts()),
+    )
+    return (
+        contributions.groupBy(*dimensions.CELL)
+        .agg(*sums(terms))
+        .withColumns(_averages())
+        .select(*dimensions.CELL, *MEASURES)
     )
-    cells = contributions.groupBy(*dimensions.CELL).agg(*(F.sum(t).alias(t) for t in terms))
-
-    def mean(reading: str) -> Column:
-        return F.try_divide(f"{reading}_sum", f"{reading}_count")
-
-    stock = mean("daily_total_quantity")
-    return cells.withColumns(
-        {
-            "avg_available_qty": F.round(stock),
-            "weeks_of_inventory": F.try_divide(F.nullif(stock, F.lit(0.0)) * 100, "items_sold"),
-            "amazon_price": mean("list_price"),
-            "d2c_price": mean("list_price_d2c"),
-        }
-    ).select(*dimensions.CELL, *MEASURES)
 
 
 def _classified(lines: DataFrame) -> DataFrame:
@@ -156,6 +145,29 @@ def _with_snapshots(
     return stack(recent, lines.where(day < first_snapshot))
 
 
+@cache
+def _line_terms() -> dict[str, Column]:
+    """Everything that is summed per cell."""
+    return {
+        **{name: amount * F.col("weight") for name, amount in _line_amounts().items()},
+        **{name: count.occurrence() for name, count in _distinct_counts().items()},
+        **_reading_terms(),
+    }
+
+
+def _averages() -> dict[str, Column]:
+    stock, marketplace_price, shop_price = (
+        F.try_divide(f"{reading}_sum", f"{reading}_count")
+        for reading in (*INVENTORY.readings, *PRICING.readings)
+    )
+    return {
+        "avg_available_qty": F.round(stock),
+        "weeks_of_inventory": F.try_divide(F.nullif(stock, F.lit(0.0)) * 100, "items_sold"),
+        "amazon_price": marketplace_price,
+        "d2c_price": shop_price,
+    }
+
+
 def _reading_terms() -> dict[str, Column]:
     """What a line adds to the means. Each snapshot counts once per snapshot of the other feed."""
     terms = {}

@@ -3,6 +3,8 @@
 Names match exactly, the first fitting rule wins, and whatever fits no rule is 'Other'.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,11 +51,13 @@ STOREFRONT = "order_referrer_name"
 PLATFORM_LEVELS = ("main_platform", "platform_detailed", "platform_detailed_country")
 
 
+@cache
 def is_consumer_sale() -> Column:
     """Whether a sales row comes from a webshop or a marketplace."""
     return F.col(CHANNEL).isin(*WEBSHOPS, *MARKETPLACES)
 
 
+@cache
 def sales_platforms() -> dict[str, Column]:
     """The three platform levels of a sales row."""
     channel, storefront = F.col(CHANNEL), F.col(STOREFRONT)

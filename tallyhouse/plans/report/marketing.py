@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_start
+from tallyhouse.functions.numeric import sums
 from tallyhouse.functions.rules import all_of
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.plans.report.campaigns import advertised_business, inclusion_checks
@@ -51,7 +52,7 @@ def marketing_cells(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     cells = (
         skew_join(linked_costs(tables, settings), listings, "product_asin", "left")
         .groupBy("period", F.col("brand_asin").alias("brand_name"), "product_key", "main_platform")
-        .agg(*(F.sum(name).alias(name) for name in MEASURES))
+        .agg(*sums(MEASURES))
     )
     platform = F.lit(BOOKED_PLATFORM)
     return outside_sales(cells, "marketing_costs").withColumns(

@@ -4,6 +4,7 @@ A master product has several listings (ASINs), and a listing several variations.
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFra
     return skew_join(rows, lookup, "item_variation_id", "left")
 
 
+@cache
 def overstocked_flag() -> Column:
     """1 if ``brand_name`` and ``product_asin`` are on the overstock lists, else 0."""
     return flag(

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, sales_cells
 from tallyhouse.plans.report.dimensions import LAUNCH_WEEKS, label_cells, launch_weeks
-from tallyhouse.plans.report.products import earliest_launch, master_launches, with_product
+from tallyhouse.plans.report.products import earliest_launch, master_launches
 from tallyhouse.plans.report.settings import ReportSettings
+from tallyhouse.plans.report.snapshots import FEEDS
 from tallyhouse.sources.files import child
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored import StoredTable
@@ -87,12 +89,14 @@ class SalesRefresh:
         lines = self._listed(history.where(F.col(SALES_DAY) >= oldest))
         lines = staged(skew_join(lines, touched, _MASTER_WEEK, "semi", nulls_match=True), "lines")
         snapshots = self.tables.snapshots.where(F.col("snapshot_date") >= oldest)
-        return self._rows_of(lines, snapshots)
+        days = lines.withColumnRenamed(SALES_DAY, "snapshot_date")
+        return self._rows_of(lines, stack(*(feed.on_days(snapshots, days) for feed in FEEDS)))
 
     def _relabelled(self, touched: DataFrame, known: DataFrame) -> DataFrame:
         """Stored rows that keep their figures but whose master's launch has moved."""
         before = launch_weeks(known)
         changed = launch_weeks(self.launches.read()).subtract(before)
-        moved = changed.join(before, "master_id", "semi")
-        rows = skew_join(self.report.read().drop(*LAUNCH_WEEKS), moved, "master_id")
+        moved = staged(changed.join(before, "master_id", "semi"), "moved-launches")
+        stored = within_range_of(self.report.read(), moved, "master_id")
+        rows = skew_join(stored.drop(*LAUNCH_WEEKS), moved, "master_id")
         return skew_join(rows, touched, _MASTER_WEEK, "anti")

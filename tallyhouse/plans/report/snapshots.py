@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_join
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -19,8 +21,14 @@ class Feed:
         named = (F.col("feed") == self.name) & F.col(self.product_column).isNotNull()
         return snapshots.where(named).select(self.product_column, "snapshot_date", *self.readings)
 
+    def on_days(self, snapshots: DataFrame, days: DataFrame) -> DataFrame:
+        """This feed's snapshots, whole, for the products and dates that occur in ``days``."""
+        own = snapshots.where(F.col("feed") == self.name)
+        day = [self.product_column, "snapshot_date"]
+        return skew_join(own, days.select(day).distinct(), day, "semi")
+
     def daily_summary(self, snapshots: DataFrame) -> DataFrame:
-        """One row per product and day: the number of snapshots, and each reading's sum and count."""
+        """Per product and day: the number of snapshots, and each reading's sum and count."""
         return (
             self.rows(snapshots)
             .groupBy(self.product_column, "snapshot_date")

@@ -1,5 +1,5 @@
 -- All cost records by platform and reason.
--- uses: judged_costs
+-- uses: screened_costs
 SELECT
     cost_platform,
     reason,
@@ -7,5 +7,5 @@ SELECT
     count(*) FILTER (spend <> 0 OR impressions <> 0 OR clicks <> 0 OR conversions <> 0)
         AS active_rows,
     coalesce(sum(spend), 0) AS spend
-FROM judged_costs
+FROM screened_costs
 GROUP BY ALL

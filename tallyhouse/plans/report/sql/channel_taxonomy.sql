@@ -1,33 +1,33 @@
 -- Every channel and storefront with its three platform levels and its number of lines.
--- uses: storefront_countries
+-- uses: consumer_channels, storefront_countries
+WITH outlets AS (
+    SELECT
+        order_referrer_grouping AS channel,
+        order_referrer_name AS storefront,
+        if(channel = 'B2B', channel, if(contains(channel, 'China'), 'China', 'Other')) AS remainder,
+        count(*) AS line_count
+    FROM dm_fact_sales_b2c
+    GROUP BY channel, storefront
+)
 SELECT
-    g AS order_referrer_grouping,
-    n AS order_referrer_name,
+    channel AS order_referrer_grouping,
+    storefront AS order_referrer_name,
     coalesce(
-        if(webshop, 'D2C', NULL),
-        if(g SIMILAR TO 'Amazon( (DE|ES|IT|FR|NL|SE|PL))?|Pan-EU|Marketplace Partner', 'Marketplace', NULL),
-        if(g = 'B2B', 'B2B-Retail', NULL),
-        if(contains(lower(g), 'china'), 'China', 'Other')
+        business,
+        if(channel = 'B2B', 'B2B-Retail', NULL),
+        if(contains(lower(channel), 'china'), 'China', 'Other')
     ) AS main_platform,
     coalesce(
-        if(webshop OR g = 'Marketplace Partner', g, NULL),
-        if(starts_with(g, 'Amazon'), if(g SIMILAR TO 'Amazon( DE)?', 'Amazon DE', 'Amazon Pan-EU'), NULL),
-        remainder
+        if(business = 'D2C' OR channel IN ('Amazon DE', 'Marketplace Partner'), channel, NULL),
+        if(channel = 'Amazon', 'Amazon DE', NULL),
+        if(starts_with(channel, 'Amazon'), 'Amazon Pan-EU', remainder)
     ) AS platform_detailed,
     coalesce(
-        if(webshop, g, NULL),
+        if(business = 'D2C', channel, NULL),
         'Amazon ' || country,
-        if(n = 'Marketplace Partner', n, remainder)
+        if(storefront = 'Marketplace Partner', storefront, remainder)
     ) AS platform_detailed_country,
     line_count
-FROM (
-    SELECT
-        order_referrer_grouping AS g,
-        order_referrer_name AS n,
-        g SIMILAR TO 'Webshop Country[12]' AS webshop,
-        if(g = 'B2B', g, if(contains(g, 'China'), 'China', 'Other')) AS remainder,
-        count(*) AS line_count
-    FROM dm_fact_sales_b2c
-    GROUP BY g, n
-)
-LEFT JOIN storefront_countries ON storefront = n
+FROM outlets
+LEFT JOIN consumer_channels USING (channel)
+LEFT JOIN storefront_countries USING (storefront)

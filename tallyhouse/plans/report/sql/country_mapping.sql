@@ -1,12 +1,12 @@
 -- The country code of every channel and storefront.
--- uses: storefront_countries
+-- uses: channel_taxonomy, storefront_countries
 SELECT
-    g AS order_referrer_grouping,
-    n AS order_referrer_name,
+    order_referrer_grouping,
+    order_referrer_name,
     coalesce(
-        if(g SIMILAR TO 'Webshop Country[12]|Shopify' OR n SIMILAR TO 'Amazon|Marketplace Partner', 'DE', country),
-        if(g = 'B2B', 'DE', NULL),
-        if(contains(g, 'China'), 'CH', 'Other')
+        if(main_platform = 'D2C' OR order_referrer_grouping = 'Shopify', 'DE', country),
+        if(order_referrer_name IN ('Amazon', 'Marketplace Partner'), 'DE', NULL),
+        if(order_referrer_grouping = 'B2B', 'DE', NULL),
+        if(contains(order_referrer_grouping, 'China'), 'CH', 'Other')
     ) AS country_code
-FROM (SELECT DISTINCT order_referrer_grouping AS g, order_referrer_name AS n FROM dm_fact_sales_b2c)
-LEFT JOIN storefront_countries ON storefront = n
+FROM channel_taxonomy LEFT JOIN storefront_countries ON storefront = order_referrer_name

@@ -1,28 +1,24 @@
 -- Every channel of the unit plans with its three platform levels and its number of rows.
-SELECT
-    c AS sales_channel,
-    coalesce(
-        if(c SIMILAR TO 'Webshop Country[12]', 'D2C', NULL),
-        if(c SIMILAR TO 'Amazon (DE|ES|FR|IT)|Marketplace Partner|Pan-EU', 'Marketplace', NULL),
-        if(c = 'B2B', 'B2B-Retail', remainder)
-    ) AS main_platform,
-    coalesce(
-        kept,
-        if(c = 'Amazon', 'Amazon DE', NULL),
-        if(starts_with(c, 'Amazon'), 'Amazon Pan-EU', remainder)
-    ) AS platform_detailed,
-    coalesce(
-        kept,
-        if(c = 'Amazon IT', c, NULL),
-        if(c = 'Amazon SP', 'Amazon ES', remainder)
-    ) AS platform_detailed_country,
-    plan_rows
-FROM (
-    SELECT
-        sales_channel AS c,
-        if(c SIMILAR TO 'Webshop Country[12]|Marketplace Partner|B2B|Amazon DE', c, NULL) AS kept,
-        if(c = 'TMALL', 'China', 'Other') AS remainder,
-        count(*) AS plan_rows
-    FROM planned_sold_units
-    GROUP BY c
+WITH known(sales_channel, business, platform, country) AS (VALUES
+    ('Webshop Country1', 'D2C', 'Webshop Country1', 'Webshop Country1'),
+    ('Webshop Country2', 'D2C', 'Webshop Country2', 'Webshop Country2'),
+    ('Amazon', 'Other', 'Amazon DE', 'Other'),
+    ('Amazon DE', 'Marketplace', 'Amazon DE', 'Amazon DE'),
+    ('Amazon ES', 'Marketplace', 'Amazon Pan-EU', 'Other'),
+    ('Amazon FR', 'Marketplace', 'Amazon Pan-EU', 'Other'),
+    ('Amazon IT', 'Marketplace', 'Amazon Pan-EU', 'Amazon IT'),
+    ('Amazon SP', 'Other', 'Amazon Pan-EU', 'Amazon ES'),
+    ('Marketplace Partner', 'Marketplace', 'Marketplace Partner', 'Marketplace Partner'),
+    ('Pan-EU', 'Marketplace', 'Other', 'Other'),
+    ('B2B', 'B2B-Retail', 'B2B', 'B2B'),
+    ('TMALL', 'China', 'China', 'China')
 )
+SELECT
+    sales_channel,
+    coalesce(business, 'Other') AS main_platform,
+    coalesce(platform, if(starts_with(sales_channel, 'Amazon'), 'Amazon Pan-EU', 'Other'))
+        AS platform_detailed,
+    coalesce(country, 'Other') AS platform_detailed_country,
+    count(*) AS plan_rows
+FROM planned_sold_units LEFT JOIN known USING (sales_channel)
+GROUP BY ALL

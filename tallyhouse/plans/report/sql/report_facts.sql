@@ -1,5 +1,5 @@
 -- Every sales line, linked cost and target that the report counts, with its dimensions as `dims`.
--- uses: consumer_sales, judged_costs, distinct_ad_links, newest_variations
+-- uses: consumer_sales, screened_costs, distinct_ad_links, newest_variations
 -- uses: plan_channel_taxonomy, report_calendar, launch_dates, overstocked_listings
 WITH facts AS (
     SELECT 'sale' AS fact, order_purchased_on AS report_date, order_brand_name AS brand_name, *
@@ -12,7 +12,7 @@ WITH facts AS (
         if(cost_platform = 'AMAZON', 'Marketplace', 'D2C') AS main_platform,
         'Amazon DE' AS platform_detailed, platform_detailed AS platform_detailed_country,
         clicks, impressions, spend, conversions, conversions_value
-    FROM judged_costs AS c
+    FROM screened_costs AS c
     LEFT JOIN distinct_ad_links AS l
         ON l.parent_asin = c.asin AND l.merchant_customer_id = c.merchant_customer_id
     LEFT JOIN newest_variations AS v ON v.product_asin = l.product_asin
@@ -26,7 +26,10 @@ WITH facts AS (
     JOIN plan_channel_taxonomy USING (sales_channel)
     LEFT JOIN dim_products AS v ON v.product_asin = u.asin
     WHERE plan_version = '2024-05-17' AND plan_date < DATE '2024-10-01'
-        AND sales_channel SIMILAR TO 'Amazon (DE|ES)|Webshop Country[12]|Marketplace Partner'
+        AND sales_channel IN (
+            -- The channels that carry targets.
+            'Amazon DE', 'Amazon ES', 'Webshop Country1', 'Webshop Country2', 'Marketplace Partner'
+        )
 )
 SELECT
     facts.*,

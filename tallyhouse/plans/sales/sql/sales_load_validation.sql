@@ -1,7 +1,7 @@
 -- Sales rows counted by day of arrival and by what loading makes of them.
 WITH lines AS (
     SELECT *, row(*COLUMNS(* EXCLUDE (loaded_at))) AS content FROM dm_fact_sales_b2c
-), judged AS (
+), screened AS (
     SELECT
         loaded_at::DATE AS load_date,
         CASE
@@ -16,4 +16,4 @@ WITH lines AS (
         END AS outcome
     FROM lines
 )
-SELECT *, count(*) AS line_count FROM judged GROUP BY ALL
+SELECT *, count(*) AS line_count FROM screened GROUP BY ALL

@@ -53,7 +53,7 @@ def read_numbered_csv(
 def load_csv(
     spark: SparkSession, path: str, table: Table, output: str, line_breaks: bool = True
 ) -> StoredTable:
-    """Parse CSV files once into a typed table. If any file is refused, ``output`` stays as it is."""
+    """Parse CSV files once into a typed table. A refused file leaves ``output`` as it was."""
     loaded = StoredTable(spark, output)
     loaded.replace(read_numbered_csv(spark, path, table, line_breaks))
     return loaded

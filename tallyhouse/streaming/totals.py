@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import business_days, day_of
-from tallyhouse.functions.numeric import total
+from tallyhouse.functions.numeric import sums, totals
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.unions import stack
@@ -26,9 +26,9 @@ def add_to_totals(table: StoredTable, amounts: DataFrame, keys: Sequence[str], l
     stored = table.read_if_any()
     if stored is not None:
         amounts = checkpointed(amounts)
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
+        measures = [name for name in amounts.columns if name not in keys]
         earlier = skew_join(stored, amounts, keys, "semi", nulls_match=True)
-        amounts = stack(amounts, earlier).groupBy(*keys).agg(*sums)
+        amounts = stack(amounts, earlier).groupBy(*keys).agg(*sums(measures))
     table.upsert(amounts, keys, label)
 
 
@@ -42,9 +42,11 @@ class AdSpendJob(BatchwiseJob):
         self.records = Ledger(self._stored("records"), range_column="cost_date")
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        sums = (total(name).alias(name) for name in ("clicks", "impressions", "spend"))
-        new_records = self.records.admit(batch, label)
-        amounts = new_records.groupBy(*self.KEYS).agg(F.count("*").alias("record_count"), *sums)
+        amounts = (
+            self.records.admit(batch, label)
+            .groupBy(*self.KEYS)
+            .agg(F.count("*").alias("record_count"), *totals(["clicks", "impressions", "spend"]))
+        )
         add_to_totals(self.table, amounts, self.KEYS, label)
 
 
@@ -81,7 +83,7 @@ class VendorSpeedJob(BatchwiseJob):
             )
             .withColumn("offset", period_ends)
             .groupBy(VENDOR, F.date_add("day", "offset").alias("period_end"))
-            .agg(*(F.sum(name).alias(name) for name in ("shipment_rows", "total_days")))
+            .agg(*sums(["shipment_rows", "total_days"]))
         )
         add_to_totals(self.table, amounts, self.KEYS, label)
 

@@ -29,7 +29,7 @@ MOMENTS = [
     """.split()
 ]
 MASTERS = ["M1", "M2", "m1", "M3", ""]
-LISTINGS = ["B0XYZ12345", "L1", "L2", "l1", "L1 ", "P1", "B0QRS67890", "～", "\U0001f600"]
+LISTINGS = ["B0XYZ12345", "L1", "L2", "l1", "L1 ", "P1", "B0QRS67890", "\uff5e", "\U0001f600"]
 PARENTS = ["P1", "P2", "p1", "L2", "P3", "P4", "P5"]
 BRANDS = ["Brand A", "Brand B", "brand a"]
 ACCOUNTS = ["North", "South"]

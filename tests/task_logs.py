@@ -17,7 +17,7 @@ def random_commands(size: int = 300) -> list[dict]:
             "issued_at": START + timedelta(milliseconds=700 * (sequence // 3)),
             "sequence": sequence,
             "action": rng.choice(["add", "add", "status", "status", "status", "remove", "edit"]),
-            "task": rng.choice(["Pack", " Ship　", '12 "boxes"', "Count", "\t ", None]),
+            "task": rng.choice(["Pack", " Ship\u3000", '12 "boxes"', "Count", "\t ", None]),
             "status": rng.choice([*STATUSES, "done", None]),
         }
         for sequence in range(size)

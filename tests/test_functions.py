@@ -40,7 +40,8 @@ def test_calendar_year_is_kept_where_the_iso_week_belongs_to_the_year_before(spa
 
 
 def test_a_period_stands_for_exactly_one_set_of_calendar_labels(spark):
-    days = literal_rows(spark, [(date(2020, 12, 1) + timedelta(n),) for n in range(800)], "day date")
+    first = date(2020, 12, 1)
+    days = literal_rows(spark, [(first + timedelta(days=n),) for n in range(800)], "day date")
     period = dates.period_start("day")
     by_day, by_period = (days.select(named(dates.calendar_columns(c))) for c in ("day", period))
     assert by_day.collect() == by_period.collect()
@@ -79,7 +80,7 @@ def test_the_first_fitting_rule_wins_and_null_fits_none(spark):
 
 
 def test_strip_agrees_with_python(spark):
-    texts = ["\t a b \r\n", "　wide\xa0", "\x1f\x85", "​zero width", ""]
+    texts = ["\t a b \r\n", "\u3000wide\xa0", "\x1f\x85", "\u200bzero width", ""]
     assert results(spark, "t string", zip(texts), text.strip("t")) == [t.strip() for t in texts]
 
 

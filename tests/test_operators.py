@@ -58,7 +58,8 @@ def test_fan_out_join_equals_a_left_join(skewed, lookup):
 
 
 def test_picked_rows_are_whole_and_can_put_nulls_last(spark):
-    rows = literal_rows(spark, [(1, 5, None), (1, None, "b"), (1, 7, "c")], "k int, t int, v string")
+    versions = [(1, 5, None), (1, None, "b"), (1, 7, "c")]
+    rows = literal_rows(spark, versions, "k int, t int, v string")
     assert rows_of(first_by(rows, ["k"], [nulls_last("t")])) == [(1, 5, None)]
     assert rows_of(last_by(rows, ["k"], [nulls_last("t")])) == [(1, None, "b")]
     assert rows_of(last_by(rows, ["k"], ["t"])) == [(1, 7, "c")]
@@ -111,13 +112,11 @@ def test_united_counts_do_not_depend_on_which_sets_count_as_large(spark, small_s
     loose = [(rng.randrange(4), None, rng.choice([None, 1, 2, 99])) for _ in range(10)]
     united = {(a, b, element) for a, b, i in members for element in sets[i]} | set(loose)
 
+    sized = [(a, b, i, len(sets[i])) for a, b, i in members]
+    elements = [(i, element) for i in sets for element in sets[i]]
     counts = count_united(
-        members=literal_rows(
-            spark, [(*m, len(sets[m[2]])) for m in members], "a int, b int, set_id int, set_size int"
-        ),
-        elements=literal_rows(
-            spark, [(i, e) for i in sets for e in sets[i]], "set_id int, element int"
-        ),
+        members=literal_rows(spark, sized, "a int, b int, set_id int, set_size int"),
+        elements=literal_rows(spark, elements, "set_id int, element int"),
         loose=literal_rows(spark, loose, "a int, b int, element int"),
         group=["a", "b"],
         by=["a"],
@@ -133,7 +132,7 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_t
     edges = list(zip(names[:300], names[1:300]))
     edges += [(names[300], leaf) for leaf in names[301:550]]
     edges += [tuple(rng.choices(names[550:], k=2)) for _ in range(80)]
-    edges += [("loop", "loop"), ("\U0001f600", "～")]
+    edges += [("loop", "loop"), ("\U0001f600", "\uff5e")]
 
     family = {node: {node} for edge in edges for node in edge}
     for left, right in edges:

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from tallyhouse.plans.report.refresh import SalesRefresh
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.unified import publish_report
@@ -64,8 +62,9 @@ def test_costs_and_targets_count_in_full_for_every_link_and_variation(data, out)
         **dict(cost_date=DAY, asin="P", merchant_customer_id="A", spend=5.0),
         **dict(cost_platform="GOOGLE", cost_type="Marketing"),
     )
-    versions = [{"plan_version": "2024-05-17", "sold_units": 4}, {"plan_version": "later"}]
-    data.add(UNIT_PLANS, *versions, plan_date=DAY, asin="L", sales_channel="Amazon ES", sold_units=9)
+    units = {"2024-05-17": 4, "later": 9}
+    versions = [{"plan_version": version, "sold_units": n} for version, n in units.items()]
+    data.add(UNIT_PLANS, *versions, plan_date=DAY, asin="L", sales_channel="Amazon ES")
 
     report = publish_report(data.tables, ReportSettings(), out).read()
     assert len(report.columns) == 24 + 31

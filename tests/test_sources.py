@@ -116,7 +116,7 @@ def test_catalog_tables_are_cast_to_their_declared_schema_across_databases(spark
 def test_csv_round_trip_keeps_every_value(spark, out):
     # Made-up notes, each holding something that CSV readers tend to get wrong.
     notes = [" pad ", "a,b", 'say "hi"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\r", "end\\", "#x"]
-    notes += ["row_id,amount,note", "é\U0001f30a", "null", " ", "\t", "﻿x", "\\n", "a\0", None]
+    notes += ["row_id,amount,note", "é\U0001f30a", "null", " ", "\t", "\ufeffx", "\\n", "a\0", None]
     amounts = [0.1 + 0.2, 1e-320, 1.7e308, -0.0, math.nan, math.inf, -math.inf, None]
     cells = [(i, amounts[i % len(amounts)], note) for i, note in enumerate(notes)]
     rows = literal_rows(spark, cells, NOTES.ddl)
@@ -130,7 +130,8 @@ def test_empty_text_comes_back_from_csv_as_null(spark, out):
 
 
 @pytest.mark.parametrize(
-    "content", ["row_id,note,amount\n1,2,3\n", "row_id,amount\n1,2\n", "row_id,amount,note\n1,x,y\n"]
+    "content",
+    ["row_id,note,amount\n1,2,3\n", "row_id,amount\n1,2\n", "row_id,amount,note\n1,x,y\n"],
 )
 def test_csv_with_a_wrong_header_or_value_is_refused(spark, tmp_path, out, content):
     files = tmp_path / "files"

@@ -112,8 +112,8 @@ def test_house_prices_equal_batch_scoring_with_each_block_once(awkward_data, dat
     for half in range(2):
         data.add(schemas.HOUSING_BLOCKS, *awkward_data.records(schemas.HOUSING_BLOCKS)[half::2])
         result = HousePricingJob(arriving.housing_blocks, store.path, out).catch_up()
-    columns = ("row_id", "predicted_value")
-    assert rows_of(result, *columns) == rows_of(housing.price_blocks(blocks, store.load()), *columns)
+    in_batch, columns = housing.price_blocks(blocks, store.load()), ("row_id", "predicted_value")
+    assert rows_of(result, *columns) == rows_of(in_batch, *columns)
     assert {(row.scored, row.predicted_value is None) for row in result.collect()} == {
         (True, False),
         (False, True),

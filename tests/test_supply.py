@@ -76,12 +76,12 @@ def test_the_majority_decides_after_overrides_given_enough_history(data):
 def test_made_to_order_goes_by_variant_then_brand_then_maker(data):
     variants = [(7231279, 11173, 1895), (1, 11173, 1895), (2, 10172, 1), (3, 1, 1895), (4, 1, 1)]
     variants += [(5, 10129, 1), (6, None, 1)]
-    current = {1: 5, 2: 7}
+    current, just_old_enough = {1: 5, 2: 7}, datetime(2024, 8, 31, 23)
     for variant, brand, maker in variants:
         product = {"variant_id": variant, "brand_id": brand, "vendor_id": maker}
         settings = {"item_id": variant, OUT_OF_STOCK: current.get(variant)}
         data.add(VARIANTS, product, product_id=1, fitment_type_id="CMTOR")
-        data.add(SUPPLIER_SETTINGS, settings, supplier_id=1, modified_date=datetime(2024, 8, 31, 23))
+        data.add(SUPPLIER_SETTINGS, settings, supplier_id=1, modified_date=just_old_enough)
     assert rows_of(data.query("lead_time_made_to_order")) == [
         (1, 5, 20),
         (2, 60, 60),

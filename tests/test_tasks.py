@@ -57,7 +57,7 @@ def test_names_that_would_break_a_line_are_quarantined(spark, out):
 
 def test_only_lines_with_exactly_four_fields_are_read(spark, tmp_path):
     # Made-up lines, most of them damaged on purpose.
-    lines = ["\t a | b|c|d\xa0", "|||", '"x|y"|b|c', "a|b|c", "a|b|c|d|", "", "a b|c|d|e"]
+    lines = ["\t a | b|c|d\xa0", "|||", '"x|y"|b|c', "a|b|c", "a|b|c|d|", "", "a\u2028b|c|d|e"]
     path = tmp_path / "tasks.txt"
     assert read_lines(spark, str(path)).isEmpty()
     path.write_text("\r\n".join(lines), encoding="utf-8")
