@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, hot_keys
+from tallyhouse.operators.unions import stack
+
 
 def skew_join(
     rows: DataFrame,
@@ -37,12 +40,16 @@ def skew_join(
     return left.join(right, condition, how).drop("_route", "_lookup_route", *twins)
 
 
-def fan_out_join(rows: DataFrame, details: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, details: DataFrame, keys: str | Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """A left join in which the hot key may be on the right: one row with very many details.
 
-    Spark cannot split the right side of a left join. It can split both sides of an inner join,
-    so matched and unmatched rows are found separately.
+    Spark cannot split the right side of a left join, but it can split both sides of an inner join.
+    If the details have a hot key, matched and unmatched rows are therefore found separately.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if hot_keys(details.dropna(subset=keys), keys, hot_key_rows).isEmpty():
+        return skew_join(rows, details, keys, "left")
     unmatched = skew_join(rows, details.select(*keys).distinct(), keys, "anti")
-    return skew_join(rows, details, keys).unionByName(unmatched, allowMissingColumns=True)
+    return stack(skew_join(rows, details, keys), unmatched)

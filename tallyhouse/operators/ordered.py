@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import or_zero
+from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, hot_keys
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.scratch import checkpointed
+from tallyhouse.operators.unions import stack
+from tallyhouse.sources.scratch import checkpointed, staged
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -43,9 +45,33 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
 
 
 def with_previous(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """The distinct rows, each with the last non-null ``value`` among its key's earlier rows.
+
+    Only hot keys are sliced; all others take a plain window.
+    """
+    in_key = _earlier(Window.partitionBy(key).orderBy(*order))
+
+    def windowed(part: DataFrame) -> DataFrame:
+        previous = F.last(value, ignorenulls=True).over(in_key)
+        return part.repartition(key).distinct().withColumn(name, previous)
+
+    hot = staged(hot_keys(rows, [key], hot_key_rows), "hot-keys")
+    if hot.isEmpty():
+        return windowed(rows)
+    small, large = (skew_join(rows, hot, key, how, nulls_match=True) for how in ("anti", "semi"))
+    return stack(windowed(small), _previous_in_slices(large.distinct(), key, order, value, name))
+
+
+def _previous_in_slices(
     rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the same ``key``."""
     slices = _sorted_slices(rows.withColumn("_value", value), [key, *order])
 
     # Only the last key of a slice can run on into the next, so one row per slice is enough.

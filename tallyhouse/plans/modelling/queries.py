@@ -98,6 +98,11 @@ def housing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_blocks(spark, data_dir))
 
 
+def housing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of the location category with its number of blocks, before encoding."""
+    return profiling.value_counts(_blocks(spark, data_dir), housing.CATEGORY)
+
+
 def housing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics and quartiles of every housing measurement."""
     return profiling.describe(_blocks(spark, data_dir), housing.MEASUREMENTS)

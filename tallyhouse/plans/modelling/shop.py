@@ -8,6 +8,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.modelling import models
 from tallyhouse.plans.modelling.examples import Problem, labelled, task_count
@@ -76,7 +77,7 @@ def run_study(days: DataFrame, output: str, ensemble_size: int = ENSEMBLE_SIZE)
     with REVENUE.training_rows(examples) as training:
         jobs = findings.exploration_jobs(REVENUE, days, derive_features(days), examples)
         jobs |= {name: partial(models.fit_to, training, kind) for name, kind in estimators.items()}
-        results = models.side_by_side(spark, jobs)
+        results = side_by_side(spark, **jobs)
     fitted = {name: results[name] for name in estimators}
     forest = fitted["random_forest"]
     findings.model.save(forest)
@@ -161,6 +162,7 @@ def marketing_response(
         .groupBy(change)
         .agg(F.avg("revenue").alias("mean_prediction"))
         .withColumn("revenue_change_pct", F.try_divide(100 * (mean - baseline), baseline))
+        .orderBy(change)
     )
 
 

@@ -4,7 +4,6 @@ Money and units are weighted by ``shipping_probability``, so open orders count b
 shipping and cancelled ones not at all.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import cache
 
@@ -15,13 +14,13 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import period_start
 from tallyhouse.functions.numeric import sums
 from tallyhouse.operators.distinct_counts import Distinct, repeat_corrections
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report import dimensions
 from tallyhouse.plans.report.channels import is_consumer_sale, sales_platforms
 from tallyhouse.plans.report.products import master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.plans.report.snapshots import FEEDS, INVENTORY, PRICING, Feed
+from tallyhouse.plans.report.snapshots import FEEDS, INVENTORY, PRICING
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -75,7 +74,7 @@ def sales_lines(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     products = dimensions.with_launch_weeks(dimensions.keyed_products(tables.products), launches)
 
     lines = with_product(reported_sales(tables.sales, settings), tables.products, *_LISTING)
-    lines = _with_snapshots(lines, tables.snapshots, Feed.rows)
+    lines = _with_snapshots(lines, tables.snapshots, summarised=False)
     # The long descriptions are added last, so that they pass through no further shuffle.
     described = (*dimensions.PRODUCT, *dimensions.LAUNCH_WEEKS)
     lookup = staged(products.select("item_variation_id", *described), "products")
@@ -105,8 +104,8 @@ def with_weight(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     ``weight``, so repeated snapshots never multiply rows.
     """
     stock_rows, price_rows = (F.coalesce(f"{feed.name}_rows", F.lit(1)) for feed in FEEDS)
-    summarised = _with_snapshots(lines, snapshots, Feed.daily_summary)
-    return summarised.withColumn("weight", stock_rows * price_rows)
+    lines = _with_snapshots(lines, snapshots, summarised=True)
+    return lines.withColumn("weight", stock_rows * price_rows)
 
 
 def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -132,16 +131,16 @@ def _classified(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**labels, **sales_platforms()})
 
 
-def _with_snapshots(
-    lines: DataFrame, snapshots: DataFrame, view: Callable[[Feed, DataFrame], DataFrame]
-) -> DataFrame:
+def _with_snapshots(lines: DataFrame, snapshots: DataFrame, summarised: bool) -> DataFrame:
     """Join each feed by product and exact day. Lines older than all snapshots skip the joins."""
     day = F.col(SALES_DAY)
     first_snapshot = snapshots.agg(F.min("snapshot_date")).first()[0] or date.max
-    recent = lines.where(day >= first_snapshot)
+    recent = lines.where(day >= first_snapshot).withColumn("snapshot_date", day)
     for feed in FEEDS:
-        readings = view(feed, snapshots).withColumnRenamed("snapshot_date", SALES_DAY)
-        recent = skew_join(recent, readings, [feed.product_column, SALES_DAY], "left")
+        if summarised:
+            recent = skew_join(recent, feed.daily_summary(snapshots), feed.key, "left")
+        else:
+            recent = fan_out_join(recent, feed.rows(snapshots), feed.key)
     return stack(recent, lines.where(day < first_snapshot))
 
 

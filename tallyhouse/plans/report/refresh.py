@@ -50,7 +50,8 @@ class SalesRefresh:
     def apply_load(self, until: datetime) -> bool:
         """Take in all lines loaded before ``until``; false if the report has them already.
 
-        A load and its record are one write, so a stop can neither lose nor double it.
+        All of these lines must have arrived. A load and its record are one write, so a stop can
+        neither lose nor double it.
         """
         since = max(self.applied_loads(), default=None)
         if since is not None and until <= since:

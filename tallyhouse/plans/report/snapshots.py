@@ -16,22 +16,26 @@ class Feed:
     product_column: str
     readings: tuple[str, ...]
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that name a product on a day."""
+        return [self.product_column, "snapshot_date"]
+
     def rows(self, snapshots: DataFrame) -> DataFrame:
         """This feed's snapshots that name a product."""
         named = (F.col("feed") == self.name) & F.col(self.product_column).isNotNull()
-        return snapshots.where(named).select(self.product_column, "snapshot_date", *self.readings)
+        return snapshots.where(named).select(*self.key, *self.readings)
 
     def on_days(self, snapshots: DataFrame, days: DataFrame) -> DataFrame:
         """This feed's snapshots, whole, for the products and dates that occur in ``days``."""
         own = snapshots.where(F.col("feed") == self.name)
-        day = [self.product_column, "snapshot_date"]
-        return skew_join(own, days.select(day).distinct(), day, "semi")
+        return skew_join(own, days.select(self.key).distinct(), self.key, "semi")
 
     def daily_summary(self, snapshots: DataFrame) -> DataFrame:
         """Per product and day: the number of snapshots, and each reading's sum and count."""
         return (
             self.rows(snapshots)
-            .groupBy(self.product_column, "snapshot_date")
+            .groupBy(self.key)
             .agg(
                 F.count("*").alias(f"{self.name}_rows"),
                 *(F.sum(reading).alias(f"{reading}_sum") for reading in self.readings),

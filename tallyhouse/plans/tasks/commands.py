@@ -92,7 +92,7 @@ def rejected_commands(commands: DataFrame, saved: DataFrame | None = None) -> Da
     """
     action, reason = F.col("action"), F.col("reason")
     leaves_alive = F.when(reason.isNull() & (action != SET_STATUS), action == ADD)
-    log = with_previous(_checked(commands).distinct(), "task_id", _ORDER, leaves_alive, "was_alive")
+    log = with_previous(_checked(commands), "task_id", _ORDER, leaves_alive, "was_alive")
     if saved is not None:
         existing = saved.select("task_id", F.lit(True).alias("was_saved")).distinct()
         log = skew_join(log, existing, "task_id", "left")

@@ -6,6 +6,7 @@ The text has no header, quoting or escaping. A name starts with the task's id an
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.operators.unions import stack
@@ -20,9 +21,12 @@ from tallyhouse.sources.versions import VersionedFolder
 def publish_tasks(commands: DataFrame, folder: str) -> StoredTable:
     """Write the tables ``tasks`` and ``rejected`` of a whole command log; return the first."""
     spark = commands.sparkSession
-    StoredTable(spark, child(folder, "rejected")).replace(rejected_commands(commands))
-    tasks = StoredTable(spark, child(folder, "tasks"))
-    tasks.replace(live_tasks(commands))
+    tasks, rejected = (StoredTable(spark, child(folder, name)) for name in ("tasks", "rejected"))
+    side_by_side(
+        spark,
+        tasks=lambda: tasks.replace(live_tasks(commands)),
+        rejected=lambda: rejected.replace(rejected_commands(commands)),
+    )
     return tasks
 
 
@@ -82,14 +86,22 @@ class TaskFile:
         """Load the file, apply commands and save it. A session that was saved is not run again."""
         if self.saves.labelled(session_id):
             return
-        loaded, has_id = self.tasks(), F.col("task_id").isNotNull()
-        saved = loaded.where(has_id)
-        tasks = checkpointed(live_tasks(commands, saved))
-        breaks_line = F.col("task").rlike(r"[|\r\n]")
-
-        self.rejected.append(rejected_commands(commands, saved), session_id)
-        self.quarantine.append(stack(tasks.where(breaks_line), loaded.where(~has_id)), session_id)
-        self._save(tasks.where(~breaks_line), session_id)
+        loaded, has_id = self.tasks(), F.isnotnull("task_id")
+        saved, breaks_line = loaded.where(has_id), F.col("task").rlike(r"[|\r\n]")
+
+        def saveable_tasks() -> DataFrame:
+            tasks = checkpointed(live_tasks(commands, saved))
+            misfits = stack(tasks.where(breaks_line), loaded.where(~has_id))
+            self.quarantine.append(misfits, session_id)
+            return tasks.where(~breaks_line)
+
+        outcome = side_by_side(
+            self.spark,
+            tasks=saveable_tasks,
+            rejected=lambda: self.rejected.append(rejected_commands(commands, saved), session_id),
+        )
+        # The file is saved last: until then a stopped session counts as not run.
+        self._save(outcome["tasks"], session_id)
 
     def _save(self, tasks: DataFrame, label: str = "") -> None:
         name = F.concat_ws(" ", F.col("task_id").cast("string"), "task")

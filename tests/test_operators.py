@@ -52,8 +52,9 @@ def test_skew_join_equals_a_plain_join(skewed, lookup, how, nulls_match):
     assert rows_of(skew_join(skewed, lookup, "key", how, nulls_match)) == rows_of(plain)
 
 
-def test_fan_out_join_equals_a_left_join(skewed, lookup):
-    joined = fan_out_join(lookup, skewed.where("key <> 2"), "key")
+@pytest.mark.parametrize("hot_key_rows", [100, 10_000])
+def test_fan_out_join_equals_a_left_join(skewed, lookup, hot_key_rows):
+    joined = fan_out_join(lookup, skewed.where("key <> 2"), "key", hot_key_rows)
     assert rows_of(joined) == rows_of(lookup.join(skewed.where("key <> 2"), "key", "left"))
 
 
@@ -79,11 +80,13 @@ def test_row_numbers_run_on_across_slices(skewed):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_previous_values_are_handed_across_slices_but_not_across_keys(skewed):
+@pytest.mark.parametrize("hot_key_rows", [1, 200, 10_000])
+def test_previous_values_are_handed_across_slices_but_not_across_keys(skewed, hot_key_rows):
     rare = F.when(F.col("value") == 3, F.col("id"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select("*", F.last(rare, ignorenulls=True).over(earlier))
-    assert rows_of(with_previous(skewed, "key", ["id"], rare, "previous")) == rows_of(expected)
+    found = with_previous(skewed.union(skewed), "key", ["id"], rare, "previous", hot_key_rows)
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_ranks_run_on_across_bands(skewed):

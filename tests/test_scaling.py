@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.hot_keys import hot_keys
 from tallyhouse.operators.joins import fan_out_join, skew_join
+from tests.building import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -35,7 +37,11 @@ def executed_plan(capsys):
 @pytest.fixture
 def hot_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("amount"))
+    return spark.range(150_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("amount"))
+
+
+def test_the_hot_key_is_found(hot_rows):
+    assert rows_of(hot_keys(hot_rows, ["key"])) == [(0,)]
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(hot_rows, executed_plan):
