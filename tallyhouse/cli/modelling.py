@@ -10,13 +10,16 @@ from tallyhouse.cli.options import Arguments, command, option, output_options
 from tallyhouse.plans.modelling import housing, shop
 from tallyhouse.plans.modelling.examples import Problem
 from tallyhouse.plans.modelling.findings import Findings
-from tallyhouse.plans.modelling.models import ENSEMBLE_SIZE, predict
+from tallyhouse.plans.modelling.models import ModelSizes, predict
 from tallyhouse.sources.csv_files import load_csv
 from tallyhouse.sources.schemas import HOUSING_BLOCKS, SHOP_DAYS, Table
 from tallyhouse.sources.scratch import scratch_folder
 
 _STUDY = option("--study", "folder of the study's tables and model", required=True)
-_TREES = option("--trees", "trees or stages per ensemble", type=int, default=ENSEMBLE_SIZE)
+_SIZES = (
+    option("--trees", "trees or stages per ensemble", type=int, default=ModelSizes.trees),
+    option("--forest-depth", "depth of the forest", type=int, default=ModelSizes.forest_depth),
+)
 
 
 def _table_or_csv(parser: argparse.ArgumentParser) -> None:
@@ -42,10 +45,11 @@ def _saved_model(spark: SparkSession, args: Arguments) -> Model:
     return model
 
 
-@command(_table_or_csv, _STUDY, _TREES)
+@command(_table_or_csv, _STUDY, *_SIZES)
 def shop_study(spark: SparkSession, args: Arguments) -> None:
     """Explore café days, compare five revenue models and keep the forest."""
-    findings = shop.run_study(_rows(spark, args, SHOP_DAYS), args.study, args.trees)
+    sizes = options.settings_from(args, ModelSizes)
+    findings = shop.run_study(_rows(spark, args, SHOP_DAYS), args.study, sizes)
     findings.table("scores").read().show()
 
 
@@ -71,10 +75,11 @@ def quote_shop(spark: SparkSession, args: Arguments) -> None:
     predicted.select("kind", "predicted_revenue").show()
 
 
-@command(_table_or_csv, _STUDY, _TREES)
+@command(_table_or_csv, _STUDY, *_SIZES)
 def house_study(spark: SparkSession, args: Arguments) -> None:
     """Explore housing blocks, then fit, save and test the price model."""
-    findings = housing.run_study(_rows(spark, args, HOUSING_BLOCKS), args.study, args.trees)
+    sizes = options.settings_from(args, ModelSizes)
+    findings = housing.run_study(_rows(spark, args, HOUSING_BLOCKS), args.study, sizes)
     findings.table("scores").read().show()
 
 

@@ -17,6 +17,7 @@ from tallyhouse.plans.sales.loading import SalesLoader
 _START_DATE = option(
     "--start-date", "first reported day", type=date.fromisoformat, default=ReportSettings.start_date
 )
+_PARTITION_BY = option("--partition-by", "columns to split the files by", nargs="+", default=())
 
 
 @command(
@@ -25,11 +26,12 @@ _START_DATE = option(
     option("--run-date", "first day not reported", type=date.fromisoformat, default=date.today()),
     _START_DATE,
     option("--plan-version", "the plan that sets targets", default=ReportSettings.plan_version),
+    _PARTITION_BY,
 )
 def sales_report(spark: SparkSession, args: Arguments) -> None:
     """Publish the weekly report of sales, marketing cost and targets."""
-    settings = options.settings_from(args, ReportSettings)
-    options.announce(publish_report(options.warehouse(spark, args), settings, args.output), args)
+    tables, settings = options.warehouse(spark, args), options.settings_from(args, ReportSettings)
+    options.announce(publish_report(tables, settings, args.output, args.partition_by), args)
 
 
 @command(
@@ -58,11 +60,13 @@ def load_sales(spark: SparkSession, args: Arguments) -> None:
     output_options,
     option("--first", "earliest order time", type=datetime.fromisoformat, required=True),
     option("--last", "latest order time, included", type=datetime.fromisoformat, required=True),
+    _PARTITION_BY,
 )
 def dashboard_extract(spark: SparkSession, args: Arguments) -> None:
     """Publish the dashboard's flat extract of the star schema."""
     star = Star.in_warehouse(options.warehouse(spark, args))
-    options.announce(publish_extract(star, args.first, args.last, args.output), args)
+    extract = publish_extract(star, args.first, args.last, args.output, args.partition_by)
+    options.announce(extract, args)
 
 
 @command(

@@ -28,7 +28,7 @@ def skew_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     twins = [f"_lookup_{key}" for key in keys]
-    route = f"hash({', '.join(f'`{key}`' for key in keys)})"
+    route = _hash_of(keys, rows, lookup)
     equals = "<=>" if nulls_match else "="
     matches = [f"`{key}` {equals} `{twin}`" for key, twin in zip(keys, twins)]
 
@@ -53,3 +53,13 @@ def fan_out_join(
         return skew_join(rows, details, keys, "left")
     unmatched = skew_join(rows, details.select(*keys).distinct(), keys, "anti")
     return stack(skew_join(rows, details, keys), unmatched)
+
+
+def _hash_of(keys: list[str], rows: DataFrame, lookup: DataFrame) -> str:
+    """A hash of the keys that agrees on both sides, even if their types differ in width."""
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    values = [f"`{key}`" for key in keys]
+    if any(left_types[key] != right_types[key] for key in keys):
+        widened = rows.select(keys).union(lookup.select(keys))
+        values = [f"CAST(`{key}` AS {kind})" for key, kind in widened.dtypes]
+    return f"hash({', '.join(values)})"

@@ -1,5 +1,6 @@
 """One flat table of sales lines for the BI tool."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,10 @@ def build_extract(star: Star, first: datetime, last: datetime) -> DataFrame:
     return lines
 
 
-def publish_extract(star: Star, first: datetime, last: datetime, output: str) -> StoredTable:
+def publish_extract(
+    star: Star, first: datetime, last: datetime, output: str, partition_by: Sequence[str] = ()
+) -> StoredTable:
     """Write the extract to ``output``, where it takes the place of the earlier one."""
     extract = StoredTable(star.sales.sparkSession, output)
-    extract.replace(build_extract(star, first, last))
+    extract.replace(build_extract(star, first, last), partition_by=partition_by)
     return extract

@@ -13,7 +13,7 @@ from tallyhouse.operators.unions import stack
 from tallyhouse.plans.modelling import models
 from tallyhouse.plans.modelling.examples import Problem, labelled, task_count
 from tallyhouse.plans.modelling.findings import Findings
-from tallyhouse.plans.modelling.models import ENSEMBLE_SIZE
+from tallyhouse.plans.modelling.models import FULL_SIZE, ModelSizes
 from tallyhouse.sources.literals import literal_rows
 
 # One employee for a day: eight hours at 10 an hour.
@@ -53,27 +53,27 @@ def examples_of(days: DataFrame) -> DataFrame:
     return REVENUE.examples(derive_features(days))
 
 
-def candidates(ensemble_size: int = ENSEMBLE_SIZE) -> dict[str, Estimator]:
+def candidates(sizes: ModelSizes = FULL_SIZE) -> dict[str, Estimator]:
     """The five models that the study compares."""
     return {
         "linear": models.least_squares(),
         "decision_tree": models.single_tree(depth=10),
-        "random_forest": models.forest(ensemble_size, depth=7),
-        "gradient_boosting": models.boosting(ensemble_size, depth=3, rate=0.1),
-        "deep_boosting": models.boosting(ensemble_size, depth=6, rate=0.3),
+        "random_forest": models.forest(sizes),
+        "gradient_boosting": models.boosting(sizes.trees, depth=3, rate=0.1),
+        "deep_boosting": models.boosting(sizes.trees, depth=6, rate=0.3),
     }
 
 
-def fit_forest(days: DataFrame, ensemble_size: int = ENSEMBLE_SIZE) -> Model | None:
+def fit_forest(days: DataFrame, sizes: ModelSizes = FULL_SIZE) -> Model | None:
     """The study's random forest on its own."""
-    return models.fit(REVENUE, examples_of(days), candidates(ensemble_size)["random_forest"])
+    return models.fit(REVENUE, examples_of(days), candidates(sizes)["random_forest"])
 
 
-def run_study(days: DataFrame, output: str, ensemble_size: int = ENSEMBLE_SIZE) -> Findings:
+def run_study(days: DataFrame, output: str, sizes: ModelSizes = FULL_SIZE) -> Findings:
     """Explore the days, score all candidates on the same held-out rows, and keep the forest."""
     spark, examples = days.sparkSession, examples_of(days)
     findings = Findings(spark, output)
-    estimators = candidates(ensemble_size)
+    estimators = candidates(sizes)
     with REVENUE.training_rows(examples) as training:
         jobs = findings.exploration_jobs(REVENUE, days, derive_features(days), examples)
         jobs |= {name: partial(models.fit_to, training, kind) for name, kind in estimators.items()}
@@ -116,23 +116,23 @@ def linear_coefficients(days: DataFrame) -> DataFrame:
     )
 
 
-def boosting_errors(days: DataFrame, ensemble_size: int = ENSEMBLE_SIZE) -> DataFrame:
+def boosting_errors(days: DataFrame, sizes: ModelSizes = FULL_SIZE) -> DataFrame:
     """Training and test error after each stage of boosting, to see when more stop helping."""
     examples = examples_of(days)
-    model = models.fit(REVENUE, examples, candidates(ensemble_size)["gradient_boosting"])
+    model = models.fit(REVENUE, examples, candidates(sizes)["gradient_boosting"])
 
     def errors(held_out: bool) -> list[float | None]:
         rows = labelled(examples).where(F.col("held_out") == held_out)
         count = rows.count()
         if model is None or not count:
-            return [None] * ensemble_size
+            return [None] * sizes.trees
         rows = REVENUE.assemble(rows).select("features", F.col(REVENUE.label).alias("label"))
         squared = model.evaluateEachIteration(rows.repartition(task_count(count)), "squared")
         return [math.sqrt(error) for error in squared]
 
     return literal_rows(
         days.sparkSession,
-        zip(range(1, ensemble_size + 1), errors(held_out=False), errors(held_out=True)),
+        zip(range(1, sizes.trees + 1), errors(held_out=False), errors(held_out=True)),
         "stage int, train_rmse double, test_rmse double",
     )
 

@@ -21,6 +21,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, sales_cells
+from tallyhouse.plans.report.channels import CHANNEL
 from tallyhouse.plans.report.dimensions import LAUNCH_WEEKS, label_cells, launch_weeks
 from tallyhouse.plans.report.products import earliest_launch, master_launches
 from tallyhouse.plans.report.settings import ReportSettings
@@ -64,7 +65,9 @@ class SalesRefresh:
             self.report.replace(self._rows_of(self._listed(history), self.tables.snapshots), label)
             return True
 
+        # What sold where and when is all that is needed to see what a load affects.
         load = history.where(F.col("loaded_at") >= local_time(since))
+        load = staged(load.select("item_variation_id", CHANNEL, SALES_DAY).distinct(), "load")
         known = self.launches.read(as_of=since.strftime(_LOAD_LABEL))
         self.launches.replace(earliest_launch(stack(known, self._launches_in(load))), label)
 

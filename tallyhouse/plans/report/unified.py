@@ -1,5 +1,7 @@
 """The complete report, and the job that delivers it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,10 @@ def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     return report_rows(cells.select(*CELL, *MEASURES), tables, settings)
 
 
-def publish_report(tables: Warehouse, settings: ReportSettings, output: str) -> StoredTable:
+def publish_report(
+    tables: Warehouse, settings: ReportSettings, output: str, partition_by: Sequence[str] = ()
+) -> StoredTable:
     """Write the report to ``output``, where it takes the place of the earlier one."""
     report = StoredTable(tables.spark, output)
-    report.replace(build_report(tables, settings), label=settings.run_date.isoformat())
+    report.replace(build_report(tables, settings), settings.run_date.isoformat(), partition_by)
     return report

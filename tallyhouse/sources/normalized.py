@@ -91,6 +91,8 @@ class FoldedWarehouse(Warehouse):
                 rows = _snapshots(separate)
             case schemas.PRODUCTS:
                 rows = separate.read(table.without("ad_links")).withColumn("ad_links", F.lit(None))
+            case schemas.COSTS | schemas.UNIT_PLANS:
+                rows = _with_named_date(separate, table)
             case _:
                 return separate.read(table)
         return table.conform(rows)
@@ -101,6 +103,13 @@ def _with_header(separate: Warehouse, lines: Table, header: Table, how: str = "i
     return skew_join(separate.read(lines.without(*carried)), separate.read(header), key, how)
 
 
+def _with_named_date(separate: Warehouse, table: Table) -> DataFrame:
+    """Such a database calls the day of a cost or a plan just ``date``."""
+    day = next(iter(table.columns))
+    rows = separate.read(declare(table.name, date="date", **table.without(day).columns))
+    return rows.withColumnRenamed("date", day)
+
+
 def _purchases(separate: Warehouse) -> DataFrame:
     """Purchase orders count for fulfilment even without lines, so neither side may drop out."""
     key = "purchase_ordr_id"

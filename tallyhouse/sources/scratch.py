@@ -5,6 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Make sure that Spark's checkpoints have a place, in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or urlparse(folder).path.rstrip("/") not in current:
         spark.sparkContext.setCheckpointDir(folder)
 
 

@@ -3,11 +3,13 @@
 import csv
 import shlex
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import build_parser
 from tallyhouse.plans.dashboard.star import STAR_TABLES
+from tallyhouse.plans.modelling.housing import PRICE
 from tallyhouse.sources.schemas import SHOP_DAYS, TASK_COMMANDS
 from tallyhouse.sources.stored import StoredTable
 from tests.building import DataFolder, rows_of
@@ -34,9 +36,10 @@ def test_help_lists_the_commands():
 
 
 def test_sales_report_takes_its_dates_and_feeds_a_view(spark, run, small, out):
-    dates = "--start-date 2024-03-01 --run-date 2024-04-01"
+    dates = "--start-date 2024-03-01 --run-date 2024-04-01 --partition-by year_month"
     folder = run(f"sales-report --data {small} --output {out} --view march_report {dates}")
     assert set(rows_of(spark.read.parquet(folder), "year_month")) == {("2024-03",)}
+    assert Path(folder, "year_month=2024-03").is_dir()
     assert spark.table("march_report").count() == spark.read.parquet(folder).count()
 
 
@@ -97,3 +100,39 @@ def test_a_ready_made_query_can_be_printed_or_stored(run, small, out):
     printed = run(f"query shop_preview --data {small}")
     run(f"query shop_preview --data {small} --output {out}")
     assert run(f"show {out}") == printed
+
+
+def test_a_house_study_feeds_scoring_quotes_and_the_stream(spark, run, small, out):
+    common = f"--data {small} --study {out}/study"
+    run(f"house-study {common} --trees 3")
+    priced = spark.read.parquet(run(f"score-houses {common} --output {out}/prices"))
+    run(f"stream-house-prices {common} --folder {out}/live")
+    streamed, columns = spark.read.parquet(f"{out}/live/table"), ("row_id", "predicted_value")
+    assert rows_of(streamed, *columns) == rows_of(priced, *columns)
+
+    features = " ".join(f"--{name.replace('_', '-')} 1" for name in PRICE.features)
+    assert "new" in run(f"quote-house --study {out}/study {features}")
+    assert "rejected" in run(f"quote-house --study {out}/study {features} --latitude nan")
+
+
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("refresh-sales --until 2024-01-01", "report"),
+        ("load-sales --load-id first", "accepted"),
+        ("backfill-lead-times --first 2024-09-16 --last 2024-09-23 --minimum-rows 5", ""),
+        ("stream-weekly-sales", "table"),
+        ("stream-ad-spend", "table"),
+        ("stream-latest-stock", "table"),
+        ("stream-slow-shipments", "table"),
+        ("stream-vendor-speed", "table"),
+    ],
+)
+def test_running_a_command_twice_changes_nothing(spark, run, small, out, line, table):
+    def stored_rows() -> list[tuple]:
+        run(f"{line} --data {small} --folder {out}")
+        return rows_of(spark.read.parquet(run(f"compact {out}/{table}")))
+
+    first = stored_rows()
+    assert first
+    assert stored_rows() == first

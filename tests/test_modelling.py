@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.modelling import housing, shop
 from tallyhouse.plans.modelling.examples import is_held_out
+from tallyhouse.plans.modelling.models import ModelSizes
 from tallyhouse.sources.schemas import HOUSING_BLOCKS, SHOP_DAYS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.building import only_row, rows_of
 
-FEW = 12
+FEW = ModelSizes(trees=12)
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +93,7 @@ def test_a_fit_ignores_row_order_and_the_held_out_labels(sample, shop_study):
 
 def test_training_error_falls_with_every_stage_of_boosting(sample):
     stages = shop.boosting_errors(sample.shop_days, FEW).toPandas()
-    assert stages.stage.tolist() == list(range(1, FEW + 1))
+    assert stages.stage.tolist() == list(range(1, FEW.trees + 1))
     assert stages.train_rmse.is_monotonic_decreasing
     assert stages.test_rmse.iloc[-1] < stages.test_rmse.iloc[0]
 
@@ -156,8 +157,8 @@ def test_studies_without_enough_data_report_undefined_scores(data, out, rows):
     ids = [{"row_id": row_id} for row_id in range(rows)]
     data.add(SHOP_DAYS, *ids, **dict.fromkeys(SHOP_DAYS.columns, 1))
     data.add(HOUSING_BLOCKS, *ids, **dict.fromkeys(housing.MEASUREMENTS, 1), ocean_proximity="")
-    shops = shop.run_study(data.tables.shop_days, f"{out}/shop", 2)
-    houses = housing.run_study(data.tables.housing_blocks, f"{out}/house", 2)
+    shops = shop.run_study(data.tables.shop_days, f"{out}/shop", ModelSizes(trees=2))
+    houses = housing.run_study(data.tables.housing_blocks, f"{out}/house", ModelSizes(trees=2))
     assert rows_of(shops.table("scores").read(), "usable_rows", "r2") == [(rows, None)] * 5
     assert rows_of(houses.table("scores").read(), "usable_rows", "r2") == [(rows, None)] * 2
     assert rows_of(shops.table("importances").read(), "importance") == [(0.0,)] * 5

@@ -24,7 +24,7 @@ COMMON = {
     **dict.fromkeys(["variant_id", "item_id", "product_id", "item_variation_id", "order_id"], 1),
     **dict.fromkeys(["vendor_id", "fulfillment_vendor_id", "supplier_id"], 10),
     **dict.fromkeys(["purchase_ordr_status_id", "purchase_ordr_item_status_id"], "COMPL"),
-    **dict.fromkeys(["order_purchased_on", "inventory_date", "pricing_date", "cost_date"], DAY),
+    **dict.fromkeys(["order_purchased_on", "inventory_date", "pricing_date", "date"], DAY),
     **dict(sale_date=MONDAY, purchase_ordr_date=MONDAY, create_date=FRIDAY, shipment_date=FRIDAY),
     **dict(ordr_type_id="ordr", ordr_item_status_id="SHIPD", order_referrer_grouping="Amazon"),
     **dict(master_id="M", product_asin="L", asin="P", parent_asin="P", merchant_customer_id="A"),

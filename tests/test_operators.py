@@ -52,6 +52,11 @@ def test_skew_join_equals_a_plain_join(skewed, lookup, how, nulls_match):
     assert rows_of(skew_join(skewed, lookup, "key", how, nulls_match)) == rows_of(plain)
 
 
+def test_skew_join_matches_keys_of_different_widths(skewed, lookup):
+    wide = lookup.withColumn("key", F.col("key").cast("bigint"))
+    assert rows_of(skew_join(skewed, wide, "key")) == rows_of(skew_join(skewed, lookup, "key"))
+
+
 @pytest.mark.parametrize("hot_key_rows", [100, 10_000])
 def test_fan_out_join_equals_a_left_join(skewed, lookup, hot_key_rows):
     joined = fan_out_join(lookup, skewed.where("key <> 2"), "key", hot_key_rows)

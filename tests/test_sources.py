@@ -131,7 +131,12 @@ def test_empty_text_comes_back_from_csv_as_null(spark, out):
 
 @pytest.mark.parametrize(
     "content",
-    ["row_id,note,amount\n1,2,3\n", "row_id,amount\n1,2\n", "row_id,amount,note\n1,x,y\n"],
+    [
+        "row_id,note,amount\n1,2,3\n",
+        "row_id,amount\n1,2\n",
+        "row_id,amount,note,more\n1,2,3,4\n",
+        "row_id,amount,note\n1,x,y\n",
+    ],
 )
 def test_csv_with_a_wrong_header_or_value_is_refused(spark, tmp_path, out, content):
     files = tmp_path / "files"

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.plans.modelling import housing
+from tallyhouse.plans.modelling.models import ModelSizes
 from tallyhouse.sources import schemas
 from tallyhouse.sql_statements import statement
 from tallyhouse.streaming.aggregates import latest_stock_job, task_table_job, weekly_sales_job
@@ -108,7 +109,7 @@ def test_task_table(arriving, in_three_runs):
 
 def test_house_prices_equal_batch_scoring_with_each_block_once(awkward_data, data, arriving, out):
     blocks = awkward_data.tables.housing_blocks
-    store = housing.train_model(blocks, f"{out}/model", ensemble_size=3)
+    store = housing.train_model(blocks, f"{out}/model", ModelSizes(trees=3))
     for half in range(2):
         data.add(schemas.HOUSING_BLOCKS, *awkward_data.records(schemas.HOUSING_BLOCKS)[half::2])
         result = HousePricingJob(arriving.housing_blocks, store.path, out).catch_up()
