@@ -66,18 +66,19 @@ def candidates(sizes: ModelSizes = FULL_SIZE) -> dict[str, Estimator]:
 
 def fit_forest(days: DataFrame, sizes: ModelSizes = FULL_SIZE) -> Model | None:
     """The study's random forest on its own."""
-    return models.fit(REVENUE, examples_of(days), candidates(sizes)["random_forest"])
+    return models.fit(REVENUE.training_rows(examples_of(days)), models.forest(sizes))
 
 
 def run_study(days: DataFrame, output: str, sizes: ModelSizes = FULL_SIZE) -> Findings:
     """Explore the days, score all candidates on the same held-out rows, and keep the forest."""
     spark, examples = days.sparkSession, examples_of(days)
     findings = Findings(spark, output)
-    estimators = candidates(sizes)
-    with REVENUE.training_rows(examples) as training:
-        jobs = findings.exploration_jobs(REVENUE, days, derive_features(days), examples)
-        jobs |= {name: partial(models.fit_to, training, kind) for name, kind in estimators.items()}
-        results = side_by_side(spark, **jobs)
+    estimators, training = candidates(sizes), REVENUE.training_rows(examples)
+    results = side_by_side(
+        spark,
+        **{name: partial(models.fit, training, kind) for name, kind in estimators.items()},
+        **findings.exploration_jobs(REVENUE, days, derive_features(days), examples),
+    )
     fitted = {name: results[name] for name in estimators}
     forest = fitted["random_forest"]
     findings.model.save(forest)
@@ -119,7 +120,7 @@ def linear_coefficients(days: DataFrame) -> DataFrame:
 def boosting_errors(days: DataFrame, sizes: ModelSizes = FULL_SIZE) -> DataFrame:
     """Training and test error after each stage of boosting, to see when more stop helping."""
     examples = examples_of(days)
-    model = models.fit(REVENUE, examples, candidates(sizes)["gradient_boosting"])
+    model = models.fit(REVENUE.training_rows(examples), candidates(sizes)["gradient_boosting"])
 
     def errors(held_out: bool) -> list[float | None]:
         rows = labelled(examples).where(F.col("held_out") == held_out)

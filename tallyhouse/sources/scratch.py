@@ -37,16 +37,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that Spark's checkpoints have a place, in the shared folder."""
-    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
-    if current is None or urlparse(folder).path.rstrip("/") not in current:
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, so that later steps read one fixed copy."""
-    enable_checkpoints(rows.sparkSession)
+    spark = rows.sparkSession
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

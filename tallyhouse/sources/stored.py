@@ -17,7 +17,7 @@ _DESCRIPTION = "_table.json"
 _DELETED = "_deleted"
 
 # An upsert writes only its own rows; this many of them are then folded into a full version.
-MAX_PENDING_UPSERTS = 16
+MAX_PENDING_UPSERTS = 8
 
 
 class StoredTable(VersionedFolder):

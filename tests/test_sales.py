@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.sales.loading import SalesLoader
 from tallyhouse.sources.schemas import COSTS, PRODUCTS, SALES, SNAPSHOTS, SchemaError
+from tallyhouse.sql_statements import statement
 from tests.building import only_row, rows_of, stopped_before_committing
 from tests.comparing import run_sql
 
@@ -54,25 +55,11 @@ def test_a_load_without_all_columns_is_refused(spark, data, out):
 
 def test_estimates_are_within_five_percent_at_every_grain(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    exact = run_sql(
-        """
-        SELECT
-            period, count(*), count(DISTINCT order_id), count(DISTINCT order_external_id),
-            count(DISTINCT customer_surrogate_key)
-        FROM (
-            SELECT *, order_purchased_on AS d, unnest(
-                [strftime(date_trunc('week', d), '%Y-%m-%d'), strftime(d, '%Y-%m'), 'all']
-            ) AS period
-            FROM dm_fact_sales_b2c
-        )
-        WHERE d IS NOT NULL GROUP BY period ORDER BY period
-        """,
-        folder,
-    )
-    estimated = rows_of(QUERIES["approx_orders_and_customers"](spark, folder).drop("grain"))
-    for row, truth in zip(estimated, exact.to_pandas().itertuples(index=False), strict=True):
-        assert row[:2] == truth[:2]
-        assert row[2:] == pytest.approx(truth[2:], rel=0.05, abs=3)
+    exact = run_sql(statement("exact_orders_and_customers"), folder).to_pandas()
+    estimated = rows_of(QUERIES["approx_orders_and_customers"](spark, folder))
+    for row, truth in zip(estimated, sorted(exact.itertuples(index=False)), strict=True):
+        assert row[:3] == truth[:3]
+        assert row[3:] == pytest.approx(truth[3:], rel=0.05, abs=3)
 
 
 def test_estimates_count_empty_text_but_not_nulls(data):
