@@ -16,9 +16,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.pruning import within_range_of
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, sales_cells
 from tallyhouse.plans.report.channels import CHANNEL
@@ -59,22 +59,45 @@ class SalesRefresh:
             return False
         label = until.strftime(_LOAD_LABEL)
         history = self.tables.sales.where(F.col("loaded_at") < local_time(until))
-
         if since is None:
             self.launches.replace(self._launches_in(history), label)
             self.report.replace(self._rows_of(self._listed(history), self.tables.snapshots), label)
-            return True
+        else:
+            self.report.upsert(self._changes(history, since, label), _MASTER_WEEK, label)
+        return True
 
+    def _changes(self, history: DataFrame, since: datetime, label: str) -> DataFrame:
+        """All rows of the masters' weeks that differ because of the lines loaded ``since``."""
         # What sold where and when is all that is needed to see what a load affects.
-        load = history.where(F.col("loaded_at") >= local_time(since))
-        load = staged(load.select("item_variation_id", CHANNEL, SALES_DAY).distinct(), "load")
-        known = self.launches.read(as_of=since.strftime(_LOAD_LABEL))
-        self.launches.replace(earliest_launch(stack(known, self._launches_in(load))), label)
+        arrived = history.where(F.col("loaded_at") >= local_time(since))
+        load = staged(arrived.select("item_variation_id", CHANNEL, SALES_DAY).distinct(), "load")
+        effects = side_by_side(
+            self.tables.spark,
+            lines=lambda: self._lines_of_touched_weeks(load, history),
+            moved=lambda: self._move_launches(load, since, label),
+        )
+        lines, moved = effects["lines"], effects["moved"]
 
+        days = lines.withColumnRenamed(SALES_DAY, "snapshot_date")
+        snapshots = stack(*(feed.on_days(self.tables.snapshots, days) for feed in FEEDS))
+        relabelled = skew_join(self.report.read().drop(*LAUNCH_WEEKS), moved, "master_id")
+        touched = lines.select(_MASTER_WEEK).distinct()
+        untouched = skew_join(relabelled, touched, _MASTER_WEEK, "anti")
+        return stack(self._rows_of(lines, snapshots), untouched)
+
+    def _lines_of_touched_weeks(self, load: DataFrame, history: DataFrame) -> DataFrame:
+        """All lines so far of the masters' weeks in a load; older files are skipped by date."""
         touched = staged(self._listed(load).select(_MASTER_WEEK).distinct(), "touched-weeks")
-        changes = stack(self._recomputed(touched, history), self._relabelled(touched, known))
-        self.report.upsert(changes, _MASTER_WEEK, label)
-        return True
+        oldest = F.lit(touched.agg(F.min("week_iso")).first()[0]).cast("date")
+        lines = self._listed(history.where(F.col(SALES_DAY) >= oldest))
+        return staged(skew_join(lines, touched, _MASTER_WEEK, "semi", nulls_match=True), "lines")
+
+    def _move_launches(self, load: DataFrame, since: datetime, label: str) -> DataFrame:
+        """Store the launches after a load, and return the new weeks of those that it has moved."""
+        known = self.launches.read(as_of=since.strftime(_LOAD_LABEL))
+        self.launches.replace(earliest_launch(stack(known, self._launches_in(load))), label)
+        changed = launch_weeks(self.launches.read()).subtract(launch_weeks(known))
+        return staged(changed.join(known, "master_id", "semi"), "moved-launches")
 
     def _launches_in(self, sales: DataFrame) -> DataFrame:
         return master_launches(sales, self.tables.products, self.settings.run_date)
@@ -86,21 +109,3 @@ class SalesRefresh:
     def _rows_of(self, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
         cells = sales_cells(lines, snapshots)
         return label_cells(cells, self.tables.products, self.launches.read())
-
-    def _recomputed(self, touched: DataFrame, history: DataFrame) -> DataFrame:
-        """New rows for the touched weeks. The date bound lets the scans skip older files."""
-        oldest = F.lit(touched.agg(F.min("week_iso")).first()[0]).cast("date")
-        lines = self._listed(history.where(F.col(SALES_DAY) >= oldest))
-        lines = staged(skew_join(lines, touched, _MASTER_WEEK, "semi", nulls_match=True), "lines")
-        snapshots = self.tables.snapshots.where(F.col("snapshot_date") >= oldest)
-        days = lines.withColumnRenamed(SALES_DAY, "snapshot_date")
-        return self._rows_of(lines, stack(*(feed.on_days(snapshots, days) for feed in FEEDS)))
-
-    def _relabelled(self, touched: DataFrame, known: DataFrame) -> DataFrame:
-        """Stored rows that keep their figures but whose master's launch has moved."""
-        before = launch_weeks(known)
-        changed = launch_weeks(self.launches.read()).subtract(before)
-        moved = staged(changed.join(before, "master_id", "semi"), "moved-launches")
-        stored = within_range_of(self.report.read(), moved, "master_id")
-        rows = skew_join(stored.drop(*LAUNCH_WEEKS), moved, "master_id")
-        return skew_join(rows, touched, _MASTER_WEEK, "anti")
