@@ -1,6 +1,7 @@
 """The command line: one command per job that a scheduler would run."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from tallyhouse.cli import modelling, reporting, streams, supply, tables, tasks
@@ -30,4 +31,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     args.run(build_session(f"tallyhouse {args.command}", args.master, dict(args.conf)), args)

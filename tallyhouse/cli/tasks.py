@@ -28,6 +28,7 @@ def task_session(spark: SparkSession, args: Arguments) -> None:
     if args.start_from:
         task_file.start_from(args.start_from)
     task_file.run_session(options.warehouse(spark, args).read(TASK_COMMANDS), args.session)
+    print(task_file.location())
 
 
 @command(options.FOLDER, output_options)

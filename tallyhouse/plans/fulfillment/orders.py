@@ -31,6 +31,10 @@ class LookBack:
     run_time: datetime = DEFAULT_RUN_TIME
     days: int = 30
 
+    def __post_init__(self) -> None:
+        if self.days < 1:
+            raise ValueError("a look-back needs at least one day")
+
     @property
     def start(self) -> datetime:
         """The moment at which the look-back begins."""

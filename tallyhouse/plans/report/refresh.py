@@ -7,8 +7,8 @@ can change the report in two ways:
   so exactly these weeks are worked out again from all lines loaded so far.
 * It can move a master's launch. That master's other rows then only get new launch weeks.
 
-Products, snapshots and settings must stay the same between loads; after changing them, start a
-new folder.
+Only sales lines are followed. A product or snapshot must be there before the lines that use it;
+after correcting one, or to use other settings, start a new folder.
 """
 
 from datetime import datetime
@@ -43,6 +43,7 @@ class SalesRefresh:
         self.settings = settings
         self.report = StoredTable(tables.spark, child(folder, "report"))
         self.launches = StoredTable(tables.spark, child(folder, "launches"))
+        self._span_folder = child(folder, "span")
 
     def applied_loads(self) -> list[datetime]:
         """The end of every load in the report, oldest first."""
@@ -54,6 +55,7 @@ class SalesRefresh:
         All of these lines must have arrived. A load and its record are one write, so a stop can
         neither lose nor double it.
         """
+        self._require_same_span()
         since = max(self.applied_loads(), default=None)
         if since is not None and until <= since:
             return False
@@ -66,6 +68,15 @@ class SalesRefresh:
             self.report.upsert(self._changes(history, since, label), _MASTER_WEEK, label)
         return True
 
+    def _require_same_span(self) -> None:
+        """Rows for different spans of dates must not mix. An empty file's name records the span."""
+        files, span = self.report.files, f"{self.settings.start_date}_{self.settings.run_date}"
+        recorded = files.names_in(self._span_folder)
+        if not recorded:
+            files.create(child(self._span_folder, span))
+        elif span not in recorded:
+            raise ValueError(f"the stored report covers {recorded[0]}, not {span}")
+
     def _changes(self, history: DataFrame, since: datetime, label: str) -> DataFrame:
         """All rows of the masters' weeks that differ because of the lines loaded ``since``."""
         # What sold where and when is all that is needed to see what a load affects.

@@ -17,6 +17,10 @@ class ReportSettings:
     start_date: date = date(2021, 4, 1)
     plan_version: str = "2024-05-17"
 
+    def __post_init__(self) -> None:
+        if self.start_date >= self.run_date:
+            raise ValueError("start_date must lie before run_date")
+
     def covers(self, day: str) -> Column:
         """Whether the date column ``day`` lies in the reported span."""
         return (F.col(day) >= self.start_date) & (F.col(day) < self.run_date)

@@ -64,10 +64,13 @@ class TaskFile:
         self.rejected = StoredTable(spark, child(folder, "rejected"))
         self.quarantine = StoredTable(spark, child(folder, "quarantine"))
 
+    def location(self) -> str | None:
+        """The folder of text files that the last save wrote, if there has been one."""
+        return next((version.path for version in self.saves.in_force()), None)
+
     def lines(self) -> DataFrame:
         """The saved lines with their ``task_id``; none before the first save."""
-        current = self.saves.in_force()
-        lines = read_lines(self.spark, current[0].path if current else None)
+        lines = read_lines(self.spark, self.location())
         return lines.select(_leading_id("line"), "line")
 
     def tasks(self) -> DataFrame:

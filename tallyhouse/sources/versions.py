@@ -6,6 +6,7 @@ result. Nothing is renamed or deleted, so this holds on object stores too. A fol
 writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.sources.files import FileSystem, child
 
+_log = logging.getLogger(__name__)
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|delta)(?:-(?P<label>.+))?")
 
@@ -43,8 +46,10 @@ class VersionedFolder:
         number = max((version.number for version in self._attempts()), default=0) + 1
         name = f"v{number:08d}-{'full' if is_full else 'delta'}"
         folder = child(self.path, f"{name}-{quote(label, safe='')}" if label else name)
+        _log.info("writing %s", folder)
         write(folder)
         self.files.create(child(folder, _MARKER))
+        _log.info("committed %s", folder)
 
     def exists(self) -> bool:
         """Whether any write has finished."""

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import build_parser
 from tallyhouse.plans.dashboard.star import STAR_TABLES
 from tallyhouse.plans.modelling.housing import PRICE
@@ -35,6 +36,25 @@ def test_help_lists_the_commands():
     assert "sales-report" in build_parser().format_help()
 
 
+def test_every_ready_made_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in documented] == []
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "sales-report --start-date 2024-02-01 --run-date 2024-01-01",
+        "lead-times --majority-pct 600",
+        "fulfillment-report --days 0",
+    ],
+)
+def test_senseless_settings_are_refused_before_anything_is_written(run, small, out, line):
+    with pytest.raises(ValueError):
+        run(f"{line} --data {small} --output {out}")
+    assert not Path(out).exists()
+
+
 def test_sales_report_takes_its_dates_and_feeds_a_view(spark, run, small, out):
     dates = "--start-date 2024-03-01 --run-date 2024-04-01 --partition-by year_month"
     folder = run(f"sales-report --data {small} --output {out} --view march_report {dates}")

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tallyhouse.plans.report.refresh import SalesRefresh
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.unified import publish_report
@@ -110,6 +112,8 @@ def test_refresh_follows_late_lines_and_moved_launches_across_a_stop(data, out):
     assert not refresh().apply_load(second)
     assert not refresh().apply_load(first)
     assert refresh().apply_load(third)
+    with pytest.raises(ValueError, match="covers"):
+        SalesRefresh(data.tables, ReportSettings(date(2024, 10, 8)), out).apply_load(datetime.max)
 
     stored = refresh().report.read()
     assert_same_rows(stored, data.query("sales_report_actuals"))

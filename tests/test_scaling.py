@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import hot_keys
 from tallyhouse.operators.joins import fan_out_join, skew_join
+from tallyhouse.operators.ordered import with_row_number
 from tests.building import rows_of
 
 
@@ -59,6 +60,15 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows, execute
     assert "skew=true" in executed_plan(joined.agg(F.sum("amount")))
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, hot_rows):
+    numbered = with_row_number(hot_rows.repartition(5), ["key", "amount"], "number")
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == sorted(before)
+    assert sorted(row.number for row in before) == list(range(1, len(before) + 1))
+
+
 @pytest.mark.parametrize(
     "name",
     [

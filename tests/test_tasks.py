@@ -79,7 +79,7 @@ def test_a_file_without_ids_is_taken_over_in_order_of_creation(spark, tmp_path,
 def test_a_task_added_by_hand_without_an_id_is_quarantined_rather_than_lost(spark, log, out):
     task_file = TaskFile(spark, out)
     task_file.run_session(log, "first")
-    Path(task_file.saves.in_force()[0].path, "extra.txt").write_text("Call|Open|a|b\nhalf|a line\n")
+    Path(task_file.location(), "extra.txt").write_text("Call|Open|a|b\nhalf|a line\n")
     task_file.run_session(log.limit(0), "second")
     assert rows_of(task_file.tasks()) == TASKS
     assert rows_of(task_file.quarantine.read(), "task_id", "task") == [(None, "Call")]
