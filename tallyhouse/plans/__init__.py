@@ -1,8 +1,8 @@
 """The business jobs, one package per subject.
 
-In each package, plain modules turn DataFrames into DataFrames or store them, ``queries`` offers
-every result as a function of a session and a data folder, and ``sql`` states the same results
-in DuckDB's dialect for the tests to compare with.
+A package's modules turn DataFrames into DataFrames or store them. Most packages also have
+``queries``, which offers each result as a function of a session and a data folder, and ``sql``,
+which states the same results in DuckDB's dialect for the tests to compare with.
 """
 
 from datetime import datetime

@@ -29,7 +29,7 @@ def listing_returns(tables: Warehouse, settings: ReportSettings) -> DataFrame:
         "product_asin",
         (expected("item_revenue_net") * F.col("weight")).alias("net_revenue"),
     )
-    costs = linked_costs(tables, settings)
+    costs = linked_costs(tables.costs, tables.ad_links.distinct(), settings)
     measures = ("net_revenue", "marketing_cost", "clicks", "conversions_value")
     return (
         stack(revenue, costs.withColumn("month", month_start("period")))

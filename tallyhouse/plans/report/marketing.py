@@ -26,15 +26,15 @@ MEASURES = {
 BOOKED_PLATFORM = "Amazon DE"
 
 
-def linked_costs(tables: Warehouse, settings: ReportSettings) -> DataFrame:
-    """Reported costs per period, repeated in full for each listing linked to their parent.
+def linked_costs(costs: DataFrame, links: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Reported costs per period, repeated in full for each of their parent's ``links``.
 
     A cost without links appears once, with a null listing. Totals over several listings
     therefore overstate spend; ``plans.marketing`` shares it out instead.
     """
     parent = ["parent_asin", "merchant_customer_id"]
     parent_totals = (
-        tables.costs.where(all_of(inclusion_checks(settings).values()))
+        costs.where(all_of(inclusion_checks(settings).values()))
         .withColumnRenamed("asin", "parent_asin")
         .groupBy(
             *parent,
@@ -43,14 +43,15 @@ def linked_costs(tables: Warehouse, settings: ReportSettings) -> DataFrame:
         )
         .agg(*(F.sum(source).alias(name) for name, source in MEASURES.items()))
     )
-    return fan_out_join(parent_totals, tables.ad_links.distinct(), parent)
+    return fan_out_join(parent_totals, links, parent)
 
 
 def marketing_cells(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """The marketing measures of every report cell; a listing shows its newest attributes."""
     listings = newest_per_listing(keyed_products(tables.advertised_products), "product_key")
+    links = skew_join(tables.ad_links.distinct(), listings, "product_asin", "left")
     cells = (
-        skew_join(linked_costs(tables, settings), listings, "product_asin", "left")
+        linked_costs(tables.costs, links, settings)
         .groupBy("period", F.col("brand_asin").alias("brand_name"), "product_key", "main_platform")
         .agg(*sums(MEASURES))
     )

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered subfolder and counts only once an empty marker file stands in
 it. A job that stops halfway leaves the earlier version in force, and readers never see half a
-result. Nothing is renamed or deleted, so this holds on object stores too. A folder has one
+result. The switch renames and deletes nothing, so it also holds on object stores. A folder has one
 writer at a time.
 """
 
