@@ -28,6 +28,10 @@ class FileSystem:
         """Whether the path names a single file."""
         return self._fs.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        return self._fs.makeQualified(self._path(str(path))).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
@@ -42,6 +46,11 @@ class FileSystem:
         finally:
             stream.close()
 
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, failing if that name is taken."""
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(f"{draft} cannot become {path}")
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))
