@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -72,17 +73,20 @@ def _encodes_words_independently(definition: dict) -> bool:
             added["lstrip"]
             or added["rstrip"]
             or added["single_word"]
-            or _word_cuts(np.frombuffer(f"{added['content']}a".encode(), np.uint8)).any()
+            or not re.fullmatch(r"<[^\s.,]*", added["content"])
             for added in definition["added_tokens"]
         )
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """The byte positions at which the byte-level split pattern cuts, whatever surrounds them."""
     cuts = np.zeros(len(data) + 1, bool)
     # White space outside ASCII begins with the byte 0xC2 or with 0xE1 to 0xE3.
     solid = (data > 0x20) & (data < 0x7F) | (data > 0xC2) & (data < 0xE1) | (data > 0xE3)
+    # White space stays in one piece at the end of a text, and before a special token.
+    solid &= data != ord("<")
+    solid[text_starts] = False
     line_break = (data[:-1] == ord("\n")) & solid[1:]
     cuts[:-2] = line_break | (data[:-1] == ord(" ")) & solid[1:]
     letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
@@ -112,7 +116,7 @@ def _encode_by_word(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as ``_encode_whole``, but the tokenizer sees each distinct word only once."""
     data, text_bounds = _contents(texts)
-    cuts = _word_cuts(data)
+    cuts = _word_cuts(data, text_bounds[text_bounds < len(data)])
     cuts[text_bounds] = True
     word_bounds = np.flatnonzero(cuts)
     words = _strings(data, word_bounds, pa.string()).dictionary_encode()
