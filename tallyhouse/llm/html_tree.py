@@ -69,7 +69,7 @@ class Element:
 def parse_html(html: str) -> tuple[Element, str]:
     """The page's root element, and the text of its style sheets. Any string can be parsed."""
     builder, sheets, at = _TreeBuilder(), [], 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             builder.add_text(_decoded(html[at : markup.start()]))
@@ -81,7 +81,7 @@ def parse_html(html: str) -> tuple[Element, str]:
             builder.end(tag)
             continue
         builder.start(tag, source)
-        if tag in _RAW_TEXT:
+        if tag in _RAW_TEXT and builder.open[-1].tag == tag:
             raw = html[at : _RAW_TEXT_END[tag].search(html, at).start()]
             at += len(raw)
             builder.add_text(_decoded(raw) if tag == "textarea" else raw)
