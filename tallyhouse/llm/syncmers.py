@@ -34,7 +34,7 @@ class Syncmers:
 
     def anchors(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and positions of a text's anchors. A text shorter than ``k`` is one anchor."""
-        running = RunningHash(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        running = RunningHash(np.frombuffer(text.encode("utf-32-le"), "<u4") + 1)
         if len(text) < self.k:
             positions = np.arange(min(len(text), 1))
         else:
