@@ -6,7 +6,7 @@ LEGAL_WORDS = (
     "domain", "advertising", "misrepresent", "subject",
 )
 # Those that make a sentence worth a look even if it is not known.
-SUSPECT_WORDS = ("license", "copyright", "warranty", "warranties", "redistribut", "public domain")
+SUSPECT_WORDS = ("licens", "licenc", "copyright", "warranty", "warranties", "redistribut", "public domain")
 
 # Rewritten in this order, once a sentence is lower-cased and has only single spaces between words.
 EQUIVALENTS = {

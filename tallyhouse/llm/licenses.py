@@ -40,7 +40,7 @@ def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's legal sentences, in order."""
     sentences = F.split(F.lower(text), _SENTENCE_END)
     legal = F.filter(sentences, lambda sentence: _holds_any(sentence, known.LEGAL_WORDS))
-    ids = F.flatten(F.transform(F.transform(legal, _normalised), _identified))
+    ids = F.flatten(F.transform(F.transform(legal, _read), _identified))
     return F.coalesce(ids, F.array())
 
 
@@ -53,6 +53,11 @@ def _normalised(sentence: Column) -> Column:
     return reduce(lambda text, pair: F.regexp_replace(text, *pair), known.EQUIVALENTS.items(), words)
 
 
+def _read(sentence: Column) -> Column:
+    is_suspect = _holds_any(sentence, known.SUSPECT_WORDS)
+    return F.struct(_normalised(sentence).alias("words"), is_suspect.alias("is_suspect"))
+
+
 def _identified(sentence: Column) -> Column:
     """A sentence's identifiers. It has several where notices run on without a full stop."""
     wordings = [f"{known.GRANT} (?:{'|'.join(known.NAMES.values())})", *known.CLAUSES.values()]
@@ -62,10 +67,10 @@ def _identified(sentence: Column) -> Column:
         options = known.SENTENCES.items()
         return F.coalesce(*(F.when(found.rlike(f"^(?:{words})$"), name) for name, words in options))
 
-    statements = F.regexp_extract_all(sentence, F.lit(any_known), 0)
+    statements = F.regexp_extract_all(sentence.words, F.lit(any_known), 0)
     return (
-        F.when(sentence.rlike(any_known), F.transform(statements, identifier))
-        .when(_holds_any(sentence, known.SUSPECT_WORDS), F.array(F.lit(UNKNOWN)))
+        F.when(sentence.words.rlike(any_known), F.transform(statements, identifier))
+        .when(sentence.is_suspect, F.array(F.lit(UNKNOWN)))
         .otherwise(F.array())
     )
 
