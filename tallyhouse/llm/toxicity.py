@@ -24,13 +24,13 @@ from tallyhouse.llm.words import small_batches, split_tokens
 MAX_EXAMPLES = 200_000
 MAX_FORMS = 100_000
 
-# A token without log-odds of its own takes those of its first letters, as in ``insul-``.
+# A token without log-odds of its own takes those of its first letters, as in ``insul-5``.
 _STEM_LETTERS = (5, 4)
 # Each class's Dirichlet prior gives every form that class's share of this many occurrences.
-_PRIOR_USES = 2.0
-# Forms that differ less between the classes, by log-odds or by a G-test, are pooled into one.
+_PRIOR_USES = 0.5
+# Forms that differ less between the classes, by log-odds or by a G-test at 0.1%, are pooled.
 _LEAST_LOG_ODDS = 2.0
-_LEAST_G = 15.0
+_LEAST_G = 10.83
 _FOLDS = 4
 _CELLS = range(2 * _FOLDS)
 
@@ -136,8 +136,8 @@ def _in_code_points(passages: list[tuple], text: pa.Scalar) -> list[tuple]:
 
 def _forms(tokens: pa.Array) -> list[pa.Array]:
     """The tokens themselves, and then their ever shorter stems."""
-    stems = (pc.utf8_slice_codeunits(tokens, 0, letters) for letters in _STEM_LETTERS)
-    return [tokens, *(pc.binary_join_element_wise(stem, "", "-") for stem in stems)]
+    stems = {str(n): pc.utf8_slice_codeunits(tokens, 0, n) for n in _STEM_LETTERS}
+    return [tokens, *(pc.binary_join_element_wise(stem, n, "-") for n, stem in stems.items())]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -219,8 +219,9 @@ def _lexicon(forms: pa.Array, counts: np.ndarray) -> Lexicon:
     ratio = np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0)
     g_statistic = 2 * (texts * np.log(ratio)).sum(axis=1)
     telling = (g_statistic >= _LEAST_G) & (abs(log_odds(uses)) >= _LEAST_LOG_ODDS)
-    # An ordinary token must never add to a passage.
-    pooled = min(float(log_odds(all_uses - uses[telling].sum(axis=0))), -1e-3)
+    # A telling token is counted in each of its forms. No other token may add to a passage.
+    other_uses = all_uses - uses[telling].sum(axis=0) / (1 + len(_STEM_LETTERS))
+    pooled = min(float(log_odds(other_uses)), -1e-3)
     return Lexicon(forms[1:].filter(telling), np.append(log_odds(uses[telling]), pooled))
 
 
