@@ -12,10 +12,14 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name in the warehouse and the Spark type of each column."""
+    """An input table: its name in the warehouse and the Spark type of each column.
+
+    Undeclared columns are left out on reading, unless the table ``keeps_others``.
+    """
 
     name: str
     columns: dict[str, str]
+    keeps_others: bool = False
 
     @property
     def ddl(self) -> str:
@@ -37,9 +41,9 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in the declared order and types."""
         self.require_columns(rows)
-        return rows.select(
-            [F.col(column).cast(kind).alias(column) for column, kind in self.columns.items()]
-        )
+        declared = [F.col(name).cast(kind).alias(name) for name, kind in self.columns.items()]
+        others = [name for name in rows.columns if name.lower() not in self.columns]
+        return rows.select(*declared, *(f"`{name}`" for name in others if self.keeps_others))
 
 
 def declare(name: str, /, **columns: str) -> Table:
@@ -183,6 +187,16 @@ SUPPLIER_SETTINGS = declare(
     quantities_available="array<int>",
 )
 
+SUPPLIER_PRICES = declare(
+    "item_supplier_price",
+    item_id="bigint",
+    supplier_id="bigint",
+    valid_from="date",
+    unit_price_cents="bigint",
+    unit_cost_cents="bigint",
+    handling_cents="bigint",
+)
+
 SHOP_DAYS = declare(
     "shop_days",
     row_id="bigint",

@@ -1,6 +1,7 @@
 """Access to the input tables, wherever they are kept."""
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import schemas
 from tallyhouse.sources.files import child
+from tallyhouse.sources.footers import require_columns_in_every_file
 from tallyhouse.sources.schemas import Table
 
 
@@ -33,6 +35,7 @@ class Warehouse:
     shipments = _input(schemas.SHIPMENTS)
     variants = _input(schemas.VARIANTS)
     supplier_settings = _input(schemas.SUPPLIER_SETTINGS)
+    supplier_prices = _input(schemas.SUPPLIER_PRICES)
     shop_days = _input(schemas.SHOP_DAYS)
     housing_blocks = _input(schemas.HOUSING_BLOCKS)
 
@@ -51,6 +54,19 @@ class Warehouse:
         """The products, plus a bare row for any listing that is known only from an ad link."""
         return self.products
 
+    def replacing(self, **tables: DataFrame) -> "Warehouse":
+        """The same tables, except for those given, as in ``replacing(shipments=rows)``."""
+        changed = copy(self)
+        vars(changed).update(tables)
+        return changed
+
+    @classmethod
+    def at(cls, spark: SparkSession, source: "Source", check_columns: bool = False) -> "Warehouse":
+        """The tables in a data folder, or those that have been opened already."""
+        if isinstance(source, Warehouse):
+            return source
+        return cls.in_folder(spark, source, check_columns)
+
     @classmethod
     def in_folder(
         cls, spark: SparkSession, folder: str, check_columns: bool = False
@@ -58,14 +74,17 @@ class Warehouse:
         """Tables stored as ``<folder>/<name>.parquet``.
 
         Parquet reads an absent column as nulls. ``check_columns`` refuses such a table instead,
-        at the price of reading a file footer up front.
+        at the price of reading the footers of its files up front.
         """
 
         def read(table: Table) -> DataFrame:
             path = table_path(folder, table)
             if check_columns:
-                table.require_columns(spark.read.parquet(path))
-            return spark.read.schema(table.ddl).parquet(path)
+                require_columns_in_every_file(spark, path, table)
+            if table.keeps_others:
+                return table.conform(spark.read.parquet(path, mergeSchema=True))
+            # Spark adds a column for every level of folders named like ``delivery=1``.
+            return spark.read.schema(table.ddl).parquet(path).selectExpr(*table.columns)
 
         return cls(spark, read)
 
@@ -83,3 +102,7 @@ class Warehouse:
             return table.conform(spark.table(name))
 
         return cls(spark, read)
+
+
+# What a ready-made query reads: a data folder, or tables from anywhere else.
+Source = str | Warehouse
