@@ -4,6 +4,8 @@ They go through Hadoop's file system layer and so work wherever Spark can write:
 HDFS and object stores. Only small marker files pass through here, never table data.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,15 +39,48 @@ class FileSystem:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        # All names cross from the JVM as one string; asking for each would take far longer.
+        apache = self._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(folder)))
+        if not paths:
+            return []
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return f",{listing}".split("," + child(paths[0].getParent().toString(), ""))[1:]
+
+    def data_files(self, folder: str) -> list[str]:
+        """The Parquet files at any depth below ``folder``, as paths from there."""
+        names = sorted(name for name in self.names_in(folder) if not name.startswith(("_", ".")))
+        nested = (
+            child(name, file)
+            for name in names
+            if "=" in name
+            for file in self.data_files(child(folder, name))
+        )
+        return [*(name for name in names if "=" not in name), *nested]
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new file, failing if one is there already."""
-        stream = self._fs.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        _write(self._fs.create(self._path(path), False), text)
+
+    def update(self, path: str, text: str) -> None:
+        """Give a small file new content, such that a reader finds the old or the new text whole."""
+        target, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}")
+        scheme = self._fs.getUri().getScheme()
+        if scheme == "file":
+            without_checksums = self._fs.getRawFileSystem()
+            _write(without_checksums.create(draft, False), text)
+            if not without_checksums.rename(draft, target):
+                raise OSError(f"{path} cannot be updated")
+        elif scheme in ("hdfs", "viewfs"):
+            hadoop = self._jvm.org.apache.hadoop.fs
+            _write(self._fs.create(draft, False), text)
+            how = self._gateway.new_array(hadoop.Options.Rename, 1)
+            how[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(draft, target, how)
+        else:
+            # An object store shows an upload only once it is complete.
+            _write(self._fs.create(target, True), text)
 
     def rename(self, draft: str, path: str) -> None:
         """Give a finished file or folder its name, failing if that name is taken."""
@@ -58,3 +94,10 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def _write(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -13,11 +13,14 @@ from tallyhouse.operators.unions import stack
 from tallyhouse.sources.files import child
 from tallyhouse.sources.versions import Version, VersionedFolder
 
+MANIFEST = "current.json"
 _DESCRIPTION = "_table.json"
 _DELETED = "_deleted"
 
 # An upsert writes only its own rows; this many of them are then folded into a full version.
 MAX_PENDING_UPSERTS = 8
+# This many appends are folded into one folder, as many of those into a larger one, and so on.
+APPENDS_PER_FOLD = 8
 
 
 class StoredTable(VersionedFolder):
@@ -39,14 +42,30 @@ class StoredTable(VersionedFolder):
         """The rows that were appended under ``label``."""
         return self._open(self.labelled(label)[:1])
 
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, is_full=True, label=label, partition_by=partition_by)
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        partition_by: Sequence[str] = (),
+        order_by: Sequence[str] = (),
+    ) -> None:
+        """Make ``rows`` the whole content of the table, to be read back in the given order."""
+        self._write(rows, 0, label, partition_by, order=order_by)
+
+    def append(self, rows: DataFrame, label: str = "", cluster_by: Sequence[str] = ()) -> None:
+        """Add rows to a table that only grows; a label that is already recorded adds nothing.
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows to a table that only grows; a label that is already recorded adds nothing."""
-        if not self.labelled(label):
-            self._write(rows, is_full=False, label=label)
+        Earlier appends are folded, so the number of folders grows only with the logarithm of the
+        number of appends. Folded files hold narrow ranges of ``cluster_by``.
+        """
+        if label and self.labelled(label):
+            return
+        while due := _due_for_folding(self.in_force()):
+            folded = self._open(due)
+            if cluster_by:
+                folded = folded.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            self._write(folded, due[0].since, due[-1].label)
+        self._write(rows, None, label)
 
     def upsert(
         self,
@@ -68,7 +87,7 @@ class StoredTable(VersionedFolder):
             return
         if pending >= MAX_PENDING_UPSERTS:
             self.compact(partition_by)
-        self._write(changes, is_full=False, label=label, partition_by=partition_by, keys=keys)
+        self._write(changes, None, label, partition_by, keys=keys)
 
     def compact(self, partition_by: Sequence[str] = ()) -> str:
         """Fold the versions in force into one Parquet folder and return its path."""
@@ -77,6 +96,29 @@ class StoredTable(VersionedFolder):
             self.replace(self.read(), versions[-1].label, partition_by)
         return self.in_force()[0].path
 
+    def publish(self) -> str:
+        """List the current files in ``current.json``, and return their folder.
+
+        That fixed name is all that a reader without this library needs. Its ``folder`` and
+        ``files`` are paths from the table's own, and it changes in one step.
+        """
+        folder = self.compact()
+        name = folder.rpartition("/")[2]
+        files = [child(name, file) for file in self.files.data_files(folder)]
+        self.files.update(child(self.path, MANIFEST), json.dumps({"folder": name, "files": files}))
+        return folder
+
+    def published_folder(self) -> str | None:
+        """The folder that the manifest names, if there is a manifest."""
+        manifest = child(self.path, MANIFEST)
+        if not self.files.exists(manifest):
+            return None
+        return child(self.path, json.loads(self.files.read_text(manifest))["folder"])
+
+    def superseded(self) -> list[str]:
+        published = self.published_folder()
+        return [folder for folder in super().superseded() if folder != published]
+
     def expose(self, view_name: str) -> None:
         """Point a catalog view at the current content, giving BI tools one lasting name."""
         folder = self.compact().replace("`", "``")
@@ -85,30 +127,37 @@ class StoredTable(VersionedFolder):
     def _write(
         self,
         rows: DataFrame,
-        is_full: bool,
+        since: int | None,
         label: str,
         partition_by: Sequence[str] = (),
         keys: Sequence[str] = (),
+        order: Sequence[str] = (),
     ) -> None:
-        description = json.dumps({"schema": rows.schema.jsonValue(), "keys": list(keys)})
+        description = {"schema": rows.schema.jsonValue(), "keys": list(keys), "order": list(order)}
 
         def write(folder: str) -> None:
             rows.write.partitionBy(*partition_by).parquet(folder)
-            self.files.create(child(folder, _DESCRIPTION), description)
+            self.files.create(child(folder, _DESCRIPTION), json.dumps(description))
 
-        self.commit(write, is_full, label)
+        self.commit(write, since, label)
 
     def _open(self, versions: list[Version]) -> DataFrame:
         description = json.loads(self.files.read_text(child(versions[-1].path, _DESCRIPTION)))
         schema = StructType.fromJson(description["schema"])
         if description["keys"]:
             return self._merge(versions, schema, description["keys"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        rows = self._scan(versions, schema)
+        return rows.orderBy(description["order"]) if description.get("order") else rows
+
+    def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+        # Spark puts partition columns last.
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _merge(self, versions: list[Version], schema: StructType, keys: list[str]) -> DataFrame:
         base, *upserts = (
-            self.spark.read.schema(schema).parquet(v.path).withColumn("_version", F.lit(v.number))
-            for v in versions
+            self._scan([version], schema).withColumn("_version", F.lit(version.number))
+            for version in versions
         )
         last_change = stack(*upserts).groupBy(*keys).agg(F.max("_version").alias("_changed"))
         rows = skew_join(stack(base, *upserts), last_change, keys, "left", nulls_match=True)
@@ -116,5 +165,12 @@ class StoredTable(VersionedFolder):
         return _live(current).drop("_version", "_changed")
 
 
+def _due_for_folding(versions: list[Version]) -> list[Version]:
+    """The last few versions, if each of them stands for a similar number of writes."""
+    last = versions[-APPENDS_PER_FOLD:]
+    spans = [version.number - version.since + 1 for version in last]
+    return last if len(last) == APPENDS_PER_FOLD and spans[0] <= 2 * spans[-1] else []
+
+
 def _live(changes: DataFrame) -> DataFrame:
     return changes.where(fails(F.col(_DELETED))).drop(_DELETED)

@@ -19,15 +19,17 @@ from tallyhouse.sources.files import FileSystem, child
 _log = logging.getLogger(__name__)
 
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>full|delta)(?:-(?P<label>.+))?")
+_FOLDER_NAME = re.compile(
+    r"v(?P<number>\d+)-(?:(?P<full>full)|delta(?P<since>\d+)?)(?:-(?P<label>.+))?"
+)
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write. A full version replaces all earlier ones; any other builds on them."""
+    """One write. It replaces the versions from number ``since`` on, and builds on earlier ones."""
 
     number: int
-    is_full: bool
+    since: int
     label: str
     path: str
 
@@ -40,11 +42,15 @@ class VersionedFolder:
         self.path = str(path)
         self.files = FileSystem(spark, self.path)
         self._finished: set[Version] = set()
+        self._listed: dict[str, Version | None] = {}
 
-    def commit(self, write: Callable[[str], None], is_full: bool = True, label: str = "") -> None:
-        """Let ``write`` fill a new folder, then put it in force under ``label``."""
+    def commit(self, write: Callable[[str], None], since: int | None = 0, label: str = "") -> None:
+        """Let ``write`` fill a new folder, then put it in force under ``label``.
+
+        It replaces the versions from number ``since`` on: by default all, with ``None`` not any.
+        """
         number = max((version.number for version in self._attempts()), default=0) + 1
-        name = f"v{number:08d}-{'full' if is_full else 'delta'}"
+        name = f"v{number:08d}-" + ("full" if since == 0 else f"delta{since or ''}")
         folder = child(self.path, f"{name}-{quote(label, safe='')}" if label else name)
         _log.info("writing %s", folder)
         write(folder)
@@ -65,19 +71,21 @@ class VersionedFolder:
         return list(dict.fromkeys(finished))
 
     def in_force(self, as_of: str | None = None) -> list[Version]:
-        """The last full version and those after it, now or as of the write labelled ``as_of``."""
+        """The versions that no other replaces, now or as of the write labelled ``as_of``."""
         newest_first: list[Version] = []
-        for version in filter(self._is_finished, reversed(self._attempts())):
-            if newest_first or as_of in (None, version.label):
+        for version in reversed(self._attempts()):
+            if newest_first:
+                counts = version.number < newest_first[-1].since
+            else:
+                counts = as_of in (None, version.label)
+            if counts and self._is_finished(version):
                 newest_first.append(version)
-                if version.is_full:
-                    break
         return newest_first[::-1]
 
     def superseded(self) -> list[str]:
-        """Folders older than every version in force, which a retention job may remove."""
+        """Older folders that are no longer in force, which a retention job may remove."""
         current = self.in_force()
-        return [v.path for v in self._attempts() if current and v.number < current[0].number]
+        return [v.path for v in self._attempts() if current and v < current[-1] and v not in current]
 
     def _is_finished(self, version: Version) -> bool:
         if version not in self._finished and self.files.exists(child(version.path, _MARKER)):
@@ -85,13 +93,15 @@ class VersionedFolder:
         return version in self._finished
 
     def _attempts(self) -> list[Version]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self.files.names_in(self.path)))
-        return sorted(
-            Version(
-                number=int(name["number"]),
-                is_full=name["kind"] == "full",
-                label=unquote(name["label"] or ""),
-                path=child(self.path, name[0]),
-            )
-            for name in names
+        names = self.files.names_in(self.path)
+        self._listed = {name: self._listed.get(name) or self._parsed(name) for name in sorted(names)}
+        return list(filter(None, self._listed.values()))
+
+    def _parsed(self, folder_name: str) -> Version | None:
+        name = _FOLDER_NAME.fullmatch(folder_name)
+        return name and Version(
+            number=int(name["number"]),
+            since=0 if name["full"] else int(name["since"] or name["number"]),
+            label=unquote(name["label"] or ""),
+            path=child(self.path, folder_name),
         )

@@ -38,7 +38,9 @@ class DataFolder:
         folder.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         number = len(list(folder.iterdir()))
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{number}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / ".draft")
+        (folder / ".draft").rename(folder / f"part-{number}.parquet")
 
     def records(self, table: Table) -> list[dict]:
         """All rows of a table."""

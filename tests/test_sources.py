@@ -63,6 +63,24 @@ def test_an_append_counts_once_per_label(table, pairs):
     assert rows_of(table.appended("a/b*")) == [("a", 2)]
 
 
+def test_appends_are_folded_so_that_few_folders_are_read(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "APPENDS_PER_FOLD", 3)
+    for number in range(20):
+        if number == 9:
+            with stopped_before_committing("out"):
+                table.append(pairs(("a", number)), str(number))
+        table.append(pairs(("a", number)), str(number), cluster_by=["value"])
+        assert len(table.in_force()) <= 6
+    table.append(pairs(("again", 0)), "4")
+    assert rows_of(table.appended("19")) == [("a", 19)]
+    assert rows_of(table.read()) == [("a", number) for number in range(20)]
+
+
+def test_a_table_of_several_files_is_read_back_in_its_order(spark, table):
+    table.replace(spark.range(500).repartition(7), order_by=["id"])
+    assert [row.id for row in table.read().collect()] == list(range(500))
+
+
 def test_upserts_insert_update_and_delete_also_across_compaction(table, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
     changes = [
