@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MOST_AT_ONCE = 12
+
 
 def side_by_side(spark: SparkSession, **jobs: Callable[[], Result]) -> dict[str, Result]:
     """The result of each named job. A failure is raised once all jobs have ended.
 
     The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }

@@ -4,7 +4,7 @@ Source timestamps carry no zone. Nothing here converts them to instants, so resu
 under any session time zone, also in the hour that daylight saving skips.
 """
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 _EPOCH_WEEKDAY = 3
 
 
+def midnight(day: date) -> datetime:
+    """The moment at which a day begins."""
+    return datetime.combine(day, time.min)
+
+
 def local_time(moment: datetime) -> Column:
     """A zoneless timestamp literal; ``lit`` would read it in the machine's time zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -96,6 +101,16 @@ def business_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return workday_number(end) - workday_number(start)
 
 
+def add_business_days(moment: ColumnOrName, days: ColumnOrName) -> Column:
+    """The first Monday to Friday from the day of ``moment`` on, advanced by ``days`` such days.
+
+    The result is null if it lies beyond the calendar.
+    """
+    workday = workday_number(moment) + as_column(days).cast("bigint")
+    day = F.floor(workday / 5) * 7 + F.pmod(workday, F.lit(5)) - _EPOCH_WEEKDAY
+    return F.date_from_unix_date(day.try_cast("int"))
+
+
 def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Midnights crossed between two timestamps, so 23:00 to 01:00 is 1."""
     return F.datediff(day_of(end), day_of(start))

@@ -1,14 +1,38 @@
-"""Keep a small batch from scanning all of a large history."""
+"""Keep a job about a few recent rows from scanning or shuffling all of a large history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from tallyhouse.functions.rules import any_of
+from tallyhouse.operators.joins import skew_join
 
-def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The history rows whose ``column`` lies between the batch's lowest and highest value.
+MAX_RANGES = 16
+_BANDS = 4096
 
-    The bounds become literals, which Parquet compares with its file statistics. Where the column
-    rises with time, as dates and ids do, most files of the history are then skipped.
+
+def in_ranges_of(rows: DataFrame, column: str, max_ranges: int = MAX_RANGES) -> Column:
+    """Whether a date or id lies in one of a few ranges that cover its values in ``rows``.
+
+    The bounds become literals, which Parquet compares with its statistics. Where the column rises
+    with time, most of a history is then skipped. The ranges leave out the widest gaps, so one very
+    late row costs a look at its own neighbourhood only.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+    value = F.col(column)
+    is_date = isinstance(rows.schema[column].dataType, DateType)
+    number = (F.unix_date(value) if is_date else value).cast("double")
+    low, high, *whole = rows.agg(F.min(number), F.max(number), F.min(value), F.max(value)).first()
+    if low == high:
+        return value.between(*map(F.lit, whole))
+
+    band = F.floor((number - low) / (high - low) * _BANDS)
+    bands = sorted(rows.where(value.isNotNull()).groupBy(band).agg(F.min(value), F.max(value)).collect())
+    by_gap_before = sorted(range(1, len(bands)), key=lambda at: bands[at - 1][0] - bands[at][0])
+    cuts = [0, *sorted(by_gap_before[: max_ranges - 1]), len(bands)]
+    return any_of(value.between(bands[first][1], bands[end - 1][2]) for first, end in zip(cuts, cuts[1:]))
+
+
+def with_key_in(rows: DataFrame, key: str, *histories: DataFrame) -> list[DataFrame]:
+    """Of each history, the rows whose ``key`` occurs in ``rows``, which should be cheap to read."""
+    near, keys = in_ranges_of(rows, key), rows.select(key).distinct()
+    return [skew_join(history.where(near), keys, key, "semi") for history in histories]

@@ -27,27 +27,39 @@ def count_united(
     * ``elements`` holds the distinct, non-null ``element`` values of each ``set_id``.
     * ``loose`` gives groups single further elements: the ``group`` columns and ``element``.
 
-    A large set that belongs to many groups would be listed once for each. Instead, a group takes
-    the known size of its largest set and lists only the elements that lie outside of that set.
+    A large set that belongs to many groups would be listed once for each. Instead, each distinct
+    combination of large sets is counted once: the known size of its largest, plus the elements
+    that the others add. A group reuses that count and lists only its small sets.
     """
-    large = members.where(F.col("set_size") > small_set_size)
-    if large.isEmpty():
-        listed = stack(skew_join(members, elements, "set_id"), loose)
-        return listed.select(*group, "element").distinct().groupBy(*by).count()
-
-    largest = last_by(large.select(*group, "set_id", "set_size"), group, ["set_size", "set_id"])
-    anchors = largest.select(*group, F.col("set_id").alias("anchor"))
-
-    def with_anchor(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, anchors, group, "left", nulls_match=True)
-
-    other_sets = with_anchor(members).where(~F.col("set_id").eqNullSafe(F.col("anchor")))
-    listed = stack(skew_join(other_sets, elements, "set_id"), with_anchor(loose))
-    outside = skew_join(
-        listed.select(*group, "anchor", "element").distinct(),
-        elements.withColumnRenamed("set_id", "anchor"),
-        ["anchor", "element"],
-        "anti",
+    is_large = F.col("set_size") > small_set_size
+    listed = stack(skew_join(members.where(~is_large), elements, "set_id"), loose)
+    listed = listed.select(*group, "element").distinct()
+    if members.where(is_large).isEmpty():
+        return listed.groupBy(*by).count()
+
+    large = members.where(is_large).select(*group, "set_id", "set_size").distinct()
+    digests = (F.bit_xor(F.xxhash64("set_id", F.lit(half))) for half in range(2))
+    combined = large.groupBy(*group).agg(
+        F.struct(*digests).alias("combination"),
+        F.max(F.struct("set_size", "set_id"))["set_id"].alias("anchor"),
+        F.max("set_size").alias("count"),
+    )
+
+    def with_combination(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, combined.drop("count"), group, "left", nulls_match=True)
+
+    def outside_anchor(rows: DataFrame) -> DataFrame:
+        anchored = elements.withColumnRenamed("set_id", "anchor")
+        return skew_join(rows, anchored, ["anchor", "element"], "anti")
+
+    others = with_combination(large).where("set_id != anchor")
+    others = others.select("combination", "anchor", "set_id").distinct()
+    added = outside_anchor(skew_join(others, elements, "set_id"))
+    added = added.select("combination", "element").distinct()
+    rest = skew_join(outside_anchor(with_combination(listed)), added, added.columns, "anti")
+    counts = stack(
+        combined,
+        skew_join(combined.drop("count"), added.groupBy("combination").count(), "combination"),
+        rest.withColumn("count", F.lit(1)),
     )
-    sizes = stack(largest.select(*by, "set_size"), outside.select(*by, F.lit(1).alias("set_size")))
-    return sizes.groupBy(*by).agg(F.sum("set_size").alias("count"))
+    return counts.groupBy(*by).agg(F.sum("count").alias("count"))

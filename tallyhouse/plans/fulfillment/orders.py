@@ -1,15 +1,16 @@
 """Order lines: which of them count, and when each was purchased and shipped."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import business_days, calendar_days, day_of, local_time
+from tallyhouse.functions.dates import business_days, calendar_days, day_of, local_time, midnight
 from tallyhouse.functions.numeric import or_zero
 from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.ordered import with_rank
+from tallyhouse.operators.pruning import with_key_in
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -35,6 +36,11 @@ class LookBack:
         if self.days < 1:
             raise ValueError("a look-back needs at least one day")
 
+    @classmethod
+    def before(cls, run_date: date) -> "LookBack":
+        """The usual look-back of a run at the start of a day."""
+        return cls(midnight(run_date))
+
     @property
     def start(self) -> datetime:
         """The moment at which the look-back begins."""
@@ -69,10 +75,24 @@ def line_ship_days(tables: Warehouse) -> DataFrame:
 
     All three sides have one row per line when they meet, so they share one even shuffle.
     """
+    return _ship_days(tables.order_lines, tables.purchases, tables.shipments)
+
+
+def recent_ship_days(tables: Warehouse, look_back: LookBack) -> DataFrame:
+    """The rows of ``line_ship_days`` for lines with any shipment on the days of the look-back.
+
+    These lines are found first, so the rest of the history is neither grouped nor joined.
+    """
+    days = day_of("shipment_date").between(look_back.start.date(), look_back.run_time.date())
+    histories = (tables.order_lines, tables.purchases, tables.shipments)
+    return _ship_days(*with_key_in(tables.shipments.where(days), "ordr_item_id", *histories))
+
+
+def _ship_days(order_lines: DataFrame, purchases: DataFrame, shipments: DataFrame) -> DataFrame:
     first = F.min("shipment_date").alias("shipped_at")
-    shipped = tables.shipments.groupBy("ordr_item_id").agg(first)
+    shipped = shipments.groupBy("ordr_item_id").agg(first)
     return (
-        purchased_lines(tables.order_lines, tables.purchases)
+        purchased_lines(order_lines, purchases)
         .join(shipped, "ordr_item_id", "left")
         .withColumn("calendar_days", calendar_days("ordered_at", "shipped_at"))
         .withColumn("business_days", business_days("ordered_at", "shipped_at"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import local_time, second_number, workday_number
 from tallyhouse.functions.numeric import total, whole_mean
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.pruning import with_key_in
 from tallyhouse.operators.set_unions import count_united
 from tallyhouse.plans.fulfillment.orders import WAREHOUSE_SUPPLIER, LookBack, fulfilled
 from tallyhouse.sources.scratch import staged
@@ -50,14 +51,25 @@ def source_conditions() -> dict[str, Column]:
 
 def source_performance(tables: Warehouse, look_back: LookBack) -> DataFrame:
     """Each variant's count and mean days per source: the report without its shipment count."""
-    return _by_source(_shipped(tables, look_back), tables.variants)
+    return _by_source(_shipped(*_recent_orders(tables, look_back)), tables.variants)
 
 
 def build_report(tables: Warehouse, look_back: LookBack) -> DataFrame:
     """The fulfilment report for lines sold since the look-back began, ordered by variant."""
-    shipped = staged(_shipped(tables, look_back), "shipped-lines")
-    shipments = _distinct_shipments(shipped, _purchase_times(tables.purchases))
-    return shipments.join(_by_source(shipped, tables.variants), "variant_id").orderBy("variant_id")
+    lines, shipments, purchase_times = _recent_orders(tables, look_back)
+    purchase_times = staged(purchase_times, "purchase-times")
+    shipped = staged(_shipped(lines, shipments, purchase_times), "shipped-lines")
+    counts = _distinct_shipments(shipped, purchase_times)
+    return counts.join(_by_source(shipped, tables.variants), "variant_id").orderBy("variant_id")
+
+
+def _recent_orders(tables: Warehouse, look_back: LookBack) -> tuple[DataFrame, ...]:
+    """The lines sold since the look-back began, and their orders' shipments and purchase times."""
+    lines = tables.order_lines.where(F.col("sale_date") > local_time(look_back.start)).select(
+        "ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id"
+    )
+    shipments, purchases = with_key_in(lines, "ordr_id", tables.shipments, tables.purchases)
+    return lines, shipments, _purchase_times(purchases)
 
 
 def _purchase_times(purchases: DataFrame) -> DataFrame:
@@ -76,23 +88,16 @@ def _purchase_times(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _shipped(tables: Warehouse, look_back: LookBack) -> DataFrame:
+def _shipped(lines: DataFrame, shipments: DataFrame, purchase_times: DataFrame) -> DataFrame:
     """One row per shipment row of a recent line, with a summary of its order's purchase orders."""
     placed, workday = F.col("count"), F.col("purchase_workday")
-    orders = (
-        _purchase_times(tables.purchases)
-        .groupBy("ordr_id")
-        .agg(
-            F.sum(placed).alias("purchases"),
-            total(F.when(workday.isNotNull(), placed)).alias("dated_purchases"),
-            F.sum(placed * workday).alias("purchase_workdays"),
-            F.count("purchase_second").alias("purchase_seconds"),
-        )
-    )
-    lines = tables.order_lines.where(F.col("sale_date") > local_time(look_back.start)).select(
-        "ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id"
+    orders = purchase_times.groupBy("ordr_id").agg(
+        F.sum(placed).alias("purchases"),
+        total(F.when(workday.isNotNull(), placed)).alias("dated_purchases"),
+        F.sum(placed * workday).alias("purchase_workdays"),
+        F.count("purchase_second").alias("purchase_seconds"),
     )
-    shipments = tables.shipments.select(
+    shipments = shipments.select(
         "ordr_id",
         "ordr_item_id",
         second_number("shipment_date").alias("ship_second"),

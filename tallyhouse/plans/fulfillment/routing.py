@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.rules import first_match
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import with_rank
+from tallyhouse.operators.picking import last_by
 from tallyhouse.plans.fulfillment.orders import SLOW_AFTER_DAYS, LookBack
 from tallyhouse.plans.fulfillment.report import SOURCES, source_conditions, with_maker
 from tallyhouse.sources.scratch import checkpointed
@@ -45,12 +47,16 @@ def _observed_sources() -> Column:
     return F.filter(F.array(*sources), lambda source: source.avg_days.isNotNull())
 
 
+def slow_variants(performance: DataFrame, slow_after_days: int = SLOW_AFTER_DAYS) -> DataFrame:
+    """Each variant and source whose mean is slow."""
+    sources = performance.select("variant_id", F.inline(_observed_sources()))
+    return sources.where(F.col("avg_days") > slow_after_days)
+
+
 def slow_sources(performance: DataFrame, slow_after_days: int = SLOW_AFTER_DAYS) -> DataFrame:
     """Variants that are slow at some source, ranked from the slowest within each source."""
-    days = F.col("avg_days")
-    sources = performance.select("variant_id", F.inline(_observed_sources()))
-    slow = sources.where(days > slow_after_days)
-    return with_rank(slow, -days, "slow_rank", band_width=1000, by=["source"])
+    slow = slow_variants(performance, slow_after_days)
+    return with_rank(slow, -F.col("avg_days"), "slow_rank", band_width=1000, by=["source"])
 
 
 def fastest_sources(performance: DataFrame) -> DataFrame:
@@ -90,8 +96,8 @@ def most_profitable_sources(
 
     Only sources that shipped the variant during the look-back are considered, and a tie keeps
     the most used one. ``known_margins`` (``variant_id``, ``source``, ``margin``) takes precedence
-    over the assumed margins. ``total_gain`` is what moving the current source's lines would have
-    earned over the look-back.
+    over the assumed margins, and a source with neither is left out. ``total_gain`` is what moving
+    the current source's lines would have earned over the look-back.
     """
     options = _expected_days(ship_days, variants, look_back, economics.prior_lines)
     assumed = first_match((F.col("source") == name, m) for name, m in economics.margins.items())
@@ -102,6 +108,7 @@ def most_profitable_sources(
         known = known_margins.groupBy(*option).agg(F.avg("margin").alias("margin"))
         options = options.join(known, option, "left")
         options = options.withColumn("margin", F.coalesce("margin", assumed))
+    options = options.where(F.col("margin").isNotNull())
     options = options.withColumn("net", F.col("margin") - F.col("days") * economics.cost_per_day)
 
     details = F.struct("source", "lines", "days", "margin", "net")
@@ -125,16 +132,36 @@ def most_profitable_sources(
     return choices.select("variant_id", "line_count", "source_count", *named(outcome))
 
 
+def actual_margins(
+    ship_days: DataFrame, variants: DataFrame, prices: DataFrame, look_back: LookBack
+) -> DataFrame:
+    """The ``margin`` of a unit per variant and source, in whole currency, by the terms at the run.
+
+    Incomplete terms are ignored, and of two for one day the less profitable count. A source's
+    suppliers weigh by the lines that they shipped during the look-back.
+    """
+    shipper = ["variant_id", "fulfillment_vendor_id"]
+    cents = F.expr("double(unit_price_cents) - unit_cost_cents - handling_cents")
+    terms = prices.select("item_id", "supplier_id", "valid_from", cents / 100)
+    terms = terms.toDF(*shipper, "valid_from", "margin").dropna()
+    started = terms.where(F.col("valid_from") <= look_back.run_time.date())
+    in_force = last_by(started, shipper, ["valid_from", -F.col("margin")])
+    lines = skew_join(_sourced_lines(ship_days, variants, look_back), in_force, shipper)
+    return lines.groupBy("variant_id", "source").agg(F.avg("margin").alias("margin"))
+
+
+def _sourced_lines(ship_days: DataFrame, variants: DataFrame, look_back: LookBack) -> DataFrame:
+    recent = ship_days.where(look_back.contains("shipped_at") & (F.col("business_days") >= 0))
+    source = first_match((test, name) for name, test in source_conditions().items())
+    return with_maker(recent, variants).withColumn("source", source)
+
+
 def _expected_days(
     ship_days: DataFrame, variants: DataFrame, look_back: LookBack, prior_lines: int
 ) -> DataFrame:
-    recent = ship_days.where(look_back.contains("shipped_at") & (F.col("business_days") >= 0))
     observed = checkpointed(
-        with_maker(recent, variants)
-        .groupBy(
-            "variant_id",
-            first_match((test, name) for name, test in source_conditions().items()).alias("source"),
-        )
+        _sourced_lines(ship_days, variants, look_back)
+        .groupBy("variant_id", "source")
         .agg(F.count("*").alias("lines"), F.sum("business_days").alias("day_total"))
     )
     # One row per kind of source.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, month_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import with_rank
-from tallyhouse.plans.fulfillment.orders import SLOW_AFTER_DAYS, LookBack
+from tallyhouse.plans.fulfillment.orders import SLOW_AFTER_DAYS, LookBack, recent_ship_days
+from tallyhouse.sources.warehouse import Warehouse
 
 VENDOR = "fulfillment_vendor_id"
 
@@ -39,7 +40,7 @@ def monthly_scorecard(ship_days: DataFrame, slow_after_days: int = SLOW_AFTER_DA
     return with_rank(months, F.col("avg_days"), "speed_rank", band_width=0.125, by=["ship_month"])
 
 
-def slowing_vendors(ship_days: DataFrame, look_back: LookBack) -> DataFrame:
+def slowing_vendors(tables: Warehouse, look_back: LookBack) -> DataFrame:
     """Vendors whose mean days in the look-back exceed those of the equally long time before."""
     days, shipped_on = F.col("business_days"), day_of("shipped_at")
     middle = look_back.start.date()
@@ -47,7 +48,7 @@ def slowing_vendors(ship_days: DataFrame, look_back: LookBack) -> DataFrame:
     is_recent = shipped_on >= middle
     periods = {"earlier": F.when(~is_recent, days), "recent": F.when(is_recent, days)}
     return (
-        _measured(ship_days)
+        _measured(recent_ship_days(tables, LookBack(look_back.run_time, 2 * look_back.days)))
         .where((shipped_on >= first) & (shipped_on < end))
         .groupBy(VENDOR)
         .agg(

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, midnight
 from tallyhouse.functions.windows import week_before
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.lead_time.calculation import GROUP, LEAD_TIMES, calculate
@@ -32,7 +32,7 @@ def backfill(
     history = StoredTable(tables.spark, output)
     for start in range(0, len(run_dates), RUNS_PER_PASS):
         days = run_dates[start : start + RUNS_PER_PASS]
-        policies = [replace(policy, run_time=datetime.combine(day, time.min)) for day in days]
+        policies = [replace(policy, run_time=midnight(day)) for day in days]
         runs = calculate(tables, policies, as_known_then=True).select(
             day_of("run_time").alias("run_date"), *GROUP, "ordrs_per_variant", *LEAD_TIMES
         )

@@ -13,7 +13,7 @@ from tallyhouse.operators.encoding import one_hot
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.ordered import with_previous, with_rank, with_row_number
 from tallyhouse.operators.picking import first_by, last_by, nulls_last
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.operators.set_unions import count_united
 from tallyhouse.operators.unions import stack, stack_with_zeros
 from tallyhouse.sources.literals import literal_rows
@@ -151,10 +151,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_t
     assert rows_of(found) == sorted((node, min(members)) for node, members in family.items())
 
 
-@pytest.mark.parametrize("max_literal_levels", [1, 10])
-def test_one_hot_drops_the_first_level_however_many_there_are(spark, max_literal_levels):
+def test_one_hot_drops_the_first_level(spark):
     rows = literal_rows(spark, [(1, "b"), (2, "B"), (3, "b ")], "id int, c string")
-    assert rows_of(one_hot(rows, "id", "c", max_literal_levels)) == [
+    assert rows_of(one_hot(rows, "id", "c")) == [
         (1, "c_b", 1),
         (1, "c_b ", 0),
         (2, "c_b", 0),
@@ -162,9 +161,15 @@ def test_one_hot_drops_the_first_level_however_many_there_are(spark, max_literal
         (3, "c_b", 0),
         (3, "c_b ", 1),
     ]
-    assert one_hot(rows.limit(1), "id", "c", max_literal_levels).isEmpty()
+    assert one_hot(rows.limit(1), "id", "c").isEmpty()
 
 
-def test_range_pruning_keeps_the_span_of_the_batch(skewed):
-    assert within_range_of(skewed, skewed.where("id IN (10, 14)"), "id").count() == 5
-    assert within_range_of(skewed, skewed.where("id < 0"), "id").isEmpty()
+def test_range_pruning_leaves_out_the_widest_gaps(spark):
+    def kept(ids, max_ranges):
+        batch = literal_rows(spark, zip(ids), "id bigint")
+        return [row.id for row in spark.range(999).where(in_ranges_of(batch, "id", max_ranges)).collect()]
+
+    assert kept([10, 14], max_ranges=1) == [10, 11, 12, 13, 14]
+    assert kept([3, 900, 902, None], max_ranges=2) == [3, 900, 901, 902]
+    assert kept([-(2**63), 5, 2**63 - 1], max_ranges=3) == kept([5], max_ranges=3) == [5]
+    assert kept([None], max_ranges=2) == kept([], max_ranges=2) == []
