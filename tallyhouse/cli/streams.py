@@ -1,5 +1,7 @@
 """The command that runs a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli.options import FOLDER, Arguments, command, option
@@ -58,9 +60,9 @@ def stream_slow_shipments(spark: SparkSession, args: Arguments) -> None:
 @command(*_STREAM_OPTIONS)
 def stream_vendor_speed(spark: SparkSession, args: Arguments) -> None:
     """Keep each vendor's rolling 30-day shipping speed current."""
-    at_rest = Warehouse.in_folder(spark, args.data, check_columns=True)
+    open_tables = partial(Warehouse.in_folder, spark, args.data, check_columns=True)
     shipments = _arriving(spark, args, schemas.SHIPMENTS)
-    _run(VendorSpeedJob(shipments, at_rest.order_lines, at_rest.purchases, args.folder), args)
+    _run(VendorSpeedJob(shipments, open_tables, args.folder), args)
 
 
 @command(*_STREAM_OPTIONS)
@@ -73,7 +75,7 @@ def stream_tasks(spark: SparkSession, args: Arguments) -> None:
 def stream_house_prices(spark: SparkSession, args: Arguments) -> None:
     """Price arriving housing blocks with a study's model."""
     model = Findings(spark, args.study).model
-    if not model.exists():
+    if model.load() is None:
         raise SystemExit(f"no model has been saved in {args.study}")
     blocks = _arriving(spark, args, schemas.HOUSING_BLOCKS)
     _run(HousePricingJob(blocks, model.path, args.folder), args)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.files import FileSystem, child
+from tallyhouse.sources.footers import require_columns_in_every_file
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.warehouse import Warehouse, table_path
@@ -15,17 +16,21 @@ from tallyhouse.sources.warehouse import Warehouse, table_path
 def arriving_tables(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> Warehouse:
-    """The tables of a data folder as streams of their present and future Parquet files."""
+    """The tables of a data folder as streams of their present and future Parquet files.
+
+    A table is refused if one of the files that are there when it is opened lacks a column.
+    """
 
     def read(table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = table_path(folder, table)
+        require_columns_in_every_file(spark, path, table)
         if FileSystem(spark, path).is_file(path):
             # A stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        return reader.parquet(path).selectExpr(*table.columns)
 
     return Warehouse(spark, read)
 

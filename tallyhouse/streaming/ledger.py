@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """All distinct rows seen so far. Lookups read only the needed range of ``range_column``.
+    """All distinct rows seen so far. Lookups read only the needed ranges of ``range_column``.
 
     That column must never be null, and should rise with time so that old files can be skipped.
     """
@@ -24,9 +24,10 @@ class Ledger:
             unseen = rows.distinct()
             if self.table.exists():
                 unseen = unseen.subtract(self.near(rows))
-            self.table.append(unseen.sortWithinPartitions(self.range_column), label)
+            order = [self.range_column, *(c for c in rows.columns if c != self.range_column)]
+            self.table.append(unseen.sortWithinPartitions(self.range_column), label, order)
         return self.table.appended(label)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could match any of ``rows`` on the range column."""
-        return within_range_of(self.table.read(), rows, self.range_column)
+        return self.table.read().where(in_ranges_of(rows, self.range_column))

@@ -1,5 +1,7 @@
 """Each stream run over the files of a data folder, returning the table that it leaves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.modelling import housing
@@ -39,10 +41,10 @@ def stream_slow_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_rolling_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's rolling 30-day shipping speed, kept current as shipments arrive."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    open_tables = partial(Warehouse.in_folder, spark, data_dir)
     shipments = arriving_tables(spark, data_dir).shipments
     folder = scratch_folder(spark, "vendor-speed")
-    return VendorSpeedJob(shipments, tables.order_lines, tables.purchases, folder).catch_up()
+    return VendorSpeedJob(shipments, open_tables, folder).catch_up()
 
 
 def stream_house_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

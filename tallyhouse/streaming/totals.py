@@ -1,6 +1,6 @@
 """Streams that add each batch's contribution to stored totals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +8,37 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import business_days, day_of
 from tallyhouse.functions.numeric import sums, totals
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.fulfillment.orders import purchased_lines
 from tallyhouse.plans.fulfillment.vendors import VENDOR
 from tallyhouse.plans.report.campaigns import is_marketing_spend
-from tallyhouse.sources.scratch import checkpointed
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.base import BatchwiseJob
 from tallyhouse.streaming.ledger import Ledger
 
 
-def add_to_totals(table: StoredTable, amounts: DataFrame, keys: Sequence[str], label: str) -> None:
-    """Add ``amounts`` to the table's rows with the same keys, unless ``label`` has been added."""
+def add_to_totals(
+    table: StoredTable, amounts: DataFrame, keys: Sequence[str], day: str, label: str
+) -> None:
+    """Add ``amounts`` to the table's rows with the same keys, unless ``label`` has been added.
+
+    ``day`` is the key by which the stored rows of other times are skipped.
+    """
     if table.labelled(label):
         return
     stored = table.read_if_any()
-    if stored is not None:
-        amounts = checkpointed(amounts)
-        measures = [name for name in amounts.columns if name not in keys]
-        earlier = skew_join(stored, amounts, keys, "semi", nulls_match=True)
-        amounts = stack(amounts, earlier).groupBy(*keys).agg(*sums(measures))
-    table.upsert(amounts, keys, label)
+    if stored is None:
+        table.upsert(amounts, keys, label)
+        return
+    measures = [name for name in amounts.columns if name not in keys]
+    try:
+        near = stored.where(in_ranges_of(amounts.persist(), day))
+        earlier = skew_join(near, amounts, keys, "semi", nulls_match=True)
+        table.upsert(stack(amounts, earlier).groupBy(*keys).agg(*sums(measures)), keys, label)
+    finally:
+        amounts.unpersist()
 
 
 class AdSpendJob(BatchwiseJob):
@@ -47,13 +56,14 @@ class AdSpendJob(BatchwiseJob):
             .groupBy(*self.KEYS)
             .agg(F.count("*").alias("record_count"), *totals(["clicks", "impressions", "spend"]))
         )
-        add_to_totals(self.table, amounts, self.KEYS, label)
+        add_to_totals(self.table, amounts, self.KEYS, "cost_date", label)
 
 
 class VendorSpeedJob(BatchwiseJob):
     """Each vendor's mean business days to ship over the period that ends on each day.
 
-    Shipments stream in; order lines and purchases are tables at rest.
+    Shipments stream in. Order lines and purchases come from ``open_tables``, which is called for
+    every batch, so orders that are filed while the stream runs are matched too.
     """
 
     KEYS = (VENDOR, "period_end")
@@ -61,17 +71,18 @@ class VendorSpeedJob(BatchwiseJob):
     def __init__(
         self,
         shipments: DataFrame,
-        order_lines: DataFrame,
-        purchases: DataFrame,
+        open_tables: Callable[[], Warehouse],
         folder: str,
         period_days: int = 30,
     ):
         super().__init__(shipments.select("ordr_item_id", "shipment_date").dropna(), folder)
-        self.lines = purchased_lines(order_lines, purchases).dropna(subset=[VENDOR, "ordered_at"])
+        self.open_tables = open_tables
         self.period_days = period_days
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        lines = within_range_of(self.lines, batch, "ordr_item_id")
+        tables, near = self.open_tables(), in_ranges_of(batch, "ordr_item_id")
+        lines = purchased_lines(tables.order_lines.where(near), tables.purchases.where(near))
+        lines = lines.dropna(subset=[VENDOR, "ordered_at"])
         # Rows are totalled per day before they are spread over that day's periods.
         period_ends = F.explode(F.sequence(F.lit(0), F.lit(self.period_days - 1)))
         amounts = (
@@ -85,7 +96,7 @@ class VendorSpeedJob(BatchwiseJob):
             .groupBy(VENDOR, F.date_add("day", "offset").alias("period_end"))
             .agg(*sums(["shipment_rows", "total_days"]))
         )
-        add_to_totals(self.table, amounts, self.KEYS, label)
+        add_to_totals(self.table, amounts, self.KEYS, "period_end", label)
 
     def result(self) -> DataFrame:
         mean = F.col("total_days") / F.col("shipment_rows")

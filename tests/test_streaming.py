@@ -1,10 +1,14 @@
 """However rows are split into files, and wherever a run stops, a stream ends with one result."""
 
+from datetime import date, datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.modelling import housing
 from tallyhouse.plans.modelling.models import ModelSizes
 from tallyhouse.sources import schemas
+from tallyhouse.sources.warehouse import table_path
 from tallyhouse.sql_statements import statement
 from tallyhouse.streaming.aggregates import latest_stock_job, task_table_job, weekly_sales_job
 from tallyhouse.streaming.alerts import SlowShipmentJob
@@ -90,9 +94,8 @@ def test_slow_shipments(awkward_data, arriving, in_three_runs):
 
 
 def test_vendor_speed(awkward_data, arriving, in_three_runs):
-    at_rest = awkward_data.tables
     result = in_three_runs(
-        lambda out: VendorSpeedJob(arriving.shipments, at_rest.order_lines, at_rest.purchases, out),
+        lambda out: VendorSpeedJob(arriving.shipments, lambda: awkward_data.tables, out),
         contents(awkward_data, schemas.SHIPMENTS),
     )
     assert_as_stated(result, "stream_vendor_rolling_days", awkward_data)
@@ -119,3 +122,45 @@ def test_house_prices_equal_batch_scoring_with_each_block_once(awkward_data, dat
         (True, False),
         (False, True),
     }
+
+
+COST = {"cost_date": date(2024, 9, 1), "cost_type": "Marketing", "spend": 2.0}
+
+
+def test_a_record_delivered_into_two_partition_folders_counts_once(spark, data, tmp_path, out):
+    data.add(schemas.COSTS, COST)
+    deliveries = data.tables.costs.withColumn("delivery", F.explode(F.lit([1, 2])))
+    deliveries.write.parquet(table_path(str(tmp_path), schemas.COSTS), partitionBy="delivery")
+    totals = AdSpendJob(arriving_tables(spark, str(tmp_path)).costs, out).catch_up()
+    assert rows_of(totals, "record_count", "spend") == [(1, 2.0)]
+
+
+def test_a_file_without_all_columns_is_refused(data, arriving):
+    data.add(schemas.COSTS.without("clicks"), COST)
+    with pytest.raises(schemas.SchemaError, match="clicks"):
+        arriving.read(schemas.COSTS)
+
+
+def test_one_very_late_record_is_compared_with_its_own_day_only(data, arriving, out):
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(1700)]
+    data.add(schemas.COSTS, *({"cost_date": day} for day in days), cost_type="Marketing", spend=1.0)
+    job = AdSpendJob(arriving.costs, out)
+    job.catch_up()
+    batch = data.tables.costs.where(F.col("cost_date").isin(days[3], days[-1]))
+    assert rows_of(job.records.near(batch), "cost_date") == [(days[3],), (days[-1],)]
+
+
+def test_orders_filed_while_the_stream_runs_are_matched(data, arriving, out):
+    job = VendorSpeedJob(arriving.shipments, lambda: data.tables, out, period_days=1)
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        line = {"ordr_item_id": 1}
+        data.add(schemas.ORDER_LINES, line, fulfillment_vendor_id=7)
+        placed = {"purchase_ordr_date": datetime(2024, 9, 2), "purchase_ordr_status_id": "COMPL"}
+        data.add(schemas.PURCHASES, line | placed)
+        data.add(schemas.SHIPMENTS, line, shipment_date=datetime(2024, 9, 4))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result()) == [(7, date(2024, 9, 4), 1, 2.0)]
