@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.numeric import sums
 from tallyhouse.functions.rules import any_of, fails, first_match
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.pruning import within_range_of
+from tallyhouse.operators.pruning import in_ranges_of
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.actuals import SALES_DAY
 from tallyhouse.plans.report.products import with_product
@@ -18,6 +19,7 @@ from tallyhouse.sources.stored import StoredTable
 # Two lines are the same line if they differ in nothing but their time of arrival.
 _CONTENT = [column for column in SALES.columns if column != "loaded_at"]
 _AMOUNTS = ("item_quantity_4er", "item_revenue_gross", "item_revenue_net")
+_CLUSTER = (SALES_DAY, "order_id")
 
 
 def with_defect(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,37 +44,64 @@ class SalesLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self.accepted = StoredTable(spark, child(folder, "accepted"))
         self.quarantine = StoredTable(spark, child(folder, "quarantine"))
+        self._days_seen = StoredTable(spark, child(folder, "days-seen"))
 
     def load(self, lines: DataFrame, products: DataFrame, load_id: str) -> None:
-        """Check and store one load. Repeating a ``load_id`` only finishes what a stop left open.
+        """Check and store the rows that are not in yet, noting ``load_id`` beside them.
 
-        Raises ``SchemaError`` if ``lines`` lacks a column.
+        ``lines`` may be the whole sales table or any part of it. A row is in if an equal one,
+        with the same ``loaded_at``, has been loaded as often. Loading again therefore adds
+        nothing, or only what a stop left open. Raises ``SchemaError`` if a column is missing.
         """
         lines = SALES.conform(lines)
-        if self.quarantine.labelled(load_id):
-            return
-        checked = with_defect(lines, products).withColumn("copies", F.lit(1).cast("bigint"))
-        new, others = _sort_out(checked, self._known(lines, load_id))
-        source = F.lit(load_id).alias("load_id")
-        self.accepted.append(new.select(*SALES.columns, source), load_id)
-        self.quarantine.append(others.select(*SALES.columns, source, "outcome", "copies"), load_id)
+        days, seen = _day_checksums(lines), self._days_seen.read_if_any()
+        if seen is not None:
+            days = staged(days.subtract(seen), "changed-days")
+            if days.isEmpty():
+                return
+        lines = lines.withColumn("copies", F.lit(1).cast("bigint"))
+        if self.accepted.exists():
+            lines = staged(self._not_loaded(lines, days), "new-lines")
+
+        new, others = _sort_out(with_defect(lines, products), self._known(lines))
+        columns = [*SALES.columns, F.lit(load_id).alias("load_id")]
+        self.accepted.append(new.select(columns), cluster_by=_CLUSTER)
+        self.quarantine.append(others.select(*columns, "outcome", "copies"), cluster_by=_CLUSTER)
+        self._days_seen.append(days)
 
     def audit(self) -> DataFrame:
         """All rows ever loaded, counted by day of arrival and outcome."""
+        by_day = self._loaded().groupBy(day_of("loaded_at").alias("load_date"), "outcome")
+        return by_day.agg(F.sum("copies").alias("line_count"))
+
+    def _loaded(self) -> DataFrame:
         once = {"outcome": F.lit("accepted"), "copies": F.lit(1)}
-        return (
-            stack(self.accepted.read().withColumns(once), self.quarantine.read())
-            .groupBy(day_of("loaded_at").alias("load_date"), "outcome")
-            .agg(F.sum("copies").alias("line_count"))
-        )
-
-    def _known(self, lines: DataFrame, load_id: str) -> DataFrame:
-        """The content of lines that other loads brought and that ``lines`` could repeat."""
+        accepted, others = self.accepted.read().withColumns(once), self.quarantine.read_if_any()
+        return accepted if others is None else stack(accepted, others)
+
+    def _not_loaded(self, lines: DataFrame, days: DataFrame) -> DataFrame:
+        """Compare row by row, but only on the days of arrival whose checksum is new."""
+
+        def on_days(rows: DataFrame) -> DataFrame:
+            dated = rows.withColumn("load_date", day_of("loaded_at"))
+            return skew_join(dated, days, "load_date", "semi", nulls_match=True)
+
+        loaded = on_days(self._loaded()).withColumn("copies", -F.col("copies"))
+        balance = stack(on_days(lines), loaded).groupBy(*SALES.columns).agg(*sums(["copies"]))
+        return balance.where("copies > 0")
+
+    def _known(self, lines: DataFrame) -> DataFrame:
+        """The content of the accepted lines that ``lines`` could repeat."""
         accepted = self.accepted.read_if_any()
         if accepted is None:
             return lines.select(_CONTENT).where(F.lit(False))
-        earlier = accepted.where(F.col("load_id") != load_id)
-        return within_range_of(earlier, lines, SALES_DAY).select(_CONTENT)
+        return accepted.where(in_ranges_of(lines, SALES_DAY)).select(_CONTENT)
+
+
+def _day_checksums(lines: DataFrame) -> DataFrame:
+    checksum = F.sum(F.xxhash64(*SALES.columns).cast("decimal(20)")).alias("checksum")
+    by_day = lines.groupBy(day_of("loaded_at").alias("load_date"))
+    return by_day.agg(F.count("*").alias("line_count"), checksum)
 
 
 def _sort_out(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +114,7 @@ def _sort_out(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]
     shared = staged(rows.groupBy("digest").count().where(F.col("count") > 1), "digests")
     rows = skew_join(rows, shared, "digest", "left")
     is_arrival, is_usable = F.isnotnull("copies"), F.isnull("outcome")
-    is_plain = is_usable & F.isnull("count")
+    is_plain = is_usable & F.isnull("count") & fails(F.col("copies") > 1)
 
     def collapse(copies: DataFrame) -> DataFrame:
         return copies.groupBy(*SALES.columns, "outcome").agg(F.sum("copies").alias("copies"))

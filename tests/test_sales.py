@@ -32,7 +32,8 @@ def test_loading_accounts_for_every_row_and_never_accepts_a_line_twice(spark, da
 
     with stopped_before_committing("quarantine"):
         loader.load(lines, products, "monday")
-    loader.load(lines, products, "monday")
+    loader.load(lines, products, "the same table again")
+    loader.load(lines.where("order_id = 1"), products, "a part of it again")
     loader.load(lines, products, "monday")
     assert rows_of(loader.audit()) == [
         (date(2024, 9, 2), "accepted", 2),
@@ -41,11 +42,21 @@ def test_loading_accounts_for_every_row_and_never_accepts_a_line_twice(spark, da
         (date(2024, 9, 3), "repeat", 1),
     ]
 
-    data.add(SALES, {"order_id": 3}, **LINE)
-    loader.load(data.tables.sales.where("order_id <> 2"), products, "tuesday")
+    data.add(SALES, {"order_id": 3}, {"order_id": 3}, {}, **LINE)
+    loader.load(data.tables.sales, products, "tuesday")
+    data.add(SALES, {"order_id": 4}, **LINE)
+    loader.load(data.tables.sales, products, "tuesday")
     accepted = rows_of(loader.accepted.read(), "order_id", "load_id")
-    assert accepted == [(1, "monday"), (2, "monday"), (3, "tuesday")]
-    assert only_row(loader.audit().agg(F.sum("line_count")))[0] == 5 + 5
+    assert accepted == [(1, "monday"), (2, "monday"), (3, "tuesday"), (4, "tuesday")]
+    assert only_row(loader.audit().agg(F.sum("line_count")))[0] == 9
+    assert rows_of(loader.audit()) == rows_of(data.query("sales_load_validation"))
+
+
+def test_a_column_that_any_one_file_lacks_refuses_the_load(data):
+    data.add(SALES.without("unit_cost"), LINE)
+    data.add(SALES, LINE)
+    with pytest.raises(SchemaError, match="part-1.parquet .* unit_cost"):
+        data.query("sales_load_validation")
 
 
 def test_a_load_without_all_columns_is_refused(spark, data, out):
