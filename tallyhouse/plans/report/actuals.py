@@ -17,7 +17,7 @@ from tallyhouse.operators.distinct_counts import Distinct, repeat_corrections
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report import dimensions
-from tallyhouse.plans.report.channels import is_consumer_sale, sales_platforms
+from tallyhouse.plans.report.channels import CHANNEL, STOREFRONT, is_consumer_sale, sales_platforms
 from tallyhouse.plans.report.products import master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.snapshots import FEEDS, INVENTORY, PRICING
@@ -111,19 +111,22 @@ def with_weight(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
 def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The sales measures of every report cell, from listed lines.
 
-    Every measure is expressed through plain sums, so the wide rows are shuffled by cell only once.
+    The lines are joined and classified once. From then on a cell is three short keys, and every
+    measure a plain sum, so the wide rows are shuffled by cell only once.
     """
-    weighted, terms = _classified(with_weight(lines, snapshots)), _line_terms()
+    # A hash skips nulls, so it is also told where they are.
+    outlet = F.xxhash64(*dimensions.OUTLET, *map(F.isnull, dimensions.OUTLET))
+    lines = _classified(lines).drop(CHANNEL, STOREFRONT, "order_brand_name", "loaded_at")
+    lines = staged(lines.withColumn("outlet_key", outlet), "report-lines")
+
+    cell, terms = ("period", "product_key", "outlet_key"), _line_terms()
     contributions = stack(
-        weighted.withColumns(terms).select(*dimensions.CELL, *terms),
-        repeat_corrections(_classified(lines), dimensions.CELL, _distinct_counts()),
-    )
-    return (
-        contributions.groupBy(*dimensions.CELL)
-        .agg(*sums(terms))
-        .withColumns(_averages())
-        .select(*dimensions.CELL, *MEASURES)
+        with_weight(lines, snapshots).withColumns(terms).select(*cell, *terms),
+        repeat_corrections(lines, cell, _distinct_counts()),
     )
+    cells = contributions.groupBy(*cell).agg(*sums(terms)).withColumns(_averages())
+    outlets = lines.select("outlet_key", *dimensions.OUTLET).distinct()
+    return skew_join(cells, staged(outlets, "outlets"), "outlet_key").select(*dimensions.CELL, *MEASURES)
 
 
 def _classified(lines: DataFrame) -> DataFrame:

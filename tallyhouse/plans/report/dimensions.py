@@ -13,6 +13,8 @@ from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.report.channels import PLATFORM_LEVELS
 from tallyhouse.plans.report.products import DESCRIPTIONS, overstocked_flag
+from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.warehouse import Warehouse
 
 CALENDAR = ("year", "month", "year_month", "quarter", "week_iso", "week_number")
 LAUNCH_WEEKS = ("product_launch_week", "calculated_launch_week")
@@ -20,7 +22,8 @@ ORIGIN = ("data_source", "order_status_group", "brand_name", "item_group")
 PRODUCT = (*DESCRIPTIONS, "product_size_quantity", "master_id", "product_asin")
 
 DIMENSIONS = (*CALENDAR, *LAUNCH_WEEKS, *ORIGIN, *PRODUCT, *PLATFORM_LEVELS, "overstocked_flag")
-CELL = ("period", *ORIGIN, "product_key", *PLATFORM_LEVELS)
+OUTLET = (*ORIGIN, *PLATFORM_LEVELS)
+CELL = ("period", "product_key", *OUTLET)
 
 
 def keyed_products(products: DataFrame) -> DataFrame:
@@ -28,10 +31,19 @@ def keyed_products(products: DataFrame) -> DataFrame:
 
     A product without any attribute has a null key, like a product that is not listed at all.
     """
+    if "product_key" in products.columns:
+        return products
     sized = products.withColumnRenamed("quantity", "product_size_quantity")
     return sized.withColumn("product_key", fingerprint(*PRODUCT))
 
 
+def with_keyed_products(tables: Warehouse) -> Warehouse:
+    """The same tables with the products keyed once, for a job that reads them several times."""
+    keyed = staged(keyed_products(tables.advertised_products), "products")
+    listed = keyed.where(F.col("item_variation_id").isNotNull())
+    return tables.replacing(products=listed, advertised_products=keyed)
+
+
 def launch_weeks(launches: DataFrame) -> DataFrame:
     """The declared and the observed launch week of each master."""
     return launches.select(

@@ -1,122 +1,139 @@
-"""The report and its parts, read from a folder of input tables."""
+"""The report and its parts as ready-made queries."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import calendar_columns
+from tallyhouse.plans import DEFAULT_RUN_DATE
 from tallyhouse.plans.report import actuals, audits, channels, marketing, products, targets
+from tallyhouse.plans.report.dimensions import with_keyed_products
 from tallyhouse.plans.report.refresh import SalesRefresh
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.unified import publish_report, report_rows
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
-
-SETTINGS = ReportSettings()
+from tallyhouse.sources.warehouse import Source, Warehouse
 
 # Loads close on the two Mondays before the default run date; a last one takes the rest.
 WEEKLY_LOADS = (datetime(2024, 9, 23), datetime(2024, 9, 30), datetime.max)
 
 
-def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Publish the report of sales, marketing cost and targets, and return the stored table."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return publish_report(tables, SETTINGS, scratch_folder(spark, "sales-report")).read()
+    tables = Warehouse.at(spark, source)
+    return publish_report(tables, ReportSettings(run_date), scratch_folder(spark, "sales-report")).read()
 
 
 def sales_report_refresh(
-    spark: SparkSession, data_dir: str, load_ends: Sequence[datetime] = WEEKLY_LOADS
+    spark: SparkSession,
+    source: Source,
+    load_ends: Sequence[datetime] = WEEKLY_LOADS,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Build the report's sales rows load by load, and return the stored table."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    refresh = SalesRefresh(tables, SETTINGS, scratch_folder(spark, "sales-refresh"))
+    tables = Warehouse.at(spark, source)
+    refresh = SalesRefresh(tables, ReportSettings(run_date), scratch_folder(spark, "sales-refresh"))
     for until in load_ends:
         refresh.apply_load(until)
     return refresh.report.read()
 
 
-def sales_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_lines(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Reported sales lines with all dimensions and their day's stock and prices."""
-    return actuals.sales_lines(Warehouse.in_folder(spark, data_dir), SETTINGS)
+    return actuals.sales_lines(Warehouse.at(spark, source), ReportSettings(run_date))
 
 
-def sales_report_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_actuals(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The report's sales rows: revenue, units, costs, orders, customers, stock and prices."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    lines = actuals.listed_lines(tables.sales, tables.products, SETTINGS)
-    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, SETTINGS)
+    tables = with_keyed_products(Warehouse.at(spark, source))
+    lines = actuals.listed_lines(tables.sales, tables.products, ReportSettings(run_date))
+    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, ReportSettings(run_date))
 
 
-def sales_report_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_marketing(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The report's marketing rows: clicks, cost and conversions per advertised listing."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return report_rows(marketing.marketing_cells(tables, SETTINGS), tables, SETTINGS)
+    tables = Warehouse.at(spark, source)
+    return report_rows(marketing.marketing_cells(tables, ReportSettings(run_date)), tables, ReportSettings(run_date))
 
 
-def sales_report_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_report_targets(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The report's target rows: planned units by week, product and channel."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    cells = targets.target_cells(tables.unit_plans, tables.products, SETTINGS)
-    return report_rows(cells, tables, SETTINGS)
+    tables = Warehouse.at(spark, source)
+    cells = targets.target_cells(tables.unit_plans, tables.products, ReportSettings(run_date))
+    return report_rows(cells, tables, ReportSettings(run_date))
 
 
-def launch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_dates(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The declared and the observed launch date of every master product."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return products.master_launches(tables.sales, tables.products, SETTINGS.run_date)
+    tables = Warehouse.at(spark, source)
+    return products.master_launches(tables.sales, tables.products, run_date)
 
 
-def latest_product_by_asin(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_product_by_asin(spark: SparkSession, source: Source) -> DataFrame:
     """The attributes of each listing's newest variation."""
     columns = ("brand", *products.DESCRIPTIONS, "quantity", "master_id")
-    return products.newest_per_listing(Warehouse.in_folder(spark, data_dir).products, *columns)
+    return products.newest_per_listing(Warehouse.at(spark, source).products, *columns)
 
 
-def overstock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def overstock_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Sales lines per brand and listing, with those on the overstock lists flagged."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     return products.overstock_lines(tables.sales, tables.products)
 
 
-def channel_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_taxonomy(spark: SparkSession, source: Source) -> DataFrame:
     """Every channel and storefront in the sales, with its platform levels and line count."""
     outlet = (channels.CHANNEL, channels.STOREFRONT)
-    lines = Warehouse.in_folder(spark, data_dir).sales.groupBy(*outlet).count()
+    lines = Warehouse.at(spark, source).sales.groupBy(*outlet).count()
     levels = named(channels.sales_platforms())
     return lines.select(*outlet, *levels, F.col("count").alias("line_count"))
 
 
-def plan_channel_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_channel_taxonomy(spark: SparkSession, source: Source) -> DataFrame:
     """Every channel in the unit plans, with its platform levels and row count."""
-    rows = Warehouse.in_folder(spark, data_dir).unit_plans.groupBy("sales_channel").count()
+    rows = Warehouse.at(spark, source).unit_plans.groupBy("sales_channel").count()
     levels = named(channels.plan_platforms())
     return rows.select("sales_channel", *levels, F.col("count").alias("plan_rows"))
 
 
-def country_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """A lookup from channel and storefront to country code."""
-    sales = Warehouse.in_folder(spark, data_dir).sales
+    sales = Warehouse.at(spark, source).sales
     outlets = sales.select(channels.CHANNEL, channels.STOREFRONT).distinct()
     return outlets.withColumn("country_code", channels.country_code())
 
 
-def calendar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The report's calendar labels for every day with sales, and that day's line count."""
-    sales = Warehouse.in_folder(spark, data_dir).sales
+    sales = Warehouse.at(spark, source).sales
     day = F.col(actuals.SALES_DAY)
     days = sales.where(day.isNotNull()).groupBy(day.alias("report_date")).count()
     labels = named(calendar_columns("report_date"))
     return days.select("report_date", *labels, F.col("count").alias("line_count"))
 
 
-def campaign_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_exclusion_audit(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """All spend by platform, split into what the report includes and why it omits the rest."""
-    return audits.campaign_exclusions(Warehouse.in_folder(spark, data_dir).costs, SETTINGS)
+    return audits.campaign_exclusions(Warehouse.at(spark, source).costs, ReportSettings(run_date))
 
 
-def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The repeated lookup keys that multiply the report's sales, targets and costs."""
-    return audits.lookup_fanouts(Warehouse.in_folder(spark, data_dir))
+    return audits.lookup_fanouts(Warehouse.at(spark, source))

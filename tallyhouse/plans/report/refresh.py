@@ -11,7 +11,8 @@ Only sales lines are followed. A product or snapshot must be there before the li
 after correcting one, or to use other settings, start a new folder.
 """
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,14 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.unions import stack
-from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, sales_cells
+from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, reported_sales, sales_cells
 from tallyhouse.plans.report.channels import CHANNEL
-from tallyhouse.plans.report.dimensions import LAUNCH_WEEKS, label_cells, launch_weeks
+from tallyhouse.plans.report.dimensions import (
+    LAUNCH_WEEKS,
+    label_cells,
+    launch_weeks,
+    with_keyed_products,
+)
 from tallyhouse.plans.report.products import earliest_launch, master_launches
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.snapshots import FEEDS
@@ -31,7 +37,8 @@ from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.warehouse import Warehouse
 
-_MASTER_WEEK = ["master_id", "week_iso"]
+_WEEK = "week_iso"
+_MASTER_WEEK = ["master_id", _WEEK]
 _LOAD_LABEL = "until-%Y%m%dT%H%M%S.%f"
 
 
@@ -63,11 +70,32 @@ class SalesRefresh:
         history = self.tables.sales.where(F.col("loaded_at") < local_time(until))
         if since is None:
             self.launches.replace(self._launches_in(history), label)
-            self.report.replace(self._rows_of(self._listed(history), self.tables.snapshots), label)
+            rows = self._rows_of(self._listed(history), self.tables.snapshots)
         else:
-            self.report.upsert(self._changes(history, since, label), _MASTER_WEEK, label)
+            rows = self._changes(history, since, label)
+        self.report.upsert(rows.hint("rebalance", _WEEK), _MASTER_WEEK, label, partition_by=[_WEEK])
         return True
 
+    def lines_to_reread(self, touched: DataFrame, history: DataFrame) -> DataFrame:
+        """The listed lines of the ``touched`` masters' weeks. Other weeks are not even scanned."""
+        weeks = touched.select(F.isnull("master_id"), _WEEK).distinct().collect()
+
+        def in_weeks(without_master: bool) -> DataFrame:
+            mondays = (date.fromisoformat(week) for kind, week in weeks if kind == without_master)
+            days = [f"DATE'{monday + timedelta(day)}'" for monday in mondays for day in range(7)]
+            return history.where(f"{SALES_DAY} IN ({', '.join(days or ['NULL'])})")
+
+        columns = ["item_variation_id", "master_id", "product_asin", "product_key"]
+        variations = skew_join(self._products.select(columns), touched, "master_id")
+        sold = reported_sales(in_weeks(False), self.settings).withColumn(_WEEK, week_label(SALES_DAY))
+        # Variations that the catalogue lacks cannot be named in advance.
+        unnamed = self._listed(in_weeks(True)).where(F.isnull("master_id"))
+        return stack(skew_join(sold, variations, ["item_variation_id", _WEEK]), unnamed)
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return with_keyed_products(self.tables).products
+
     def _require_same_span(self) -> None:
         """Rows for different spans of dates must not mix. An empty file's name records the span."""
         files, span = self.report.files, f"{self.settings.start_date}_{self.settings.run_date}"
@@ -91,32 +119,35 @@ class SalesRefresh:
 
         days = lines.withColumnRenamed(SALES_DAY, "snapshot_date")
         snapshots = stack(*(feed.on_days(self.tables.snapshots, days) for feed in FEEDS))
-        relabelled = skew_join(self.report.read().drop(*LAUNCH_WEEKS), moved, "master_id")
+        rows = self._rows_of(lines, snapshots)
+        # A master has no rows before the week in which it was thought to be launched.
+        oldest = moved.agg(F.min("first_week")).first()[0]
+        if oldest is None:
+            return rows
+        stored = self.report.read().where(F.col(_WEEK) >= oldest).drop(*LAUNCH_WEEKS)
+        relabelled = skew_join(stored, moved.drop("first_week"), "master_id")
         touched = lines.select(_MASTER_WEEK).distinct()
-        untouched = skew_join(relabelled, touched, _MASTER_WEEK, "anti")
-        return stack(self._rows_of(lines, snapshots), untouched)
+        return stack(rows, skew_join(relabelled, touched, _MASTER_WEEK, "anti"))
 
     def _lines_of_touched_weeks(self, load: DataFrame, history: DataFrame) -> DataFrame:
-        """All lines so far of the masters' weeks in a load; older files are skipped by date."""
         touched = staged(self._listed(load).select(_MASTER_WEEK).distinct(), "touched-weeks")
-        oldest = F.lit(touched.agg(F.min("week_iso")).first()[0]).cast("date")
-        lines = self._listed(history.where(F.col(SALES_DAY) >= oldest))
-        return staged(skew_join(lines, touched, _MASTER_WEEK, "semi", nulls_match=True), "lines")
+        return staged(self.lines_to_reread(touched, history), "lines")
 
     def _move_launches(self, load: DataFrame, since: datetime, label: str) -> DataFrame:
         """Store the launches after a load, and return the new weeks of those that it has moved."""
         known = self.launches.read(as_of=since.strftime(_LOAD_LABEL))
         self.launches.replace(earliest_launch(stack(known, self._launches_in(load))), label)
         changed = launch_weeks(self.launches.read()).subtract(launch_weeks(known))
-        return staged(changed.join(known, "master_id", "semi"), "moved-launches")
+        before = known.select("master_id", week_label("calculated_launched_on").alias("first_week"))
+        return staged(changed.join(before, "master_id"), "moved-launches")
 
     def _launches_in(self, sales: DataFrame) -> DataFrame:
         return master_launches(sales, self.tables.products, self.settings.run_date)
 
     def _listed(self, sales: DataFrame) -> DataFrame:
-        lines = listed_lines(sales, self.tables.products, self.settings)
-        return lines.withColumn("week_iso", week_label(SALES_DAY))
+        lines = listed_lines(sales, self._products, self.settings)
+        return lines.withColumn(_WEEK, week_label(SALES_DAY))
 
     def _rows_of(self, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
         cells = sales_cells(lines, snapshots)
-        return label_cells(cells, self.tables.products, self.launches.read())
+        return label_cells(cells, self._products, self.launches.read())

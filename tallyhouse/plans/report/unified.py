@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.unions import stack_with_zeros
 from tallyhouse.plans.report import actuals, marketing, targets
-from tallyhouse.plans.report.dimensions import CELL, label_cells
+from tallyhouse.plans.report.dimensions import CELL, label_cells, with_keyed_products
 from tallyhouse.plans.report.products import master_launches
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.sources.stored import StoredTable
@@ -45,13 +46,16 @@ def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     No two rows are equal, so none has to be removed: each source is grouped by all dimensions,
     only sales rows count orders, and the other two differ in ``data_source``.
     """
+    tables = with_keyed_products(tables)
     lines = actuals.listed_lines(tables.sales, tables.products, settings)
-    sources = [
-        actuals.sales_cells(lines, tables.snapshots),
-        marketing.marketing_cells(tables, settings),
-        targets.target_cells(tables.unit_plans, tables.products, settings),
-    ]
-    cells = stack_with_zeros(sources, [name for name in MEASURES if name not in AVERAGES])
+    sources = side_by_side(
+        tables.spark,
+        sales=lambda: actuals.sales_cells(lines, tables.snapshots),
+        marketing=lambda: marketing.marketing_cells(tables, settings),
+        targets=lambda: targets.target_cells(tables.unit_plans, tables.products, settings),
+    )
+    additive = [name for name in MEASURES if name not in AVERAGES]
+    cells = stack_with_zeros(list(sources.values()), additive)
     cells = cells.withColumns({name: F.lit(0).cast(kind) for name, kind in PLACEHOLDERS.items()})
     return report_rows(cells.select(*CELL, *MEASURES), tables, settings)
 

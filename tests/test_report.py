@@ -1,12 +1,13 @@
 """The weekly report, on cases small enough to work out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tallyhouse.plans.report.refresh import SalesRefresh
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.unified import publish_report
+from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import COSTS, PRODUCTS, SALES, SNAPSHOTS, UNIT_PLANS
 from tests.building import only_row, rows_of, stopped_before_committing
 from tests.comparing import assert_same_rows
@@ -121,3 +122,16 @@ def test_refresh_follows_late_lines_and_moved_launches_across_a_stop(data, out):
         ("2021-01-04", 10.0),
         ("2021-01-04", 20.0),
     ]
+
+
+def test_a_year_old_late_line_rereads_its_own_week_only(spark, data, out, capsys, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": "2000"})
+    data.add(PRODUCTS, {}, {"item_variation_id": 2, "master_id": "untouched"}, **PRODUCT)
+    days = [date(2023, 9, 1) + timedelta(number) for number in range(380)]
+    lines = ({"order_purchased_on": day, "item_variation_id": n} for day in days for n in (1, 2))
+    data.add(SALES, *lines, **SALE)
+    touched = literal_rows(spark, [("M", "2023-09-11")], "master_id string, week_iso string")
+    reread = SalesRefresh(data.tables, ReportSettings(), out).lines_to_reread(touched, data.tables.sales)
+    assert rows_of(reread, "item_variation_id", "order_purchased_on") == [(1, day) for day in days[10:17]]
+    reread.explain()
+    assert "In(order_purchased_on, [2023-09-11," in capsys.readouterr().out

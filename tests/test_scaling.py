@@ -1,13 +1,18 @@
 """The shape of the plans: what would decide whether a job holds up on a large cluster."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import hot_keys
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.ordered import with_row_number
+from tallyhouse.plans.modelling import models, shop
+from tallyhouse.sources import schemas
+from tallyhouse.sources.warehouse import Warehouse
 from tests.building import rows_of
 
 
@@ -95,3 +100,67 @@ def test_filters_and_column_choices_reach_the_scans(awkward_data, executed_plan)
 def test_best_sellers_are_cut_to_length_before_their_shuffle(awkward_data, executed_plan):
     plan = executed_plan(awkward_data.query("best_sellers"))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["sales_report", "sales_report_actuals"])
+def test_the_report_scans_the_sales_twice_and_keys_the_products_once(
+    awkward_data, capsys, monkeypatch, name
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    awkward_data.query(name).explain()
+    plans = capsys.readouterr().out
+    assert plans.count(f"{schemas.SALES.name}.parquet") == 2
+    assert plans.count(f"{schemas.PRODUCTS.name}.parquet") == 1
+    assert sum("sha2(" in line for line in plans.splitlines()) == 1
+
+
+@pytest.fixture
+def rows_aggregated(spark, monkeypatch):
+    """Run a job, and tell its rows and how many rows entered its groupings and ``distinct`` steps."""
+    frame, sizes = type(spark.range(0)), []
+
+    def counting(step):
+        return lambda rows, *keys: sizes.append(rows.count()) or step(rows, *keys)
+
+    def run(job):
+        sizes.clear()
+        return job().collect(), sum(sizes)
+
+    for name in ("groupBy", "distinct"):
+        monkeypatch.setattr(frame, name, counting(getattr(frame, name)))
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["fulfillment_report", "lead_time_metrics", "vendor_degradation_alerts", "routing_cost_benefit"],
+)
+def test_old_history_does_not_reach_the_aggregations_of_a_look_back(data, rows_aggregated, name):
+    def add_orders(ids, moment):
+        keys = [{"ordr_id": number, "ordr_item_id": number} for number in ids]
+        line = dict(ordr_type_id="ordr", ordr_item_status_id="SHIPD", fulfillment_vendor_id=1)
+        done = dict(purchase_ordr_status_id="COMPL", purchase_ordr_item_status_id="COMPL")
+        data.add(schemas.ORDER_LINES, *keys, sale_date=moment, variant_id=1, **line)
+        data.add(schemas.PURCHASES, *keys, purchase_ordr_date=moment, **done)
+        data.add(schemas.SHIPMENTS, *keys, variant_id=1, create_date=moment, shipment_date=moment)
+
+    data.add(schemas.VARIANTS, {"variant_id": 1, "vendor_id": 1})
+    data.add(schemas.SUPPLIER_SETTINGS, {"item_id": 1, "supplier_id": 1})
+    add_orders(range(20_000, 21_000), datetime(2024, 9, 10))
+    before = rows_aggregated(lambda: data.query(name))
+    add_orders(range(20_000), datetime(2022, 9, 10))
+    assert rows_aggregated(lambda: data.query(name)) == (before[0], pytest.approx(before[1], rel=0.01))
+
+
+def test_every_model_is_fitted_on_the_same_several_partitions(spark, sample_data, monkeypatch):
+    days = Warehouse.in_folder(spark, str(sample_data / "sf0.1")).shop_days
+    training = shop.REVENUE.training_rows(shop.examples_of(days))
+    for estimator in shop.candidates().values():
+        monkeypatch.setattr(estimator, "fit", lambda rows: rows.rdd.getNumPartitions())
+        assert models.fit(training, estimator) == 4
