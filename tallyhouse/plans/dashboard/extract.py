@@ -17,22 +17,32 @@ def build_extract(star: Star, first: datetime, last: datetime) -> DataFrame:
 
     A line keeps nulls where a dimension lacks its key. Each dimension is flattened before it
     meets the fact, which therefore takes three joins rather than six, and each key appears once.
+    All fact columns stay. An attribute whose name is taken becomes, say, ``customer_city``.
     """
     lines = star.sales.where(F.col("order_date").between(local_time(first), local_time(last)))
     dimensions = {
-        "customer_key": star.customer_attributes(),
-        "product_key": star.product_attributes(),
-        "date_key": star.date_attributes(),
+        "customer": star.customer_attributes(),
+        "product": star.product_attributes(),
+        "date": star.date_attributes(),
     }
-    for key, attributes in dimensions.items():
-        lines = skew_join(lines, attributes, key, "left")
+    for dimension, attributes in dimensions.items():
+        key, taken, names = f"{dimension}_key", set(map(str.lower, lines.columns)), []
+        for name in attributes.columns:
+            while name != key and (name in taken or name in names):
+                name = f"{dimension}_{name}"
+            names.append(name)
+        lines = skew_join(lines, attributes.toDF(*names), key, "left")
     return lines
 
 
 def publish_extract(
     star: Star, first: datetime, last: datetime, output: str, partition_by: Sequence[str] = ()
 ) -> StoredTable:
-    """Write the extract to ``output``, where it takes the place of the earlier one."""
+    """Write the extract to ``output``, where it takes the place of the earlier one.
+
+    The BI tool refreshes from ``output/current.json``, which lists the last completed run's files.
+    """
     extract = StoredTable(star.sales.sparkSession, output)
     extract.replace(build_extract(star, first, last), partition_by=partition_by)
+    extract.publish()
     return extract

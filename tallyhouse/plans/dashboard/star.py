@@ -1,6 +1,6 @@
 """The star schema behind the dashboard."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +12,19 @@ from tallyhouse.sources.warehouse import Warehouse
 
 GENDERS = {"M": "Male", "F": "Female"}
 
+_FACT = declare(
+    "fact_internet_sales",
+    order_key="bigint",
+    line_number="int",
+    product_key="bigint",
+    customer_key="bigint",
+    date_key="int",
+    order_date="timestamp_ntz",
+    sales_amount="double",
+)
+
 STAR_TABLES = {
-    "sales": declare(
-        "fact_internet_sales",
-        order_key="bigint",
-        line_number="int",
-        product_key="bigint",
-        customer_key="bigint",
-        date_key="int",
-        order_date="timestamp_ntz",
-        sales_amount="double",
-    ),
+    "sales": replace(_FACT, keeps_others=True),
     "customers": declare(
         "dim_customer",
         customer_key="bigint",
@@ -73,9 +75,12 @@ class Star:
     categories: DataFrame
     dates: DataFrame
 
+    def __post_init__(self) -> None:
+        _FACT.require_columns(self.sales)
+
     @classmethod
     def in_warehouse(cls, tables: Warehouse) -> "Star":
-        """Read all seven tables with their declared schemas."""
+        """Read all seven tables with their declared schemas, and all other fact columns."""
         return cls(**{role: tables.read(table) for role, table in STAR_TABLES.items()})
 
     def customer_attributes(self) -> DataFrame:

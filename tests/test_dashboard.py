@@ -1,13 +1,18 @@
 """The dashboard extract and the comparison with a forecast."""
 
+import json
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.dashboard.extract import publish_extract
 from tallyhouse.plans.dashboard.forecast import sales_against_forecast
 from tallyhouse.plans.dashboard.star import STAR_TABLES, Star
-from tests.building import DataFolder, rows_of
+from tallyhouse.sources.schemas import SchemaError, declare
+from tests.building import DataFolder, rows_of, stopped_before_committing
 
 FIRST, LAST = datetime(2024, 1, 1), datetime(2024, 12, 31)
 
@@ -51,6 +56,31 @@ def test_a_rerun_replaces_the_extract(star, out):
     assert rows_of(publish_extract(star, FIRST, FIRST, out).read(), "order_key") == [(1,)]
 
 
+def test_further_fact_columns_are_published_under_their_own_names(spark, star, tmp_path, out):
+    wider = declare(STAR_TABLES["sales"].name, **STAR_TABLES["sales"].columns, units="int", city="string")
+    folder = DataFolder(spark, tmp_path / "star", [])
+    folder.add(wider, {"order_key": 9, "order_date": FIRST, "customer_key": 1, "units": 3, "city": "Oslo"})
+    extract = publish_extract(Star.in_warehouse(folder.tables), FIRST, FIRST, out).read()
+    assert rows_of(extract, "units", "city", "customer_city") == [(None, None, "Lyon"), (3, "Oslo", "Lyon")]
+    with pytest.raises(SchemaError, match="order_date"):
+        replace(star, sales=star.sales.drop("order_date"))
+
+
+@pytest.mark.parametrize("partition_by", [[], ["calendar_year", "month_year"]])
+def test_any_reader_finds_the_last_completed_run_under_one_name(star, out, partition_by):
+    def published():
+        files = json.loads(Path(out, "current.json").read_text())["files"]
+        tables = (pq.ParquetFile(Path(out, file)).read() for file in files)
+        return sorted(key for table in tables for key in table["order_key"].to_pylist())
+
+    publish_extract(star, FIRST, LAST, out, partition_by)
+    with stopped_before_committing("out"):
+        publish_extract(star, FIRST, FIRST, out, partition_by)
+    assert published() == [1, 2, 3]
+    publish_extract(star, FIRST, FIRST, out, partition_by)
+    assert published() == [1]
+
+
 def test_months_with_only_sales_or_only_a_forecast_are_kept(star, tmp_path):
     forecast = tmp_path / "forecast.csv"
     header = "calendar_year,month_number,forecast_amount"
