@@ -1,23 +1,28 @@
-"""The marketing analyses, read from a folder of input tables."""
+"""The marketing analyses as ready-made queries."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans import DEFAULT_RUN_DATE
 from tallyhouse.plans.marketing import returns
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse
 
 
-def marketing_roi_by_asin(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_roi_by_asin(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The monthly return on marketing cost of each listing, in the report's terms."""
-    return returns.listing_returns(Warehouse.in_folder(spark, data_dir), ReportSettings())
+    return returns.listing_returns(Warehouse.at(spark, source), ReportSettings(run_date))
 
 
-def ad_spend_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_spend_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """Marketing spend shared among child listings instead of repeated for each."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     return returns.allocate_spend(tables.costs, tables.ad_links)
 
 
-def ad_family_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_family_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Spend and revenue of each family of listings that are advertised together."""
-    return returns.family_returns(Warehouse.in_folder(spark, data_dir))
+    return returns.family_returns(Warehouse.at(spark, source))

@@ -1,12 +1,14 @@
 """Counting customers and orders: exactly for acquisition, approximately across time grains."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start, period_start, week_label
-from tallyhouse.functions.numeric import total
+from tallyhouse.functions.numeric import or_zero, total
+from tallyhouse.functions.windows import running_total
+from tallyhouse.operators.picking import nulls_last
 from tallyhouse.plans.report.actuals import CUSTOMER, SALES_DAY, expected
 from tallyhouse.plans.report.channels import CHANNEL
 
@@ -43,6 +45,52 @@ def monthly_acquisition(sales: DataFrame, run_date: date) -> DataFrame:
     return months.select(month_label("month").alias("year_month"), "*").drop("month")
 
 
+def cohort_retention(sales: DataFrame, run_date: date) -> DataFrame:
+    """Follow the customers of each first month and channel through all months until the run.
+
+    Lines are reduced to one row per customer and month first, so the calendar bounds every window.
+    """
+    line = F.struct(SALES_DAY, "order_id", nulls_last(CHANNEL).alias("channel"))
+    first = F.min("first_line").over(Window.partitionBy(CUSTOMER))
+    cohort, month = ["first_month", "first_channel"], F.col("month")
+    active = (
+        sales.where((F.col(SALES_DAY) < run_date) & F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER, month_start(SALES_DAY).alias("month"))
+        .agg(F.min(line).alias("first_line"), F.sum(expected("item_revenue_net")).alias("revenue"))
+        .withColumn("first", first)
+        .groupBy(
+            month_start(f"first.{SALES_DAY}").alias("first_month"),
+            F.col("first.channel.value").alias("first_channel"),
+            month,
+        )
+        .agg(F.count("*").alias("active"), total("revenue").alias("revenue"))
+    )
+
+    def age(day: Column) -> Column:
+        return (F.year(day) - F.year("first_month")) * 12 + F.month(day) - F.month("first_month")
+
+    # A month with purchases also stands for the empty months that follow it.
+    in_order = Window.partitionBy(*cohort).orderBy(month)
+    until = F.coalesce(age(F.lead(month).over(in_order)) - 1, age(F.lit(run_date - timedelta(1))))
+    is_own, size = F.col("months_since") == age(month), F.col("cohort_customers")
+    return (
+        active.withColumns({"cohort_customers": F.first("active").over(in_order), "until": until})
+        .withColumn("months_since", F.explode(F.sequence(age(month), "until")))
+        .withColumn("active_customers", or_zero(F.when(is_own, F.col("active"))))
+        .withColumn("net_revenue", or_zero(F.when(is_own, F.col("revenue"))))
+        .select(
+            month_label("first_month").alias("cohort_month"),
+            "first_channel",
+            "months_since",
+            size,
+            "active_customers",
+            (F.col("active_customers") / size).alias("retention"),
+            "net_revenue",
+            (running_total("net_revenue", cohort, "months_since") / size).alias("revenue_per_customer"),
+        )
+    )
+
+
 def estimated_reach(sales: DataFrame) -> DataFrame:
     """Estimated distinct orders and customers by week, by month and overall.
 

@@ -1,86 +1,120 @@
-"""The sales analyses, read from a folder of input tables."""
+"""The sales analyses as ready-made queries."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.profiling import describe_approximately
+from tallyhouse.plans import DEFAULT_RUN_DATE
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.plans.sales import catalog, customers, planning, trends
+from tallyhouse.plans.sales import catalog, customers, demand, planning, trends
 from tallyhouse.plans.sales.loading import SalesLoader
 from tallyhouse.sources.schemas import SALES
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse
 
-SETTINGS = ReportSettings()
 
-
-def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales_trend(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Weekly revenue and orders per brand, against the week before and as a running total."""
-    return trends.weekly_trend(Warehouse.in_folder(spark, data_dir).sales, SETTINGS.run_date)
+    return trends.weekly_trend(Warehouse.at(spark, source).sales, run_date)
 
 
-def channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_comparison(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Platforms compared each quarter by orders, revenue, direct cost, margin and share."""
-    return trends.platform_quarters(Warehouse.in_folder(spark, data_dir).sales, SETTINGS)
+    return trends.platform_quarters(Warehouse.at(spark, source).sales, ReportSettings(run_date))
 
 
-def launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_performance(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Each master product's sales curve by weeks since its observed launch."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return trends.launch_curves(tables.sales, tables.products, SETTINGS.run_date)
+    tables = Warehouse.at(spark, source)
+    return trends.launch_curves(tables.sales, tables.products, run_date)
 
 
-def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most ordered variations of every month and channel."""
-    return trends.top_variations(Warehouse.in_folder(spark, data_dir).sales)
+    return trends.top_variations(Warehouse.at(spark, source).sales)
 
 
-def new_customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_customer_acquisition(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Monthly new customers and their revenue per channel."""
-    sales = Warehouse.in_folder(spark, data_dir).sales
-    return customers.monthly_acquisition(sales, SETTINGS.run_date)
+    sales = Warehouse.at(spark, source).sales
+    return customers.monthly_acquisition(sales, run_date)
 
 
-def approx_orders_and_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_orders_and_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct orders and customers by week, by month and overall."""
-    return customers.estimated_reach(Warehouse.in_folder(spark, data_dir).sales)
+    return customers.estimated_reach(Warehouse.at(spark, source).sales)
 
 
-def approx_sales_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sales_describe(spark: SparkSession, source: Source) -> DataFrame:
     """Summary statistics of the sales amounts, with approximate quartiles."""
     amounts = [name for name, kind in SALES.columns.items() if kind in ("int", "double")]
-    return describe_approximately(Warehouse.in_folder(spark, data_dir).sales, amounts)
+    return describe_approximately(Warehouse.at(spark, source).sales, amounts)
 
 
-def catalog_sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sales_coverage(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The first and last sale of every catalogue variation, including those that never sold."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return catalog.sales_coverage(tables.sales, tables.products, SETTINGS.run_date)
+    tables = Warehouse.at(spark, source)
+    return catalog.sales_coverage(tables.sales, tables.products, run_date)
 
 
-def restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def restock_alerts(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Master products whose latest stock covers less than four weeks of recent sales."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return catalog.running_low(tables.sales, tables.products, tables.snapshots, SETTINGS.run_date)
+    tables = Warehouse.at(spark, source)
+    return catalog.running_low(tables.sales, tables.products, tables.snapshots, run_date)
 
 
-def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Periods of constant marketplace price, with the price before and the next change."""
-    return catalog.constant_price_periods(Warehouse.in_folder(spark, data_dir).snapshots)
+    return catalog.constant_price_periods(Warehouse.at(spark, source).snapshots)
 
 
-def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_vs_actual(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Planned against sold units, from the month in which the plan was made until the run."""
-    first_day = date.fromisoformat(SETTINGS.plan_version).replace(day=1)
-    last_day = SETTINGS.run_date - timedelta(days=1)
-    tables = Warehouse.in_folder(spark, data_dir)
-    return planning.plan_attainment(tables, SETTINGS.plan_version, first_day, last_day)
+    first_day = date.fromisoformat(ReportSettings.plan_version).replace(day=1)
+    last_day = run_date - timedelta(days=1)
+    tables = Warehouse.at(spark, source)
+    return planning.plan_attainment(tables, ReportSettings.plan_version, first_day, last_day)
 
 
-def sales_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_load_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Load the sales into a checked table, and count its rows by day of arrival and outcome."""
-    tables = Warehouse.in_folder(spark, data_dir, check_columns=True)
+    tables = Warehouse.at(spark, source, check_columns=True)
     loader = SalesLoader(spark, scratch_folder(spark, "checked-sales"))
     loader.load(tables.sales, tables.products, load_id="history")
     return loader.audit()
+
+
+def customer_cohort_retention(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How many customers of each month and channel buy again, and what each has brought in."""
+    return customers.cohort_retention(Warehouse.at(spark, source).sales, run_date)
+
+
+def stockout_lost_sales(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Each period in which a master product was out of stock, and the units that it lost."""
+    return demand.stockouts(Warehouse.at(spark, source), run_date)
+
+
+def price_elasticity(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How each listing's daily units respond to its price, on marketplaces and in own shops."""
+    return demand.price_response(Warehouse.at(spark, source), run_date)
