@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.alerts import queries as alerts
 from tallyhouse.plans.fulfillment import queries as fulfillment
 from tallyhouse.plans.lead_time import queries as lead_time
 from tallyhouse.plans.marketing import queries as marketing
@@ -15,7 +16,7 @@ from tallyhouse.streaming import queries as streaming
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (report, sales, marketing, lead_time, fulfillment, modelling, streaming)
+    for module in (report, sales, marketing, lead_time, fulfillment, alerts, modelling, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

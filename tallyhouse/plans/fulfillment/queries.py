@@ -1,70 +1,103 @@
-"""The fulfilment analyses, read from a folder of input tables."""
+"""The fulfilment analyses as ready-made queries."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.fulfillment import orders, report, routing, vendors
+from tallyhouse.functions.dates import midnight
+from tallyhouse.plans import DEFAULT_RUN_DATE
+from tallyhouse.plans.fulfillment import orders, promises, report, routing, vendors
 from tallyhouse.plans.fulfillment.orders import LookBack
-from tallyhouse.sources.warehouse import Warehouse
-
-LAST_30_DAYS = LookBack()
+from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.warehouse import Source, Warehouse
 
 
-def fulfillment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfillment_report(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Business days to ship per variant over the last 30 days, by OEM, WD and 3PL."""
-    return report.build_report(Warehouse.in_folder(spark, data_dir), LAST_30_DAYS)
+    return report.build_report(Warehouse.at(spark, source), LookBack.before(run_date))
 
 
-def order_line_ship_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_ship_days(spark: SparkSession, source: Source) -> DataFrame:
     """Calendar and business days from purchase order to first shipment, for every line."""
-    return orders.line_ship_days(Warehouse.in_folder(spark, data_dir))
+    return orders.line_ship_days(Warehouse.at(spark, source))
 
 
-def item_sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_sales_velocity(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """How fast each variant sold over the last 30 days, ranked across the catalogue."""
-    return orders.sales_velocity(Warehouse.in_folder(spark, data_dir).order_lines, LAST_30_DAYS)
+    return orders.sales_velocity(Warehouse.at(spark, source).order_lines, LookBack.before(run_date))
 
 
-def order_shipment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_shipment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Unshipped lines, substitutions, split shipments and shipments that nobody ordered."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     return orders.reconcile_shipments(tables.order_lines, tables.shipments)
 
 
-def slow_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+def slow_performers(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Variants and sources that take more than seven business days on average."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return routing.slow_sources(report.source_performance(tables, LAST_30_DAYS))
+    tables = Warehouse.at(spark, source)
+    return routing.slow_sources(report.source_performance(tables, LookBack.before(run_date)))
 
 
-def fastest_source_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_source_routing(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The days that each variant would save by moving from its main source to its fastest."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return routing.fastest_sources(report.source_performance(tables, LAST_30_DAYS))
+    tables = Warehouse.at(spark, source)
+    return routing.fastest_sources(report.source_performance(tables, LookBack.before(run_date)))
 
 
-def routing_cost_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+def routing_cost_benefit(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The best source per variant once margin is weighed against the cost of slow shipping."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    ship_days = orders.line_ship_days(tables)
-    return routing.most_profitable_sources(ship_days, tables.variants, LAST_30_DAYS)
+    tables = Warehouse.at(spark, source)
+    ship_days = orders.recent_ship_days(tables, LookBack.before(run_date))
+    return routing.most_profitable_sources(ship_days, tables.variants, LookBack.before(run_date))
 
 
-def vendor_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_monthly_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Speed, consistency, slow lines and rank of every shipping vendor, by month."""
-    return vendors.monthly_scorecard(order_line_ship_days(spark, data_dir))
+    return vendors.monthly_scorecard(order_line_ship_days(spark, source))
 
 
-def vendor_degradation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_degradation_alerts(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Vendors that shipped more slowly in the last 30 days than in the 30 days before."""
-    return vendors.slowing_vendors(order_line_ship_days(spark, data_dir), LAST_30_DAYS)
+    return vendors.slowing_vendors(Warehouse.at(spark, source), LookBack.before(run_date))
 
 
-def promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def promise_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """How often each vendor ships within the lead time promised to customers."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     return vendors.promises_kept(orders.line_ship_days(tables), tables.supplier_settings)
 
 
-def approx_vendor_ship_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vendor_ship_hours(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate median, 90th and 99th percentile of each vendor's hours to ship."""
-    return vendors.ship_hour_percentiles(order_line_ship_days(spark, data_dir))
+    return vendors.ship_hour_percentiles(order_line_ship_days(spark, source))
+
+
+def open_order_promises(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """A promised ship date for every unshipped line, with stock handed out in order of sale."""
+    return promises.promise_open_lines(Warehouse.at(spark, source), midnight(run_date))
+
+
+def routing_by_margin(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The best source per variant, by the suppliers' actual prices and costs and their speed."""
+    tables, look_back = Warehouse.at(spark, source), LookBack.before(run_date)
+    ship_days = staged(orders.recent_ship_days(tables, look_back), "ship-days")
+    margins = routing.actual_margins(ship_days, tables.variants, tables.supplier_prices, look_back)
+    no_guesses = routing.RoutingEconomics(margins={})
+    return routing.most_profitable_sources(ship_days, tables.variants, look_back, no_guesses, margins)

@@ -1,77 +1,105 @@
-"""The lead-time run and its parts, read from a folder of input tables."""
+"""The lead-time run and its parts as ready-made queries."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.lead_time import backfill, calculation, history, recommendations, updates
+from tallyhouse.functions.dates import midnight
+from tallyhouse.plans import DEFAULT_RUN_DATE
+from tallyhouse.plans.lead_time import (
+    backfill,
+    backtest,
+    calculation,
+    history,
+    recommendations,
+    updates,
+)
 from tallyhouse.plans.lead_time.calculation import GROUP, LEAD_TIMES
 from tallyhouse.plans.lead_time.policy import LeadTimePolicy
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse
 
-POLICY = LeadTimePolicy()
+# The Mondays whose runs are rebuilt unless others are given.
+FIRST_RUN, LAST_RUN = date(2024, 7, 22), date(2024, 9, 30)
 
 
-def lead_time_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_recommendations(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Publish the weekly run's new in-stock and out-of-stock days, and return the stored table."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     output = scratch_folder(spark, "lead-times")
-    return recommendations.publish_recommendations(tables, POLICY, output).read()
+    return recommendations.publish_recommendations(tables, LeadTimePolicy.on(run_date), output).read()
 
 
-def lead_time_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_resolved(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """One recommendation per variant, taken from its most specific source."""
-    return recommendations.recommend_one(Warehouse.in_folder(spark, data_dir), POLICY)
+    return recommendations.recommend_one(Warehouse.at(spark, source), LeadTimePolicy.on(run_date))
 
 
-def lead_time_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_base(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The last 45 days of shipped lines, with business days to ship and supplier settings."""
-    return history.history_rows(Warehouse.in_folder(spark, data_dir), POLICY.look_back)
+    return history.history_rows(Warehouse.at(spark, source), LeadTimePolicy.on(run_date).look_back)
 
 
-def lead_time_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_metrics(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Row counts and mean days to ship per variant: for the maker, distributors and overall."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return history.shipping_metrics(tables, [POLICY.look_back]).drop("look_back")
+    tables = Warehouse.at(spark, source)
+    return history.shipping_metrics(tables, [LeadTimePolicy.on(run_date).look_back]).drop("look_back")
 
 
-def lead_time_calculated(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_calculated(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Lead times from observed shipping, for variants with enough history."""
-    calculated = calculation.calculate(Warehouse.in_folder(spark, data_dir), [POLICY])
+    calculated = calculation.calculate(Warehouse.at(spark, source), [LeadTimePolicy.on(run_date)])
     return calculated.select(*GROUP, "ordrs_per_variant", "percent_oem", "percent_wd", *LEAD_TIMES)
 
 
-def lead_time_3pl_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_3pl_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Same-day lead times for variants in stock at the third-party warehouse."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     return recommendations.from_warehouse_stock(tables.supplier_settings)
 
 
-def lead_time_stale_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_stale_ranges(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Settings untouched for over 30 days whose in-stock range is wider than five days."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return recommendations.from_stale_ranges(tables.supplier_settings, POLICY)
+    tables = Warehouse.at(spark, source)
+    return recommendations.from_stale_ranges(tables.supplier_settings, LeadTimePolicy.on(run_date))
 
 
-def lead_time_made_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_made_to_order(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Fixed lead times for made-to-order variants, by variant, brand or maker."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    return recommendations.for_made_to_order(tables.variants, tables.supplier_settings, POLICY)
+    tables = Warehouse.at(spark, source)
+    return recommendations.for_made_to_order(tables.variants, tables.supplier_settings, LeadTimePolicy.on(run_date))
 
 
-def lead_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_outliers(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Recommendations that would move a current setting by more than 30 days."""
-    tables = Warehouse.in_folder(spark, data_dir)
-    recommended = recommendations.recommend(tables, POLICY)
+    tables = Warehouse.at(spark, source)
+    recommended = recommendations.recommend(tables, LeadTimePolicy.on(run_date))
     return updates.large_changes(recommended, tables.supplier_settings)
 
 
-def lead_time_settings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_settings_merge(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Merge the weekly run into stored supplier settings, and return what became of each row."""
     store = updates.SettingsStore(spark, scratch_folder(spark, "supplier-settings"))
-    store.start_from(Warehouse.in_folder(spark, data_dir).supplier_settings)
-    store.apply(lead_time_recommendations(spark, data_dir), POLICY.run_time)
+    store.start_from(Warehouse.at(spark, source).supplier_settings)
+    store.apply(lead_time_recommendations(spark, source, run_date), midnight(run_date))
     return store.settings.read().select(
         "item_id",
         "supplier_id",
@@ -82,11 +110,13 @@ def lead_time_settings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lead_time_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_parameter_sweep(
+    spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """How calculated lead times respond to look-back, majority threshold and day split."""
     return calculation.sweep(
-        Warehouse.in_folder(spark, data_dir),
-        POLICY,
+        Warehouse.at(spark, source),
+        LeadTimePolicy.on(run_date),
         history_days=(30, 45, 90),
         majority_pct=(60, 75),
         days_split=(0, 3),
@@ -94,13 +124,18 @@ def lead_time_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_time_weekly_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    first_run: date = date(2024, 7, 22),
-    last_run: date = date(2024, 9, 30),
+    spark: SparkSession, source: Source, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
 ) -> DataFrame:
     """Rebuild past weekly runs and show how each variant's lead time drifted."""
-    tables = Warehouse.in_folder(spark, data_dir)
+    tables = Warehouse.at(spark, source)
     run_dates = backfill.weekly_dates(first_run, last_run)
-    runs = backfill.backfill(tables, POLICY, run_dates, scratch_folder(spark, "lead-time-history"))
+    runs = backfill.backfill(tables, LeadTimePolicy(), run_dates, scratch_folder(spark, "lead-time-history"))
     return backfill.with_drift(runs.read())
+
+
+def lead_time_backtest(
+    spark: SparkSession, source: Source, first_run: date = FIRST_RUN, last_run: date = LAST_RUN
+) -> DataFrame:
+    """How each weekly run's lead times, and the static ones, fared on the next week's orders."""
+    tables = Warehouse.at(spark, source)
+    return backtest.score_runs(lead_time_weekly_backfill(spark, tables, first_run, last_run), tables)
