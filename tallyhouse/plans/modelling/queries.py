@@ -1,150 +1,156 @@
-"""The two studies and their parts, read from a folder of input tables."""
+"""The two studies and their parts as ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import correlation, encoding, profiling
-from tallyhouse.plans.modelling import housing, models, shop
+from tallyhouse.plans.modelling import housing, models, shop, tuning
 from tallyhouse.plans.modelling.examples import is_held_out, labelled, split_name
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Source, Warehouse
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.in_folder(spark, data_dir).shop_days
+def _days(spark: SparkSession, source: Source) -> DataFrame:
+    return Warehouse.at(spark, source).shop_days
 
 
-def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.in_folder(spark, data_dir).housing_blocks
+def _blocks(spark: SparkSession, source: Source) -> DataFrame:
+    return Warehouse.at(spark, source).housing_blocks
 
 
 def _columns_except(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in ("row_id", *names)]
 
 
-def shop_revenue_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_revenue_study(spark: SparkSession, source: Source) -> DataFrame:
     """Run the café study and return its scoreboard of five models on held-out days."""
-    findings = shop.run_study(_days(spark, data_dir), scratch_folder(spark, "shop-study"))
+    findings = shop.run_study(_days(spark, source), scratch_folder(spark, "shop-study"))
     return findings.table("scores").read()
 
 
-def shop_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first five shop days."""
-    return profiling.first_rows(_days(spark, data_dir), "row_id")
+    return profiling.first_rows(_days(spark, source), "row_id")
 
 
-def shop_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type, missing values and distinct values of every shop column."""
-    return profiling.column_profile(_days(spark, data_dir))
+    return profiling.column_profile(_days(spark, source))
 
 
-def shop_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every shop day with its labour cost, profit and conversion rate."""
-    return shop.derive_features(_days(spark, data_dir))
+    return shop.derive_features(_days(spark, source))
 
 
-def shop_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_feature_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """Statistics of the model's features on usable days, to tell whether an input is sensible."""
-    usable = labelled(shop.examples_of(_days(spark, data_dir)))
+    usable = labelled(shop.examples_of(_days(spark, source)))
     return profiling.describe(usable, shop.REVENUE.features)
 
 
-def shop_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of 100 bins for every raw and derived shop column."""
-    days = shop_features(spark, data_dir)
+    days = shop_features(spark, source)
     return profiling.histograms(days, _columns_except(days))
 
 
-def shop_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_target_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation of every raw and derived shop column with daily revenue."""
-    days, label = shop_features(spark, data_dir), shop.REVENUE.label
+    days, label = shop_features(spark, source), shop.REVENUE.label
     return correlation.target_correlations(days, _columns_except(days, label), label)
 
 
-def shop_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The correlations among all raw and derived shop columns."""
-    days = shop_features(spark, data_dir)
+    days = shop_features(spark, source)
     return correlation.correlation_matrix(days, _columns_except(days))
 
 
-def shop_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_linear_model(spark: SparkSession, source: Source) -> DataFrame:
     """Least-squares coefficients of daily revenue on the five model features."""
-    return shop.linear_coefficients(_days(spark, data_dir))
+    return shop.linear_coefficients(_days(spark, source))
 
 
-def shop_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Which features drive predicted revenue in the random forest."""
-    return models.importances(spark, shop.REVENUE, shop.fit_forest(_days(spark, data_dir)))
+    return models.importances(spark, shop.REVENUE, shop.fit_forest(_days(spark, source)))
 
 
-def shop_marketing_whatif(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_marketing_whatif(spark: SparkSession, source: Source) -> DataFrame:
     """How predicted revenue responds as marketing spend changes from -50% to +245%."""
-    days = _days(spark, data_dir)
+    days = _days(spark, source)
     return shop.marketing_response(days, shop.fit_forest(days))
 
 
-def shop_boosting_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_boosting_stages(spark: SparkSession, source: Source) -> DataFrame:
     """Training and test error through the 100 stages of the boosted revenue model."""
-    return shop.boosting_errors(_days(spark, data_dir))
+    return shop.boosting_errors(_days(spark, source))
 
 
-def house_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def house_price_study(spark: SparkSession, source: Source) -> DataFrame:
     """Run the housing study and return the saved forest's fit on training and test rows."""
-    findings = housing.run_study(_blocks(spark, data_dir), scratch_folder(spark, "house-study"))
+    findings = housing.run_study(_blocks(spark, source), scratch_folder(spark, "house-study"))
     return findings.table("scores").read()
 
 
-def housing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type, missing values and distinct values of every housing column."""
-    return profiling.column_profile(_blocks(spark, data_dir))
+    return profiling.column_profile(_blocks(spark, source))
 
 
-def housing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of the location category with its number of blocks, before encoding."""
-    return profiling.value_counts(_blocks(spark, data_dir), housing.CATEGORY)
+    return profiling.value_counts(_blocks(spark, source), housing.CATEGORY)
 
 
-def housing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_describe(spark: SparkSession, source: Source) -> DataFrame:
     """Exact summary statistics and quartiles of every housing measurement."""
-    return profiling.describe(_blocks(spark, data_dir), housing.MEASUREMENTS)
+    return profiling.describe(_blocks(spark, source), housing.MEASUREMENTS)
 
 
-def housing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_features(spark: SparkSession, source: Source) -> DataFrame:
     """Complete housing blocks with location flags, logarithms and room ratios."""
-    return housing.cleaned_features(_blocks(spark, data_dir))
+    return housing.cleaned_features(_blocks(spark, source))
 
 
-def housing_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_one_hot(spark: SparkSession, source: Source) -> DataFrame:
     """Location flags of complete blocks, for the levels found in the data except the first."""
-    complete = _blocks(spark, data_dir).where(housing.is_complete())
+    complete = _blocks(spark, source).where(housing.is_complete())
     return encoding.one_hot(complete, "row_id", housing.CATEGORY)
 
 
-def housing_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_train_test_split(spark: SparkSession, source: Source) -> DataFrame:
     """The repeatable 70/30 split of complete blocks into training and test rows."""
     side = split_name(is_held_out(housing.PRICE.test_share))
-    complete = _blocks(spark, data_dir).where(housing.is_complete())
+    complete = _blocks(spark, source).where(housing.is_complete())
     return complete.select("row_id", side.alias("split"))
 
 
-def housing_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of 100 bins for every cleaned and derived housing column."""
-    blocks = housing_features(spark, data_dir)
+    blocks = housing_features(spark, source)
     return profiling.histograms(blocks, _columns_except(blocks))
 
 
-def housing_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The correlations among all cleaned and derived housing columns."""
-    blocks = housing_features(spark, data_dir)
+    blocks = housing_features(spark, source)
     return correlation.correlation_matrix(blocks, _columns_except(blocks))
 
 
-def house_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def house_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Which features drive predicted house value in the random forest."""
-    return models.importances(spark, housing.PRICE, housing.fit_forest(_blocks(spark, data_dir)))
+    return models.importances(spark, housing.PRICE, housing.fit_forest(_blocks(spark, source)))
 
 
-def house_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def house_price_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Fit and save the housing model, load it again and price every block."""
-    blocks = _blocks(spark, data_dir)
+    blocks = _blocks(spark, source)
     store = housing.train_model(blocks, scratch_folder(spark, "house-model"))
     return housing.price_blocks(blocks, store.load())
+
+
+def house_forest_tuning(spark: SparkSession, source: Source) -> DataFrame:
+    """Choose the housing forest's depth by cross-validation, and return the table of scores."""
+    findings = tuning.tune_depth(_blocks(spark, source), scratch_folder(spark, "house-tuning"))
+    return findings.table("tuning").read()

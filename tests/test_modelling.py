@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.plans.modelling import housing, shop
+from tallyhouse.plans.modelling import housing, shop, tuning
 from tallyhouse.plans.modelling.examples import is_held_out
 from tallyhouse.plans.modelling.models import ModelSizes
 from tallyhouse.sources.schemas import HOUSING_BLOCKS, SHOP_DAYS
@@ -162,3 +162,39 @@ def test_studies_without_enough_data_report_undefined_scores(data, out, rows):
     assert rows_of(shops.table("scores").read(), "usable_rows", "r2") == [(rows, None)] * 5
     assert rows_of(houses.table("scores").read(), "usable_rows", "r2") == [(rows, None)] * 2
     assert rows_of(shops.table("importances").read(), "importance") == [(0.0,)] * 5
+
+
+def test_shop_features_and_preview_of_days_worked_out_by_hand(data):
+    days = [(n, 30, 4.0, 2, 3, 10.0, 10, 200.0) for n in (9, 7, 8, 5)]
+    days += [(2, 30, None, 0, None, 10.0, 10, 200.0), (-1, None, 1.0, 2, 1, None, 10, 200.0)]
+    data.add(SHOP_DAYS, *(dict(zip(SHOP_DAYS.columns, day)) for day in days))
+    assert rows_of(data.query("shop_preview")) == [days[at] for at in (5, 4, 3, 1, 2)]
+    assert rows_of(data.query("shop_features"))[:3] == [
+        (*days[5], 80, None, None),
+        (*days[4], None, None, None),
+        (*days[3], 240, -50.0, 1.5),
+    ]
+
+
+def test_tuning_chooses_without_the_held_out_labels_and_saves_its_choice(sample, out):
+    def tuned(blocks):
+        findings = tuning.tune_depth(blocks, out, depths=[6, 1], folds=2, trees=5)
+        return findings.table("tuning").read().toPandas(), findings.model.load()
+
+    scores, model = tuned(sample.housing_blocks)
+    assert scores[["max_depth", "fold"]].values.tolist() == [[1, 1], [1, 2], [6, 1], [6, 2]]
+    assert list(scores.chosen) == list(scores.test_r2 > 0.6) == [False, False, True, True]
+    assert scores.fold_rows[:2].sum() == pytest.approx(0.7 * scores.usable_rows[0], rel=0.05)
+    assert model.getMaxDepth() == 6
+
+    spoiled = F.when(is_held_out(housing.PRICE.test_share), 0.01).otherwise(1) * F.col("median_house_value")
+    again, _ = tuned(sample.housing_blocks.withColumn("median_house_value", spoiled).repartition(3))
+    assert list(again.validation_rmse) == pytest.approx(list(scores.validation_rmse))
+    assert again.test_r2.max() < 0
+
+
+def test_a_rerun_without_usable_rows_withdraws_the_model(sample, data, out):
+    assert housing.train_model(sample.housing_blocks, f"{out}/model", ModelSizes(trees=2)).load()
+    findings = tuning.tune_depth(data.tables.housing_blocks, out)
+    assert findings.model.load() is None
+    assert rows_of(findings.table("tuning").read().where("chosen"), "max_depth", "test_r2") == [(4, None)] * 3
