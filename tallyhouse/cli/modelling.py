@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli import options
 from tallyhouse.cli.options import Arguments, command, option, output_options
-from tallyhouse.plans.modelling import housing, shop
+from tallyhouse.plans.modelling import housing, shop, tuning
 from tallyhouse.plans.modelling.examples import Problem
 from tallyhouse.plans.modelling.findings import Findings
 from tallyhouse.plans.modelling.models import ModelSizes, predict
@@ -16,14 +16,20 @@ from tallyhouse.sources.schemas import HOUSING_BLOCKS, SHOP_DAYS, Table
 from tallyhouse.sources.scratch import scratch_folder
 
 _STUDY = option("--study", "folder of the study's tables and model", required=True)
+_TREES = option("--trees", "trees or stages per ensemble", type=int, default=ModelSizes.trees)
 _SIZES = (
-    option("--trees", "trees or stages per ensemble", type=int, default=ModelSizes.trees),
+    _TREES,
     option("--forest-depth", "depth of the forest", type=int, default=ModelSizes.forest_depth),
 )
 
 
 def _table_or_csv(parser: argparse.ArgumentParser) -> None:
     options.source_options(parser).add_argument("--csv", help="CSV file or folder with a header")
+    parser.add_argument(
+        "--split-csv",
+        action="store_true",
+        help="read each CSV file with many tasks; no value may then hold a line break",
+    )
 
 
 def _feature_options(problem: Problem) -> list[options.Option]:
@@ -34,7 +40,7 @@ def _feature_options(problem: Problem) -> list[options.Option]:
 def _rows(spark: SparkSession, args: Arguments, table: Table) -> DataFrame:
     if args.csv:
         typed = scratch_folder(spark, table.name)
-        return load_csv(spark, args.csv, table, typed, line_breaks=False).read()
+        return load_csv(spark, args.csv, table, typed, line_breaks=not args.split_csv).read()
     return options.warehouse(spark, args).read(table)
 
 
@@ -83,6 +89,20 @@ def house_study(spark: SparkSession, args: Arguments) -> None:
     findings.table("scores").read().show()
 
 
+@command(
+    _table_or_csv,
+    _STUDY,
+    _TREES,
+    option("--depths", "depths to choose from", type=int, nargs="+", default=tuning.DEPTHS),
+    option("--folds", "folds of the training rows", type=int, default=tuning.FOLDS),
+)
+def tune_house_forest(spark: SparkSession, args: Arguments) -> None:
+    """Choose the price model's depth by cross-validation, then fit, save and test it."""
+    blocks = _rows(spark, args, HOUSING_BLOCKS)
+    findings = tuning.tune_depth(blocks, args.study, args.depths, args.folds, args.trees)
+    findings.table("tuning").read().show()
+
+
 @command(_table_or_csv, _STUDY, output_options)
 def score_houses(spark: SparkSession, args: Arguments) -> None:
     """Price housing blocks with a study's model."""
@@ -103,6 +123,7 @@ COMMANDS = (
     marketing_whatif,
     quote_shop,
     house_study,
+    tune_house_forest,
     score_houses,
     quote_house,
 )

@@ -1,7 +1,7 @@
 """How commands are declared, and the options that several of them share."""
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime, time
 from typing import Any, TypeVar
@@ -78,6 +78,9 @@ def output_options(parser: argparse.ArgumentParser) -> None:
 
 
 FOLDER = option("--folder", "folder in which the job keeps its tables", required=True)
+RUN_DATE = option(
+    "--run-date", "the day that counts as today", type=date.fromisoformat, default=date.today()
+)
 RUN_TIME = option(
     "--run-time",
     "the moment that counts as now",
@@ -102,14 +105,14 @@ def settings_from(args: Arguments, kind: type[Settings]) -> Settings:
 
 
 def announce(table: StoredTable, args: Arguments) -> None:
-    """Print the Parquet folder of a result, and point the view at it if one was asked for."""
+    """Publish a result and print its Parquet folder; point the view at it if one is asked for."""
     if getattr(args, "view", None):
         table.expose(args.view)
-    print(table.compact())
+    print(table.publish())
 
 
-def deliver(rows: DataFrame, args: Arguments) -> None:
+def deliver(rows: DataFrame, args: Arguments, order_by: Sequence[str] = ()) -> None:
     """Store rows as the output options say."""
     table = StoredTable(rows.sparkSession, args.output)
-    table.replace(rows)
+    table.replace(rows, order_by=order_by)
     announce(table, args)

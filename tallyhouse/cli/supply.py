@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.cli import options
 from tallyhouse.cli.options import Arguments, command, option, output_options, source_options
+from tallyhouse.plans.alerts.register import AlertRegister
 from tallyhouse.plans.fulfillment.orders import LookBack
+from tallyhouse.plans.fulfillment.promises import promise_open_lines
 from tallyhouse.plans.fulfillment.report import build_report
 from tallyhouse.plans.lead_time.backfill import backfill, weekly_dates
 from tallyhouse.plans.lead_time.policy import LeadTimePolicy
@@ -77,7 +79,28 @@ def backfill_lead_times(spark: SparkSession, args: Arguments) -> None:
 def fulfillment_report(spark: SparkSession, args: Arguments) -> None:
     """Publish business days to ship per variant, by maker, distributor and warehouse."""
     look_back = options.settings_from(args, LookBack)
-    options.deliver(build_report(options.warehouse(spark, args), look_back), args)
+    options.deliver(build_report(options.warehouse(spark, args), look_back), args, ["variant_id"])
 
 
-COMMANDS = (lead_times, merge_lead_times, backfill_lead_times, fulfillment_report)
+@command(source_options, output_options, options.RUN_TIME)
+def order_promises(spark: SparkSession, args: Arguments) -> None:
+    """Publish a promised ship date for every order line that has not been shipped."""
+    options.deliver(promise_open_lines(options.warehouse(spark, args), args.run_time), args)
+
+
+@command(source_options, options.FOLDER, options.RUN_DATE)
+def raise_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Run the stock, vendor, shipping and lead-time alerts, and continue their register."""
+    alerts = AlertRegister(spark, args.folder)
+    alerts.run(options.warehouse(spark, args), [args.run_date])
+    options.announce(alerts.register, args)
+
+
+COMMANDS = (
+    lead_times,
+    merge_lead_times,
+    backfill_lead_times,
+    fulfillment_report,
+    order_promises,
+    raise_alerts,
+)

@@ -1,8 +1,11 @@
 """Commands that run a ready-made query or look after a stored table."""
 
+import inspect
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.cli import options
 from tallyhouse.cli.options import Arguments, announce, command, deliver, option
 from tallyhouse.sources.stored import StoredTable
 
@@ -12,13 +15,19 @@ _ROWS = option("--rows", "rows to print", type=int, default=20)
 
 @command(
     option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
-    option("--data", "folder of <table>.parquet inputs", required=True),
+    options.source_options,
+    options.RUN_DATE,
     option("--output", "store the result in this folder instead of printing it"),
     _ROWS,
 )
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query."""
-    result = QUERIES[args.name](spark, args.data)
+    """Run a ready-made query, as of the run date if it has one."""
+    run = QUERIES[args.name]
+    takes = inspect.signature(run).parameters
+    if "data_dir" in takes and (args.normalized or not args.data):
+        raise SystemExit("a stream reads the files of --data as they are")
+    source = args.data if "data_dir" in takes else options.warehouse(spark, args)
+    result = run(spark, source, **({"run_date": args.run_date} if "run_date" in takes else {}))
     if args.output:
         deliver(result, args)
     else:

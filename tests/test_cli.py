@@ -2,7 +2,7 @@
 
 import csv
 import shlex
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,8 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import build_parser
 from tallyhouse.plans.dashboard.star import STAR_TABLES
 from tallyhouse.plans.modelling.housing import PRICE
-from tallyhouse.sources.schemas import SHOP_DAYS, TASK_COMMANDS
+from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.schemas import SALES, SHOP_DAYS, TASK_COMMANDS
 from tallyhouse.sources.stored import StoredTable
 from tests.building import DataFolder, rows_of
 from tests.task_logs import random_commands, replay
@@ -122,6 +123,22 @@ def test_a_ready_made_query_can_be_printed_or_stored(run, small, out):
     assert run(f"show {out}") == printed
 
 
+def test_an_analysis_takes_a_run_date_and_catalog_tables(spark, run, data, out):
+    days = [date(2025, 3, 3), date(2025, 3, 10)]
+    data.add(SALES, *({"order_purchased_on": day} for day in days))
+    data.tables.sales.createOrReplaceTempView("lines")
+    source = f"--catalog default --table {SALES.name}=lines"
+    folder = run(f"query weekly_sales_trend {source} --run-date 2025-03-10 --output {out}")
+    assert rows_of(spark.read.parquet(folder), "week_start") == [(days[0],)]
+
+
+def test_a_study_reads_csv_values_with_line_breaks(spark, run, small, out):
+    blocks = spark.read.parquet(f"{small}/housing_blocks.parquet")
+    write_csv(blocks.replace("NEAR BAY", "NEAR\nBAY"), f"{out}/csv")
+    assert "test" in run(f"house-study --csv {out}/csv --study {out}/study --trees 2")
+    assert StoredTable(spark, f"{out}/study/row_counts").read().first().input_rows == blocks.count()
+
+
 def test_a_house_study_feeds_scoring_quotes_and_the_stream(spark, run, small, out):
     common = f"--data {small} --study {out}/study"
     run(f"house-study {common} --trees 3")
@@ -141,6 +158,7 @@ def test_a_house_study_feeds_scoring_quotes_and_the_stream(spark, run, small, ou
         ("refresh-sales --until 2024-01-01", "report"),
         ("load-sales --load-id first", "accepted"),
         ("backfill-lead-times --first 2024-09-16 --last 2024-09-23 --minimum-rows 5", ""),
+        ("raise-alerts --run-date 2024-10-01", "register"),
         ("stream-weekly-sales", "table"),
         ("stream-ad-spend", "table"),
         ("stream-latest-stock", "table"),
