@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -29,6 +29,12 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``. Hashing it would give some tasks several groups."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(count, number).groupBy(number)
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id, and keep the greatest of the rows that share one.
 

@@ -21,11 +21,13 @@ from tallyhouse.llm.shingle_sets import ranked_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.kernels import local_roots
+from tallyhouse.operators.unions import stack
 
 BLOCK_SHINGLES = 1 << 18
 # A set weighs at least this much, which also bounds the number of sets in a block.
 _LEAST_WEIGHT = 256
 _COLUMNS_PER_PRODUCT = 4096
+_SIDES = ("sets", "others")
 
 # Subsets grow with the square of the size, so no larger boundary is worth pricing.
 _LARGEST_BOUNDARY = 1024
@@ -76,13 +78,20 @@ def join_sets(
     keyed = linkable.select("doc_id", F.struct(content, owner).alias("content"))
     firsts = keyed.groupBy("content").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     members = settled(skew_join(keyed, firsts, "content").drop("content"), "set-members")
-    distinct = linkable.join(members.where("doc_id = set_id"), "doc_id").drop("doc_id")
+    representatives = members.where("doc_id = set_id").drop("doc_id")
+    linkable = linkable.withColumnRenamed("doc_id", "set_id")
 
+    # Until the tiles are known, only the head of each set is shuffled.
+    heads = linkable.withColumn("head", F.slice("shared", 1, F.col("prefix") + 1)).drop("shared")
+    heads = heads.join(representatives, "set_id")
     if boundary is None:
-        boundary = cheapest_boundary(distinct)
-    meetings = settled(_meetings(_signatures(distinct, boundary, threshold_pct)), "meetings")
+        boundary = cheapest_boundary(heads)
+    meetings = settled(_meetings(_signatures(heads, boundary, threshold_pct)), "meetings")
     homes = settled(_homes(meetings, block_shingles), "homes")
-    tiles = _tiles(distinct, meetings, homes, threshold_pct)
+    seats = _seats(meetings, homes, threshold_pct).join(representatives, "set_id")
+    member = F.struct("set_id", "size", "copies", "shared")
+    sides = (F.collect_list(F.when(F.col("side") == name, member)).alias(name) for name in _SIDES)
+    tiles = linkable.join(settled(seats, "seats"), "set_id").groupBy("block", "other").agg(*sides)
     compare = partial(_compare_tiles, threshold_pct=threshold_pct)
     found = settled(tiles.mapInArrow(compare, "set_id bigint, root bigint, links bigint"), "links")
 
@@ -125,11 +134,8 @@ def _signatures(sets: DataFrame, boundary: int, threshold_pct: int) -> DataFrame
         F.struct(F.when(small, pairs).alias("keys"), F.lit(True).alias("scans")),
         F.struct(F.when(listed, F.slice(head, 1, prefix)).alias("keys"), scans.alias("scans")),
     )
-    return (
-        sets.withColumn("head", F.slice("shared", 1, prefix + 1))
-        .select("set_id", "size", F.inline(kinds))
-        .select("set_id", "size", "scans", F.explode("keys").alias("signature"))
-    )
+    by_kind = sets.select("set_id", "size", F.inline(kinds))
+    return by_kind.select("set_id", "size", "scans", F.explode("keys").alias("signature"))
 
 
 def _meetings(signatures: DataFrame) -> DataFrame:
@@ -149,12 +155,8 @@ def _homes(meetings: DataFrame, block_shingles: int) -> DataFrame:
     return skew_join(followers, parts, "leader").select("set_id", block.alias("block"))
 
 
-def _tiles(sets: DataFrame, meetings: DataFrame, homes: DataFrame, threshold_pct: int) -> DataFrame:
-    """The ``sets`` of each block on their own, and beside the ``others`` of each block they meet."""
-    member = F.struct("set_id", "size", "copies", "shared")
-    blocks = sets.join(homes, "set_id").groupBy("block").agg(F.collect_list(member).alias("sets"))
-    blocks = settled(blocks, "blocks")
-
+def _seats(meetings: DataFrame, homes: DataFrame, threshold_pct: int) -> DataFrame:
+    """Each set's ``side`` in each tile: a ``block`` alone, or with an ``other`` that it meets."""
     lists = (
         meetings.join(homes, "set_id")
         .groupBy("signature", "block")
@@ -169,9 +171,10 @@ def _tiles(sets: DataFrame, meetings: DataFrame, homes: DataFrame, threshold_pct
         .select("block", "other")
         .distinct()
     )
-    across = pairs.join(blocks, "block").join(blocks.toDF("other", "others"), "other")
-    within = blocks.where(F.size("sets") > 1).select("sets")
-    return across.select("sets", "others").unionByName(within, allowMissingColumns=True)
+    tiles = stack(pairs, homes.groupBy("block").count().where("count > 1").select("block"))
+    sides = F.explode(F.map_from_arrays(F.lit(list(_SIDES)), F.array("block", "other")))
+    guests = tiles.select("*", sides.alias("side", "home"))
+    return guests.join(homes.toDF("set_id", "home"), "home").drop("home")
 
 
 def _compare_tiles(batches: Iterable[pa.RecordBatch], threshold_pct: int) -> Iterator[pa.RecordBatch]:
@@ -180,16 +183,16 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], threshold_pct: int) -> Ite
         yield pa.concat_batches([_links(a.values, b.values, threshold_pct) for a, b in tiles])
 
 
-def _links(sets: pa.StructArray, others: pa.StructArray | None, threshold_pct: int) -> pa.RecordBatch:
+def _links(sets: pa.StructArray, others: pa.StructArray, threshold_pct: int) -> pa.RecordBatch:
     """Each linked set of a tile, the smallest set that it reaches, and its links to documents."""
-    everyone = sets if others is None else pa.concat_arrays([sets, others])
+    everyone = pa.concat_arrays([sets, others])
     ids, sizes, copies = (everyone.field(name).to_numpy() for name in ("set_id", "size", "copies"))
-    first_other = 0 if others is None else len(sets)
+    first_other = len(sets) if len(others) else 0
 
     overlaps = _overlaps(everyone.field("shared"), len(sets), first_other)
     unions = sizes[: len(sets), None] + sizes[first_other:] - overlaps
     linked = overlaps * 100 >= unions * threshold_pct
-    left, right = np.nonzero(np.triu(linked, 1) if others is None else linked)
+    left, right = np.nonzero(linked if len(others) else np.triu(linked, 1))
     right += first_other
 
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))

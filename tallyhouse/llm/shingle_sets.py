@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import RunningHash, bounds_of, run_bounds, stretches
+from tallyhouse.llm.frames import task_for_each
 from tallyhouse.llm.words import small_batches, split_words
 
 RANKED_SETS = "doc_id bigint, size bigint, shared array<bigint>, prefix int, list_entries bigint"
@@ -63,8 +64,9 @@ def ranked_sets(
         return _sets(_unpacked(parcels), threshold_pct)
 
     parcel = "bucket bigint, entries binary"
-    counted = docs.mapInArrow(send_out, parcel).groupBy("bucket").applyInArrow(count, parcel)
-    return counted.groupBy("bucket").applyInArrow(gather, RANKED_SETS)
+    sent = docs.mapInArrow(send_out, parcel)
+    counted = task_for_each(sent, "bucket", buckets).applyInArrow(count, parcel)
+    return task_for_each(counted, "bucket", buckets).applyInArrow(gather, RANKED_SETS)
 
 
 def _shingles(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
