@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import RunningHash, bounds_of, run_bounds, sliding_min, stretches
-from tallyhouse.llm.frames import identified_texts, settled
+from tallyhouse.llm.frames import identified_texts, settled, task_for_each
 from tallyhouse.llm.words import Words, small_batches, split_words
 from tallyhouse.operators.joins import skew_join
 
@@ -27,6 +27,7 @@ CROWDED_SEEDS = 20_000
 
 _SPANS = "doc_id bigint, start bigint, end bigint"
 _SEEDS = "anchor bigint, doc_id bigint, position bigint"
+_SURROUNDED = f"{_SEEDS}, before string, after string, extension bigint"
 
 
 def find_repeats(
@@ -51,16 +52,17 @@ def find_repeats(
     anchors = seeds.groupBy("anchor").count().where("count > 1")
     crowded = (F.col("count") > crowded_seeds).alias("crowded")
     met = skew_join(seeds, anchors.select("anchor", crowded), "anchor")
-    met = met.groupBy("doc_id", "crowded").agg(F.collect_list("position").alias("positions"))
-    met = settled(met, "shared-seeds")
-    counts = dict(met.groupBy("crowded").agg(F.sum(F.size("positions"))).collect())
+    met = met.groupBy("doc_id").agg(
+        F.collect_list(F.when(~F.col("crowded"), F.col("position"))).alias("ordinary"),
+        F.collect_list(F.when(F.col("crowded"), F.col("position"))).alias("crowded"),
+    )
 
-    tasks = max(1, math.ceil(counts.get(False, 0) / seeds_per_task))
-    matches = _extended_matches(docs.join(met.where("NOT crowded"), "doc_id"), min_words, tasks)
-    if True in counts:
-        crowds = _crowded_matches(docs.join(met.where("crowded"), "doc_id"), min_words)
-        matches = matches.union(crowds)
-    return settled(_maximal(matches), "repeats")
+    surround = partial(_surroundings, min_words=min_words)
+    shared = docs.join(settled(met, "shared-seeds"), "doc_id").mapInArrow(surround, _SURROUNDED)
+    shared = settled(shared, "surroundings")
+    ordinary = _extended_matches(shared.where("extension IS NULL"), min_words, seeds_per_task)
+    crowds = _crowded_matches(shared.where("extension IS NOT NULL"), min_words)
+    return settled(_maximal(ordinary.union(crowds)), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
@@ -116,34 +118,51 @@ def _sow(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.Recor
         yield pa.record_batch({"anchor": seeds.anchor, **_located(batch, words, seeds.position)})
 
 
-def _listed_seeds(batch: pa.RecordBatch, min_words: int) -> tuple[Words, RunningHash, _Seeds]:
-    """Winnow again, and keep the seeds that each row names in ``positions``."""
-    words, listed = split_words(batch["text"]), batch["positions"]
-    running = RunningHash(words.hashes())
-    seeds = _winnow(words, running, min_words)
-    text_starts = np.repeat(words.bounds[:-1], listed.value_lengths().to_numpy())
-    chosen = seeds.position.searchsorted(np.sort(text_starts + listed.flatten().to_numpy()))
-    return words, running, _Seeds(*(column[chosen] for column in seeds))
+def _surroundings(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Ordinary seeds with the words on both sides, and each extension of the crowded ones."""
+    anchor_words = _anchor_words(min_words)
+    for batch in small_batches(batches):
+        words = split_words(batch["text"])
+        running = RunningHash(words.hashes())
+        all_seeds = _winnow(words, running, min_words)
 
+        # Beyond the windows that picked a seed, the next seed carries the match on.
+        seeds = _listed(all_seeds, words, batch["ordinary"])
+        before = seeds.position - seeds.first_window
+        after = seeds.last_window + min_words - seeds.position - anchor_words
+        yield pa.record_batch(
+            {
+                "anchor": seeds.anchor,
+                **_located(batch, words, seeds.position),
+                "before": words.joined(stretches(seeds.first_window, before), before),
+                "after": words.joined(stretches(seeds.position + anchor_words, after), after),
+                "extension": pa.nulls(len(before), pa.int64()),
+            }
+        )
 
-def _extended_matches(docs: DataFrame, min_words: int, tasks: int) -> DataFrame:
-    """Bring each anchor's seeds together with the words on both sides, and extend them there."""
-    anchor_words = _anchor_words(min_words)
+        seeds = _listed(all_seeds, words, batch["crowded"])
+        ways = seeds.last_window - seeds.first_window + 1
+        starts = stretches(seeds.first_window, ways)
+        yield pa.record_batch(
+            {
+                "anchor": np.repeat(seeds.anchor, ways),
+                **_located(batch, words, starts),
+                **dict.fromkeys(("before", "after"), pa.nulls(len(starts), pa.string())),
+                "extension": running.at(starts, min_words).view(np.int64),
+            }
+        )
+
+
+def _listed(seeds: _Seeds, words: Words, positions: pa.ListArray) -> _Seeds:
+    """The seeds at each text's ``positions``."""
+    text_starts = np.repeat(words.bounds[:-1], positions.value_lengths().to_numpy())
+    chosen = seeds.position.searchsorted(np.sort(text_starts + positions.flatten().to_numpy()))
+    return _Seeds(*(column[chosen] for column in seeds))
 
-    def add_flanks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, _, seeds = _listed_seeds(batch, min_words)
-            # Beyond the windows that picked a seed, the next seed carries the match on.
-            before = seeds.position - seeds.first_window
-            after = seeds.last_window + min_words - seeds.position - anchor_words
-            yield pa.record_batch(
-                {
-                    "anchor": seeds.anchor,
-                    **_located(batch, words, seeds.position),
-                    "before": words.joined(stretches(seeds.first_window, before), before),
-                    "after": words.joined(stretches(seeds.position + anchor_words, after), after),
-                }
-            )
+
+def _extended_matches(flanked: DataFrame, min_words: int, seeds_per_task: int) -> DataFrame:
+    """Bring each anchor's seeds together, and extend them there."""
+    anchor_words = _anchor_words(min_words)
 
     def extend(seeds: pa.Table) -> pa.Table:
         needed = min_words - anchor_words
@@ -154,9 +173,9 @@ def _extended_matches(docs: DataFrame, min_words: int, tasks: int) -> DataFrame:
         spans = {"start": position - left, "end": position + anchor_words + right}
         return pa.table({"doc_id": seeds["doc_id"], **spans}).filter(left >= 0)
 
-    flanked = docs.mapInArrow(add_flanks, f"{_SEEDS}, before string, after string")
-    dealt = flanked.withColumn("task", F.pmod(F.hash("anchor"), F.lit(tasks)))
-    return dealt.groupBy("task").applyInArrow(extend, _SPANS)
+    tasks = max(1, math.ceil(flanked.count() / seeds_per_task))
+    dealt = flanked.drop("extension").withColumn("task", F.pmod(F.hash("anchor"), F.lit(tasks)))
+    return task_for_each(dealt, "task", tasks).applyInArrow(extend, _SPANS)
 
 
 def _flank_codes(flanks: pa.ChunkedArray, width: int, backwards: bool) -> np.ndarray:
@@ -200,23 +219,8 @@ def _reach(
     return left, right
 
 
-def _crowded_matches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Extend crowded seeds on the spot, in every way to ``min_words``, and count equal hashes."""
-
-    def extensions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, running, seeds = _listed_seeds(batch, min_words)
-            ways = seeds.last_window - seeds.first_window + 1
-            starts = stretches(seeds.first_window, ways)
-            yield pa.record_batch(
-                {
-                    "anchor": np.repeat(seeds.anchor, ways),
-                    **_located(batch, words, starts),
-                    "extension": running.at(starts, min_words).view(np.int64),
-                }
-            )
-
-    extended = settled(docs.mapInArrow(extensions, f"{_SEEDS}, extension bigint"), "extensions")
+def _crowded_matches(extended: DataFrame, min_words: int) -> DataFrame:
+    """Crowded seeds come extended in every way to ``min_words``, so equal hashes are counted."""
     repeated = extended.groupBy("anchor", "extension").count().where("count > 1")
     matches = skew_join(extended, repeated, ["anchor", "extension"], "semi")
     return matches.selectExpr("doc_id", "position AS start", f"position + {min_words} AS end")
