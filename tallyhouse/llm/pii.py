@@ -39,25 +39,28 @@ def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataF
 
     A null text stays null, and all other columns and rows stay as they are.
     """
-    found = with_personal_data(docs.select(F.struct("*").alias("row"), "text"), model)
-    redacted = F.expr("""
-        aggregate(
-            array_sort(transform(spans, span -> struct(span.start, span.end, span.kind))),
-            named_struct('head', '', 'done', 0L),
-            (so_far, span) -> named_struct(
-                'head', IF(span.start < so_far.done, so_far.head, concat(
-                    so_far.head, substr(text, so_far.done + 1, span.start - so_far.done),
-                    '[', upper(span.kind), ']')),
-                'done', greatest(so_far.done, span.end)),
-            so_far -> IF(so_far.done = 0, text, concat(so_far.head, substr(text, so_far.done + 1))))
-    """)
-    return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model or default_model()))
+    redact = each_row(lambda text: (_redacted(text, find_spans(text, SemiCrf(*shared.value))),))
+    rows = with_computed(docs.select(F.struct("*").alias("row")), "new string", redact, "row.text")
+    changed = F.col("row").withField("text", F.coalesce("new", "row.text"))
+    return rows.select(changed.alias("row")).select("row.*")
+
+
+def _redacted(text: str, spans: list[tuple]) -> str | None:
+    """The text with placeholders; ``None`` if it has no spans and need not travel back."""
+    parts, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end, _ in spans):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:] if parts else None
 
 
 def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
     """One text's spans, each with whether a fixed pattern found it."""
     fixed = pattern_spans(text)
-    spans, waiting, covered_to = [(*span, True) for span in fixed], sorted(fixed, key=_latest), 0
+    spans = [(*span, True) for span in fixed]
+    waiting, covered_to = sorted(fixed, key=lambda span: -span.start), 0
     for span in model_spans(text, model):
         while waiting and waiting[-1].start <= span.start:
             covered_to = max(covered_to, waiting.pop().end)
@@ -68,9 +71,13 @@ def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
 
 def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
     """The spans of the model's best labelling, from left to right."""
+    done = 0
     for lattice, places in lattices(text):
         for candidate, label in sorted(model.decode(lattice).items()):
-            yield Span(KINDS[label - 1], *places[candidate])
+            start, end = places[candidate]
+            if start >= done:
+                yield Span(KINDS[label - 1], start, end)
+                done = end
 
 
 def fit_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> SemiCrf:
@@ -99,7 +106,3 @@ def _fit(sentences: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
             truth = {at: labels[place] for at, place in enumerate(places) if place in labels}
             examples.append((lattice, truth))
     return SemiCrf.fit(examples, len(KINDS) + 1)
-
-
-def _latest(span: Span) -> int:
-    return -span.start

@@ -20,7 +20,11 @@ _FORMS = {
     ),
     "ip": (
         ["", "", "from ", "host=", "IP: "],
-        ["{byte}.{byte}.{byte}.{byte}", "2###:%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%", "2###:%%%::%%%%:%%#"],
+        [
+            "{byte}.{byte}.{byte}.{byte}",
+            "2###:%%%:%%%%:%%%%:%%:%%%%:%%%:%%%%",
+            "2###:%%%::%%%%:%%#",
+        ],
     ),
     "card": (
         ["", "", "card ", "Visa: ", "Amex "],
@@ -53,18 +57,20 @@ _FORMS = {
     ),
     "access_key": (["", "", "with "], ["AKIA" + "^" * 15 + "#", "ASIA#" + "^" * 15]),
 }
-# Numbers, codes and names that identify nobody.
+# Numbers, dates, codes and names that identify nobody.
 _HARMLESS = (
-    ["", "", "", "", "order ", "invoice ", "ISBN ", "id=", "ticket ", "serial ", "Version ", "page ",
-     "commit ", "checksum: ", "at ", "$"],
-    ["#", "##", "###", "####", "#####", "########", "#.#", "#.#.#", "#.##.###", "##.##", "#,###,###",
-     "20##-0#-1#", "##/##/20##", "##.##.20##", "##:##", "##:##:##", "19##-20##", "###-###", "# # ## #",
-     "978-#-##-######-#", "## ### ###", "3##.{byte}.{byte}.9##", "{byte}.{byte}.4##.{byte}", "%" * 40,
-     "%" * 8, "%" * 32, "^" * 20, "4###############", "4### #### #### ####", "##########", "{word}#",
-     "{Word} {Word} ##", "## {Word} {Word}", "## {Word} 20##", "{Word}-{Word} #.#", "@{word}", "+##",
-     "https://{host}.{tld}/####", "{word}.{tld} ##", "(20##)", "### ### ## #### ###", "####-####",
+    ["", "", "", "", "order ", "invoice ", "ISBN ", "id=", "ticket ", "serial ", "Version ",
+     "page ", "commit ", "checksum: ", "at ", "$"],
+    ["#", "##", "###", "####", "#####", "########", "#.#", "#.#.#", "#.##.###", "##.##",
+     "#,###,###", "20##-0#-1#", "##/##/20##", "##.##.20##", "##:##", "##:##:##", "19##-20##",
+     "###-###", "# # ## #", "978-#-##-######-#", "## ### ###", "3##.{byte}.{byte}.9##",
+     "{byte}.{byte}.4##.{byte}", "%" * 40, "%" * 8, "%" * 32, "^" * 20, "4###############",
+     "4### #### #### ####", "##########", "{word}#", "{Word} {Word} ##", "## {Word} {Word}",
+     "## {Word} 20##", "{Word}-{Word} #.#", "@{word}", "+##", "https://{host}.{tld}/####",
+     "{word}.{tld} ##", "(20##)", "### ### ## #### ###", "####-####",
      "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "20##-0#-1# ##:##", "##.####, ##.####"],
 )
+_MAILBOXES = ["{word}", "{word}.{word}", "{word}.##", "{word}.#", "{word}##", "{word}_{word}"]
 _SEPARATORS = [" "] * 8 + [", ", ". ", " | ", "\n"]
 _PLACEHOLDER = re.compile(r"[#%^]|\{\w+\}")
 
@@ -82,8 +88,8 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
         opening = _filler(draw) + cue
         closing = {"<": ">", '"': '"', "'": "'"}.get(cue[-1:], "") + draw.choice(_SEPARATORS)
         spans = [Span(kind, len(opening), len(opening) + len(value))] if kind else []
-        rest = _filler(draw)
-        examples.append((opening + value + closing + (rest.lower() if kind == "person" else rest), spans))
+        rest = _filler(draw).lower() if kind == "person" else _filler(draw)
+        examples.append((opening + value + closing + rest, spans))
     return examples
 
 
@@ -103,7 +109,7 @@ def _fill(form: str, draw: random.Random) -> str:
             "{Word}": [word.title()],
             "{bank}": [(word * 2)[:4].upper()],
             "{byte}": [str(draw.randrange(256))],
-            "{user}": ["{word}", "{word}.{word}", "{word}.##", "{word}.#", "{word}##", "{word}_{word}"],
+            "{user}": _MAILBOXES,
             "{host}": ["{word}", "{word}#.{word}", "{word}-{word}"],
             "{tld}": ["com", "org", "net", "de"],
             "{street}": STREET_WORDS,

@@ -3,7 +3,7 @@
 import ipaddress
 import re
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import groupby
 
 import numpy as np
 
@@ -30,6 +30,7 @@ _SIGNS = [
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _CONTEXT_CHARS = 100
 _CONTEXT_TOKENS = 3
+_SIGNS_PER_STRETCH = 500
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _HEX = re.compile(r"[0-9a-f]{1,4}")
 
@@ -37,16 +38,31 @@ _HEX = re.compile(r"[0-9a-f]{1,4}")
 STREET_WORDS = ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard", "Way")
 _CLASSES = {"at": "at", "dot": "dot"} | dict.fromkeys(STREET_WORDS, "street")
 
+# Words that announce what follows them, by what they announce.
+_CUES = {
+    word: group
+    for group, words in {
+        "person": "mr mrs ms mx dr prof dear",
+        "phone": "phone tel call mobile fax",
+        "credential": "password token key secret",
+        "account": "card visa amex iban account ssn",
+        "reference": "order invoice isbn id ticket serial version commit checksum page",
+    }.items()
+    for word in words.split()
+}
+
 
 def lattices(text: str) -> Iterator[tuple[Lattice, list[tuple[int, int]]]]:
     """For each stretch around signs, its candidates and where each lies in the text.
 
-    No candidate crosses from one stretch into another, so they can be labelled separately.
+    No candidate crosses a line break or a long gap, so the stretches can be labelled separately.
+    To bound memory, a line with very many signs is cut into stretches whose contexts overlap.
     """
     signs = sorted({match.end() for pattern in _SIGNS for match in pattern.finditer(text)})
     first = 0
     for last, (sign, following) in enumerate(zip(signs, [*signs[1:], None])):
-        if following and following - sign < 2 * _CONTEXT_CHARS and "\n" not in text[sign:following]:
+        is_near = following and following - sign < 2 * _CONTEXT_CHARS
+        if is_near and "\n" not in text[sign:following] and last - first < _SIGNS_PER_STRETCH:
             continue
         stretch = _Stretch(text, signs[first : last + 1])
         first = last + 1
@@ -71,20 +87,28 @@ class _Stretch:
         self.spaced = [True, *(start != end for start, end in zip(self.starts[1:], self.ends))]
         self.written = [" " * spaced + shape for spaced, shape in zip(self.spaced, self.shapes)]
         signed = set(np.searchsorted([match.end() for match in found], signs) + _CONTEXT_TOKENS)
-        self.signs_before = [0, *accumulate(at in signed for at in range(len(tokens)))]
+        self.signed = [at in signed for at in range(len(tokens))]
 
     def candidates(self) -> Iterator[tuple[int, int]]:
-        """Token ranges within the bounds that hold a sign and end in a letter or digit."""
+        """Token ranges within the bounds that hold a sign and end in a letter or digit.
+
+        Only a disguised mail address has a lower-case word next to a blank.
+        """
         for start, first in enumerate(self.words):
-            if not first.isalnum() and first not in "+(":
+            reach = min(start + MAX_TOKENS, len(self.words))
+            if not any(self.signed[start:reach]) or not (first.isalnum() or first in "+("):
                 continue
-            words = 1
-            for end in range(start + 1, start + MAX_TOKENS + 1):
-                if self.words[end - 1] == "\n" or words > MAX_WORDS:
+            words, has_sign, has_prose, is_mail = 1, False, False, False
+            for at in range(start, reach):
+                if at > start and self.spaced[at]:
+                    words += 1
+                    has_prose |= "a" in self.shapes[at - 1 : at + 1]
+                if self.words[at] == "\n" or words > MAX_WORDS:
                     break
-                if self.signs_before[end] > self.signs_before[start] and self.words[end - 1].isalnum():
-                    yield start, end
-                words += self.spaced[end]
+                has_sign |= self.signed[at]
+                is_mail |= self.words[at] in ("@", "dot")
+                if has_sign and self.words[at].isalnum() and (is_mail or not has_prose):
+                    yield start, at + 1
 
     def features(self, start: int, end: int) -> tuple[str, ...]:
         """What the model knows about one candidate."""
@@ -96,7 +120,7 @@ class _Stretch:
         words, proof = layout.count(" ") + 1, _proof(span, digits)
         before = [word.lower() for word in self.words[start - 3 : start] if word.isalnum()]
         cue = before[-1] if before else ""
-        goes_on = not self.spaced[end] and not self.spaced[end + 1] and self.words[end + 1].isalnum()
+        goes_on = not any(self.spaced[end : end + 2]) and self.words[end + 1].isalnum()
         return (
             "any",
             f"layout {layout}",
@@ -108,27 +132,13 @@ class _Stretch:
             f"opens {''.join(self.written[start : min(start + 3, end)]).lstrip()}",
             f"closes {''.join(self.written[max(start, end - 2) : end]).lstrip()}",
             f"lead {span[:4] if shapes[0] == 'X' else ''}",
-            f"cue {cue if cue in CUES else ''} {words == 1}",
-            f"cued {CUES.get(cue)} {marks}",
+            f"cue {cue if cue in _CUES else ''} {words == 1}",
+            f"cued {_CUES.get(cue)} {marks}",
             f"left {'' if self.spaced[start] else self.words[start - 1].strip()}",
             f"right {goes_on} {self.shapes[end][0] == shapes[-1][0] and shapes[-1][0]}",
         )
 
 
-# Words that announce what follows them, by what they announce.
-CUES = {
-    word: group
-    for group, words in {
-        "person": "mr mrs ms mx dr prof dear",
-        "phone": "phone tel call mobile fax",
-        "credential": "password token key secret",
-        "account": "card visa amex iban account ssn",
-        "reference": "order invoice isbn id ticket serial version commit checksum page",
-    }.items()
-    for word in words.split()
-}
-
-
 def _shape(word: str) -> str:
     if word.isdigit():
         return f"9{min(len(word), 20)}"

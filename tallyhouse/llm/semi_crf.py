@@ -90,7 +90,9 @@ class SemiCrf(NamedTuple):
     ) -> "SemiCrf":
         """Maximise by AdaGrad the likelihood of short lattices' true candidates and labels."""
         # Features of no true segment share row 0, so the model learns how to treat unknown ones.
-        seen = {name for lattice, truth in examples for at in truth for name in lattice.features[at]}
+        seen = {
+            name for lattice, truth in examples for at in truth for name in lattice.features[at]
+        }
         rows = {name: row for row, name in enumerate(sorted(seen), 1)}
         model = cls(rows, np.zeros((len(rows) + 1, labels)), np.zeros((labels, labels)))
         squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)

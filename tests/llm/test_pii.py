@@ -51,7 +51,9 @@ def test_the_fast_patterns_find_what_the_plain_ones_do():
 
 def test_decoding_and_expectations_agree_with_listing_all_labellings():
     draw = np.random.default_rng(1)
-    segments = [(start, end) for start in range(5) for end in range(start + 1, min(start + 3, 5) + 1)]
+    segments = [
+        (start, end) for start in range(5) for end in range(start + 1, min(start + 3, 5) + 1)
+    ]
     names = list(map(str, range(len(segments))))
     lattice = Lattice(5, *np.array(segments).T, [(name,) for name in names])
 
@@ -59,7 +61,9 @@ def test_decoding_and_expectations_agree_with_listing_all_labellings():
         if at == 5:
             return [[]]
         steps = [(None, 0, at + 1)]
-        steps += [(n, k, end) for n, (start, end) in enumerate(segments) if start == at for k in (1, 2)]
+        steps += [
+            (n, k, end) for n, (start, end) in enumerate(segments) if start == at for k in (1, 2)
+        ]
         return [[(n, label), *rest] for n, label, end in steps for rest in labellings(end)]
 
     for _ in range(10):
@@ -69,13 +73,17 @@ def test_decoding_and_expectations_agree_with_listing_all_labellings():
         for path in labellings(0):
             steps = list(pairwise([0, *(label for _, label in path), 0]))
             chosen = {number: label for number, label in path if label}
-            weight = np.exp(sum(moves[step] for step in steps) + sum(scores[c] for c in chosen.items()))
+            weight = np.exp(
+                sum(moves[step] for step in steps) + sum(scores[c] for c in chosen.items())
+            )
             np.add.at(uses, tuple(zip(*steps)), weight)
             chances[list(chosen), list(chosen.values())] += weight
             best.append((weight, chosen))
         total = sum(weight for weight, _ in best)
         assert model.decode(lattice) == max(best, key=lambda pair: pair[0])[1]
-        assert all(map(np.allclose, model.expectations(lattice, scores), [chances / total, uses / total]))
+        assert all(
+            map(np.allclose, model.expectations(lattice, scores), [chances / total, uses / total])
+        )
 
 
 def share_right(model, sentences):
@@ -114,13 +122,19 @@ def test_the_model_adds_what_the_patterns_miss(text, found):
     assert {kind: text[start:end] for kind, start, end, _ in spans} == found
 
 
+def test_a_line_full_of_numbers_is_searched_whole():
+    spans = list(pii.model_spans("call (415) 555-0132 or " * 1000, pii.default_model()))
+    assert spans == [("phone", at + 5, at + 19) for at in range(0, 23_000, 23)]
+
+
 def test_redaction_keeps_all_rows_and_other_columns(spark):
+    endless = "a" * 10**6 + " " + "9" * 10**5
     cases = {
         None: None,
         "": "",
         "😀 a@b.example, 10.0.0.1 and +1 (415) 555-0132.": "😀 [EMAIL], [IP] and [PHONE].",
         "x 10.0.0.1@host.example y": "x [IP] y",
-        "a" * 10**6 + " " + "9" * 10**5 + " a@b.example": "a" * 10**6 + " " + "9" * 10**5 + " [EMAIL]",
+        f"{endless} a@b.example": f"{endless} [EMAIL]",
     }
     docs = with_clashing(identified(spark, [(None, text) for text in cases] * 2), "spans")
     redacted = pii.redact_personal_data(docs)
