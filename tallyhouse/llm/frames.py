@@ -1,6 +1,6 @@
 """DataFrame steps that the operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -35,15 +35,16 @@ def task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     return numbered.repartitionById(count, number).groupBy(number)
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows without an id, and keep the greatest of the rows that share one.
+def one_row_per_id(rows: DataFrame, key: str, by: Sequence[str] = ("text",)) -> DataFrame:
+    """Leave out rows without an id, and of those that share one keep the greatest ``by`` columns.
 
     Ids seldom repeat, so they are first counted on their own, which spares the texts a shuffle.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct(*by)).alias("row")
+    return rows.groupBy(key).agg(greatest).select("row.*")
 
 
 def identified_texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:

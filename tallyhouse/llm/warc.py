@@ -76,7 +76,7 @@ def write_archives(
 
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload)
-    pages = one_row_per_id(pages, "page_id")
+    pages = one_row_per_id(pages, "page_id", by=["payload", "url"])
     sizes = pages.selectExpr(
         "page_id", "url", "length(payload) AS bytes", "unhex(sha2(payload, 256)) AS digest"
     )

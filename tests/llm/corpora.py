@@ -22,8 +22,9 @@ def identified(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]
 
 
 def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns named like an operator's own, and one whose name is awkward to refer to."""
-    return rows.withColumns(dict.fromkeys([*names, "row", "count", "odd.name"], F.lit("extra")))
+    """Add columns named like an operator's own, one with an awkward name, and an unsortable one."""
+    extras = dict.fromkeys([*names, "row", "count", "odd.name"], F.lit("extra"))
+    return rows.withColumns(extras | {"tags": F.expr("map('key', 'value')")})
 
 
 def words(draw: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
