@@ -144,10 +144,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """Each example's ``text`` and ``cell``, which is twice its fold plus its label."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "semi")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # A cut with room to spare comes first, so that the exact one sorts a bounded number of ids.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = known.where(draw * known.count() <= 2 * max_examples + 100)
+    sample = likely.orderBy(draw, "doc_id").limit(max_examples)
 
     # Copies would make their ordinary words look telling, and would leak between the folds.
-    related = with_computed(docs.join(F.broadcast(sample), "doc_id"), "family long", _family, "text")
+    related = with_computed(
+        docs.join(F.broadcast(sample), "doc_id"), "family long", _family, "text"
+    )
     firsts = related.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
     cells = firsts.selectExpr("doc_id", f"2 * pmod(hash(family), {_FOLDS}) + toxic AS cell")
     return docs.join(F.broadcast(settled(cells, "examples")), "doc_id").select("text", "cell")
