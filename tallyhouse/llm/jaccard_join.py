@@ -5,7 +5,9 @@ that prefix, of which they have few. Large sets have too many, and scan the inve
 prefix shingles instead. The boundary between small and large is the one that costs the least.
 
 Candidate pairs are never listed as rows. Sets that meet are put into blocks of bounded size, and
-one task compares two whole blocks, returning a row per set instead of a row per link.
+a task compares a tile of two blocks, returning a row per set instead of a row per link. A crowd of
+near copies is first compared with one of its blocks only. What that connects is its core, and sets
+of one core are not compared again, so the crowd's cost grows with its size rather than its square.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import identified_texts, one_row_per_id, settled
@@ -28,6 +30,7 @@ BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 _COLUMNS_PER_PRODUCT = 4096
 _SIDES = ("sets", "others")
+_LINKS = "set_id bigint, root bigint, links bigint"
 
 # Subsets grow with the square of the size, so no larger boundary is worth pricing.
 _LARGEST_BOUNDARY = 1024
@@ -36,13 +39,14 @@ _ENTRIES_PER_ROW = 100
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80
+    docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80, count_links: bool = False
 ) -> DataFrame:
-    """Per ``doc_id``: its ``n_shingles``, its ``component_id`` and its ``n_links``.
+    """Per ``doc_id``: its ``n_shingles`` and its ``component_id``.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. Two documents link if
     the Jaccard similarity of their shingle sets is ``threshold_pct`` percent or more. The
     component is the smallest id that links lead to. Shingles are compared by 64-bit hashes.
+    ``count_links`` adds the exact ``n_links``, for which even a crowd is compared in full.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and links with
     nothing. Rows without an id are left out, and of rows with one id the greatest text counts.
@@ -51,7 +55,7 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 < threshold_pct <= 100:
         raise ValueError("shingles need a word, and the threshold lies between 1 and 100")
     sets = settled(ranked_sets(identified_texts(docs), shingle_words, threshold_pct), "sets")
-    return join_sets(sets, threshold_pct)
+    return join_sets(sets, threshold_pct, count_links)
 
 
 def drop_near_duplicates(
@@ -67,45 +71,59 @@ def drop_near_duplicates(
 def join_sets(
     sets: DataFrame,
     threshold_pct: int,
+    count_links: bool = False,
     boundary: int | None = None,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the result of ``ranked_sets``. The last two arguments change only the cost."""
-    # Equal sets are joined once. A set with a shingle of its own equals no other.
-    content = F.struct("size", F.xxhash64("shared").alias("high"), F.hash("shared").alias("low"))
-    owner = F.when(F.size("shared") < F.col("size"), F.col("doc_id"))
     linkable = sets.where("prefix > 0")
-    keyed = linkable.select("doc_id", F.struct(content, owner).alias("content"))
-    firsts = keyed.groupBy("content").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    members = settled(skew_join(keyed, firsts, "content").drop("content"), "set-members")
+    members = settled(_equal_sets(linkable), "set-members")
     representatives = members.where("doc_id = set_id").drop("doc_id")
     linkable = linkable.withColumnRenamed("doc_id", "set_id")
 
     # Until the tiles are known, only the head of each set is shuffled.
     heads = linkable.withColumn("head", F.slice("shared", 1, F.col("prefix") + 1)).drop("shared")
     heads = heads.join(representatives, "set_id")
-    if boundary is None:
-        boundary = cheapest_boundary(heads)
-    meetings = settled(_meetings(_signatures(heads, boundary, threshold_pct)), "meetings")
-    homes = settled(_homes(meetings, block_shingles), "homes")
-    seats = _seats(meetings, homes, threshold_pct).join(representatives, "set_id")
-    member = F.struct("set_id", "size", "copies", "shared")
-    sides = (F.collect_list(F.when(F.col("side") == name, member)).alias(name) for name in _SIDES)
-    tiles = linkable.join(settled(seats, "seats"), "set_id").groupBy("block", "other").agg(*sides)
-    compare = partial(_compare_tiles, threshold_pct=threshold_pct)
-    found = settled(tiles.mapInArrow(compare, "set_id bigint, root bigint, links bigint"), "links")
-
-    components = connected_components(found.select("set_id", "root")).toDF("set_id", "component")
-    totals = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(components, "set_id")
-    linked = skew_join(members, totals, "set_id", "left")
+    signatures = _signatures(heads, boundary or cheapest_boundary(heads), threshold_pct)
+    meetings = settled(_meetings(signatures), "meetings")
+    followers = settled(_followers(meetings).join(representatives, "set_id"), "followers")
+
+    def links_in(tiles: DataFrame, homes: DataFrame) -> DataFrame:
+        return settled(_compared(tiles, homes, linkable, threshold_pct), "links")
+
+    homes, found = _homes(followers, F.lit(None).cast("bigint"), block_shingles), []
+    spokes = homes.where("block != first_block").selectExpr("block", "first_block AS other")
+    if not count_links and not spokes.isEmpty():
+        found.append(links_in(spokes.distinct(), homes))
+        followers = _with_component_weight(followers, _components(found))
+        is_core = F.col("component_weight") * 2 > block_shingles
+        homes = _homes(followers, F.when(is_core, F.col("component")), block_shingles)
+    found.append(links_in(_tiles(meetings, homes, threshold_pct), homes))
+
+    links = found[-1].groupBy("set_id").agg(F.sum("links").alias("links"))
+    linked = skew_join(members, _components(found).join(links, "set_id", "left"), "set_id", "left")
     return sets.join(linked, "doc_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, set_id, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        *(["coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"] if count_links else []),
     )
 
 
+def _equal_sets(sets: DataFrame) -> DataFrame:
+    """Each document's ``set_id``, the smallest id with an equal set, and that set's ``copies``."""
+    content = F.struct("size", F.xxhash64("shared").alias("high"), F.hash("shared").alias("low"))
+    # A set with a shingle of its own equals no other.
+    owner = F.when(F.size("shared") < F.col("size"), F.col("doc_id"))
+    keyed = sets.select("doc_id", F.struct(content, owner).alias("content"))
+    firsts = keyed.groupBy("content").agg(F.min("doc_id"), F.count("*"))
+    return skew_join(keyed, firsts.toDF("content", "set_id", "copies"), "content").drop("content")
+
+
+def _components(found: list[DataFrame]) -> DataFrame:
+    return connected_components(stack(*found).select("set_id", "root")).toDF("set_id", "component")
+
+
 def cheapest_boundary(sets: DataFrame) -> int:
     """The size from which sets count as large, such that subsets and scans cost the least."""
     subsets = F.col("prefix") * (F.col("prefix") + 1) / 2
@@ -124,7 +142,8 @@ def _signatures(sets: DataFrame, boundary: int, threshold_pct: int) -> DataFrame
     small = size < boundary
     pairs = F.flatten(
         F.transform(
-            head, lambda a, at: F.transform(F.slice(head, at + 2, prefix), lambda b: F.xxhash64(a, b))
+            head,
+            lambda a, at: F.transform(F.slice(head, at + 2, prefix), lambda b: F.xxhash64(a, b)),
         )
     )
     # Tiny sets can link through a single shingle, which no pair would show.
@@ -142,42 +161,73 @@ def _meetings(signatures: DataFrame) -> DataFrame:
     """The signatures on which sets meet, each with the smallest of those sets as ``leader``."""
     signatures = settled(signatures, "signatures")
     in_use = (F.count("*") > 1) & F.bool_or("scans")
-    lists = signatures.groupBy("signature").agg(F.min("set_id").alias("leader"), in_use.alias("used"))
+    lists = signatures.groupBy("signature").agg(
+        F.min("set_id").alias("leader"), in_use.alias("used")
+    )
     return skew_join(signatures, lists.where("used").drop("used"), "signature")
 
 
-def _homes(meetings: DataFrame, block_shingles: int) -> DataFrame:
-    """Each set's ``block``: it follows its smallest candidate, whose following is salted to size."""
+def _followers(meetings: DataFrame) -> DataFrame:
+    """Each set that meets another, with its ``weight`` and its smallest candidate as ``leader``."""
     weight = F.greatest(F.max("size"), F.lit(_LEAST_WEIGHT)).alias("weight")
-    followers = meetings.groupBy("set_id").agg(F.min("leader").alias("leader"), weight)
-    parts = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "parts"))
-    return skew_join(followers, parts, "leader").select("set_id", block.alias("block"))
+    return meetings.groupBy("set_id").agg(F.min("leader").alias("leader"), weight)
+
+
+def _with_component_weight(followers: DataFrame, components: DataFrame) -> DataFrame:
+    placed = followers.join(components, "set_id", "left")
+    weights = placed.groupBy("leader", "component").agg(F.sum("weight").alias("component_weight"))
+    return skew_join(placed, weights, ["leader", "component"], nulls_match=True)
+
+
+def _homes(followers: DataFrame, core: Column, block_shingles: int) -> DataFrame:
+    """Salt the sets of each leader and ``core`` into as many blocks as their weight needs."""
+    followers, family = followers.withColumn("core", core), ["leader", "core"]
+    parts = followers.groupBy(family).agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
+    salts = {"block": F.pmod(F.xxhash64("set_id"), "parts"), "first_block": F.lit(0).cast("bigint")}
+    blocks = (F.xxhash64(salt, *family).alias(name) for name, salt in salts.items())
+    salted = skew_join(followers, parts, family, nulls_match=True)
+    return settled(salted.select("set_id", "copies", "core", *blocks), "homes")
 
 
-def _seats(meetings: DataFrame, homes: DataFrame, threshold_pct: int) -> DataFrame:
-    """Each set's ``side`` in each tile: a ``block`` alone, or with an ``other`` that it meets."""
+def _tiles(meetings: DataFrame, homes: DataFrame, threshold_pct: int) -> DataFrame:
+    """Each ``block`` alone and with each ``other`` that it meets, unless all is of one core."""
+    summary = ["block", "core", "least", "most", "scans"]
     lists = (
         meetings.join(homes, "set_id")
-        .groupBy("signature", "block")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("scans").alias("scans"))
+        .groupBy("signature", "block", "core")
+        .agg(F.min("size"), F.max("size"), F.max("scans"))
+        .toDF("signature", *summary)
     )
-    partners = lists.toDF("signature", "other", "other_least", "other_most", "other_scans")
     pairs = (
-        lists.join(partners, "signature")
-        .where("block < other AND (scans OR other_scans)")
+        lists.join(lists.toDF("signature", *(f"other_{name}" for name in summary)), "signature")
+        .where("block < other_block AND (scans OR other_scans) AND (core = other_core) IS NOT TRUE")
         .where(F.col("most") * 100 >= F.col("other_least") * threshold_pct)
         .where(F.col("other_most") * 100 >= F.col("least") * threshold_pct)
-        .select("block", "other")
-        .distinct()
+        .selectExpr("block", "other_block AS other")
     )
-    tiles = stack(pairs, homes.groupBy("block").count().where("count > 1").select("block"))
+    alone = homes.where("core IS NULL").groupBy("block").count().where("count > 1")
+    return stack(pairs.distinct(), alone.select("block"))
+
+
+def _compared(tiles: DataFrame, homes: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """Gather the whole sets of each tile, and compare them exactly."""
     sides = F.explode(F.map_from_arrays(F.lit(list(_SIDES)), F.array("block", "other")))
-    guests = tiles.select("*", sides.alias("side", "home"))
-    return guests.join(homes.toDF("set_id", "home"), "home").drop("home")
+    seats = tiles.select("*", sides.alias("side", "home"))
+    seats = seats.join(homes.selectExpr("set_id", "copies", "block AS home"), "home")
+    member = F.struct("set_id", "size", "copies", "shared")
+    return (
+        sets.join(settled(seats, "seats"), "set_id")
+        .groupBy("block", "other")
+        .agg(
+            *(F.collect_list(F.when(F.col("side") == name, member)).alias(name) for name in _SIDES)
+        )
+        .mapInArrow(partial(_compare_tiles, threshold_pct=threshold_pct), _LINKS)
+    )
 
 
-def _compare_tiles(batches: Iterable[pa.RecordBatch], threshold_pct: int) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    batches: Iterable[pa.RecordBatch], threshold_pct: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = zip(batch["sets"], batch["others"])
         yield pa.concat_batches([_links(a.values, b.values, threshold_pct) for a, b in tiles])
@@ -202,7 +252,7 @@ def _links(sets: pa.StructArray, others: pa.StructArray, threshold_pct: int) ->
 
 
 def _overlaps(shingles: pa.ListArray, n_sets: int, first_other: int) -> np.ndarray:
-    """How many shingles each of the first ``n_sets`` lists shares with each from ``first_other``."""
+    """The overlap of each of the first ``n_sets`` lists with each from ``first_other`` on."""
     columns = shingles.flatten().dictionary_encode().indices.to_numpy()
     owners = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy())
     common = np.bincount(columns) > 1

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.frames import settled
 from tallyhouse.llm.jaccard_join import (
     cheapest_boundary,
@@ -48,10 +49,19 @@ def drifting_copies():
 
 
 @pytest.mark.parametrize(
-    "shingle_words, threshold_pct, boundary",
-    [(5, 80, None), (5, 80, 1), (5, 80, 40), (5, 80, 1000), (2, 45, 9)],
+    "shingle_words, threshold_pct, boundary, count_links",
+    [
+        (5, 80, None, False),
+        (5, 80, 1, True),
+        (5, 80, 40, True),
+        (5, 80, 1000, True),
+        (2, 45, 9, True),
+        (2, 45, 9, False),
+    ],
 )
-def test_no_boundary_or_split_changes_the_result(spark, shingle_words, threshold_pct, boundary):
+def test_no_boundary_or_split_changes_the_result(
+    spark, shingle_words, threshold_pct, boundary, count_links
+):
     texts = drifting_copies()
     sets = ranked_sets(
         documents(spark, texts),
@@ -60,15 +70,35 @@ def test_no_boundary_or_split_changes_the_result(spark, shingle_words, threshold
         text_bytes_per_bucket=9000,
         hot_shingle_docs=12,
     )
-    groups = join_sets(settled(sets, "sets"), threshold_pct, boundary, block_shingles=1000)
-    assert sorted(groups.collect()) == by_brute_force(texts, shingle_words, threshold_pct)
+    groups = join_sets(settled(sets, "sets"), threshold_pct, count_links, boundary, 1000)
+    expected = by_brute_force(texts, shingle_words, threshold_pct)
+    assert sorted(groups.collect()) == [row[: 3 + count_links] for row in expected]
+
+
+def test_a_crowd_of_near_copies_needs_about_one_tile_per_block(spark, monkeypatch):
+    text, tiles, compared = " ".join(words(random.Random(15), 100)), [], jaccard_join._compared
+
+    def counting(rows, *others):
+        tiles.append(rows.count())
+        return compared(rows, *others)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counting)
+    sets = ranked_sets(documents(spark, (f"{text} {number}" for number in range(2000))), 5, 80)
+    groups = join_sets(settled(sets, "sets"), 80, block_shingles=20 * 256)
+    assert {group.component_id for group in groups.collect()} == {0}
+    assert tiles == [99, 0]
 
 
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     long = words(random.Random(4), 30_000)
-    texts = ["a b c d e f g h i", "a b c d e f g h", "b c d e f g h", *map(" ".join, [long, long[9:]])]
+    texts = [
+        "a b c d e f g h i",
+        "a b c d e f g h",
+        "b c d e f g h",
+        *map(" ".join, [long, long[9:]]),
+    ]
     texts.append(" ".join(long[:20_000] + long[:-10_000:-1]))
-    groups = sorted(near_duplicate_groups(documents(spark, texts)).collect())
+    groups = sorted(near_duplicate_groups(documents(spark, texts), count_links=True).collect())
     assert [group.component_id for group in groups] == [0, 0, 2, 3, 3, 5]
     assert groups == by_brute_force(texts)
 
@@ -81,7 +111,9 @@ def test_the_boundary_lies_where_subsets_start_to_cost_more_than_scans(spark):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(5, "x y"), (5, "x y"), (-3, "X  Y"), (7, "a"), (7, "b"), (None, "z"), (8, None), (9, "")]
+    rows = [
+        (5, "x y"), (5, "x y"), (-3, "X  Y"), (7, "a"), (7, "b"), (None, "z"), (8, None), (9, "")
+    ]
     docs = with_clashing(identified(spark, rows), "component_id", "size", "shared")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
