@@ -6,10 +6,12 @@ import re
 import pytest
 
 import corpus_pipeline
+from tallyhouse.llm import __main__ as command_line
 from tallyhouse.llm import queries
 from tallyhouse.llm.frames import settled
 from tallyhouse.llm.pii_patterns import pattern_spans
 from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table
+from tallyhouse.llm.warc import read_archives
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sql_statements import statement
 from tests.building import DataFolder
@@ -45,7 +47,9 @@ def test_pattern_spans_are_counted_and_plain_prose_is_left_alone(spark, folder):
 def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder):
     odd = [(-1 - n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     odd = literal_rows(spark, [*odd, *odd, (None, "no id", "en", "x", 5)], DOCUMENTS.ddl)
-    docs = with_clashing(read_table(spark, folder, DOCUMENTS).union(odd), "score", "spans", "length")
+    docs = with_clashing(
+        read_table(spark, folder, DOCUMENTS).union(odd), "score", "spans", "length"
+    )
     columns, texts = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -70,3 +74,16 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder):
 def test_the_pipeline_copes_with_empty_tables(spark, tmp_path):
     empty = DataFolder(spark, tmp_path, [DOCUMENTS, LABELS, BENCHMARK])
     assert corpus_pipeline.run(spark, str(empty.path)).isEmpty()
+
+
+def test_steps_run_from_the_command_line(spark, sample_data, out):
+    small = sample_data / "sf0.001"
+    for line in (
+        f"archive {small}/pages.parquet {out}/warc",
+        f"score-toxicity {small}/documents.parquet {small}/labels.parquet {out}/scored",
+        f"pack {out}/scored {out}/packed",
+    ):
+        command_line.run(command_line.parse(line.split()), spark)
+    assert read_archives(spark, f"{out}/warc").count() == 50
+    packed = spark.read.parquet(f"{out}/packed").selectExpr("explode(doc_ids)")
+    assert packed.distinct().count() == 200
