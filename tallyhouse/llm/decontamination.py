@@ -66,7 +66,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per ``doc_id``: whether it is ``contaminated``, its best ``coverage`` and the ``item_ids``."""
+    """Per ``doc_id``: whether it is ``contaminated``, its best ``coverage``, its ``item_ids``."""
     found = leaks.groupBy("doc_id").agg(
         F.max("coverage").alias("best"), F.sort_array(F.collect_list("item_id")).alias("items")
     )

@@ -15,7 +15,9 @@ _DEFAULTS = {
     **dict.fromkeys(_NEVER_SHOWN, {"display": "none"}),
 }
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)"
+)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 

@@ -147,7 +147,9 @@ class _TreeBuilder:
         elif tag == "template":
             self._close({tag}, ())
         elif tag in BLOCKS or tag in _SCOPE:
-            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
+            self._close(
+                HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE
+            )
         elif not self._close({tag}, _SCOPE | BLOCKS) and (depth := self._nearest({tag}, _SCOPE)):
             # An inline element ends, but the blocks that were opened inside it go on.
             del self.open[depth]

@@ -3,17 +3,21 @@
 # A sentence is about licensing only if it holds one of these. Every known sentence does.
 LEGAL_WORDS = (
     "licen", "copyright", "rights", "permission", "warrant", "liable", "redistribut", "under",
-    "domain", "advertising", "misrepresent", "subject",
+    "domain", "advertising", "misrepresent", "subject", "endorse",
 )
 # Those that make a sentence worth a look even if it is not known.
-SUSPECT_WORDS = ("licens", "licenc", "copyright", "warranty", "warranties", "redistribut", "public domain")
+SUSPECT_WORDS = (
+    "licens", "licenc", "copyright", "warranty", "warranties", "redistribut", "public domain"
+)
 
 # Rewritten in this order, once a sentence is lower-cased and has only single spaces between words.
 EQUIVALENTS = {
     r"\b(the|a|an) ": "",
     r"licenc": "licens",
     r"\bunder terms (and conditions )?of\b": "under",
-    r"\b(released|distributed|published|provided|available|shared|modify it) under\b": "licensed under",
+    r"\b(released|distributed|published|provided|available|shared|modify it) under\b": (
+        "licensed under"
+    ),
     r"\b(gnu )?(lesser|library) (general public license|gpl)\b": "lgpl",
     r"\b(gnu )?affero (general public license|gpl)\b": "agpl",
     r"\b(gnu )?general public license\b": "gpl",
@@ -46,7 +50,9 @@ NAMES = {
     "EPL-2.0": "epl 2",
     "CC0-1.0": "cc0|cc zero",
     **{
-        f"{family}-{version}-{scope}": f"{family.lower()} {version.removesuffix('.0')}{wording}".replace(".", " ")
+        f"{family}-{version}-{scope}": (
+            f"{family.lower()} {version.removesuffix('.0').replace('.', ' ')}{wording}"
+        )
         for family, versions in (("GPL", "2.0 3.0"), ("LGPL", "2.1 2.0 3.0"), ("AGPL", "3.0"))
         for version in versions.split()
         for scope, wording in (("or-later", " or later"), ("only", ""))
@@ -64,16 +70,16 @@ GRANT = (
 
 # The telling words of the sentences of well-known licence texts, normalised, by identifier.
 CLAUSES = {
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining copy of this software",
-    "mit-notice": "above copyright notice and this permission notice shall be included in all copies",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining copy",
+    "mit-notice": "copyright notice and this permission notice shall be included in all copies",
     "mit-as-is": "software is provided as is without warranty of any kind",
-    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "isc-as-is": "software is provided as is and authors? disclaims? all warranties",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce above copyright notice",
-    "bsd-advertising": "all advertising materials mentioning features or use of this software must display",
-    "bsd-endorsement": "used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software",
+    "bsd-endorsement": "used to endorse or promote products derived from this software",
     "bsd-as-is": "as is and any express(?:ed)? or implied warranties",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "origin of this software must not be misrepresented",

@@ -50,7 +50,9 @@ def _holds_any(sentence: Column, words: tuple[str, ...]) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda text, pair: F.regexp_replace(text, *pair), known.EQUIVALENTS.items(), words)
+    for wording, usual in known.EQUIVALENTS.items():
+        words = F.regexp_replace(words, wording, usual)
+    return words
 
 
 def _read(sentence: Column) -> Column:
@@ -97,7 +99,8 @@ def _matched_rules(ids: Column) -> Column:
     )
     nothing = F.array().cast("array<string>")
     start = state(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")), nothing)
-    return F.when(F.size(ids) > 0, F.aggregate(rules, start, apply_rule, conclude)).otherwise(nothing)
+    matched = F.aggregate(rules, start, apply_rule, conclude)
+    return F.when(F.size(ids) > 0, matched).otherwise(nothing)
 
 
 def _sequence(sentences: str) -> str:

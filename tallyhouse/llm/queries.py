@@ -51,13 +51,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page."""
     rendered = with_visible_text(read_table(spark, data_dir, PAGES))
-    return rendered.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return rendered.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 35 words or more, and a digest of the rest."""
     cleaned = remove_repeats(read_table(spark, data_dir, DOCUMENTS))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     rises = np.flatnonzero(scores > 0)
     found: list[_Candidate] = []
-    for at, before, after in zip(rises.tolist(), totals[rises].tolist(), totals[rises + 1].tolist()):
+    for at in rises.tolist():
+        before, after = totals[at : at + 2].tolist()
         start, lower = at, len(found) - 1
         while True:
             while lower >= 0 and found[lower].total_before >= before:

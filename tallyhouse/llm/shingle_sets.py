@@ -89,7 +89,9 @@ def _hot_shingles(docs: DataFrame, shingle_words: int, hot_shingle_docs: int) ->
 
     def flatten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch({"value": np.concatenate(_shingles(batch["text"], shingle_words))})
+            yield pa.record_batch(
+                {"value": np.concatenate(_shingles(batch["text"], shingle_words))}
+            )
 
     share = min(1.0, _SIGHTINGS / hot_shingle_docs)
     seen = docs.sample(share, seed=0).mapInArrow(flatten, "value bigint").groupBy("value").count()

@@ -129,4 +129,6 @@ def _matches(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndar
     hashes, other_hashes = own >> 32, other >> 32
     partners = other_hashes.searchsorted(hashes) + np.arange(len(own)) - hashes.searchsorted(hashes)
     found = partners < other_hashes.searchsorted(hashes, side="right")
-    return tuple((side & 0xFFFFFFFF).view(np.int64) for side in (own[found], other[partners[found]]))
+    return tuple(
+        (side & 0xFFFFFFFF).view(np.int64) for side in (own[found], other[partners[found]])
+    )

@@ -57,11 +57,15 @@ def test_seeds_lose_no_pair_that_tiling_would_report(spark, template_items):
         docs.append(doc + instruction * (draw.random() < 0.3))
 
     tiled = {
-        (d, i): plain_tiles(item, doc, 4) for d, doc in enumerate(docs) for i, item in enumerate(items)
+        (d, i): plain_tiles(item, doc, 4)
+        for d, doc in enumerate(docs)
+        for i, item in enumerate(items)
     }
     expected = {p: t for p, t in tiled.items() if 2 * sum(n for *_, n in t) >= len(items[p[1]])}
     benchmark = items_of(spark, enumerate(map(" ".join, items)))
-    leaks = find_leaks(documents(spark, map(" ".join, docs)), benchmark, template_items=template_items)
+    leaks = find_leaks(
+        documents(spark, map(" ".join, docs)), benchmark, template_items=template_items
+    )
     assert {(leak.doc_id, leak.item_id): leak.tiles for leak in leaks.collect()} == expected
 
 
@@ -71,10 +75,14 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     clean = [*enumerate(ODD_TEXTS), (20, "which river is longest " * 9), (20, "a")]
     rows = [*clean, (None, item), *[(30, shuffled)] * 2, (31, "word " * 300_000 + item)]
     docs = with_clashing(identified(spark, rows), "item_id", "coverage", "tiles", "item")
-    benchmark = items_of(spark, [(1, item), (1, item), (2, item), (3, None), (4, "one"), (None, item)])
+    benchmark = items_of(
+        spark, [(1, item), (1, item), (2, item), (3, None), (4, "one"), (None, item)]
+    )
 
     report = contamination_report(docs, find_leaks(docs, benchmark))
-    assert sorted(report.where("contaminated").collect()) == [(n, True, 1, [1, 2]) for n in (30, 31)]
+    assert sorted(report.where("contaminated").collect()) == [
+        (n, True, 1, [1, 2]) for n in (30, 31)
+    ]
     assert report.count() == len(ODD_TEXTS) + 3
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

@@ -49,15 +49,22 @@ def test_page_is_rendered_as_a_reader_sees_it(html):
 
 def test_tag_soup_loses_and_repeats_no_text():
     draw = random.Random(8)
-    tags = "a b p div ul ol li dd table tbody tr td th caption pre h1 h2 br option head body".split()
+    tags = "a b p div ul ol li dd table tbody tr td th caption pre h1 h2 br option".split()
+    tags += ["head", "body"]
     for _ in range(3000):
         marks = [f"<{draw.choice(['', '', '/'])}{draw.choice(tags)}>" for _ in range(40)]
-        numbered = [f"{mark} w{n} " if draw.random() < 0.5 else mark for n, mark in enumerate(marks)]
+        numbered = [
+            f"{mark} w{n} " if draw.random() < 0.5 else mark for n, mark in enumerate(marks)
+        ]
         html = "".join(numbered)
-        assert sorted(re.findall(r"w\d+", render_html(html))) == sorted(re.findall(r"w\d+", html)), html
+        assert sorted(re.findall(r"w\d+", render_html(html))) == sorted(
+            re.findall(r"w\d+", html)
+        ), html
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<td colspan=999>", "&#9"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<td colspan=999>", "&#9"]
+)
 def test_endless_nesting_still_shows_the_text(opening):
     assert render_html(f"<table><td>{opening * 5000}{'9' * 5000};end").endswith("end")
 
@@ -67,5 +74,11 @@ def test_every_row_gets_a_text(spark):
     pages = with_clashing(literal_rows(spark, rows, "page_id bigint, html string"), "text")
     rendered = with_visible_text(pages)
     assert rendered.columns == pages.columns
-    assert [row.text for row in rendered.collect()] == ["", "", "x", "x", "\n\n".join(["word"] * 50_000)]
+    assert [row.text for row in rendered.collect()] == [
+        "",
+        "",
+        "x",
+        "x",
+        "\n\n".join(["word"] * 50_000),
+    ]
     assert with_visible_text(pages.limit(0)).isEmpty()

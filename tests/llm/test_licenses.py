@@ -18,7 +18,8 @@ NO_ENDORSEMENT = """* 3. No name may be used to endorse or promote products deri
  * software without specific prior written permission."""
 MIT_GRANT = """# Permission is hereby granted, free of charge, to any person obtaining a copy
 # of this software, to deal in it. """
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_NOTICE = """The above copyright notice and this permission notice shall be included
+# in all copies. """
 
 VERDICTS = [
     (BSD.format(""), ["BSD-2-Clause"]),

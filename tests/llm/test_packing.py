@@ -74,7 +74,9 @@ def test_shards_keep_all_pieces_and_their_sequences_apart(spark):
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert assert_gapless(packed.collect(), 32) == len(sequences)
     for piece in packed.collect():
-        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
+        assert sequences[piece.sequence_id].token_ids[
+            4 * piece.offset :
+        ].startswith(piece.token_ids)
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -25,7 +25,9 @@ def pages_of(spark, rows):
 def pages(spark):
     draw = random.Random(7)
     bodies = [" ".join(words(draw, draw.randrange(200))) for _ in range(60)]
-    return pages_of(spark, [(n, f"http://h.example/{n}", draw.choice(bodies)) for n in range(-9, 90)])
+    return pages_of(
+        spark, [(n, f"http://h.example/{n}", draw.choice(bodies)) for n in range(-9, 90)]
+    )
 
 
 def archives_in(folder):
@@ -34,8 +36,12 @@ def archives_in(folder):
 
 def test_odd_pages_come_back_exactly(spark, tmp_path):
     # Made-up pages: one imitates the end of a record, and one address tries to add a header.
-    bodies = ["é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", "\r\n\r\nWARC/1.1\r\n\0", "long" * 10**6]
-    rows = [(n, None if n % 2 else "http://é/ a\r\nPage-ID: 9", html) for n, html in enumerate(bodies)]
+    bodies = [
+        "é" * 50, "é" * 50, "x" * 99, "x" * 99, None, "", "\r\n\r\nWARC/1.1\r\n\0", "long" * 10**6
+    ]
+    rows = [
+        (n, None if n % 2 else "http://é/ a\r\nPage-ID: 9", html) for n, html in enumerate(bodies)
+    ]
     given = pages_of(spark, [*rows, rows[1], (None, "http://no.id", "lost")])
     folder = str(tmp_path / "with blank and %41")
     write_archives(with_clashing(given, "payload", "refers_to", "shard"), folder)
@@ -43,7 +49,10 @@ def test_odd_pages_come_back_exactly(spark, tmp_path):
     records = read_archives(spark, folder)
     restored = by_id(restore_pages(records))
     assert [restored[n].html for n in sorted(restored)] == [html or "" for html in bodies]
-    assert [restored[n].url for n in (0, 1)] == ["http://%C3%A9/%20a%0D%0APage-ID:%209", "urn:page:1"]
+    assert [restored[n].url for n in (0, 1)] == [
+        "http://%C3%A9/%20a%0D%0APage-ID:%209",
+        "urn:page:1",
+    ]
     for page_id, record in by_id(records).items():
         payload = (bodies[page_id] or "").encode()
         assert record.payload_bytes == len(payload)
@@ -91,7 +100,9 @@ def test_a_stopped_run_shows_nothing_and_can_be_repeated(spark, pages, out, monk
         write_archives(pages, out, SMALL)
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-9], lambda data: data + data, bytes.swapcase])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-9], lambda data: data + data, bytes.swapcase]
+)
 def test_damage_is_noticed(spark, pages, out, damage):
     # The file is corrupted on purpose.
     path = Path(out, write_archives(pages, out).first().file)
