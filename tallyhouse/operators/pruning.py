@@ -26,10 +26,14 @@ def in_ranges_of(rows: DataFrame, column: str, max_ranges: int = MAX_RANGES) ->
         return value.between(*map(F.lit, whole))
 
     band = F.floor((number - low) / (high - low) * _BANDS)
-    bands = sorted(rows.where(value.isNotNull()).groupBy(band).agg(F.min(value), F.max(value)).collect())
+    bands = sorted(
+        rows.where(value.isNotNull()).groupBy(band).agg(F.min(value), F.max(value)).collect()
+    )
     by_gap_before = sorted(range(1, len(bands)), key=lambda at: bands[at - 1][0] - bands[at][0])
     cuts = [0, *sorted(by_gap_before[: max_ranges - 1]), len(bands)]
-    return any_of(value.between(bands[first][1], bands[end - 1][2]) for first, end in zip(cuts, cuts[1:]))
+    return any_of(
+        value.between(bands[first][1], bands[end - 1][2]) for first, end in zip(cuts, cuts[1:])
+    )
 
 
 def with_key_in(rows: DataFrame, key: str, *histories: DataFrame) -> list[DataFrame]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.picking import last_by
 from tallyhouse.operators.unions import stack
 
 # Sets up to this size are simply listed. The value affects speed only, never the result.

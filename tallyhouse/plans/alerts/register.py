@@ -33,7 +33,9 @@ def alerts_on(tables: Warehouse, run_date: date) -> DataFrame:
     packed = tables.shipments.where(F.col("create_date") < local_time(look_back.run_time))
     tables = tables.replacing(shipments=packed)
     low_stock = running_low(tables.sales, tables.products, tables.snapshots, run_date)
-    outliers = large_changes(recommend(tables, LeadTimePolicy.on(run_date)), tables.supplier_settings)
+    outliers = large_changes(
+        recommend(tables, LeadTimePolicy.on(run_date)), tables.supplier_settings
+    )
     subjects = {
         "restock": low_stock.select("master_id"),
         "vendor_degradation": slowing_vendors(tables, look_back).select(VENDOR),
@@ -82,7 +84,9 @@ class AlertRegister:
         def evaluate(run_date: date) -> DataFrame:
             return staged(alerts_on(tables, run_date), "alerts")
 
-        found = side_by_side(tables.spark, **{str(day): partial(evaluate, day) for day in run_dates})
+        found = side_by_side(
+            tables.spark, **{str(day): partial(evaluate, day) for day in run_dates}
+        )
         runs = literal_rows(tables.spark, zip(set(run_dates)), "run_date date")
         self.raised.upsert(stack(*found.values(), runs), keys=["run_date"])
         self.register.replace(alert_periods(self.raised.read()))

@@ -100,4 +100,6 @@ def routing_by_margin(
     ship_days = staged(orders.recent_ship_days(tables, look_back), "ship-days")
     margins = routing.actual_margins(ship_days, tables.variants, tables.supplier_prices, look_back)
     no_guesses = routing.RoutingEconomics(margins={})
-    return routing.most_profitable_sources(ship_days, tables.variants, look_back, no_guesses, margins)
+    return routing.most_profitable_sources(
+        ship_days, tables.variants, look_back, no_guesses, margins
+    )

@@ -25,7 +25,9 @@ def score_runs(runs: DataFrame, tables: Warehouse) -> DataFrame:
     calculated = runs.groupBy(*_RUN).agg(F.max("new_is_min").alias("calculated"))
     static = tables.supplier_settings.groupBy("item_id", "supplier_id").agg(F.max(IN_STOCK_MIN))
     monday = week_start(day_of("sale_date")).alias("run_date")
-    lines = skew_join(tables.order_lines.select("ordr_item_id", *_SHIPPER, monday), calculated, _RUN)
+    lines = skew_join(
+        tables.order_lines.select("ordr_item_id", *_SHIPPER, monday), calculated, _RUN
+    )
     lines = skew_join(lines, static.toDF(*_SHIPPER, "static"), _SHIPPER)
     lines = staged(lines.dropna(), "tested-lines")
 

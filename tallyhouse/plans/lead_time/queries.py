@@ -29,7 +29,8 @@ def lead_time_recommendations(
     """Publish the weekly run's new in-stock and out-of-stock days, and return the stored table."""
     tables = Warehouse.at(spark, source)
     output = scratch_folder(spark, "lead-times")
-    return recommendations.publish_recommendations(tables, LeadTimePolicy.on(run_date), output).read()
+    policy = LeadTimePolicy.on(run_date)
+    return recommendations.publish_recommendations(tables, policy, output).read()
 
 
 def lead_time_resolved(
@@ -51,7 +52,8 @@ def lead_time_metrics(
 ) -> DataFrame:
     """Row counts and mean days to ship per variant: for the maker, distributors and overall."""
     tables = Warehouse.at(spark, source)
-    return history.shipping_metrics(tables, [LeadTimePolicy.on(run_date).look_back]).drop("look_back")
+    look_back = LeadTimePolicy.on(run_date).look_back
+    return history.shipping_metrics(tables, [look_back]).drop("look_back")
 
 
 def lead_time_calculated(
@@ -81,7 +83,9 @@ def lead_time_made_to_order(
 ) -> DataFrame:
     """Fixed lead times for made-to-order variants, by variant, brand or maker."""
     tables = Warehouse.at(spark, source)
-    return recommendations.for_made_to_order(tables.variants, tables.supplier_settings, LeadTimePolicy.on(run_date))
+    return recommendations.for_made_to_order(
+        tables.variants, tables.supplier_settings, LeadTimePolicy.on(run_date)
+    )
 
 
 def lead_time_outliers(
@@ -129,7 +133,9 @@ def lead_time_weekly_backfill(
     """Rebuild past weekly runs and show how each variant's lead time drifted."""
     tables = Warehouse.at(spark, source)
     run_dates = backfill.weekly_dates(first_run, last_run)
-    runs = backfill.backfill(tables, LeadTimePolicy(), run_dates, scratch_folder(spark, "lead-time-history"))
+    runs = backfill.backfill(
+        tables, LeadTimePolicy(), run_dates, scratch_folder(spark, "lead-time-history")
+    )
     return backfill.with_drift(runs.read())
 
 
@@ -138,4 +144,6 @@ def lead_time_backtest(
 ) -> DataFrame:
     """How each weekly run's lead times, and the static ones, fared on the next week's orders."""
     tables = Warehouse.at(spark, source)
-    return backtest.score_runs(lead_time_weekly_backfill(spark, tables, first_run, last_run), tables)
+    return backtest.score_runs(
+        lead_time_weekly_backfill(spark, tables, first_run, last_run), tables
+    )

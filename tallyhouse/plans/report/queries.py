@@ -25,8 +25,8 @@ def sales_report(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish the report of sales, marketing cost and targets, and return the stored table."""
-    tables = Warehouse.at(spark, source)
-    return publish_report(tables, ReportSettings(run_date), scratch_folder(spark, "sales-report")).read()
+    tables, settings = Warehouse.at(spark, source), ReportSettings(run_date)
+    return publish_report(tables, settings, scratch_folder(spark, "sales-report")).read()
 
 
 def sales_report_refresh(
@@ -54,17 +54,17 @@ def sales_report_actuals(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The report's sales rows: revenue, units, costs, orders, customers, stock and prices."""
-    tables = with_keyed_products(Warehouse.at(spark, source))
-    lines = actuals.listed_lines(tables.sales, tables.products, ReportSettings(run_date))
-    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, ReportSettings(run_date))
+    tables, settings = with_keyed_products(Warehouse.at(spark, source)), ReportSettings(run_date)
+    lines = actuals.listed_lines(tables.sales, tables.products, settings)
+    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, settings)
 
 
 def sales_report_marketing(
     spark: SparkSession, source: Source, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The report's marketing rows: clicks, cost and conversions per advertised listing."""
-    tables = Warehouse.at(spark, source)
-    return report_rows(marketing.marketing_cells(tables, ReportSettings(run_date)), tables, ReportSettings(run_date))
+    tables, settings = Warehouse.at(spark, source), ReportSettings(run_date)
+    return report_rows(marketing.marketing_cells(tables, settings), tables, settings)
 
 
 def sales_report_targets(

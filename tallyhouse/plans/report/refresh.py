@@ -87,7 +87,9 @@ class SalesRefresh:
 
         columns = ["item_variation_id", "master_id", "product_asin", "product_key"]
         variations = skew_join(self._products.select(columns), touched, "master_id")
-        sold = reported_sales(in_weeks(False), self.settings).withColumn(_WEEK, week_label(SALES_DAY))
+        sold = reported_sales(in_weeks(False), self.settings).withColumn(
+            _WEEK, week_label(SALES_DAY)
+        )
         # Variations that the catalogue lacks cannot be named in advance.
         unnamed = self._listed(in_weeks(True)).where(F.isnull("master_id"))
         return stack(skew_join(sold, variations, ["item_variation_id", _WEEK]), unnamed)

@@ -86,7 +86,9 @@ def cohort_retention(sales: DataFrame, run_date: date) -> DataFrame:
             "active_customers",
             (F.col("active_customers") / size).alias("retention"),
             "net_revenue",
-            (running_total("net_revenue", cohort, "months_since") / size).alias("revenue_per_customer"),
+            (running_total("net_revenue", cohort, "months_since") / size).alias(
+                "revenue_per_customer"
+            ),
         )
     )
 

@@ -64,7 +64,7 @@ def stockouts(tables: Warehouse, run_date: date) -> DataFrame:
 def price_response(tables: Warehouse, run_date: date) -> DataFrame:
     """The least-squares slope of daily units on price per listing and platform, and the elasticity.
 
-    A day's highest positive price counts. Days without one are left out; days without sales are not.
+    A day's highest positive price counts. A day needs a price, but it need not have sales.
     """
     listing, price = ["product_asin", "main_platform"], F.col("price")
     platforms = [F.col(column).alias(name) for name, column in _PRICE_OF_PLATFORM.items()]
@@ -80,7 +80,9 @@ def price_response(tables: Warehouse, run_date: date) -> DataFrame:
     slope = F.try_divide(F.covar_pop(units, price), F.var_pop(price))
     elasticity = F.try_divide(F.col("slope") * F.col("avg_price"), "avg_units")
     return (
-        prices.join(_daily_units(tables, "product_asin", run_date, platform), [*listing, "day"], "left")
+        prices.join(
+            _daily_units(tables, "product_asin", run_date, platform), [*listing, "day"], "left"
+        )
         .groupBy(*listing)
         .agg(
             F.count("*").alias("priced_days"),

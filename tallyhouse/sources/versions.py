@@ -85,7 +85,9 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """Older folders that are no longer in force, which a retention job may remove."""
         current = self.in_force()
-        return [v.path for v in self._attempts() if current and v < current[-1] and v not in current]
+        return [
+            v.path for v in self._attempts() if current and v < current[-1] and v not in current
+        ]
 
     def _is_finished(self, version: Version) -> bool:
         if version not in self._finished and self.files.exists(child(version.path, _MARKER)):
@@ -94,7 +96,9 @@ class VersionedFolder:
 
     def _attempts(self) -> list[Version]:
         names = self.files.names_in(self.path)
-        self._listed = {name: self._listed.get(name) or self._parsed(name) for name in sorted(names)}
+        self._listed = {
+            name: self._listed.get(name) or self._parsed(name) for name in sorted(names)
+        }
         return list(filter(None, self._listed.values()))
 
     def _parsed(self, folder_name: str) -> Version | None:

@@ -57,11 +57,18 @@ def test_a_rerun_replaces_the_extract(star, out):
 
 
 def test_further_fact_columns_are_published_under_their_own_names(spark, star, tmp_path, out):
-    wider = declare(STAR_TABLES["sales"].name, **STAR_TABLES["sales"].columns, units="int", city="string")
+    wider = declare(
+        STAR_TABLES["sales"].name, **STAR_TABLES["sales"].columns, units="int", city="string"
+    )
     folder = DataFolder(spark, tmp_path / "star", [])
-    folder.add(wider, {"order_key": 9, "order_date": FIRST, "customer_key": 1, "units": 3, "city": "Oslo"})
+    folder.add(
+        wider, {"order_key": 9, "order_date": FIRST, "customer_key": 1, "units": 3, "city": "Oslo"}
+    )
     extract = publish_extract(Star.in_warehouse(folder.tables), FIRST, FIRST, out).read()
-    assert rows_of(extract, "units", "city", "customer_city") == [(None, None, "Lyon"), (3, "Oslo", "Lyon")]
+    assert rows_of(extract, "units", "city", "customer_city") == [
+        (None, None, "Lyon"),
+        (3, "Oslo", "Lyon"),
+    ]
     with pytest.raises(SchemaError, match="order_date"):
         replace(star, sales=star.sales.drop("order_date"))
 

@@ -187,7 +187,9 @@ def test_tuning_chooses_without_the_held_out_labels_and_saves_its_choice(sample,
     assert scores.fold_rows[:2].sum() == pytest.approx(0.7 * scores.usable_rows[0], rel=0.05)
     assert model.getMaxDepth() == 6
 
-    spoiled = F.when(is_held_out(housing.PRICE.test_share), 0.01).otherwise(1) * F.col("median_house_value")
+    spoiled = F.when(is_held_out(housing.PRICE.test_share), 0.01).otherwise(1) * F.col(
+        "median_house_value"
+    )
     again, _ = tuned(sample.housing_blocks.withColumn("median_house_value", spoiled).repartition(3))
     assert list(again.validation_rmse) == pytest.approx(list(scores.validation_rmse))
     assert again.test_r2.max() < 0
@@ -197,4 +199,6 @@ def test_a_rerun_without_usable_rows_withdraws_the_model(sample, data, out):
     assert housing.train_model(sample.housing_blocks, f"{out}/model", ModelSizes(trees=2)).load()
     findings = tuning.tune_depth(data.tables.housing_blocks, out)
     assert findings.model.load() is None
-    assert rows_of(findings.table("tuning").read().where("chosen"), "max_depth", "test_r2") == [(4, None)] * 3
+    assert rows_of(
+        findings.table("tuning").read().where("chosen"), "max_depth", "test_r2"
+    ) == [(4, None)] * 3

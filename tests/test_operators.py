@@ -167,7 +167,10 @@ def test_one_hot_drops_the_first_level(spark):
 def test_range_pruning_leaves_out_the_widest_gaps(spark):
     def kept(ids, max_ranges):
         batch = literal_rows(spark, zip(ids), "id bigint")
-        return [row.id for row in spark.range(999).where(in_ranges_of(batch, "id", max_ranges)).collect()]
+        return [
+            row.id
+            for row in spark.range(999).where(in_ranges_of(batch, "id", max_ranges)).collect()
+        ]
 
     assert kept([10, 14], max_ranges=1) == [10, 11, 12, 13, 14]
     assert kept([3, 900, 902, None], max_ranges=2) == [3, 900, 901, 902]

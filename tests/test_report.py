@@ -131,7 +131,11 @@ def test_a_year_old_late_line_rereads_its_own_week_only(spark, data, out, capsys
     lines = ({"order_purchased_on": day, "item_variation_id": n} for day in days for n in (1, 2))
     data.add(SALES, *lines, **SALE)
     touched = literal_rows(spark, [("M", "2023-09-11")], "master_id string, week_iso string")
-    reread = SalesRefresh(data.tables, ReportSettings(), out).lines_to_reread(touched, data.tables.sales)
-    assert rows_of(reread, "item_variation_id", "order_purchased_on") == [(1, day) for day in days[10:17]]
+    reread = SalesRefresh(data.tables, ReportSettings(), out).lines_to_reread(
+        touched, data.tables.sales
+    )
+    assert rows_of(reread, "item_variation_id", "order_purchased_on") == [
+        (1, day) for day in days[10:17]
+    ]
     reread.explain()
     assert "In(order_purchased_on, [2023-09-11," in capsys.readouterr().out

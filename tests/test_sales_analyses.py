@@ -44,11 +44,15 @@ def cost(day=on(9, 10), **given):
 
 
 def stock(day, quantity, master="M"):
-    return dict(feed="inventory", snapshot_date=day, master_id=master, daily_total_quantity=quantity)
+    return dict(
+        feed="inventory", snapshot_date=day, master_id=master, daily_total_quantity=quantity
+    )
 
 
 def price(day, amount, own=None):
-    return dict(feed="pricing", snapshot_date=day, product_asin="A", list_price=amount, list_price_d2c=own)
+    return dict(
+        feed="pricing", snapshot_date=day, product_asin="A", list_price=amount, list_price_d2c=own
+    )
 
 
 def test_channels_and_countries_follow_the_first_fitting_rule(data):
@@ -67,7 +71,9 @@ def test_channels_and_countries_follow_the_first_fitting_rule(data):
 
 
 def test_each_cost_gets_the_first_reason_to_exclude_it(data):
-    data.add(COSTS, cost(date(2021, 4, 1)), cost(on(9, 30)), cost(on(10, 1), cost_type=None), cost(None))
+    data.add(
+        COSTS, cost(date(2021, 4, 1)), cost(on(9, 30)), cost(on(10, 1), cost_type=None), cost(None)
+    )
     data.add(COSTS, cost(cost_type="marketing"), cost(spend=None), cost(spend=0.0, clicks=1))
     data.add(COSTS, *(cost(campaign_name=name) for name in (None, "Brand conTEST", "video brand")))
     data.add(COSTS, cost(cost_platform=None, campaign_name="test"))
@@ -84,8 +90,12 @@ def test_each_cost_gets_the_first_reason_to_exclude_it(data):
 
 
 def test_repeated_snapshots_fan_out_but_repeated_links_do_not(data):
-    data.add(PRODUCTS, product(1, parents="PQQ"), product(2, parents="Q"), product(3, "B", parents="P"))
-    data.add(SNAPSHOTS, *[stock(on(9, 1), 1.0), stock(on(9, 1), 1.0, None)] * 3, price(on(9, 1), 2.0))
+    data.add(
+        PRODUCTS, product(1, parents="PQQ"), product(2, parents="Q"), product(3, "B", parents="P")
+    )
+    data.add(
+        SNAPSHOTS, *[stock(on(9, 1), 1.0), stock(on(9, 1), 1.0, None)] * 3, price(on(9, 1), 2.0)
+    )
     assert rows_of(data.query("lookup_fanout_audit")) == [
         ("ad_link", "P", "acct", 2),
         ("asin", "A", "", 2),
@@ -117,7 +127,9 @@ def test_a_missing_cost_does_not_void_the_others(data):
 
 def test_weeks_count_from_the_first_consumer_sale(data):
     data.add(PRODUCTS, product(1))
-    data.add(SALES, sale(on(8, 1), channel="B2B"), sale(on(9, 4), buyer=1), sale(on(9, 10), buyer=1))
+    data.add(
+        SALES, sale(on(8, 1), channel="B2B"), sale(on(9, 4), buyer=1), sale(on(9, 10), buyer=1)
+    )
     data.add(SALES, sale(on(9, 11), units=4, chance=0.5), sale(item=9))
     assert rows_of(data.query("launch_performance")) == [
         ("M", 0, on(9, 4), 2.0, 20.0, 1, 20.0),
@@ -134,7 +146,9 @@ def test_tied_best_sellers_share_a_rank_but_the_list_ends_at_ten(data):
 
 
 def test_customers_are_new_by_flag_or_by_first_purchase_in_any_channel(data):
-    data.add(SALES, sale(on(8, 31), buyer=1, channel=None), sale(buyer=None), sale(on(10, 1), buyer=3))
+    data.add(
+        SALES, sale(on(8, 31), buyer=1, channel=None), sale(buyer=None), sale(on(10, 1), buyer=3)
+    )
     data.add(SALES, sale(buyer=1, is_existing_customer_channel=False))
     data.add(SALES, *[sale(buyer=2, is_existing_customer=False)] * 2)
     assert rows_of(data.query("new_customer_acquisition")) == [
@@ -146,7 +160,9 @@ def test_customers_are_new_by_flag_or_by_first_purchase_in_any_channel(data):
 def test_a_cohort_is_followed_through_months_without_purchases(data):
     first = on(6, 5)
     data.add(SALES, sale(first, buyer=1, channel=None), sale(first, buyer=1), sale(first, buyer=2))
-    data.add(SALES, sale(first, buyer=2, order=2, channel="A"), sale(on(8, 1), buyer=1, channel="B2B"))
+    data.add(
+        SALES, sale(first, buyer=2, order=2, channel="A"), sale(on(8, 1), buyer=1, channel="B2B")
+    )
     assert rows_of(data.query("customer_cohort_retention")) == [
         ("2024-06", "Amazon", 0, 2, 2, 1.0, 40.0, 20.0),
         ("2024-06", "Amazon", 1, 2, 0, 0.0, 0.0, 20.0),
@@ -199,7 +215,9 @@ def test_plans_and_sales_count_once_and_meet_on_nulls(data):
     data.add(PRODUCTS, product(1), product(2))
     data.add(SALES, sale(units=2), sale(item=9), sale(on(5, 1)), sale(on(4, 30)))
     plans = [{"asin": "A"}, {"asin": "B"}, {"sold_units": 0}, {"plan_version": "other"}]
-    usual = dict(plan_date=on(9, 30), plan_version="2024-05-17", sales_channel="Amazon", sold_units=8)
+    usual = dict(
+        plan_date=on(9, 30), plan_version="2024-05-17", sales_channel="Amazon", sold_units=8
+    )
     data.add(UNIT_PLANS, *plans, **usual)
     assert rows_of(data.query("plan_vs_actual")) == [
         ("2024-05", "Amazon", "A", "sales_only", 0, 1.0, None),
@@ -226,7 +244,9 @@ def test_a_chain_of_parents_is_one_family(data, monkeypatch, edges_per_task):
     in_passes = partial(connected_components, edges_per_task=edges_per_task)
     monkeypatch.setattr(returns, "connected_components", in_passes)
     chain = [("D", "PQ"), ("C", "QR"), ("B", "RS"), ("A", "S"), ("a", "p"), ("alone", "")]
-    data.add(PRODUCTS, *(product(n, asin, parents=parents) for n, (asin, parents) in enumerate(chain)))
+    data.add(
+        PRODUCTS, *(product(n, asin, parents=parents) for n, (asin, parents) in enumerate(chain))
+    )
     data.add(COSTS, cost(None), cost(asin="S"), cost(asin="B"), cost(spend=-9.0))
     data.add(SALES, sale(item=0), sale(None, item=3), sale(item=5))
     assert rows_of(data.query("ad_family_returns")) == [("A", 8, 12.0, 20.0), ("a", 2, 0.0, 0.0)]

@@ -122,7 +122,7 @@ def test_the_report_scans_the_sales_twice_and_keys_the_products_once(
 
 @pytest.fixture
 def rows_aggregated(spark, monkeypatch):
-    """Run a job, and tell its rows and how many rows entered its groupings and ``distinct`` steps."""
+    """Run a job, and tell its rows and how many entered its groupings and ``distinct`` steps."""
     frame, sizes = type(spark.range(0)), []
 
     def counting(step):
@@ -139,7 +139,12 @@ def rows_aggregated(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    ["fulfillment_report", "lead_time_metrics", "vendor_degradation_alerts", "routing_cost_benefit"],
+    [
+        "fulfillment_report",
+        "lead_time_metrics",
+        "vendor_degradation_alerts",
+        "routing_cost_benefit",
+    ],
 )
 def test_old_history_does_not_reach_the_aggregations_of_a_look_back(data, rows_aggregated, name):
     def add_orders(ids, moment):
@@ -155,7 +160,10 @@ def test_old_history_does_not_reach_the_aggregations_of_a_look_back(data, rows_a
     add_orders(range(20_000, 21_000), datetime(2024, 9, 10))
     before = rows_aggregated(lambda: data.query(name))
     add_orders(range(20_000), datetime(2022, 9, 10))
-    assert rows_aggregated(lambda: data.query(name)) == (before[0], pytest.approx(before[1], rel=0.01))
+    assert rows_aggregated(lambda: data.query(name)) == (
+        before[0],
+        pytest.approx(before[1], rel=0.01),
+    )
 
 
 def test_every_model_is_fitted_on_the_same_several_partitions(spark, sample_data, monkeypatch):
