@@ -24,6 +24,5 @@ WITH RECURSIVE split AS (
     SELECT links.doc_id, reached FROM links JOIN reach ON reach.doc_id = links.other
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
