@@ -86,13 +86,14 @@ class StoredTable(VersionedFolder):
             self.replace(_live(changes), label, partition_by)
             return
         if pending >= MAX_PENDING_UPSERTS:
-            self.compact(partition_by)
+            self.compact()
         self._write(changes, None, label, partition_by, keys=keys)
 
-    def compact(self, partition_by: Sequence[str] = ()) -> str:
+    def compact(self) -> str:
         """Fold the versions in force into one Parquet folder and return its path."""
         versions = self.in_force()
         if len(versions) != 1:
+            partition_by = self._description(versions[-1]).get("partition_by", ())
             self.replace(self.read(), versions[-1].label, partition_by)
         return self.in_force()[0].path
 
@@ -133,7 +134,8 @@ class StoredTable(VersionedFolder):
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
     ) -> None:
-        description = {"schema": rows.schema.jsonValue(), "keys": list(keys), "order": list(order)}
+        layout = {"keys": list(keys), "order": list(order), "partition_by": list(partition_by)}
+        description = {"schema": rows.schema.jsonValue(), **layout}
 
         def write(folder: str) -> None:
             rows.write.partitionBy(*partition_by).parquet(folder)
@@ -141,8 +143,11 @@ class StoredTable(VersionedFolder):
 
         self.commit(write, since, label)
 
+    def _description(self, version: Version) -> dict:
+        return json.loads(self.files.read_text(child(version.path, _DESCRIPTION)))
+
     def _open(self, versions: list[Version]) -> DataFrame:
-        description = json.loads(self.files.read_text(child(versions[-1].path, _DESCRIPTION)))
+        description = self._description(versions[-1])
         schema = StructType.fromJson(description["schema"])
         if description["keys"]:
             return self._merge(versions, schema, description["keys"])
