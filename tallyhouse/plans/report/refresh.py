@@ -73,7 +73,9 @@ class SalesRefresh:
             rows = self._rows_of(self._listed(history), self.tables.snapshots)
         else:
             rows = self._changes(history, since, label)
-        self.report.upsert(rows.hint("rebalance", _WEEK), _MASTER_WEEK, label, partition_by=[_WEEK])
+        # A large week gets files of its own, and Parquet's statistics let readers skip by week.
+        by_week = rows.hint("rebalance", _WEEK).sortWithinPartitions(_WEEK, "master_id")
+        self.report.upsert(by_week, _MASTER_WEEK, label)
         return True
 
     def lines_to_reread(self, touched: DataFrame, history: DataFrame) -> DataFrame:
