@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import as_column
 from tallyhouse.llm.words import text_slices
 from tallyhouse.sources.scratch import staged
 
+# Beyond this many, a task takes several groups, one after the other.
+_MAX_TASKS = 200_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,7 +35,7 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
 def task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a ``number`` below ``count``. Hashing it would give some tasks several groups."""
     numbered = rows.withColumn(number, F.col(number).cast("int"))
-    return numbered.repartitionById(count, number).groupBy(number)
+    return numbered.repartitionById(min(count, _MAX_TASKS), number).groupBy(number)
 
 
 def one_row_per_id(rows: DataFrame, key: str, by: Sequence[str] = ("text",)) -> DataFrame:
@@ -47,9 +50,15 @@ def one_row_per_id(rows: DataFrame, key: str, by: Sequence[str] = ("text",)) ->
     return rows.groupBy(key).agg(greatest).select("row.*")
 
 
+def readable(text: Column | str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
 def identified_texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Only the id and the ``text``, by the rules of ``one_row_per_id``."""
-    return one_row_per_id(rows.select(F.col(key).cast("bigint"), F.col("text").cast("string")), key)
+    texts = rows.select(F.col(key).cast("bigint"), readable("text").alias("text"))
+    return one_row_per_id(texts, key)
 
 
 def with_computed(
@@ -73,8 +82,7 @@ def with_computed(
     # Otherwise Spark copies the call into any filter on its result and computes it twice.
     once = F.arrow_udf(compute_batch, schema).asNondeterministic()
     result = "_" * max(map(len, rows.columns)) + "result"
-    inputs = [(F.col(text) if isinstance(text, str) else text).cast("string") for text in texts]
-    computed = rows.withColumn(result, once(*inputs))
+    computed = rows.withColumn(result, once(*map(readable, texts)))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 

@@ -191,16 +191,21 @@ def _homes(followers: DataFrame, core: Column, block_shingles: int) -> DataFrame
 
 def _tiles(meetings: DataFrame, homes: DataFrame, threshold_pct: int) -> DataFrame:
     """Each ``block`` alone and with each ``other`` that it meets, unless all is of one core."""
-    summary = ["block", "core", "least", "most", "scans"]
+    # All blocks of a core form one party, so the pairs among them are not even looked at.
+    party = F.when(F.isnull("core"), F.col("block")).otherwise(F.xxhash64("core"))
+    summary = ["block", "party", "least", "most", "scans"]
     lists = (
         meetings.join(homes, "set_id")
-        .groupBy("signature", "block", "core")
+        .groupBy("signature", "block", party)
         .agg(F.min("size"), F.max("size"), F.max("scans"))
-        .toDF("signature", *summary)
     )
+    lists = settled(lists.toDF("signature", *summary), "block-lists")
+    others = lists.toDF("signature", *(f"other_{name}" for name in summary))
+    rival = ["signature", "other_party"]
+    facing = skew_join(lists, others.select(rival).distinct(), "signature")
     pairs = (
-        lists.join(lists.toDF("signature", *(f"other_{name}" for name in summary)), "signature")
-        .where("block < other_block AND (scans OR other_scans) AND (core = other_core) IS NOT TRUE")
+        skew_join(facing.where("party < other_party"), others, rival)
+        .where("scans OR other_scans")
         .where(F.col("most") * 100 >= F.col("other_least") * threshold_pct)
         .where(F.col("other_most") * 100 >= F.col("least") * threshold_pct)
         .selectExpr("block", "other_block AS other")

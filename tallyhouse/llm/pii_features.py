@@ -46,7 +46,7 @@ _CUES = {
         "phone": "phone tel call mobile fax",
         "credential": "password token key secret",
         "account": "card visa amex iban account ssn",
-        "reference": "order invoice isbn id ticket serial version commit checksum page",
+        "thing": "order invoice isbn id ticket serial version commit checksum page",
     }.items()
     for word in words.split()
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, stretches
+from tallyhouse.llm.frames import readable
 from tallyhouse.llm.words import small_batches
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -57,7 +58,7 @@ def token_pieces(
                 ids, bounds = _encode_whole(tokenizer.value, texts)
             yield _cut(batch["doc_id"], ids, bounds, capacity, end_id)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(encode, PIECES)
 
 

@@ -83,10 +83,10 @@ def write_archives(
     sizes = settled(sizes, "payload-digests")
     ends = range_ends(sizes, "page_id", F.col("bytes") + _HEADER_BYTES, layout.shard_bytes)
 
-    # A revisit's reference is sorted in just before its page, so payloads are shuffled only once.
-    references = _references(sizes, layout.min_revisit_bytes)
+    # A revisit's pointer is sorted in just before its page, so payloads are shuffled only once.
+    pointers = _pointers(sizes, layout.min_revisit_bytes)
     written = (
-        pages.unionByName(references, allowMissingColumns=True)
+        pages.unionByName(pointers, allowMissingColumns=True)
         .withColumn("shard", range_number(F.col("page_id"), ends))
         .repartitionById(max(1, len(ends)), "shard")
         .sortWithinPartitions("page_id", F.col("refers_to").isNull())
@@ -124,7 +124,7 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return responses.select(page).union(revisits.select(page))
 
 
-def _references(sizes: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _pointers(sizes: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = sizes.where(F.col("bytes") >= min_revisit_bytes)
     originals = large.groupBy("digest").agg(
         F.min("page_id").alias("refers_to"),
@@ -146,21 +146,21 @@ def _write_shards(
     batches: Iterable[pa.RecordBatch], folder: str, layout: ArchiveLayout
 ) -> Iterator[pa.RecordBatch]:
     store = _open_folder(folder)
-    for shard, pages in groupby(_with_references(batches), itemgetter("shard")):
+    for shard, pages in groupby(_with_pointers(batches), itemgetter("shard")):
         # Each file goes on with the pages that the one before has left.
         for number, first in zip(count(), pages):
             entry = _write_file(store, f"{shard:05}-{number:05}", chain([first], pages), layout)
             yield pa.RecordBatch.from_pylist([entry])
 
 
-def _with_references(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    reference = {}
+def _with_pointers(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    pointer = {}
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         if row["payload"] is None:
-            reference = {name: row[name] for name in ("refers_to", "original_url")}
+            pointer = {name: row[name] for name in ("refers_to", "original_url")}
         else:
-            yield row | reference
-            reference = {}
+            yield row | pointer
+            pointer = {}
 
 
 def _write_file(

@@ -47,14 +47,14 @@ def page_record(page: dict, date: str) -> bytes:
     http = http % len(payload) + _BLANK_LINE
     if original is None:
         return _member(headers, http + payload)
-    references = {
+    pointers = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Target-URI": _target(page["original_url"], original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original,
     }
-    return _member(headers | references, http)
+    return _member(headers | pointers, http)
 
 
 def read_pages(stream: BinaryIO) -> Iterator[dict]:
