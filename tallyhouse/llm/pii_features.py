@@ -14,8 +14,8 @@ from tallyhouse.llm.semi_crf import Lattice
 MAX_TOKENS = 18
 MAX_WORDS = 8
 
-# Every entity holds a sign: a digit, an at sign, a spelled-out dot before a domain ending, or the
-# token after a title or after the name of a credential. Each match ends inside that token.
+# Every entity holds a sign: a digit, an at sign, a spelled-out dot before a domain ending, an
+# access key, or the token after a title or the name of a credential. Each match ends in that token.
 _SIGNS = [
     re.compile(pattern)
     for pattern in (
@@ -23,6 +23,7 @@ _SIGNS = [
         r"dot[\])]? ?(?:com|org|net|edu|io|de|fr|es|uk)\b",
         r"(?:Mrs?|Ms|Mx|Dr|Prof|Dear)\.? [A-Z]",
         r"name is [A-Z]",
+        r"A[KS]IA[A-Z]{16}",
         r"[:=](?i:(?<=word.)|(?<=word .)|(?<=token.)|(?<=token .)|(?<=key.)|(?<=key .)"
         r"|(?<=secret.)|(?<=secret .)) ?[\"']?[^\W_]",
     )
@@ -142,7 +143,7 @@ class _Stretch:
 def _shape(word: str) -> str:
     if word.isdigit():
         return f"9{min(len(word), 20)}"
-    if word.isalpha():
+    if word.isalpha() and not (len(word) >= 16 and word.isupper()):
         return f"<{_CLASSES[word]}>" if word in _CLASSES else "A" if word[0].isupper() else "a"
     if word.isalnum():
         return "h" if _HEX.fullmatch(word) else "X" if len(word) >= 16 else "x"

@@ -5,6 +5,7 @@ A labelling cuts a token sequence into segments. A segment is either one outside
 the label before it, so boundaries and labels are chosen together.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -89,11 +90,12 @@ class SemiCrf(NamedTuple):
         step: float = 0.5,
     ) -> "SemiCrf":
         """Maximise by AdaGrad the likelihood of short lattices' true candidates and labels."""
-        # Features of no true segment share row 0, so the model learns how to treat unknown ones.
-        seen = {
+        # Features of fewer than two true segments share row 0, which stands for all unknown ones.
+        seen = Counter(
             name for lattice, truth in examples for at in truth for name in lattice.features[at]
-        }
-        rows = {name: row for row, name in enumerate(sorted(seen), 1)}
+        )
+        known = sorted(name for name, count in seen.items() if count > 1)
+        rows = {name: row for row, name in enumerate(known, 1)}
         model = cls(rows, np.zeros((len(rows) + 1, labels)), np.zeros((labels, labels)))
         squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
         features = [model._feature_rows(lattice) for lattice, _ in examples]
