@@ -12,6 +12,8 @@ from tallyhouse.functions.columns import as_column
 from tallyhouse.llm.words import text_slices
 from tallyhouse.sources.scratch import staged
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 # Beyond this many, a task takes several groups, one after the other.
 _MAX_TASKS = 200_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,6 +34,14 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Let a stored table of short rows travel to the texts, if it is counted and found small.
+
+    A longer one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a ``number`` below ``count``. Hashing it would give some tasks several groups."""
     numbered = rows.withColumn(number, F.col(number).cast("int"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import identified_texts, one_row_per_id, settled
+from tallyhouse.llm.frames import broadcast_if_few, identified_texts, one_row_per_id, settled
 from tallyhouse.llm.shingle_sets import ranked_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import skew_join
@@ -221,7 +221,7 @@ def _compared(tiles: DataFrame, homes: DataFrame, sets: DataFrame, threshold_pct
     seats = seats.join(homes.selectExpr("set_id", "copies", "block AS home"), "home")
     member = F.struct("set_id", "size", "copies", "shared")
     return (
-        sets.join(settled(seats, "seats"), "set_id")
+        sets.join(broadcast_if_few(settled(seats, "seats")), "set_id")
         .groupBy("block", "other")
         .agg(
             *(F.collect_list(F.when(F.col("side") == name, member)).alias(name) for name in _SIDES)

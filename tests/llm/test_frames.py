@@ -2,7 +2,9 @@
 
 from tallyhouse.llm import frames
 from tallyhouse.llm.frames import each_row, identified_texts, task_for_each, with_computed
+from tallyhouse.llm.jaccard_join import near_duplicate_groups
 from tallyhouse.llm.token_ids import token_pieces
+from tests.llm.corpora import documents
 
 
 def test_bytes_that_are_not_utf8_stop_no_job(spark):
@@ -21,3 +23,10 @@ def test_each_group_gets_a_task_until_there_are_too_many(spark, monkeypatch):
     assert groups_per_task() == [1] * 6
     monkeypatch.setattr(frames, "_MAX_TASKS", 3)
     assert groups_per_task() == [2] * 3
+
+
+def test_a_table_too_long_to_broadcast_is_shuffled(spark, monkeypatch, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    docs = documents(spark, ["a b c d e f g h i", "a b c d e f g h", "a b"])
+    assert sorted(near_duplicate_groups(docs).collect()) == [(0, 5, 0), (1, 4, 0), (2, 1, 2)]
