@@ -4,6 +4,8 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -49,14 +51,10 @@ def token_pieces(
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_str(definition))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
+        own = tokenizer.value
+        ids_of = _WordEncoder(own).encode if by_word else partial(_encode_whole, own)
         for batch in small_batches(batches):
-            texts = batch["text"].fill_null("")
-            if by_word:
-                ids, bounds = _encode_by_word(tokenizer.value, texts, known)
-            else:
-                ids, bounds = _encode_whole(tokenizer.value, texts)
-            yield _cut(batch["doc_id"], ids, bounds, capacity, end_id)
+            yield _cut(batch["doc_id"], *ids_of(batch["text"].fill_null("")), capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(encode, PIECES)
@@ -112,31 +110,52 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), bounds_of(list(map(len, ids)))
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as ``_encode_whole``, but the tokenizer sees each distinct word only once."""
-    data, text_bounds = _contents(texts)
-    cuts = _word_cuts(data, text_bounds[text_bounds < len(data)])
-    cuts[text_bounds] = True
-    word_bounds = np.flatnonzero(cuts)
-    words = _strings(data, word_bounds, pa.string()).dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    unknown = [word for word in vocabulary if word not in known]
-    for start in range(0, len(unknown), _WORDS_PER_CALL):
-        some = unknown[start : start + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        spelled = _strings(np.array(encoding.ids, ID_TYPE), bounds, pa.binary())
-        known.update(zip(some, spelled.to_numpy(zero_copy_only=False)))
-
-    spellings = pa.array([known[word] for word in vocabulary], pa.binary())
-    ids, id_bounds = _contents(spellings.take(words.indices))
-    first_words = np.searchsorted(word_bounds, text_bounds)
-    return ids.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
+class _WordEncoder:
+    """Gives the ids of ``_encode_whole``, but the tokenizer sees each distinct word only once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+        # A byte-level token is spelled with one character for each of its bytes.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(added.content.encode())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each one's bounds among them."""
+        data, text_bounds = _contents(texts)
+        cuts = _word_cuts(data, text_bounds[text_bounds < len(data)])
+        cuts[text_bounds] = True
+        word_bounds = np.flatnonzero(cuts)
+        words = _strings(data, word_bounds, pa.string()).dictionary_encode()
+        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        spaced, others = [], []
+        for word in filterfalse(self._known.__contains__, vocabulary):
+            (spaced if word[0] == " " and word[1:2].isalpha() else others).append(word)
+        # Words that begin with a blank stay apart even in one string, which is faster to encode.
+        for unknown, in_one_string in ((spaced, True), (others, False)):
+            for start in range(0, len(unknown), _WORDS_PER_CALL):
+                self._learn(unknown[start : start + _WORDS_PER_CALL], in_one_string)
+
+        spellings = pa.array(list(map(self._known.get, vocabulary)), pa.binary())
+        ids, id_bounds = _contents(spellings.take(words.indices))
+        first_words = np.searchsorted(word_bounds, text_bounds)
+        return ids.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
+
+    def _learn(self, words: list[str], in_one_string: bool) -> None:
+        parts = ["".join(words)] if in_one_string else words
+        [encoding] = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, ID_TYPE)
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(_contents(pa.array(words))[1])
+        spelled = _strings(ids, bounds * ID_TYPE.itemsize, pa.binary())
+        self._known.update(zip(words, spelled.to_numpy(zero_copy_only=False)))
 
 
 def _cut(
