@@ -21,8 +21,10 @@ def in_ranges_of(rows: DataFrame, column: str, max_ranges: int = MAX_RANGES) ->
     value = F.col(column)
     is_date = isinstance(rows.schema[column].dataType, DateType)
     number = (F.unix_date(value) if is_date else value).cast("double")
-    low, high, *whole = rows.agg(F.min(number), F.max(number), F.min(value), F.max(value)).first()
-    if low == high:
+    extremes = (F.min(number), F.max(number), F.min(value), F.max(value))
+    distinct, low, high, *whole = rows.agg(F.approx_count_distinct(value), *extremes).first()
+    # Values that fill half of their span leave no gap worth a second pass.
+    if low is None or high - low < 2 * distinct:
         return value.between(*map(F.lit, whole))
 
     band = F.floor((number - low) / (high - low) * _BANDS)
