@@ -62,7 +62,7 @@ def find_repeats(
     shared = settled(shared, "surroundings")
     ordinary = _extended_matches(shared.where("extension IS NULL"), min_words, seeds_per_task)
     crowds = _crowded_matches(shared.where("extension IS NOT NULL"), min_words)
-    return settled(_maximal(ordinary.union(crowds)), "repeats")
+    return settled(_maximal(ordinary.union(settled(crowds, "crowds"))), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
