@@ -69,7 +69,7 @@ def test_shards_keep_all_pieces_and_their_sequences_apart(spark):
     pieces = with_clashing(token_pieces(docs, capacity=32), "offset", "shard", "item")
     packed = pack_pieces(pieces, capacity=32, pieces_per_shard=20)
     kept = packed.drop("sequence_id", "offset").collect()
-    assert Counter(kept) == Counter(pieces.drop("offset").collect())
+    assert Counter(map(repr, kept)) == Counter(map(repr, pieces.drop("offset").collect()))
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert assert_gapless(packed.collect(), 32) == len(sequences)
