@@ -8,6 +8,7 @@ were shuffled or interrupted is covered all the same.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import RunningHash, bounds_of
-from tallyhouse.llm.frames import identified_texts, one_row_per_id, settled, with_computed
+from tallyhouse.llm.arrays import RunningHash, bounds_of, stretches
+from tallyhouse.llm.frames import identified_texts, one_row_per_id, settled
 from tallyhouse.llm.words import small_batches, split_tokens
 from tallyhouse.operators.joins import skew_join
 
 # A seed that more items share is template wording, such as an instruction before each question.
 TEMPLATE_ITEMS = 8
 
+# A document is tiled with its items in blocks of about this many tokens. One that holds a whole
+# benchmark is then read a few times, not once per item, and its items are never all in one row.
+BLOCK_TOKENS = 50_000
+
 # The sieve has 2**27 bits, which is 16 MB whatever the size of the benchmark.
 _SIEVE_BITS = 27
-_TILES = "tiles array<struct<item_start: int, doc_start: int, length: int>>"
+_TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
+_TILED = (
+    "doc_id bigint, item_id bigint, coverage double, "
+    "tiles array<struct<item_start: int, doc_start: int, length: int>>"
+)
 
 
 def find_leaks(
@@ -34,13 +43,15 @@ def find_leaks(
     min_tile: int = 4,
     min_coverage: float = 0.5,
     template_items: int = TEMPLATE_ITEMS,
+    block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` reach a ``coverage`` of ``min_coverage``.
 
     Tokens are lower-cased runs of letters and digits, and coverage is the tiled share of the
     item's tokens. Null texts, and texts with fewer than ``min_tile`` tokens, match nothing. In
     both tables, rows without an id are left out, and of rows with one id the greatest text counts.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. The last two arguments change
+    only the cost.
     """
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a tile needs a token, and the coverage lies above 0 and up to 1")
@@ -58,10 +69,8 @@ def find_leaks(
     candidates = seeded.where(F.expr("(found + taken_as_found) / tokens") >= min_coverage)
     candidates = settled(candidates.select("doc_id", "item_id", "tokens"), "leak-candidates")
 
-    pairs = docs.join(candidates.join(items.toDF("item_id", "item"), "item_id"), "doc_id")
-    tiled = with_computed(pairs, _TILES, partial(_tile_pairs, min_tile=min_tile), "text", "item")
-    coverage = F.aggregate("tiles.length", F.lit(0), lambda a, b: a + b) / F.col("tokens")
-    leaks = tiled.select("doc_id", "item_id", coverage.alias("coverage"), "tiles")
+    blocks = docs.join(_item_blocks(candidates, items, block_tokens), "doc_id")
+    leaks = blocks.mapInArrow(partial(_tile_blocks, min_tile=min_tile), _TILED)
     return settled(leaks.where(F.col("coverage") >= min_coverage), "leaks")
 
 
@@ -134,10 +143,58 @@ class _Unmarked:
         return starts, self._running.at(starts, length)
 
 
-def _tile_pairs(texts: pa.Array, items: pa.Array, min_tile: int) -> list[tuple]:
-    tokens = split_tokens(pa.concat_arrays([items, texts]))
-    sequences = np.split(tokens.codes, tokens.bounds[1:-1])
-    return [(greedy_tiles(*pair, min_tile),) for pair in zip(sequences, sequences[len(items) :])]
+class _SeededDocument:
+    """A document whose seeds are sorted once, so that an item costs only what it shares with it."""
+
+    def __init__(self, tokens: np.ndarray, min_tile: int):
+        self._tokens, self._min_tile = tokens, min_tile
+        seeds = self._seeds_of(tokens)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[tuple[int, int, int]]:
+        """The result of ``greedy_tiles``, from just the tokens under seeds that the item has."""
+        wanted = np.unique(self._seeds_of(item))
+        first, end = (self._seeds.searchsorted(wanted, side) for side in ("left", "right"))
+        starts = self._starts[stretches(first, end - first)]
+        # The token after each stretch is kept as -1, so that no match runs on into the next.
+        kept = np.unique(starts[:, None] + np.arange(self._min_tile + 1))
+        covered = np.isin(kept, starts[:, None] + np.arange(self._min_tile))
+        excerpt = np.where(covered, self._tokens.take(kept, mode="clip"), -1)
+        found = greedy_tiles(item, excerpt, self._min_tile)
+        return [(start, int(kept[at]), length) for start, at, length in found]
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        return RunningHash(tokens.astype(np.uint64)).windows(self._min_tile)
+
+
+def _item_blocks(candidates: DataFrame, items: DataFrame, block_tokens: int) -> DataFrame:
+    """Each document's candidate ``items``, salted into as many rows as their tokens need."""
+    parts = candidates.groupBy("doc_id").agg(F.ceil(F.sum("tokens") / block_tokens).alias("parts"))
+    return (
+        skew_join(skew_join(candidates, parts, "doc_id"), items, "item_id")
+        .groupBy("doc_id", F.pmod(F.xxhash64("item_id"), "parts"))
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+        .select("doc_id", "items")
+    )
+
+
+def _tile_blocks(batches: Iterable[pa.RecordBatch], min_tile: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        items, counts = batch["items"].flatten(), batch["items"].value_lengths().to_numpy()
+        tokens = split_tokens(pa.concat_arrays([items.field("text"), batch["text"]]))
+        sequences, tiles = np.split(tokens.codes, tokens.bounds[1:-1]), []
+        for doc, (first, end) in zip(sequences[len(items) :], pairwise(bounds_of(counts))):
+            tiles += map(_SeededDocument(doc, min_tile).tiles, sequences[first:end])
+        tiled_tokens = [sum(length for *_, length in found) for found in tiles]
+        yield pa.record_batch(
+            {
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+                "item_id": items.field("item_id"),
+                "coverage": tiled_tokens / np.diff(tokens.bounds)[: len(items)],
+                "tiles": pa.array(tiles, pa.list_(_TILE)),
+            }
+        )
 
 
 def _covered(position: Column, min_tile: int) -> Column:

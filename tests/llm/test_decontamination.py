@@ -44,8 +44,8 @@ def test_running_hashes_lay_the_same_tiles():
         assert greedy_tiles(np.array(item), np.array(doc), least) == plain_tiles(item, doc, least)
 
 
-@pytest.mark.parametrize("template_items", [1, 100])
-def test_seeds_lose_no_pair_that_tiling_would_report(spark, template_items):
+@pytest.mark.parametrize("template_items, block_tokens", [(1, 10), (100, 50_000)])
+def test_seeds_lose_no_pair_that_tiling_would_report(spark, template_items, block_tokens):
     draw = random.Random(14)
     instruction = words(draw, 7)
     items = [instruction * (n % 2) + words(draw, draw.randrange(2, 25), 30) for n in range(16)]
@@ -63,9 +63,8 @@ def test_seeds_lose_no_pair_that_tiling_would_report(spark, template_items):
     }
     expected = {p: t for p, t in tiled.items() if 2 * sum(n for *_, n in t) >= len(items[p[1]])}
     benchmark = items_of(spark, enumerate(map(" ".join, items)))
-    leaks = find_leaks(
-        documents(spark, map(" ".join, docs)), benchmark, template_items=template_items
-    )
+    costs = {"template_items": template_items, "block_tokens": block_tokens}
+    leaks = find_leaks(documents(spark, map(" ".join, docs)), benchmark, **costs)
     assert {(leak.doc_id, leak.item_id): leak.tiles for leak in leaks.collect()} == expected
 
 
@@ -89,6 +88,13 @@ def test_reordered_and_restyled_items_are_caught_among_odd_rows(spark):
     assert sorted(row[:2] for row in kept.collect()) == clean[:-1]
 
 
+def test_every_item_is_located_in_a_document_that_holds_the_whole_benchmark(spark):
+    draw = random.Random(15)
+    items = [" ".join(words(draw, 40)) for _ in range(4000)]
+    leaks = find_leaks(documents(spark, ["\n".join(items)]), items_of(spark, enumerate(items)))
+    assert sorted(leaks.collect()) == [(0, n, 1, [(0, 40 * n, 40)]) for n in range(len(items))]
+
+
 def test_an_empty_table_has_no_leaks(spark):
     docs, benchmark = documents(spark, ["a b c d"]), items_of(spark, [(1, "a b c d")])
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
