@@ -1,6 +1,8 @@
 """Which elements a browser shows, and whether as a block, by default styles and the page's own."""
 
 import re
+from collections import defaultdict
+from typing import NamedTuple
 
 from tallyhouse.llm.html_tree import BLOCKS, CELLS, Element
 
@@ -16,29 +18,47 @@ _DEFAULTS = {
 }
 
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)"
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]++)"
+    r"(\s*+!\s*+important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
+_COMPOUND = r"(?:\*|[.#]?[\w-]++)(?:[.#][\w-]++)*+"
+_SELECTOR = re.compile(rf"{_COMPOUND}(?:(?:\s*+>\s*+|\s++){_COMPOUND})*+")
+_STEP = re.compile(rf"({_COMPOUND})\s*+(>?)")
+_NAME = re.compile(r"[.#]?[\w-]+")
+# Specificity counts ids, classes and tags. A style attribute beats any number of them.
+_INLINE = (float("inf"),)
+
+
+class _Step(NamedTuple):
+    """The ``names`` that one element must have, and whether the next must be its direct child."""
+
+    names: frozenset[str]
+    is_parent: bool
 
 
 class Styles:
-    """A page's rules for a tag, a class or an id. Other selectors and at-rules are ignored."""
+    """A page's rules on tags, classes and ids, alone or inside one another.
+
+    Rules with other selectors, and those inside at-rules, are ignored.
+    """
 
     def __init__(self, sheet: str):
-        self._rules: dict[str, dict[str, str]] = {}
+        # Each rule is filed under one name of the element that it styles.
+        self._rules: dict[str, list[tuple]] = defaultdict(list)
         depth, selectors = 0, ""
-        for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub("", sheet)):
+        for order, (text, brace) in enumerate(_UP_TO_BRACE.findall(_COMMENT.sub("", sheet))):
             if brace == "{":
                 depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
             elif depth:
-                if declared := _declarations(text):
-                    for selector in filter(None, map(str.strip, selectors.split(","))):
-                        self._rules.setdefault(selector, {}).update(declared)
+                if declared := _DECLARATION.findall(text.lower()):
+                    for selector in map(str.strip, selectors.split(",")):
+                        self._add(selector, order, declared)
                 depth, selectors = depth - 1, ""
 
     def of(self, element: Element) -> dict[str, str]:
-        """The properties that are set on the element itself; the more specific rule wins."""
+        """The element's own properties. Importance decides, then specificity, then order."""
         tag, attributes = element.tag, element.attributes
         style = _DEFAULTS.get(tag, {})
         if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
@@ -47,13 +67,50 @@ class Styles:
             return style
         if "align" in attributes:
             style = style | {"text-align": attributes["align"].lower()}
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            names.append(f"#{attributes.get('id', '')}")
-            for selector in (tag, *(start + name for name in names for start in ("", tag))):
-                style = style | self._rules.get(selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
+        applying = _ranked(_DECLARATION.findall(attributes.get("style", "").lower()), _INLINE, 0)
+        for name in (*_names(element), "*") if self._rules else ():
+            for steps, declarations in self._rules.get(name, ()):
+                if _fits(element, steps):
+                    applying += declarations
+        return style | {name: value for _, name, value in sorted(applying)}
+
+    def _add(self, selector: str, order: int, declared: list[tuple]) -> None:
+        if not _SELECTOR.fullmatch(selector):
+            return
+        steps = [
+            _Step(frozenset(map(_in_usual_case, _NAME.findall(compound))), combinator == ">")
+            for compound, combinator in _STEP.findall(selector)
+        ]
+        ids, classes = selector.count("#"), selector.count(".")
+        specificity = (ids, classes, len(_NAME.findall(selector)) - ids - classes)
+        rarest_name = min(steps[-1].names, default="*")
+        self._rules[rarest_name].append((steps, _ranked(declared, specificity, order)))
+
+
+def _ranked(declared: list[tuple], specificity: tuple, order: int) -> list[tuple]:
+    """Each declaration's rank in the cascade, its property and its value."""
+    return [
+        ((bool(important), specificity, order, place), name, value)
+        for place, (name, value, important) in enumerate(declared)
+    ]
+
+
+def _in_usual_case(name: str) -> str:
+    return name if name.startswith((".", "#")) else name.lower()
+
+
+def _names(element: Element) -> set[str]:
+    classes = (f".{name}" for name in element.attributes.get("class", "").split())
+    return {element.tag, f"#{element.attributes.get('id', '')}", *classes}
 
 
-def _declarations(source: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(source.lower()))
+def _fits(element: Element, steps: list[_Step]) -> bool:
+    """Whether the element fits the last step and its ancestors the others, in one walk upwards."""
+    if not steps[-1].names <= _names(element):
+        return False
+    waiting = {len(steps) - 2}
+    while waiting and -1 not in waiting and (element := element.parent):
+        names = _names(element)
+        passed = {at - 1 for at in waiting if steps[at].names <= names}
+        waiting = passed | {at for at in waiting if not steps[at].is_parent}
+    return -1 in waiting

@@ -55,12 +55,13 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """A tag with its attributes, and its children: elements and strings."""
+    """A tag with its attributes, its parent, and its children: elements and strings."""
 
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "parent", "children")
 
     def __init__(self, tag: str, source: str = ""):
         self.tag = tag
+        self.parent: Element | None = None
         self.children: list[Element | str] = []
         pairs = reversed(_ATTRIBUTE.findall(source)) if source else ()
         self.attributes = {name.lower(): _decoded("".join(value)) for name, *value in pairs}
@@ -85,12 +86,17 @@ def parse_html(html: str) -> tuple[Element, str]:
             raw = html[at : _RAW_TEXT_END[tag].search(html, at).start()]
             at += len(raw)
             builder.add_text(_decoded(raw) if tag == "textarea" else raw)
-            if tag == "style" and "print" not in source:
+            if tag == "style" and _is_for_screens(builder.open[-1]):
                 sheets.append(raw)
     builder.add_text(_decoded(html[at:]))
     return builder.open[0], "\n".join(sheets)
 
 
+def _is_for_screens(style: Element) -> bool:
+    media = style.attributes.get("media", "").lower().split(",")
+    return any(medium.strip() in ("", "all", "screen", "only screen") for medium in media)
+
+
 def _decoded(text: str) -> str:
     # Python refuses to convert numbers of thousands of digits; eight are out of range already.
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -99,6 +105,7 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Element("body")]
+        self.open[0].parent = Element("html")
 
     def add_text(self, text: str) -> None:
         if text.strip(" \t\n\f"):
@@ -110,7 +117,12 @@ class _TreeBuilder:
     def start(self, tag: str, source: str = "") -> None:
         if tag not in _HEAD_CONTENT:
             self._leave_head()
-        if tag in ("html", "body", "colgroup") or tag == "head" and len(self.open) > 1:
+        if tag in ("html", "body"):
+            implied = self.open[0] if tag == "body" else self.open[0].parent
+            for name, value in Element(tag, source).attributes.items():
+                implied.attributes.setdefault(name, value)
+            return
+        if tag == "colgroup" or tag == "head" and len(self.open) > 1:
             return
         if tag in _TABLE_PARTS and not self._nearest({"table"}, _TABLE_SCOPE):
             return
@@ -155,11 +167,16 @@ class _TreeBuilder:
             del self.open[depth]
 
     def _attach(self, node: Element | str, is_table_part: bool = False) -> None:
-        if is_table_part or self.open[-1].tag not in _TABLE_FRAME:
-            self.open[-1].children.append(node)
-        else:
+        parent = self.open[-1]
+        is_stray = not is_table_part and parent.tag in _TABLE_FRAME
+        if is_stray and (table := self._nearest({"table"}, ())):
             # What stands between the cells of a table is shown before the table.
-            self.open[self._nearest({"table"}, ()) - 1].children.insert(-1, node)
+            parent = self.open[table].parent
+            parent.children.insert(-1, node)
+        else:
+            parent.children.append(node)
+        if isinstance(node, Element):
+            node.parent = parent
 
     def _leave_head(self) -> None:
         if self.open[-1].tag == "head":

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tallyhouse.llm.html_text import render_html, with_visible_text
+from tallyhouse.llm.html_tree import MAX_DEPTH
 from tallyhouse.sources.literals import literal_rows
 from tests.llm.corpora import with_clashing
 
@@ -20,6 +21,19 @@ CASES = {
     '<div style="visibility:hidden">no<b style="visibility:visible">yes</b></div>': "yes",
     "<style>.a, #b {display:none} @media print {p{display:none}}</style>"
     "<p class='x a'>no<p id=b>no<p class=a style=display:block>yes<p>too": "yes\n\ntoo",
+    "<style>.on {display:block} .off {display:none}</style><p class='off on'>no<p class=on>yes": (
+        "yes"
+    ),
+    "<style>#a {display:block} P.b.c {display:none} p {display:block}</style>"
+    "<p id=a class='b c'>yes<p class='c b'>no<p class=b>too": "yes\n\ntoo",
+    "<style>.a {display:none !important}</style><p class=a style=display:block>no<p>yes": "yes",
+    "<style>nav .sub, .menu > b i {display:none}</style><nav><p><a class=sub>no</a>a</nav>"
+    "<p class=sub>b<p class=menu><b><b><i>no</i></b></b><u><b><i>c": "a\n\nb\n\nc",
+    "<html class=js><style>.js .plain, body.home > * > b {display:none}</style>"
+    "<body class=home><p class=plain>no<p>yes<b>no</b>": "yes",
+    "<style>p:hover, p + p, p[x] {display:none}</style><p>a<p>b": "a\n\nb",
+    "<style media=print>p {display:none}</style>"
+    "<style id=blueprint media='print, screen'>b {display:none}</style><p>yes<b>no": "yes",
     "<details><summary>shut</summary>no</details><details open><summary>s</summary>yes": (
         "shut\ns\nyes"
     ),
@@ -69,6 +83,12 @@ def test_endless_nesting_still_shows_the_text(opening):
     assert render_html(f"<table><td>{opening * 5000}{'9' * 5000};end").endswith("end")
 
 
+@pytest.mark.parametrize("depth", range(MAX_DEPTH - 5, MAX_DEPTH + 2))
+def test_a_table_at_the_greatest_depth_loses_no_text(depth):
+    text = render_html("<div>" * depth + "<table> a <tbody> b <tr> c <td> d </table> e")
+    assert sorted(text.split()) == list("abcde")
+
+
 def test_every_row_gets_a_text(spark):
     rows = [(1, None), (None, ""), (2, "<p>x"), (2, "<p>x"), (3, "<p>word" * 50_000)]
     pages = with_clashing(literal_rows(spark, rows, "page_id bigint, html string"), "text")
