@@ -1,6 +1,8 @@
-"""Small NumPy routines that the operators' tasks share."""
+"""Small array routines that the operators' tasks share."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -26,6 +28,18 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, and each one's bounds among them."""
+    bounds = bounds_of(pc.binary_length(values).to_numpy())
+    return np.frombuffer(pa.concat_arrays([values]).buffers()[2], np.uint8)[: bounds[-1]], bounds
+
+
+def strings_of(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The strings that lie between ``bounds`` in the bytes of ``data``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values, in a logarithmic number of passes."""
     covered = 1

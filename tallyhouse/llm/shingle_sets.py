@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import RunningHash, bounds_of, run_bounds, stretches
+from tallyhouse.llm.arrays import (
+    RunningHash,
+    bounds_of,
+    bytes_of,
+    run_bounds,
+    stretches,
+    strings_of,
+)
 from tallyhouse.llm.frames import task_for_each
 from tallyhouse.llm.words import small_batches, split_words
 
@@ -121,16 +128,33 @@ def _parcels(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(targets, kind="stable")
     bounds = run_bounds(targets[order])
     rows = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).take(order, axis=0)
-    # Stored byte column by byte column, ids and frequencies compress to almost nothing.
-    contents = [rows[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
+    data = np.empty(rows.size, np.uint8)
+    for column, places in zip(rows.T, _byte_places(bounds)):
+        data[places] = column
     addresses = targets[order[bounds[:-1]]].astype(np.int64)
-    return pa.record_batch({"bucket": addresses, "entries": pa.array(contents, pa.binary())})
+    contents = strings_of(data, bounds * _ENTRY.itemsize, pa.binary())
+    return pa.record_batch({"bucket": addresses, "entries": contents})
 
 
 def _unpacked(parcels: pa.Table) -> np.ndarray:
-    contents = [np.frombuffer(parcel.as_buffer(), np.uint8) for parcel in parcels["entries"]]
-    rows = [content.reshape(_ENTRY.itemsize, -1).T.ravel() for content in contents]
-    return np.concatenate(rows).view(_ENTRY)
+    parts = []
+    for data, byte_bounds in map(bytes_of, parcels["entries"].chunks):
+        columns = [data[places] for places in _byte_places(byte_bounds // _ENTRY.itemsize)]
+        parts.append(np.array(columns).T.ravel())
+    return np.concatenate(parts).view(_ENTRY)
+
+
+def _byte_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the first byte of each entry lies in parcels with these bounds, then the second, etc.
+
+    Stored byte column by byte column, ids and frequencies compress to almost nothing. The work
+    depends only on the number of entries, however many buckets a large corpus spreads them over.
+    """
+    sizes = np.diff(bounds)
+    places, steps = stretches(bounds[:-1] * _ENTRY.itemsize, sizes), np.repeat(sizes, sizes)
+    for _ in range(_ENTRY.itemsize):
+        yield places
+        places += steps
 
 
 def _counted(entries: np.ndarray) -> np.ndarray:

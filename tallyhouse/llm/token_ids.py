@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import bounds_of, stretches
+from tallyhouse.llm.arrays import bounds_of, bytes_of, stretches, strings_of
 from tallyhouse.llm.frames import readable
 from tallyhouse.llm.words import small_batches
 
@@ -93,17 +93,6 @@ def _word_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, and each one's bounds among them."""
-    bounds = bounds_of(pc.binary_length(values).to_numpy())
-    return np.frombuffer(pa.concat_arrays([values]).buffers()[2], np.uint8)[: bounds[-1]], bounds
-
-
-def _strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
-
-
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
@@ -125,11 +114,11 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each one's bounds among them."""
-        data, text_bounds = _contents(texts)
+        data, text_bounds = bytes_of(texts)
         cuts = _word_cuts(data, text_bounds[text_bounds < len(data)])
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
-        words = _strings(data, word_bounds, pa.string()).dictionary_encode()
+        words = strings_of(data, word_bounds, pa.string()).dictionary_encode()
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
 
         if len(self._known) > _REMEMBERED_WORDS:
@@ -143,7 +132,7 @@ class _WordEncoder:
                 self._learn(unknown[start : start + _WORDS_PER_CALL], in_one_string)
 
         spellings = pa.array(list(map(self._known.get, vocabulary)), pa.binary())
-        ids, id_bounds = _contents(spellings.take(words.indices))
+        ids, id_bounds = bytes_of(spellings.take(words.indices))
         first_words = np.searchsorted(word_bounds, text_bounds)
         return ids.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
 
@@ -153,8 +142,8 @@ class _WordEncoder:
             [parts], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, ID_TYPE)
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(_contents(pa.array(words))[1])
-        spelled = _strings(ids, bounds * ID_TYPE.itemsize, pa.binary())
+        bounds = bounds_of(self._token_bytes[ids]).searchsorted(bytes_of(pa.array(words))[1])
+        spelled = strings_of(ids, bounds * ID_TYPE.itemsize, pa.binary())
         self._known.update(zip(words, spelled.to_numpy(zero_copy_only=False)))
 
 
@@ -173,6 +162,6 @@ def _cut(
             "piece": numbers.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "token_ids": _strings(ids, bounds_of(lengths) * ID_TYPE.itemsize, pa.binary()),
+            "token_ids": strings_of(ids, bounds_of(lengths) * ID_TYPE.itemsize, pa.binary()),
         }
     )
