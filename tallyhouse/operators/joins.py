@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.hot_keys import HOT_KEY_ROWS, hot_keys
 from tallyhouse.operators.unions import stack
 
+# A session may list here, with commas, the columns that are known to have no hot value.
+EVEN_KEYS_SETTING = "spark.tallyhouse.evenKeys"
+
 
 def skew_join(
     rows: DataFrame,
@@ -22,16 +25,22 @@ def skew_join(
     oversized partition of ``rows`` over many tasks. It declines to do the latter when the join
     shares its shuffle with an aggregation or another join on the same keys, which is the usual
     case for a lookup that was summarised per key. Joining on a hash of the keys as well changes
-    no result but gives the join a shuffle of its own.
+    no result but gives the join a shuffle of its own. The hash is left out if the session names
+    one of the keys in ``EVEN_KEYS_SETTING``, so that buckets and earlier shuffles are used instead.
 
     The result has the columns of ``rows``, followed by the other columns of ``lookup``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     twins = [f"_lookup_{key}" for key in keys]
-    route = _hash_of(keys, rows, lookup)
     equals = "<=>" if nulls_match else "="
     matches = [f"`{key}` {equals} `{twin}`" for key, twin in zip(keys, twins)]
 
+    even_keys = rows.sparkSession.conf.get(EVEN_KEYS_SETTING, "").split(",")
+    if any(key.strip() in keys for key in even_keys):
+        right = lookup.withColumnsRenamed(dict(zip(keys, twins)))
+        return rows.join(right, F.expr(" AND ".join(matches)), how).drop(*twins)
+
+    route = _hash_of(keys, rows, lookup)
     left = rows.selectExpr("*", f"{route} AS _route")
     right = lookup.selectExpr("*", f"{route} AS _lookup_route")
     right = right.withColumnsRenamed(dict(zip(keys, twins)))

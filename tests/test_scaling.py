@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import hot_keys
-from tallyhouse.operators.joins import fan_out_join, skew_join
+from tallyhouse.operators.joins import EVEN_KEYS_SETTING, fan_out_join, skew_join
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.plans.modelling import models, shop
 from tallyhouse.sources import schemas
@@ -60,6 +60,24 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(hot_rows, exec
     assert "skew=true" in plan_of(skew_join(hot_rows, lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_tables_bucketed_by_an_even_key_are_joined_without_a_shuffle(spark, executed_plan, how):
+    session = spark.newSession()
+    tables = []
+    for name, step in (("line", 2), ("shipment", 3)):
+        rows = session.range(0, 60, step, 1).selectExpr("nullif(id, 0) AS key", f"id AS {name}")
+        rows.write.bucketBy(4, "key").saveAsTable(f"{name}_{how}")
+        tables.append(session.table(f"{name}_{how}").hint("merge"))
+
+    guarded = skew_join(*tables, "key", how)
+    assert "Exchange" in executed_plan(guarded)
+    session.conf.set(EVEN_KEYS_SETTING, "other, key")
+    bucketed = skew_join(*tables, "key", how)
+    assert "Exchange" not in executed_plan(bucketed)
+    assert bucketed.columns == guarded.columns
+    assert sorted(bucketed.collect(), key=str) == sorted(guarded.collect(), key=str)
+
+
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, hot_rows, executed_plan):
     joined = fan_out_join(spark.range(2000).toDF("key"), hot_rows, "key")
     assert "skew=true" in executed_plan(joined.agg(F.sum("amount")))
