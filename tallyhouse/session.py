@@ -21,6 +21,11 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loads and stream batches repeat their plans, so generated code is kept and shared by sessions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for each column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
