@@ -126,9 +126,7 @@ def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     cells = contributions.groupBy(*cell).agg(*sums(terms)).withColumns(_averages())
     outlets = lines.select("outlet_key", *dimensions.OUTLET).distinct()
-    return skew_join(cells, staged(outlets, "outlets"), "outlet_key").select(
-        *dimensions.CELL, *MEASURES
-    )
+    return skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
 
 
 def _classified(lines: DataFrame) -> DataFrame:

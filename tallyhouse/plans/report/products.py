@@ -69,7 +69,8 @@ def master_launches(sales: DataFrame, products: DataFrame, run_date: date) -> Da
         .groupBy("item_variation_id")
         .agg(F.min("order_purchased_on").alias("calculated_launched_on"))
     )
-    return earliest_launch(with_product(first_sales, products, "master_id", "product_launched_on"))
+    # Both sides have one row per variation, so no key is hot and the shuffle above is used again.
+    return earliest_launch(first_sales.join(products, "item_variation_id", "left"))
 
 
 def earliest_launch(candidates: DataFrame) -> DataFrame:
