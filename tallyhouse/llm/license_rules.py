@@ -3,7 +3,7 @@
 # A sentence is about licensing only if it holds one of these. Every known sentence does.
 LEGAL_WORDS = (
     "licen", "copyright", "rights", "permission", "warrant", "liable", "redistribut", "under",
-    "domain", "advertising", "misrepresent", "subject", "endorse",
+    "domain", "advertising", "misrepresent", "subject", "endorse", "reproduction",
 )
 # Those that make a sentence worth a look even if it is not known.
 SUSPECT_WORDS = (
@@ -47,7 +47,11 @@ NAMES = {
     "BSD-2-Clause": "bsd 2 clause|(?:2 clause|simplified) bsd",
     "BSL-1.0": "(?:boost software license|bsl) 1",
     "MPL-2.0": "mpl 2",
+    "MPL-1.1": "mpl 1 1",
     "EPL-2.0": "epl 2",
+    "EPL-1.0": "epl 1",
+    "Artistic-2.0": "artistic (?:license )?2",
+    "ODbL-1.0": "odbl|open database license",
     "CC0-1.0": "cc0|cc zero",
     **{
         f"{family}-{version}-{scope}": (
@@ -84,6 +88,14 @@ CLAUSES = {
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "origin of this software must not be misrepresented",
     "unlicense-grant": "this is free and unencumbered software released into public domain",
+    "apache-title": "apache license 2 january 2004",
+    "apache-terms": "terms and conditions for use reproduction and distribution",
+    "gpl-2-title": "gpl 2 june 1991",
+    "gpl-3-title": "gpl 3 29 june 2007",
+    "lgpl-2.1-title": "lgpl 2 1 february 1999",
+    "lgpl-3-title": "lgpl 3 29 june 2007",
+    "agpl-3-title": "agpl 3 19 november 2007",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
     "public-domain": "(?<!not )(?:dedicated to|placed in|released into|work is in) public domain",
     "rights-reserved": "all rights reserved",
     "copyright": "copyright (?:c )?[0-9]{4}",
@@ -106,6 +118,12 @@ RULES = [
     ("ISC", "isc-grant isc-as-is"),
     ("Zlib", "zlib-grant zlib-origin"),
     ("Unlicense", "unlicense-grant"),
+    ("Apache-2.0", "apache-title apache-terms"),
+    ("GPL-2.0-only", "gpl-2-title copyright gnu-verbatim"),
+    ("GPL-3.0-only", "gpl-3-title copyright gnu-verbatim"),
+    ("LGPL-2.1-only", "lgpl-2.1-title copyright gnu-verbatim"),
+    ("LGPL-3.0-only", "lgpl-3-title copyright gnu-verbatim"),
+    ("AGPL-3.0-only", "agpl-3-title copyright gnu-verbatim"),
     *((name, f"under-{name}") for name in NAMES),
     ("LicenseRef-Public-Domain", "public-domain"),
 ]

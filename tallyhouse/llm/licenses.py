@@ -18,6 +18,10 @@ UNKNOWN = "unknown"
 # White space after a closing mark, though not in "v. 2.0", or an empty line.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[ \t\r]*+\n"
 
+_NAME = f"(?:{'|'.join(known.NAMES.values())})"
+# A granted licence that another follows, as in "under mit or gpl 2". \G goes on along the list.
+_CHOICE = rf"((?:{known.GRANT}|\G(?!^)) {_NAME})(?: license)? (?:and or|and|or)(?= {_NAME}\b)"
+
 
 def with_licenses(docs: DataFrame) -> DataFrame:
     """Add the ``licenses`` of each text in rule order, the first as ``license``, and the evidence.
@@ -52,7 +56,7 @@ def _normalised(sentence: Column) -> Column:
     words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
     for wording, usual in known.EQUIVALENTS.items():
         words = F.regexp_replace(words, wording, usual)
-    return words
+    return F.regexp_replace(words, _CHOICE, "$1 licensed under")
 
 
 def _read(sentence: Column) -> Column:
@@ -62,7 +66,7 @@ def _read(sentence: Column) -> Column:
 
 def _identified(sentence: Column) -> Column:
     """A sentence's identifiers. It has several where notices run on without a full stop."""
-    wordings = [f"{known.GRANT} (?:{'|'.join(known.NAMES.values())})", *known.CLAUSES.values()]
+    wordings = [f"{known.GRANT} {_NAME}", *known.CLAUSES.values()]
     any_known = rf"\b(?:{'|'.join(wordings)})\b"
 
     def identifier(found: Column) -> Column:

@@ -20,6 +20,14 @@ MIT_GRANT = """# Permission is hereby granted, free of charge, to any person obt
 # of this software, to deal in it. """
 MIT_NOTICE = """The above copyright notice and this permission notice shall be included
 # in all copies. """
+GNU_OPENING = """GNU {} PUBLIC LICENSE
+ Version {}
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+APACHE_TITLE = "Apache License\n Version 2.0, January 2004\n\n"
+APACHE_TERMS = "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n"
 
 VERDICTS = [
     (BSD.format(""), ["BSD-2-Clause"]),
@@ -45,6 +53,16 @@ VERDICTS = [
     ("This is not licensed under the MIT license.", []),
     ("It was released under mitigating circumstances.", []),
     ("filler. " * 200_000 + "Released under the ISC license", ["ISC"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0 OR Zlib", ["MIT", "Zlib", "Apache-2.0"]),
+    ("Dual licensed under GPLv2 or later and/or the MIT license.", ["MIT", "GPL-2.0-or-later"]),
+    ("Released under the MIT license and mitigated by ISC or Zlib staff.", ["MIT"]),
+    ("This is not licensed under MIT or ISC.", []),
+    ("Made available under the Open Database License.", ["ODbL-1.0"]),
+    (GNU_OPENING.format("GENERAL", "3, 29 June 2007"), ["GPL-3.0-only"]),
+    (GNU_OPENING.format("LESSER GENERAL", "3, 29 June 2007"), ["LGPL-3.0-only"]),
+    (GNU_OPENING.format("AFFERO GENERAL", "3, 19 November 2007"), ["AGPL-3.0-only"]),
+    (APACHE_TITLE + APACHE_TERMS, ["Apache-2.0"]),
+    (APACHE_TERMS + APACHE_TITLE, []),
 ]
 
 
