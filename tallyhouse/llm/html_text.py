@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.frames import each_row, with_computed
+from tallyhouse.llm.html_lists import Numbering
 from tallyhouse.llm.html_styles import Styles
 from tallyhouse.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 
@@ -42,12 +43,12 @@ def render_html(html: str) -> str:
 
 
 class _Context(NamedTuple):
-    """What an element inherits. ``counter`` holds the next number if its list is numbered."""
+    """What an element inherits. It has a ``numbering`` inside a numbered list."""
 
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    counter: list[int] | None = None
+    numbering: Numbering | None = None
 
 
 class _Cell(NamedTuple):
@@ -145,21 +146,28 @@ class _Renderer:
 
     def _block(self, flow: _Flow, element: Element, context: _Context) -> None:
         if element.tag in LISTS:
-            counter = [_number(element, "start", 1)] if element.tag == "ol" else None
-            self._fill(flow, element, context._replace(in_list=True, counter=counter))
+            numbering = self._numbering(element, context) if element.tag == "ol" else None
+            self._fill(flow, element, context._replace(in_list=True, numbering=numbering))
         elif element.tag == "table":
             flow.add_lines(self._table(element, context))
         elif element.tag == "li" or element.tag in _INDENTS:
             marker = _INDENTS.get(element.tag, "* ")
-            if element.tag == "li" and context.counter:
-                number = _number(element, "value", context.counter[0])
-                marker, context.counter[0] = f"{number}. ", number + 1
+            if element.tag == "li" and context.numbering:
+                marker = context.numbering.mark(_number(element, "value", context.numbering.next))
             lines = self.lines_of(element, context)
             hanging = [line and " " * len(marker) + line for line in lines[1:]]
             flow.add_lines(lines and [marker + lines[0], *hanging])
         else:
             self._fill(flow, element, context)
 
+    def _numbering(self, element: Element, context: _Context) -> Numbering:
+        first, step = 1, 1
+        if "reversed" in element.attributes:
+            children = (child for child, *_ in self._shown(element, context))
+            first, step = sum(isinstance(c, Element) and c.tag == "li" for c in children), -1
+        kind = element.attributes.get("type", "1")
+        return Numbering(_number(element, "start", first), step, kind)
+
     def _table(self, table: Element, context: _Context) -> list[str]:
         above: list[str] = []
 

@@ -102,3 +102,16 @@ def test_every_row_gets_a_text(spark):
         "\n\n".join(["word"] * 50_000),
     ]
     assert with_visible_text(pages.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<ol type=a start=26><li>x<li>y</ol>", "z. x\naa. y"),
+        ("<ol type=I start=0><li>x<li value=1994>y<li>z</ol>", "0. x\nMCMXCIV. y\nMCMXCV. z"),
+        ("<ol reversed> <li>x<li hidden>no<li>y<ol><li>z</ol></ol>", "2. x\n1. y\n   1. z"),
+        ("<ol reversed start=9 type=disc><li>x<li>y</ol>", "9. x\n8. y"),
+    ],
+)
+def test_lists_are_numbered_in_their_own_style_and_direction(html, text):
+    assert render_html(html) == text
