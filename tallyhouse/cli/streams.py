@@ -23,7 +23,8 @@ _STREAM_OPTIONS = (
 
 
 def _arriving(spark: SparkSession, args: Arguments, table: schemas.Table) -> DataFrame:
-    return arriving_tables(spark, args.data, args.files_per_batch).read(table)
+    tables = arriving_tables(spark, args.data, args.files_per_batch, check_later=bool(args.every))
+    return tables.read(table)
 
 
 def _run(job: StreamJob, args: Arguments) -> None:

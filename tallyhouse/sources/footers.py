@@ -1,11 +1,12 @@
 """Check the columns of every file of a Parquet table. Spark reads an absent column as nulls."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.schemas import SchemaError, Table
@@ -17,11 +18,7 @@ def require_columns_in_every_file(spark: SparkSession, path: str, table: Table)
     Only footers are read, and those on the executors. If PyArrow cannot reach the store there,
     Spark looks at the files one after the other.
     """
-    wanted = set(table.columns)
-
-    def lacking(file: str, columns: list[str]) -> list[str]:
-        absent = wanted - set(map(str.lower, columns))
-        return sorted(name for name in absent if f"/{name}=" not in file.lower())
+    lacking = _column_check(table)
 
     def doubtful(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,3 +37,34 @@ def require_columns_in_every_file(spark: SparkSession, path: str, table: Table)
     for file in files:
         if missing := lacking(file, spark.read.parquet(unquote(file)).columns):
             raise SchemaError(f"{file} of {table.name} lacks the columns {', '.join(missing)}")
+
+
+def refusing_incomplete_files(scan: DataFrame, table: Table) -> DataFrame:
+    """The rows of a Parquet scan or stream, whose task fails on a file that lacks a column.
+
+    Only file names leave the JVM. A file that PyArrow cannot reach on the executors passes.
+    """
+    lacking, name = _column_check(table), table.name
+
+    def is_complete(files: pa.Array) -> pa.Array:
+        for file in map(unquote, files.unique().to_pylist()):
+            try:
+                columns = pq.read_schema(file.removeprefix("file:")).names
+            except (OSError, pa.ArrowException):
+                continue
+            if missing := lacking(file, columns):
+                raise ValueError(f"{file} of {name} lacks the columns {', '.join(missing)}")
+        return files.is_valid()
+
+    return scan.where(F.arrow_udf(is_complete, "boolean")("_metadata.file_path"))
+
+
+def _column_check(table: Table) -> Callable[[str, list[str]], list[str]]:
+    """A function from a file and its columns to those it lacks, which needs no import in a task."""
+    wanted = set(table.columns)
+
+    def lacking(file: str, columns: list[str]) -> list[str]:
+        absent = wanted - set(map(str.lower, columns))
+        return sorted(name for name in absent if f"/{name}=" not in file.lower())
+
+    return lacking

@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.files import FileSystem, child
-from tallyhouse.sources.footers import require_columns_in_every_file
+from tallyhouse.sources.footers import refusing_incomplete_files, require_columns_in_every_file
 from tallyhouse.sources.schemas import Table
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.warehouse import Warehouse, table_path
 
 
 def arriving_tables(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, check_later: bool = False
 ) -> Warehouse:
     """The tables of a data folder as streams of their present and future Parquet files.
 
     A table is refused if one of the files that are there when it is opened lacks a column.
+    A stream that keeps running should also ``check_later`` files: it then stops at such a file,
+    before any of its rows is counted.
     """
 
     def read(table: Table) -> DataFrame:
@@ -30,7 +32,10 @@ def arriving_tables(
         if FileSystem(spark, path).is_file(path):
             # A stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path).selectExpr(*table.columns)
+        rows = reader.parquet(path)
+        if check_later:
+            rows = refusing_incomplete_files(rows, table)
+        return rows.selectExpr(*table.columns)
 
     return Warehouse(spark, read)
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.modelling import housing
@@ -141,6 +142,20 @@ def test_a_file_without_all_columns_is_refused(data, arriving):
         arriving.read(schemas.COSTS)
 
 
+def test_a_file_that_arrives_later_without_all_columns_stops_the_stream(spark, data, tmp_path, out):
+    data.add(schemas.COSTS, COST)
+    folder = str(tmp_path / "in box")
+    data.tables.costs.write.parquet(table_path(folder, schemas.COSTS))
+    job = AdSpendJob(arriving_tables(spark, folder, check_later=True).costs, out)
+    before = job.catch_up().collect()
+    incomplete = data.tables.costs.withColumn("spend", F.lit(5.0)).drop("clicks")
+    incomplete.write.parquet(table_path(folder, schemas.COSTS), mode="append")
+    with pytest.raises(StreamingQueryException, match="lacks the columns clicks"):
+        job.catch_up()
+    assert len(before) == 1
+    assert job.result().collect() == before
+
+
 def test_one_very_late_record_is_compared_with_its_own_day_only(data, arriving, out):
     days = [date(2020, 1, 1) + timedelta(number) for number in range(1700)]
     data.add(schemas.COSTS, *({"cost_date": day} for day in days), cost_type="Marketing", spend=1.0)
