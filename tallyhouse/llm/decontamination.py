@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import RunningHash, bounds_of, stretches
-from tallyhouse.llm.frames import identified_texts, one_row_per_id, settled
+from tallyhouse.llm.frames import filter_by_ids, identified_texts, one_row_per_id, settled
 from tallyhouse.llm.words import small_batches, split_tokens
 from tallyhouse.operators.joins import skew_join
 
@@ -69,7 +69,8 @@ def find_leaks(
     candidates = seeded.where(F.expr("(found + taken_as_found) / tokens") >= min_coverage)
     candidates = settled(candidates.select("doc_id", "item_id", "tokens"), "leak-candidates")
 
-    blocks = docs.join(_item_blocks(candidates, items, block_tokens), "doc_id")
+    suspects = filter_by_ids(docs, candidates, "semi")
+    blocks = suspects.join(_item_blocks(candidates, items, block_tokens), "doc_id")
     leaks = blocks.mapInArrow(partial(_tile_blocks, min_tile=min_tile), _TILED)
     return settled(leaks.where(F.col("coverage") >= min_coverage), "leaks")
 
@@ -93,8 +94,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds no item, with all their columns."""
     docs = one_row_per_id(docs, "doc_id")
-    leaks = find_leaks(docs, benchmark, min_tile, min_coverage)
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "anti")
+    return filter_by_ids(docs, find_leaks(docs, benchmark, min_tile, min_coverage), "anti")
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:

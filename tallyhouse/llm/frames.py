@@ -42,6 +42,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def filter_by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` that moves no text while the ``listed`` ids are few."""
+    ids = broadcast_if_few(settled(listed.select("doc_id").distinct(), "listed-ids"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
 def task_for_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Group by a ``number`` below ``count``. Hashing it would give some tasks several groups."""
     numbered = rows.withColumn(number, F.col(number).cast("int"))

@@ -18,7 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_if_few, identified_texts, one_row_per_id, settled
+from tallyhouse.llm.frames import (
+    broadcast_if_few,
+    filter_by_ids,
+    identified_texts,
+    one_row_per_id,
+    settled,
+)
 from tallyhouse.llm.shingle_sets import ranked_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import skew_join
@@ -64,8 +70,7 @@ def drop_near_duplicates(
     """The document with the smallest id of each group of near duplicates, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
     groups = near_duplicate_groups(docs, shingle_words, threshold_pct)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "anti")
+    return filter_by_ids(docs, groups.where("doc_id != component_id"), "anti")
 
 
 def join_sets(

@@ -1,10 +1,12 @@
 """The DataFrame steps that the operators share."""
 
+import pytest
+
 from tallyhouse.llm import frames
 from tallyhouse.llm.frames import each_row, identified_texts, task_for_each, with_computed
 from tallyhouse.llm.jaccard_join import near_duplicate_groups
 from tallyhouse.llm.token_ids import token_pieces
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, identified
 
 
 def test_bytes_that_are_not_utf8_stop_no_job(spark):
@@ -30,3 +32,17 @@ def test_a_table_too_long_to_broadcast_is_shuffled(spark, monkeypatch, with_sett
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     docs = documents(spark, ["a b c d e f g h i", "a b c d e f g h", "a b"])
     assert sorted(near_duplicate_groups(docs).collect()) == [(0, 5, 0), (1, 4, 0), (2, 1, 2)]
+
+
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_ids_filter_alike_whether_they_or_the_texts_travel(
+    spark, monkeypatch, with_settings, capsys, limit, join
+):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
+    docs, listed = documents(spark, "abc"), identified(spark, [(1, "x"), (1, "y"), (7, None)])
+    kept, others = (frames.filter_by_ids(docs, listed, how) for how in ("semi", "anti"))
+    others.explain()
+    assert join in capsys.readouterr().out
+    assert kept.collect() == [(1, "b")]
+    assert sorted(others.collect()) == [(0, "a"), (2, "c")]
