@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column
+from tallyhouse.llm.memory import limit_batches
 from tallyhouse.llm.words import text_slices
 from tallyhouse.sources.scratch import staged
 
@@ -73,6 +74,7 @@ def readable(text: Column | str) -> Column:
 
 def identified_texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Only the id and the ``text``, by the rules of ``one_row_per_id``."""
+    limit_batches(rows.sparkSession)
     texts = rows.select(F.col(key).cast("bigint"), readable("text").alias("text"))
     return one_row_per_id(texts, key)
 
@@ -85,6 +87,7 @@ def with_computed(
     ``compute`` gets one bounded slice of each string column in ``texts`` as an Arrow array, with
     nulls as empty strings, and returns a tuple per row. No other column leaves the JVM.
     """
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 

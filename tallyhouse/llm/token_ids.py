@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, bytes_of, stretches, strings_of
 from tallyhouse.llm.frames import readable
+from tallyhouse.llm.memory import limit_batches
 from tallyhouse.llm.words import small_batches
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -56,6 +57,7 @@ def token_pieces(
         for batch in small_batches(batches):
             yield _cut(batch["doc_id"], *ids_of(batch["text"].fill_null("")), capacity, end_id)
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     return texts.mapInArrow(encode, PIECES)
 

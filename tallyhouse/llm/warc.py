@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.frames import one_row_per_id, settled
+from tallyhouse.llm.memory import SLICE_BYTES
 from tallyhouse.llm.ranges import range_ends, range_number
 from tallyhouse.llm.warc_records import DamagedArchive, info_record, page_record, read_pages
-from tallyhouse.llm.words import SLICE_BYTES
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.files import FileSystem, child
 

@@ -10,9 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from tallyhouse.llm.arrays import bounds_of, run_bounds, stretches
-
-# How much text a task works on at a time. A longer text is still taken whole.
-SLICE_BYTES = 4 << 20
+from tallyhouse.llm.memory import SLICE_BYTES, release_freed_memory
 
 
 class Words(NamedTuple):
@@ -69,7 +67,9 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches of about ``SLICE_BYTES`` of their ``text`` column."""
+    """A task's rows, in batches of about ``SLICE_BYTES`` of their ``text`` column."""
+    release_freed_memory()
     for batch in batches:
         for rows in text_slices(batch["text"]):
             yield batch[rows]
+    release_freed_memory()
