@@ -5,6 +5,8 @@ characters, by hash, is its first or its last. That depends on nothing around it
 the same anchors in every document, and no more than ``k - s`` characters lie between two anchors.
 
 A fingerprint lists each anchor's 32-bit hash and its distance from the one before, in Base64.
+If half of a text could fall between anchors, denser levels follow after dots, each with ``k`` and
+``s`` halved. Two texts are compared on the densest level that both have.
 """
 
 import base64
@@ -32,41 +34,63 @@ class Syncmers:
         if not 0 < self.s < self.k <= self.s + 255:
             raise ValueError("s must be positive, and k larger by 1 to 255")
 
+    @property
+    def sure_length(self) -> int:
+        """The length from which every passage holds a syncmer."""
+        return 2 * self.k - self.s - 1
+
     def anchors(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and positions of a text's anchors. A text shorter than ``k`` is one anchor."""
+        """The hashes and positions of a text's anchors. A text without a syncmer is one anchor."""
         running = RunningHash(np.frombuffer(text.encode("utf-32-le"), "<u4") + 1)
-        if len(text) < self.k:
-            positions = np.arange(min(len(text), 1))
-        else:
+        if len(text) >= self.k:
             inner = running.windows(self.s)
             least = sliding_min(inner, self.k - self.s + 1)
             at_an_edge = (inner[: len(least)] == least) | (inner[self.k - self.s :] == least)
-            positions = np.flatnonzero(at_an_edge)
-        return running.at(positions, min(len(text), self.k)) >> 32, positions
+            if len(positions := np.flatnonzero(at_an_edge)):
+                return running.at(positions, self.k) >> 32, positions
+        positions = np.arange(min(len(text), 1))
+        return running.at(positions, len(text)) >> 32, positions
 
     def fingerprint(self, text: str) -> str:
-        """A text's anchors as a string."""
+        """A text's anchors as a string, on as many levels as its length needs."""
         hashes, positions = self.anchors(text)
         packed = np.empty(len(hashes), _ANCHOR)
         packed["hash"], packed["step"] = hashes, np.diff(positions, prepend=0)
-        return base64.b64encode(packed.tobytes()).decode()
+        own = base64.b64encode(packed.tobytes()).decode()
+        if self.k > 2 and 0 < len(text) < 2 * self.sure_length:
+            return f"{own}.{self._denser().fingerprint(text)}"
+        return own
 
     def likeness(self, fingerprint: str, other: str) -> float:
         """The share of both texts' anchored characters that lies under matching anchors."""
         if fingerprint == other:
             return 1.0
-        sides = _unpacked(fingerprint), _unpacked(other)
-        matched = sum(self._covered(np.sort(positions)) for positions in _matches(*sides))
-        return matched / sum(self._covered(positions) for _, positions in sides)
+        level, sides = self._common_level(fingerprint, other)
+        matched = sum(level._covered(np.sort(positions)) for positions in _matches(*sides))
+        return matched / sum(level._covered(positions) for _, positions in sides)
 
     def passages(self, fingerprint: str, other: str) -> list[tuple[int, int, int]]:
         """Chains of anchors that overlap at one shift: start, start in the other, and length."""
-        here, there = _matches(_unpacked(fingerprint), _unpacked(other))
+        level, sides = self._common_level(fingerprint, other)
+        here, there = _matches(*sides)
         order = np.lexsort([here, there - here])
         here, there = here[order], there[order]
-        breaks = np.flatnonzero((np.diff(there - here) != 0) | (np.diff(here) > self.k)) + 1
+        breaks = np.flatnonzero((np.diff(there - here) != 0) | (np.diff(here) > level.k)) + 1
         chains = zip(np.split(here, breaks), np.split(there, breaks)) if len(here) else ()
-        return sorted((int(a[0]), int(b[0]), int(a[-1] - a[0]) + self.k) for a, b in chains)
+        return sorted((int(a[0]), int(b[0]), int(a[-1] - a[0]) + level.k) for a, b in chains)
+
+    def _denser(self) -> "Syncmers":
+        k = max(2, self.k // 2)
+        return Syncmers(k, max(1, min(self.s // 2, k - 1)))
+
+    def _common_level(self, fingerprint: str, other: str) -> tuple["Syncmers", tuple]:
+        """The densest level that both fingerprints have, and their anchors on it."""
+        (own, denser), (theirs, other_denser) = (
+            each.partition(".")[::2] for each in (fingerprint, other)
+        )
+        if denser and other_denser:
+            return self._denser()._common_level(denser, other_denser)
+        return self, (_unpacked(own), _unpacked(theirs))
 
     def _covered(self, positions: np.ndarray) -> int:
         steps = positions[1:] - positions[:-1]

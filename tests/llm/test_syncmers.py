@@ -47,6 +47,27 @@ def test_likeness_is_the_shared_part_of_both_texts():
     assert likeness("a" * 10**6, "a" * 10**6 + "b") > 0.99
 
 
+@pytest.mark.parametrize("length", range(1, 131))
+def test_a_short_text_is_like_its_edits_and_unlike_other_texts(length):
+    draw, half = random.Random(length), length // 2
+    for _ in range(20):
+        letters = "".join(map(chr, draw.sample(range(0x4E00, 0x9000), 2 * length)))
+        text, other = letters[:length], letters[length:]
+        own = SCHEME.fingerprint(text)
+        assert len(SCHEME.anchors(text)[0])
+        assert SCHEME.likeness(own, SCHEME.fingerprint(other)) == SCHEME.likeness(own, "") == 0
+        kept = text[: length - half]
+        for edit in (kept + other[:half], other[:half] + kept, other[:half] + text[half:], kept):
+            edited = SCHEME.fingerprint(edit)
+            if length <= 2:
+                # One character alone is no passage, so it matches only as a whole text.
+                assert SCHEME.likeness(own, edited) == (edit == text)
+                continue
+            assert 0 < SCHEME.likeness(own, edited) < 1
+            [(start, other_start, size)] = SCHEME.passages(own, edited)
+            assert text[start : start + size] == edit[other_start : other_start + size]
+
+
 def test_equal_texts_have_equal_fingerprints_in_any_row(spark):
     texts = [*ODD_TEXTS, prose(5, 100_000)]
     docs = with_clashing(identified(spark, [*enumerate(texts), (None, "one")] * 2), "fingerprint")
