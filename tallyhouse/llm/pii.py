@@ -5,20 +5,26 @@ around it, and picks the best boundaries and kinds together. It adds to the fixe
 they cannot see: national phone numbers, disguised mail addresses, accounts, names and credentials.
 """
 
-from collections.abc import Iterable, Iterator
+import random
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import chain
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import each_row, with_computed
-from tallyhouse.llm.pii_examples import KINDS, made_up_examples
+from tallyhouse.llm.frames import with_computed
+from tallyhouse.llm.pii_examples import KINDS, made_up_examples, made_up_prose
 from tallyhouse.llm.pii_features import lattices
+from tallyhouse.llm.pii_names import RunLabeller, run_lattices
 from tallyhouse.llm.pii_patterns import Span, pattern_spans
 from tallyhouse.llm.semi_crf import SemiCrf
 
 MAX_EXAMPLES = 3000
 
+_PROSE_EXAMPLES = 1000
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
 
@@ -30,7 +36,7 @@ def with_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     searched on its own, and a column named ``spans`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model or default_model()))
-    find = each_row(lambda text: (find_spans(text, SemiCrf(*shared.value)),))
+    find = _from_spans(shared, lambda text, spans: spans)
     return with_computed(docs, _SPANS, find, "text")
 
 
@@ -40,12 +46,23 @@ def redact_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataF
     A null text stays null, and all other columns and rows stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model or default_model()))
-    redact = each_row(lambda text: (_redacted(text, find_spans(text, SemiCrf(*shared.value))),))
+    redact = _from_spans(shared, _redacted)
     rows = with_computed(docs.select(F.struct("*").alias("row")), "new string", redact, "row.text")
     changed = F.col("row").withField("text", F.coalesce("new", "row.text"))
     return rows.select(changed.alias("row")).select("row.*")
 
 
+def _from_spans(shared: Broadcast, result: Callable) -> Callable[[pa.Array], list[tuple]]:
+    """Adapt a function of a text and its spans to ``with_computed``."""
+
+    def compute(texts: pa.Array) -> list[tuple]:
+        model = SemiCrf(*shared.value)
+        labeller = RunLabeller(model)
+        return [(result(text, find_spans(text, model, labeller)),) for text in texts.to_pylist()]
+
+    return compute
+
+
 def _redacted(text: str, spans: list[tuple]) -> str | None:
     """The text with placeholders; ``None`` if it has no spans and need not travel back."""
     parts, done = [], 0
@@ -56,12 +73,14 @@ def _redacted(text: str, spans: list[tuple]) -> str | None:
     return "".join(parts) + text[done:] if parts else None
 
 
-def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
+def find_spans(
+    text: str, model: SemiCrf, labeller: RunLabeller | None = None
+) -> list[tuple[str, int, int, bool]]:
     """One text's spans, each with whether a fixed pattern found it."""
     fixed = pattern_spans(text)
     spans = [(*span, True) for span in fixed]
     waiting, covered_to = sorted(fixed, key=lambda span: -span.start), 0
-    for span in model_spans(text, model):
+    for span in model_spans(text, model, labeller):
         while waiting and waiting[-1].start <= span.start:
             covered_to = max(covered_to, waiting.pop().end)
         if span.end > covered_to:
@@ -69,8 +88,21 @@ def find_spans(text: str, model: SemiCrf) -> list[tuple[str, int, int, bool]]:
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span))
 
 
-def model_spans(text: str, model: SemiCrf) -> Iterator[Span]:
-    """The spans of the model's best labelling, from left to right."""
+def model_spans(text: str, model: SemiCrf, labeller: RunLabeller | None = None) -> Iterator[Span]:
+    """The spans of the model's best labelling, from left to right; none lies inside another.
+
+    Many texts are searched faster if they share one ``labeller`` of the model.
+    """
+    labelled = (labeller or RunLabeller(model)).labelled(text)
+    in_runs = (Span(KINDS[label - 1], *place) for label, *place in labelled)
+    done = 0
+    for span in sorted(chain(_signed_spans(text, model), in_runs), key=lambda s: (s.start, -s.end)):
+        if span.end > done:
+            yield span
+            done = span.end
+
+
+def _signed_spans(text: str, model: SemiCrf) -> Iterator[Span]:
     done = 0
     for lattice, places in lattices(text):
         for candidate, label in sorted(model.decode(lattice).items()):
@@ -95,14 +127,16 @@ def fit_model(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> SemiCrf
 @cache
 def default_model() -> SemiCrf:
     """The model trained on made-up sentences, which takes a few seconds once per process."""
-    return _fit(made_up_examples(MAX_EXAMPLES))
+    sentences = made_up_examples(MAX_EXAMPLES) + made_up_prose(_PROSE_EXAMPLES)
+    random.Random(0).shuffle(sentences)
+    return _fit(sentences)
 
 
 def _fit(sentences: Iterable[tuple[str, list[Span]]]) -> SemiCrf:
     examples = []
     for text, spans in sentences:
         labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
-        for lattice, places in lattices(text):
+        for lattice, places in chain(lattices(text), run_lattices(text)):
             truth = {at: labels[place] for at, place in enumerate(places) if place in labels}
             examples.append((lattice, truth))
     return SemiCrf.fit(examples, len(KINDS) + 1)

@@ -8,6 +8,7 @@ import re
 import string
 
 from tallyhouse.llm.pii_features import STREET_WORDS
+from tallyhouse.llm.pii_names import GIVEN_NAMES, TITLES
 from tallyhouse.llm.pii_patterns import Span, digits_of, iban_remainder, passes_luhn
 
 # For each kind, what may stand before it and how it is written. ``#`` is a digit, ``%`` a
@@ -70,6 +71,13 @@ _HARMLESS = (
      "{word}.{tld} ##", "(20##)", "### ### ## #### ###", "####-####",
      "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "20##-0#-1# ##:##", "##.####, ##.####"],
 )
+# Whether it is a name, what stands before it, and how it is written.
+_PROSE = [
+    (True, "{title} ", ["{Word}", "{Word} {Word}", "{given} {Word}", "{given}"]),
+    (True, "", ["{given} {Word}", "{given} {Word} {Word}", "{given} {given} {Word}"]),
+    (False, "", ["{Word}", "{Word} {Word}", "{Word} {Word} {Word}", "{bank} {Word}", "{given}"]),
+    (False, "", ["{word} dot {word}", "{word} {word} dot {word}", "{word} at the dot {word}"]),
+]
 _MAILBOXES = ["{word}", "{word}.{word}", "{word}.##", "{word}.#", "{word}##", "{word}_{word}"]
 _SEPARATORS = [" "] * 8 + [", ", ". ", " | ", "\n"]
 _PLACEHOLDER = re.compile(r"[#%^]|\{\w+\}")
@@ -93,6 +101,18 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     return examples
 
 
+def made_up_prose(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Short texts with a name that its title or its given name shows, or with harmless words."""
+    draw = random.Random(seed)
+    examples = []
+    for _ in range(count):
+        is_name, cue, forms = draw.choice(_PROSE)
+        opening, value = _filler(draw) + _fill(cue, draw), _fill(draw.choice(forms), draw)
+        spans = [Span("person", len(opening), len(opening) + len(value))] if is_name else []
+        examples.append((opening + value + draw.choice(_SEPARATORS) + _filler(draw).lower(), spans))
+    return examples
+
+
 def _filler(draw: random.Random) -> str:
     words = draw.choices(["{word}", "{word}", "{word}", "{Word}", "at"], k=draw.randrange(4))
     return _fill("".join(word + draw.choice(_SEPARATORS) for word in words), draw)
@@ -113,6 +133,8 @@ def _fill(form: str, draw: random.Random) -> str:
             "{host}": ["{word}", "{word}#.{word}", "{word}-{word}"],
             "{tld}": ["com", "org", "net", "de"],
             "{street}": STREET_WORDS,
+            "{title}": TITLES,
+            "{given}": GIVEN_NAMES,
         }
         return _fill(draw.choice(choices[placeholder[0]]), draw)
 

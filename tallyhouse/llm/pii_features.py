@@ -14,13 +14,13 @@ from tallyhouse.llm.semi_crf import Lattice
 MAX_TOKENS = 18
 MAX_WORDS = 8
 
-# Every entity holds a sign: a digit, an at sign, a spelled-out dot before a domain ending, an
-# access key, or the token after a title or the name of a credential. Each match ends in that token.
+# A sign is a digit, an at sign, an access key, or the token after a spelled-out dot, a title or the
+# name of a credential. Each match ends in that token. Names without a sign are left to pii_names.
 _SIGNS = [
     re.compile(pattern)
     for pattern in (
         r"[0-9@][0-9]*",
-        r"dot[\])]? ?(?:com|org|net|edu|io|de|fr|es|uk)\b",
+        r"dot(?<![^\W_]dot)(?:[\])] ?| )(?=[^\W\d_]{2}).",
         r"(?:Mrs?|Ms|Mx|Dr|Prof|Dear)\.? [A-Z]",
         r"name is [A-Z]",
         r"A[KS]IA[A-Z]{16}",
@@ -33,6 +33,9 @@ _CONTEXT_CHARS = 100
 _CONTEXT_TOKENS = 3
 _SIGNS_PER_STRETCH = 500
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_SPELLED_HOST = re.compile(
+    r"\bat\b[\])]? ?(?!(?:the|an?|this|that|each|every) dot)[\w-]++ ?[\[(]?dot\b"
+)
 _HEX = re.compile(r"[0-9a-f]{1,4}")
 
 # Words that count by their class instead of by their shape.
@@ -161,4 +164,6 @@ def _proof(span: str, digits: str) -> str:
             return f"ip{ipaddress.ip_address(span).version}"
         except ValueError:
             return ""
+    if "dot" in span and _SPELLED_HOST.search(span):
+        return "spelled"
     return "mail" if " " not in span and "." in span.partition("@")[2] else ""

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import pii
-from tallyhouse.llm.pii_examples import made_up_examples
+from tallyhouse.llm.pii_examples import made_up_examples, made_up_prose
+from tallyhouse.llm.pii_names import RunLabeller, run_lattices
 from tallyhouse.llm.pii_patterns import pattern_spans
 from tallyhouse.llm.semi_crf import Lattice, SemiCrf
 from tallyhouse.sources.literals import literal_rows
@@ -115,6 +116,13 @@ def test_a_model_can_be_trained_from_a_table(spark):
         ("On 2024-03-01 at 10:30 we sold 1,250 units of version 2.0.1 for $19.99.", {}),
         ("Neither 999.1.2.3 nor 4111 1111 1111 1112 is real.", {}),
         ("Licensed under CC BY-NC 4.0.", {}),
+        ("We thank Jane Doe for the photo.", {"person": "Jane Doe"}),
+        ("Gestern kam Herr Weber vorbei.", {"person": "Weber"}),
+        ("Merci à Madame Éloïse Dupré-Morel.", {"person": "Éloïse Dupré-Morel"}),
+        ("Write to jane at example dot ch today", {"email": "jane at example dot ch"}),
+        ("Ask jane(at)example(dot)museum first", {"email": "jane(at)example(dot)museum"}),
+        ("Now look at the dot here.", {}),
+        ("The red dot marks the spot. This is Apache License text.", {}),
     ],
 )
 def test_the_model_adds_what_the_patterns_miss(text, found):
@@ -122,6 +130,33 @@ def test_the_model_adds_what_the_patterns_miss(text, found):
     assert {kind: text[start:end] for kind, start, end, _ in spans} == found
 
 
+def test_a_trained_model_finds_names_without_any_sign(spark):
+    columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    rows = [(f"signed by {name} today", [("person", 10, 15)]) for name in ("Okoro", "Ngata")]
+    rows += [("Okoro left early", [("person", 0, 5)]), ("Rain fell in Lyon today", [])]
+    model = pii.fit_model(literal_rows(spark, rows * 20, columns))
+    text = "Snow fell in Oslo. It was signed by Ilunga today.\nOkoro agreed."
+    found = [text[start:end] for _, start, end in pii.model_spans(text, model)]
+    assert found == ["Ilunga", "Okoro"]
+
+
+def test_runs_that_look_alike_are_labelled_as_if_each_were_decoded():
+    model = pii.default_model()
+    labeller = RunLabeller(model)
+    for text, _ in made_up_prose(500, seed=5):
+        assert list(labeller.labelled(text)) == [
+            (label, *places[at])
+            for lattice, places in run_lattices(text)
+            for at, label in sorted(model.decode(lattice).items())
+        ]
+
+
+@pytest.mark.parametrize("before", [*range(497, 510), 1700])
+def test_a_long_run_of_capitalised_words_is_searched_whole(before):
+    spans = list(pii.model_spans("Word " * before + "Jane Doe", pii.default_model()))
+    assert spans == [("person", 5 * before, 5 * before + 8)]
+
+
 def test_a_line_full_of_numbers_is_searched_whole():
     spans = list(pii.model_spans("call (415) 555-0132 or " * 1000, pii.default_model()))
     assert spans == [("phone", at + 5, at + 19) for at in range(0, 23_000, 23)]
