@@ -36,8 +36,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, by five-word shingles and 80% similarity."""
-    return near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+    """Each document's group and number of links, by five-word shingles and 80% similarity."""
+    return near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS), count_links=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import pytest
 
@@ -29,6 +30,15 @@ def test_query_matches_its_statement(spark, folder, name):
     assert_same_rows(getattr(queries, name)(spark, folder), run_sql(statement(name), folder))
 
 
+def test_near_duplicates_come_with_their_numbers_of_links(spark, sample_data):
+    rows = queries.near_duplicates(spark, str(sample_data / "sf0.001")).collect()
+    members = Counter(row.component_id for row in rows)
+    assert max(members.values()) > 1
+    for row in rows:
+        others = members[row.component_id] - 1
+        assert min(1, others) <= row.n_links <= others
+
+
 def test_pattern_spans_are_counted_and_plain_prose_is_left_alone(spark, folder):
     found = by_id(queries.personal_data(spark, folder))
     for doc in read_table(spark, folder, DOCUMENTS).collect():
