@@ -47,8 +47,9 @@ class ArchiveLayout:
 
     # The uncompressed bytes that one task writes.
     shard_bytes: int = 16 << 20
-    # A file is closed with the record that takes it to this many compressed bytes.
-    file_bytes: int = 1_000_000_000
+    # A file is closed with the record that takes it to this many compressed bytes. Files end with
+    # their shard, so this has to lie below a shard's compressed size to take effect.
+    file_bytes: int = 2 << 20
     # A smaller payload is stored again, because a revisit record would be no shorter.
     min_revisit_bytes: int = 100
     # The capture time of all records, in UTC.

@@ -78,6 +78,16 @@ def test_files_roll_by_size_and_hold_ascending_ids(spark, pages, out):
     assert set() < set(re.findall(r"WARC-Refers-To: (\S+)", plain)) <= set(record_ids)
 
 
+def test_the_default_layout_rolls_files_within_a_shard(spark, out):
+    html = "concat_ws(' ', transform(sequence(1, 300), n -> sha2(concat(id, '-', n), 256)))"
+    given = spark.range(400).selectExpr("id AS page_id", "string(NULL) AS url", f"{html} AS html")
+    *full, last = sorted(write_archives(given, out).collect())
+    limit = ArchiveLayout().file_bytes
+    assert {row.file.split("-")[1] for row in full} == {last.file.split("-")[1]}
+    assert all(limit <= row.bytes < limit + 20_000 for row in full)
+    assert sorted(read_archives(spark, out).select("page_id").collect()) == list(zip(range(400)))
+
+
 def test_the_bytes_do_not_depend_on_order_or_partitions(pages, tmp_path, with_settings):
     write_archives(pages.coalesce(1), str(tmp_path / "a"), SMALL)
     with_settings({"spark.sql.shuffle.partitions": "7"})
