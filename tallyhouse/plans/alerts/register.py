@@ -2,22 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.dates import local_time
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.fulfillment.orders import LookBack
-from tallyhouse.plans.fulfillment.report import source_performance
+from tallyhouse.plans.fulfillment.report import source_performance_as_known
 from tallyhouse.plans.fulfillment.routing import slow_variants
-from tallyhouse.plans.fulfillment.vendors import VENDOR, slowing_vendors
-from tallyhouse.plans.lead_time.policy import LeadTimePolicy
-from tallyhouse.plans.lead_time.recommendations import recommend
+from tallyhouse.plans.fulfillment.vendors import VENDOR, slowing_vendors_as_known
+from tallyhouse.plans.lead_time.backfill import RUNS_PER_PASS
+from tallyhouse.plans.lead_time.recommendations import recommend_as_known
 from tallyhouse.plans.lead_time.updates import large_changes
 from tallyhouse.plans.sales.catalog import running_low
+from tallyhouse.session import broadcasts_up_to
 from tallyhouse.sources.files import child
 from tallyhouse.sources.literals import literal_rows
 from tallyhouse.sources.scratch import staged
@@ -26,24 +24,41 @@ from tallyhouse.sources.warehouse import Warehouse
 
 ALERT = ("alert", "master_id", VENDOR, "variant_id")
 
+# Spark judges a lookup by its compressed size. The analyses have many narrow ones, each of which
+# takes ten times that as a hash table.
+_BROADCAST_BYTES = 1 << 20
 
-def alerts_on(tables: Warehouse, run_date: date) -> DataFrame:
-    """Each ``alert`` of a run with its one subject. Shipments packed later are not known to it."""
-    look_back = LookBack.before(run_date)
-    packed = tables.shipments.where(F.col("create_date") < local_time(look_back.run_time))
-    tables = tables.replacing(shipments=packed)
-    low_stock = running_low(tables.sales, tables.products, tables.snapshots, run_date)
-    outliers = large_changes(
-        recommend(tables, LeadTimePolicy.on(run_date)), tables.supplier_settings
-    )
-    subjects = {
-        "restock": low_stock.select("master_id"),
-        "vendor_degradation": slowing_vendors(tables, look_back).select(VENDOR),
-        "slow_performer": slow_variants(source_performance(tables, look_back)).select("variant_id"),
-        "lead_time_outlier": outliers.select("variant_id"),
-    }
-    raised = stack(*(rows.withColumn("alert", F.lit(name)) for name, rows in subjects.items()))
-    return raised.select(*ALERT, F.lit(run_date).alias("run_date")).distinct()
+
+def alerts_on(tables: Warehouse, *run_dates: date) -> DataFrame:
+    """Each ``alert`` of each run with its one subject. Shipments packed later are unknown to a run.
+
+    The runs share their passes over the orders. A plan holds all its broadcast lookups in memory
+    until it ends, so one analysis of one run is finished at a time and only its subjects are kept.
+    """
+    look_backs = [LookBack.before(day) for day in run_dates]
+    with broadcasts_up_to(tables.spark, _BROADCAST_BYTES):
+        low_stock = (
+            running_low(tables.sales, tables.products, tables.snapshots, day) for day in run_dates
+        )
+        slow = map(slow_variants, source_performance_as_known(tables, look_backs))
+        outliers = (
+            large_changes(recommended, tables.supplier_settings)
+            for recommended in recommend_as_known(tables, run_dates)
+        )
+        analyses = {
+            "restock": ("master_id", low_stock),
+            "vendor_degradation": (VENDOR, slowing_vendors_as_known(tables, look_backs)),
+            "slow_performer": ("variant_id", slow),
+            "lead_time_outlier": ("variant_id", outliers),
+        }
+        raised = [
+            staged(rows.select(subject).distinct(), "alerts").withColumns(
+                {"alert": F.lit(name), "run_date": F.lit(day)}
+            )
+            for name, (subject, runs) in analyses.items()
+            for day, rows in zip(run_dates, runs)
+        ]
+    return stack(*raised).select(*ALERT, "run_date")
 
 
 def alert_periods(raised: DataFrame) -> DataFrame:
@@ -80,13 +95,9 @@ class AlertRegister:
 
     def run(self, tables: Warehouse, run_dates: Sequence[date]) -> None:
         """Add runs in any order. One that is repeated replaces what it had raised before."""
-
-        def evaluate(run_date: date) -> DataFrame:
-            return staged(alerts_on(tables, run_date), "alerts")
-
-        found = side_by_side(
-            tables.spark, **{str(day): partial(evaluate, day) for day in run_dates}
-        )
-        runs = literal_rows(tables.spark, zip(set(run_dates)), "run_date date")
-        self.raised.upsert(stack(*found.values(), runs), keys=["run_date"])
+        days = sorted(set(run_dates))
+        starts = range(0, len(days), RUNS_PER_PASS)
+        found = [alerts_on(tables, *days[start : start + RUNS_PER_PASS]) for start in starts]
+        runs = literal_rows(tables.spark, zip(days), "run_date date")
+        self.raised.upsert(stack(*found, runs), keys=["run_date"])
         self.register.replace(alert_periods(self.raised.read()))

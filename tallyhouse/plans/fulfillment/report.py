@@ -6,6 +6,7 @@ order of its whole order. These combinations are counted rather than formed, so
 thousands of lines and purchase orders costs no more than its rows.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,19 +55,36 @@ def source_performance(tables: Warehouse, look_back: LookBack) -> DataFrame:
     return _by_source(_shipped(*_recent_orders(tables, look_back)), tables.variants)
 
 
+def source_performance_as_known(
+    tables: Warehouse, look_backs: Sequence[LookBack]
+) -> list[DataFrame]:
+    """``source_performance`` per look-back, by what was packed before its run, from one pass."""
+    earliest = min(look_backs, key=lambda look_back: look_back.start)
+    shipped = staged(_shipped(*_recent_orders(tables, earliest)), "shipped-lines")
+    return [
+        _by_source(shipped.where(_sold_since(span) & span.knows_shipment()), tables.variants)
+        for span in look_backs
+    ]
+
+
 def build_report(tables: Warehouse, look_back: LookBack) -> DataFrame:
     """The fulfilment report for lines sold since the look-back began, ordered by variant."""
     lines, shipments, purchase_times = _recent_orders(tables, look_back)
     purchase_times = staged(purchase_times, "purchase-times")
-    shipped = staged(_shipped(lines, shipments, purchase_times), "shipped-lines")
+    shipped = _shipped(lines, shipments, purchase_times).drop("sale_date", "create_date")
+    shipped = staged(shipped, "shipped-lines")
     counts = _distinct_shipments(shipped, purchase_times)
     return counts.join(_by_source(shipped, tables.variants), "variant_id").orderBy("variant_id")
 
 
+def _sold_since(look_back: LookBack) -> Column:
+    return F.col("sale_date") > local_time(look_back.start)
+
+
 def _recent_orders(tables: Warehouse, look_back: LookBack) -> tuple[DataFrame, ...]:
     """The lines sold since the look-back began, and their orders' shipments and purchase times."""
-    lines = tables.order_lines.where(F.col("sale_date") > local_time(look_back.start)).select(
-        "ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id"
+    lines = tables.order_lines.where(_sold_since(look_back)).select(
+        "ordr_id", "ordr_item_id", "variant_id", "fulfillment_vendor_id", "sale_date"
     )
     shipments, purchases = with_key_in(lines, "ordr_id", tables.shipments, tables.purchases)
     return lines, shipments, _purchase_times(purchases)
@@ -100,6 +118,7 @@ def _shipped(lines: DataFrame, shipments: DataFrame, purchase_times: DataFrame)
     shipments = shipments.select(
         "ordr_id",
         "ordr_item_id",
+        "create_date",
         second_number("shipment_date").alias("ship_second"),
         workday_number("shipment_date").alias("ship_workday"),
     )
