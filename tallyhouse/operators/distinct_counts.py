@@ -4,12 +4,15 @@ Asked for several distinct counts and many sums at once, Spark copies every row
 and shuffles all copies twice with all the sums attached. But a distinct count is also the number
 of values less the number of repeats. The first is an ordinary sum. The second needs only narrow
 rows, is spread evenly by value even within a hot group, and leaves few rows where repeats are rare.
+
+Groups that each fit into a task need no shuffle by value at all: once their rows lie together, one
+row of every value is marked, and the marks are summed.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import flag
@@ -27,6 +30,20 @@ class Distinct(NamedTuple):
         return flag(has_value if self.where is None else has_value & self.where)
 
 
+def first_occurrences(keys: Sequence[str], counts: Mapping[str, Distinct]) -> dict[str, Column]:
+    """Per count, 1 in one row of each distinct value of a key and 0 in all others.
+
+    Rows that are already partitioned by some of the keys are not shuffled again.
+    """
+
+    def is_first(count: Distinct) -> Column:
+        same_value = Window.partitionBy(*keys, count.column).orderBy(count.column)
+        so_far = same_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return count.occurrence() * flag(F.sum(count.occurrence()).over(so_far) == 1)
+
+    return {name: is_first(count) for name, count in counts.items()}
+
+
 def repeat_corrections(
     rows: DataFrame, keys: Sequence[str], counts: Mapping[str, Distinct]
 ) -> DataFrame:

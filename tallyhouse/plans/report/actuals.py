@@ -4,6 +4,7 @@ Money and units are weighted by ``shipping_probability``, so open orders count b
 shipping and cancelled ones not at all.
 """
 
+import math
 from datetime import date
 from functools import cache
 
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import period_start
 from tallyhouse.functions.numeric import sums
-from tallyhouse.operators.distinct_counts import Distinct, repeat_corrections
+from tallyhouse.operators.distinct_counts import Distinct, first_occurrences, repeat_corrections
+from tallyhouse.operators.hot_keys import hot_keys
 from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report import dimensions
@@ -56,6 +58,13 @@ MEASURES = (
 )
 
 _LISTING = ("master_id", "product_asin")
+_PRODUCT_PERIOD = ("product_key", "period")
+_CELL = (*_PRODUCT_PERIOD, "outlet_key")
+
+# A task sorts and totals this many lines in a few hundred megabytes.
+_LINES_PER_TASK = 150_000
+# A product with about this many lines in one period is spread over tasks instead of given to one.
+HOT_PERIOD_LINES = 50_000
 
 
 def expected(amount: ColumnOrName) -> Column:
@@ -112,21 +121,51 @@ def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The sales measures of every report cell, from listed lines.
 
     The lines are joined and classified once. From then on a cell is three short keys, and every
-    measure a plain sum, so the wide rows are shuffled by cell only once.
+    measure a plain sum, so the wide rows are shuffled only once to be totalled.
     """
     # A hash skips nulls, so it is also told where they are.
     outlet = F.xxhash64(*dimensions.OUTLET, *map(F.isnull, dimensions.OUTLET))
     lines = _classified(lines).drop(CHANNEL, STOREFRONT, "order_brand_name", "loaded_at")
     lines = staged(lines.withColumn("outlet_key", outlet), "report-lines")
 
-    cell, terms = ("period", "product_key", "outlet_key"), _line_terms()
+    cells = _totals(lines, snapshots).withColumns(_averages())
+    # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
+    outlets = staged(lines.select("outlet_key", *dimensions.OUTLET).distinct(), "outlets")
+    return skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
+
+
+def _totals(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The sums and distinct counts of every cell, worked out in the way that suits its size."""
+    line_count = lines.count()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(line_count / _LINES_PER_TASK))
+    if line_count >= HOT_PERIOD_LINES:
+        hot = staged(hot_keys(lines, _PRODUCT_PERIOD, HOT_PERIOD_LINES), "hot-periods")
+        if not hot.isEmpty():
+            usual, crowded = (
+                skew_join(lines, hot, _PRODUCT_PERIOD, how, nulls_match=True)
+                for how in ("anti", "semi")
+            )
+            gathered = _gathered_totals(usual, snapshots, tasks)
+            return stack(gathered, _spread_totals(crowded, snapshots))
+    return _gathered_totals(lines, snapshots, tasks)
+
+
+def _gathered_totals(lines: DataFrame, snapshots: DataFrame, tasks: int) -> DataFrame:
+    """One shuffle brings a product's period together for its sums and its distinct counts."""
+    gathered = with_weight(lines, snapshots).repartition(tasks, *_PRODUCT_PERIOD)
+    terms = _line_terms() | first_occurrences(_CELL, _distinct_counts())
+    return gathered.withColumns(terms).groupBy(*_CELL).agg(*sums(terms))
+
+
+def _spread_totals(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every task sums its own lines, and repeated values are found in a shuffle by value."""
+    terms = _line_terms()
     contributions = stack(
-        with_weight(lines, snapshots).withColumns(terms).select(*cell, *terms),
-        repeat_corrections(lines, cell, _distinct_counts()),
+        with_weight(lines, snapshots).withColumns(terms).select(*_CELL, *terms),
+        repeat_corrections(lines, _CELL, _distinct_counts()),
     )
-    cells = contributions.groupBy(*cell).agg(*sums(terms)).withColumns(_averages())
-    outlets = lines.select("outlet_key", *dimensions.OUTLET).distinct()
-    return skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
+    return contributions.groupBy(*_CELL).agg(*sums(terms))
 
 
 def _classified(lines: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def label_cells(cells: DataFrame, products: DataFrame, launches: DataFrame) -> D
     """Turn cells into report rows: the 24 dimensions, followed by the cells' measures."""
     measures = [F.col(name) for name in cells.columns if name not in CELL]
     described = keyed_products(products).select("product_key", *PRODUCT).distinct()
-    rows = skew_join(cells, with_launch_weeks(described, launches), "product_key", "left")
+    # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
+    labels = staged(with_launch_weeks(described, launches), "product-labels", compression="zstd")
+    rows = skew_join(cells, labels, "product_key", "left")
     return with_derived_labels(rows, "period").select(*DIMENSIONS, *measures)
 
 

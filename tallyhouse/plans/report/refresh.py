@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.pruning import split_by_keys
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, reported_sales, sales_cells
 from tallyhouse.plans.report.channels import CHANNEL
@@ -73,8 +74,8 @@ class SalesRefresh:
             rows = self._rows_of(self._listed(history), self.tables.snapshots)
         else:
             rows = self._changes(history, since, label)
-        # A large week gets files of its own, and Parquet's statistics let readers skip by week.
-        by_week = rows.hint("rebalance", _WEEK).sortWithinPartitions(_WEEK, "master_id")
+        # Within each file, Parquet's page statistics let readers skip by week.
+        by_week = rows.sortWithinPartitions(_WEEK, "master_id")
         self.report.upsert(by_week, _MASTER_WEEK, label)
         return True
 
@@ -92,9 +93,12 @@ class SalesRefresh:
         sold = reported_sales(in_weeks(False), self.settings).withColumn(
             _WEEK, week_label(SALES_DAY)
         )
+        # A few late lines can touch every week, but only a small part of each week's lines.
+        variation_week = ["item_variation_id", _WEEK]
+        sold, _ = split_by_keys(sold, variations, variation_week)
         # Variations that the catalogue lacks cannot be named in advance.
         unnamed = self._listed(in_weeks(True)).where(F.isnull("master_id"))
-        return stack(skew_join(sold, variations, ["item_variation_id", _WEEK]), unnamed)
+        return stack(skew_join(sold, variations, variation_week), unnamed)
 
     @cached_property
     def _products(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.pruning import split_by_keys
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Feed:
 
     def on_days(self, snapshots: DataFrame, days: DataFrame) -> DataFrame:
         """This feed's snapshots, whole, for the products and dates that occur in ``days``."""
-        own = snapshots.where(F.col("feed") == self.name)
+        own, _ = split_by_keys(snapshots.where(F.col("feed") == self.name), days, self.key)
         return skew_join(own, days.select(self.key).distinct(), self.key, "semi")
 
     def daily_summary(self, snapshots: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.rules import fails
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.pruning import split_by_keys
 from tallyhouse.operators.unions import stack
 from tallyhouse.sources.files import child
 from tallyhouse.sources.versions import Version, VersionedFolder
@@ -21,6 +22,8 @@ _DELETED = "_deleted"
 MAX_PENDING_UPSERTS = 8
 # This many appends are folded into one folder, as many of those into a larger one, and so on.
 APPENDS_PER_FOLD = 8
+# From this size on, the rows that no upsert can have touched are kept out of the merge's shuffle.
+LARGE_TABLE_BYTES = 32 << 20
 
 
 class StoredTable(VersionedFolder):
@@ -165,8 +168,11 @@ class StoredTable(VersionedFolder):
             for version in versions
         )
         last_change = stack(*upserts).groupBy(*keys).agg(F.max("_version").alias("_changed"))
+        untouched = []
+        if self.files.size(versions[0].path) >= LARGE_TABLE_BYTES:
+            base, *untouched = split_by_keys(base, stack(*upserts), keys)
         rows = skew_join(stack(base, *upserts), last_change, keys, "left", nulls_match=True)
-        current = rows.where(fails(F.col("_version") < F.col("_changed")))
+        current = stack(rows.where(fails(F.col("_version") < F.col("_changed"))), *untouched)
         return _live(current).drop("_version", "_changed")
 
 
