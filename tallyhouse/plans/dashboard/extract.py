@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import local_time
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import double_lookup, skew_join
 from tallyhouse.plans.dashboard.star import Star
 from tallyhouse.sources.stored import StoredTable
 
@@ -25,14 +25,17 @@ def build_extract(star: Star, first: datetime, last: datetime) -> DataFrame:
         "product": star.product_attributes(),
         "date": star.date_attributes(),
     }
+    lookups, taken = {}, set(map(str.lower, lines.columns))
     for dimension, attributes in dimensions.items():
-        key, taken, names = f"{dimension}_key", set(map(str.lower, lines.columns)), []
+        key, names = f"{dimension}_key", []
         for name in attributes.columns:
             while name != key and (name in taken or name in names):
                 name = f"{dimension}_{name}"
             names.append(name)
-        lines = skew_join(lines, attributes.toDF(*names), key, "left")
-    return lines
+        lookups[key] = attributes.toDF(*names)
+        taken.update(map(str.lower, names))
+    dates = lookups.pop("date_key")
+    return skew_join(double_lookup(lines, lookups), dates, "date_key", "left")
 
 
 def publish_extract(

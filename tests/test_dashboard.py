@@ -8,7 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.dashboard.extract import publish_extract
+from tallyhouse.operators import joins
+from tallyhouse.plans.dashboard.extract import build_extract, publish_extract
 from tallyhouse.plans.dashboard.forecast import sales_against_forecast
 from tallyhouse.plans.dashboard.star import STAR_TABLES, Star
 from tallyhouse.sources.schemas import SchemaError, declare
@@ -51,6 +52,16 @@ def test_extract_keeps_lines_with_missing_dimensions_and_ends_at_the_last_moment
     ]
 
 
+def test_large_dimensions_meet_the_fact_in_one_shuffle(spark, star, monkeypatch, capsys):
+    many = replace(star, sales=star.sales.crossJoin(spark.range(100)))
+    expected = rows_of(build_extract(many, FIRST, LAST))
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_ROWS", 1)
+    extract = build_extract(many, FIRST, LAST)
+    extract.explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 3
+    assert rows_of(extract) == expected
+
+
 def test_a_rerun_replaces_the_extract(star, out):
     publish_extract(star, FIRST, LAST, out)
     assert rows_of(publish_extract(star, FIRST, FIRST, out).read(), "order_key") == [(1,)]
