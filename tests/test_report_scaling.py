@@ -22,3 +22,10 @@ def test_hot_periods_are_spread_and_give_the_same_rows(awkward_data, capsys, mon
     spread.explain()
     assert "Expand" in capsys.readouterr().out
     assert_same_rows(spread, gathered)
+
+
+def test_lines_are_shuffled_once_for_all_totals_and_cells_not_at_all(awkward_data, capsys):
+    awkward_data.query("sales_report_actuals").explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
+    [keys] = [keys for keys in shuffles if "snapshot_date" not in keys]
+    assert re.findall(r"(\w+)#", keys) == ["product_key", "period"]
