@@ -5,10 +5,11 @@ shipping and cancelled ones not at all.
 """
 
 import math
+from collections.abc import Sequence
 from datetime import date
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
@@ -20,6 +21,7 @@ from tallyhouse.operators.joins import fan_out_join, skew_join
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.report import dimensions
 from tallyhouse.plans.report.channels import CHANNEL, STOREFRONT, is_consumer_sale, sales_platforms
+from tallyhouse.plans.report.master_tasks import TASK, MasterTasks
 from tallyhouse.plans.report.products import master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.plans.report.snapshots import FEEDS, INVENTORY, PRICING
@@ -59,12 +61,17 @@ MEASURES = (
 
 _LISTING = ("master_id", "product_asin")
 _PRODUCT_PERIOD = ("product_key", "period")
+_MASTER_PERIOD = ("master_id", "period")
 _CELL = (*_PRODUCT_PERIOD, "outlet_key")
 
 # A task sorts and totals this many lines in a few hundred megabytes.
 _LINES_PER_TASK = 150_000
-# A product with about this many lines in one period is spread over tasks instead of given to one.
+# A master with about this many lines in one period is spread over tasks instead of given to one.
 HOT_PERIOD_LINES = 50_000
+# Up to this many lines, shuffling them once more costs less than the passes that would avoid it.
+SMALL_REPORT_LINES = 500_000
+# Parquet's default dictionary holds the keys of only some 50,000 products.
+_COMPACT = {"compression": "zstd", "parquet.dictionary.page.size": str(4 << 20)}
 
 
 def expected(amount: ColumnOrName) -> Column:
@@ -112,13 +119,11 @@ def with_weight(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     A line counts once for each combination of its day's snapshots. It carries that number as its
     ``weight``, so repeated snapshots never multiply rows.
     """
-    stock_rows, price_rows = (F.coalesce(f"{feed.name}_rows", F.lit(1)) for feed in FEEDS)
-    lines = _with_snapshots(lines, snapshots, summarised=True)
-    return lines.withColumn("weight", stock_rows * price_rows)
+    return _weighted(_with_snapshots(lines, snapshots, summarised=True))
 
 
-def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The sales measures of every report cell, from listed lines.
+def sales_rows(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
+    """The report's sales rows, from listed lines and the ``product_labels`` of their products.
 
     The lines are joined and classified once. From then on a cell is three short keys, and every
     measure a plain sum, so the wide rows are shuffled only once to be totalled.
@@ -126,36 +131,59 @@ def sales_cells(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     # A hash skips nulls, so it is also told where they are.
     outlet = F.xxhash64(*dimensions.OUTLET, *map(F.isnull, dimensions.OUTLET))
     lines = _classified(lines).drop(CHANNEL, STOREFRONT, "order_brand_name", "loaded_at")
-    lines = staged(lines.withColumn("outlet_key", outlet), "report-lines")
+    lines = staged(lines.withColumn("outlet_key", outlet), "report-lines", **_COMPACT)
 
-    cells = _totals(lines, snapshots).withColumns(_averages())
+    cells = _totals(lines, snapshots, labels).withColumns(_averages())
     # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
     outlets = staged(lines.select("outlet_key", *dimensions.OUTLET).distinct(), "outlets")
-    return skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
+    cells = skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
+    return dimensions.label_cells(cells, labels)
 
 
-def _totals(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+def _totals(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
     """The sums and distinct counts of every cell, worked out in the way that suits its size."""
     line_count = lines.count()
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(line_count / _LINES_PER_TASK))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        if line_count <= SMALL_REPORT_LINES:
+            return _totals_by_product(rows, snapshots, line_count)
+        return _totals_by_master(rows, snapshots, labels, line_count)
+
     if line_count >= HOT_PERIOD_LINES:
-        hot = staged(hot_keys(lines, _PRODUCT_PERIOD, HOT_PERIOD_LINES), "hot-periods")
+        hot = staged(hot_keys(lines, _MASTER_PERIOD, HOT_PERIOD_LINES), "hot-periods")
         if not hot.isEmpty():
             usual, crowded = (
-                skew_join(lines, hot, _PRODUCT_PERIOD, how, nulls_match=True)
+                skew_join(lines, hot, _MASTER_PERIOD, how, nulls_match=True)
                 for how in ("anti", "semi")
             )
-            gathered = _gathered_totals(usual, snapshots, tasks)
-            return stack(gathered, _spread_totals(crowded, snapshots))
-    return _gathered_totals(lines, snapshots, tasks)
+            return stack(gathered(usual), _spread_totals(crowded, snapshots))
+    return gathered(lines)
 
 
-def _gathered_totals(lines: DataFrame, snapshots: DataFrame, tasks: int) -> DataFrame:
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _LINES_PER_TASK))
+
+
+def _totals_by_product(lines: DataFrame, snapshots: DataFrame, line_count: int) -> DataFrame:
     """One shuffle brings a product's period together for its sums and its distinct counts."""
+    tasks = _task_count(lines.sparkSession, line_count)
     gathered = with_weight(lines, snapshots).repartition(tasks, *_PRODUCT_PERIOD)
-    terms = _line_terms() | first_occurrences(_CELL, _distinct_counts())
-    return gathered.withColumns(terms).groupBy(*_CELL).agg(*sums(terms))
+    return _gathered_totals(gathered, _CELL)
+
+
+def _totals_by_master(
+    lines: DataFrame, snapshots: DataFrame, labels: DataFrame, line_count: int
+) -> DataFrame:
+    """One shuffle brings a master's lines together for its lookups as well as its totals."""
+    tasks = _task_count(lines.sparkSession, max(line_count, snapshots.count()))
+    masters = MasterTasks(lines, labels, tasks)
+    gathered = _weighted(masters.lines_with_snapshots(snapshots, SALES_DAY))
+    return _gathered_totals(gathered, (*_CELL, TASK))
+
+
+def _gathered_totals(gathered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    terms = _line_terms() | first_occurrences(keys, _distinct_counts())
+    return gathered.withColumns(terms).groupBy(*keys).agg(*sums(terms))
 
 
 def _spread_totals(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -173,6 +201,11 @@ def _classified(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**labels, **sales_platforms()})
 
 
+def _weighted(lines: DataFrame) -> DataFrame:
+    stock_rows, price_rows = (F.coalesce(f"{feed.name}_rows", F.lit(1)) for feed in FEEDS)
+    return lines.withColumn("weight", stock_rows * price_rows)
+
+
 def _with_snapshots(lines: DataFrame, snapshots: DataFrame, summarised: bool) -> DataFrame:
     """Join each feed by product and exact day. Lines older than all snapshots skip the joins."""
     day = F.col(SALES_DAY)

@@ -63,12 +63,16 @@ def with_derived_labels(rows: DataFrame, day: str) -> DataFrame:
     return rows.withColumns({**calendar_columns(day), "overstocked_flag": overstocked_flag()})
 
 
-def label_cells(cells: DataFrame, products: DataFrame, launches: DataFrame) -> DataFrame:
-    """Turn cells into report rows: the 24 dimensions, followed by the cells' measures."""
-    measures = [F.col(name) for name in cells.columns if name not in CELL]
+def product_labels(products: DataFrame, launches: DataFrame) -> DataFrame:
+    """The product columns and launch weeks that each ``product_key`` stands for."""
     described = keyed_products(products).select("product_key", *PRODUCT).distinct()
     # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
-    labels = staged(with_launch_weeks(described, launches), "product-labels", compression="zstd")
+    return staged(with_launch_weeks(described, launches), "product-labels", compression="zstd")
+
+
+def label_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Turn cells into report rows: the 24 dimensions, followed by the cells' measures."""
+    measures = [F.col(name) for name in cells.columns if name not in CELL]
     rows = skew_join(cells, labels, "product_key", "left")
     return with_derived_labels(rows, "period").select(*DIMENSIONS, *measures)
 

@@ -13,7 +13,7 @@ from tallyhouse.plans.report import actuals, audits, channels, marketing, produc
 from tallyhouse.plans.report.dimensions import with_keyed_products
 from tallyhouse.plans.report.refresh import SalesRefresh
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.plans.report.unified import publish_report, report_rows
+from tallyhouse.plans.report.unified import publish_report, report_labels, report_rows
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Source, Warehouse
 
@@ -56,7 +56,7 @@ def sales_report_actuals(
     """The report's sales rows: revenue, units, costs, orders, customers, stock and prices."""
     tables, settings = with_keyed_products(Warehouse.at(spark, source)), ReportSettings(run_date)
     lines = actuals.listed_lines(tables.sales, tables.products, settings)
-    return report_rows(actuals.sales_cells(lines, tables.snapshots), tables, settings)
+    return actuals.sales_rows(lines, tables.snapshots, report_labels(tables, settings))
 
 
 def sales_report_marketing(

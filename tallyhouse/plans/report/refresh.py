@@ -22,12 +22,12 @@ from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import split_by_keys
 from tallyhouse.operators.unions import stack
-from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, reported_sales, sales_cells
+from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, reported_sales, sales_rows
 from tallyhouse.plans.report.channels import CHANNEL
 from tallyhouse.plans.report.dimensions import (
     LAUNCH_WEEKS,
-    label_cells,
     launch_weeks,
+    product_labels,
     with_keyed_products,
 )
 from tallyhouse.plans.report.products import earliest_launch, master_launches
@@ -157,5 +157,4 @@ class SalesRefresh:
         return lines.withColumn(_WEEK, week_label(SALES_DAY))
 
     def _rows_of(self, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-        cells = sales_cells(lines, snapshots)
-        return label_cells(cells, self._products, self.launches.read())
+        return sales_rows(lines, snapshots, product_labels(self._products, self.launches.read()))

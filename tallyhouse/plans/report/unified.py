@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.unions import stack_with_zeros
 from tallyhouse.plans.report import actuals, marketing, targets
-from tallyhouse.plans.report.dimensions import CELL, label_cells, with_keyed_products
+from tallyhouse.plans.report.dimensions import (
+    DIMENSIONS,
+    label_cells,
+    product_labels,
+    with_keyed_products,
+)
 from tallyhouse.plans.report.products import master_launches
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.sources.stored import StoredTable
@@ -34,10 +39,15 @@ MEASURES = (
 AVERAGES = ("avg_available_qty", "weeks_of_inventory", "amazon_price", "d2c_price")
 
 
+def report_labels(tables: Warehouse, settings: ReportSettings) -> DataFrame:
+    """The label of every product, with the launch dates that the warehouse holds."""
+    launches = master_launches(tables.sales, tables.products, settings.run_date)
+    return product_labels(tables.advertised_products, launches)
+
+
 def report_rows(cells: DataFrame, tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """Label cells with the products and launch dates that the warehouse holds."""
-    launches = master_launches(tables.sales, tables.products, settings.run_date)
-    return label_cells(cells, tables.advertised_products, launches)
+    return label_cells(cells, report_labels(tables, settings))
 
 
 def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
@@ -48,16 +58,19 @@ def build_report(tables: Warehouse, settings: ReportSettings) -> DataFrame:
     """
     tables = with_keyed_products(tables)
     lines = actuals.listed_lines(tables.sales, tables.products, settings)
+    labels = report_labels(tables, settings)
     sources = side_by_side(
         tables.spark,
-        sales=lambda: actuals.sales_cells(lines, tables.snapshots),
-        marketing=lambda: marketing.marketing_cells(tables, settings),
-        targets=lambda: targets.target_cells(tables.unit_plans, tables.products, settings),
+        sales=lambda: actuals.sales_rows(lines, tables.snapshots, labels),
+        marketing=lambda: label_cells(marketing.marketing_cells(tables, settings), labels),
+        targets=lambda: label_cells(
+            targets.target_cells(tables.unit_plans, tables.products, settings), labels
+        ),
     )
     additive = [name for name in MEASURES if name not in AVERAGES]
-    cells = stack_with_zeros(list(sources.values()), additive)
-    cells = cells.withColumns({name: F.lit(0).cast(kind) for name, kind in PLACEHOLDERS.items()})
-    return report_rows(cells.select(*CELL, *MEASURES), tables, settings)
+    rows = stack_with_zeros(list(sources.values()), additive)
+    rows = rows.withColumns({name: F.lit(0).cast(kind) for name, kind in PLACEHOLDERS.items()})
+    return rows.select(*DIMENSIONS, *MEASURES)
 
 
 def publish_report(

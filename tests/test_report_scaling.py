@@ -1,10 +1,15 @@
 """How often the report's wide rows are shuffled."""
 
 import re
+from datetime import date
 
-from tallyhouse.plans.report import actuals
+import pytest
+
+from tallyhouse.plans.report import actuals, master_tasks
 from tallyhouse.plans.report.settings import ReportSettings
+from tallyhouse.plans.report.snapshots import FEEDS
 from tallyhouse.plans.report.unified import build_report
+from tallyhouse.sources.schemas import PRODUCTS, SALES, SNAPSHOTS
 from tests.comparing import assert_same_rows
 
 
@@ -29,3 +34,45 @@ def test_lines_are_shuffled_once_for_all_totals_and_cells_not_at_all(awkward_dat
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", capsys.readouterr().out)
     [keys] = [keys for keys in shuffles if "snapshot_date" not in keys]
     assert re.findall(r"(\w+)#", keys) == ["product_key", "period"]
+
+
+@pytest.fixture
+def large_report(monkeypatch):
+    """Treat any number of lines as many, with a few large masters among them."""
+    monkeypatch.setattr(actuals, "SMALL_REPORT_LINES", 0)
+    monkeypatch.setattr(master_tasks, "LARGE_MASTER_LINES", 50)
+
+
+@pytest.fixture
+def large_lookups(data, with_settings):
+    """Tables whose snapshots and products are too large to be broadcast."""
+    day, numbers = date(2024, 9, 10), range(3000)
+    names = [{"master_id": f"M{n}", "product_asin": f"A{n}"} for n in numbers]
+    data.add(PRODUCTS, *({"item_variation_id": n, **names[n]} for n in numbers))
+    for feed in FEEDS:
+        data.add(SNAPSHOTS, *names, feed=feed.name, snapshot_date=day)
+    sold = dict(order_purchased_on=day, order_referrer_grouping="Amazon")
+    data.add(SALES, *({"item_variation_id": n} for n in numbers), **sold)
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    return data
+
+
+def shuffled_columns(rows, capsys) -> list[str]:
+    """The columns that enter each shuffle of a plan."""
+    rows.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+
+def test_many_lines_are_not_shuffled_again_for_their_snapshots(large_lookups, large_report, capsys):
+    shuffles = shuffled_columns(build_report(large_lookups.tables, ReportSettings()), capsys)
+    assert sum("order_external_id" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("hot_period_lines", [3, actuals.HOT_PERIOD_LINES])
+def test_lines_dealt_by_master_give_the_same_rows(
+    awkward_data, request, monkeypatch, hot_period_lines
+):
+    by_product = awkward_data.query("sales_report_actuals")
+    request.getfixturevalue("large_report")
+    monkeypatch.setattr(actuals, "HOT_PERIOD_LINES", hot_period_lines)
+    assert_same_rows(awkward_data.query("sales_report_actuals"), by_product)
