@@ -136,17 +136,17 @@ def sales_rows(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> Dat
     cells = _totals(lines, snapshots, labels).withColumns(_averages())
     # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
     outlets = staged(lines.select("outlet_key", *dimensions.OUTLET).distinct(), "outlets")
-    cells = skew_join(cells, outlets, "outlet_key").select(*dimensions.CELL, *MEASURES)
-    return dimensions.label_cells(cells, labels)
+    rows = dimensions.with_derived_labels(skew_join(cells, outlets, "outlet_key"), "period")
+    return rows.select(*dimensions.DIMENSIONS, *MEASURES)
 
 
 def _totals(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
-    """The sums and distinct counts of every cell, worked out in the way that suits its size."""
+    """The labelled sums and distinct counts of every cell, in the way that suits its size."""
     line_count = lines.count()
 
     def gathered(rows: DataFrame) -> DataFrame:
         if line_count <= SMALL_REPORT_LINES:
-            return _totals_by_product(rows, snapshots, line_count)
+            return dimensions.with_labels(_totals_by_product(rows, snapshots, line_count), labels)
         return _totals_by_master(rows, snapshots, labels, line_count)
 
     if line_count >= HOT_PERIOD_LINES:
@@ -156,7 +156,8 @@ def _totals(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFr
                 skew_join(lines, hot, _MASTER_PERIOD, how, nulls_match=True)
                 for how in ("anti", "semi")
             )
-            return stack(gathered(usual), _spread_totals(crowded, snapshots))
+            spread = dimensions.with_labels(_spread_totals(crowded, snapshots), labels)
+            return stack(gathered(usual), spread)
     return gathered(lines)
 
 
@@ -178,7 +179,7 @@ def _totals_by_master(
     tasks = _task_count(lines.sparkSession, max(line_count, snapshots.count()))
     masters = MasterTasks(lines, labels, tasks)
     gathered = _weighted(masters.lines_with_snapshots(snapshots, SALES_DAY))
-    return _gathered_totals(gathered, (*_CELL, TASK))
+    return masters.with_labels(_gathered_totals(gathered, (*_CELL, TASK))).drop(TASK)
 
 
 def _gathered_totals(gathered: DataFrame, keys: Sequence[str]) -> DataFrame:

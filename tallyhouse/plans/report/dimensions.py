@@ -70,11 +70,15 @@ def product_labels(products: DataFrame, launches: DataFrame) -> DataFrame:
     return staged(with_launch_weeks(described, launches), "product-labels", compression="zstd")
 
 
+def with_labels(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``product_labels`` by ``product_key``; a cell without a product has none."""
+    return skew_join(cells, labels, "product_key", "left")
+
+
 def label_cells(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Turn cells into report rows: the 24 dimensions, followed by the cells' measures."""
     measures = [F.col(name) for name in cells.columns if name not in CELL]
-    rows = skew_join(cells, labels, "product_key", "left")
-    return with_derived_labels(rows, "period").select(*DIMENSIONS, *measures)
+    return with_derived_labels(with_labels(cells, labels), "period").select(*DIMENSIONS, *measures)
 
 
 def outside_sales(cells: DataFrame, data_source: str) -> DataFrame:

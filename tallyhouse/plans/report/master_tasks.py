@@ -52,6 +52,14 @@ class MasterTasks:
             lines = self._join(lines, placed.drop("period"), keys, method)
         return lines
 
+    def with_labels(self, cells: DataFrame) -> DataFrame:
+        """Add their product's labels to totals of the lines that are still in their tasks."""
+        undated = self._placed(self._labels.withColumn("period", F.lit(None).cast("date")))
+        once = undated.where(F.isnull("_large")).drop("period", "_large")
+        places = self._lines.where("_large").select("product_key", TASK).distinct()
+        copies = skew_join(self._labels, places, "product_key")
+        return self._join(cells, once.unionByName(copies), ["product_key"], "shuffle_hash")
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         rows = skew_join(rows, self._large, "master_id", "left", nulls_match=True)
         place = F.xxhash64("master_id", F.when(F.col("_large"), F.col("period")))

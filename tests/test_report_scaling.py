@@ -76,3 +76,10 @@ def test_lines_dealt_by_master_give_the_same_rows(
     request.getfixturevalue("large_report")
     monkeypatch.setattr(actuals, "HOT_PERIOD_LINES", hot_period_lines)
     assert_same_rows(awkward_data.query("sales_report_actuals"), by_product)
+
+
+def test_many_cells_are_not_shuffled_for_their_labels(large_lookups, large_report, capsys):
+    rows = large_lookups.query("sales_report_actuals")
+    assert not any("gross_revenue" in columns for columns in shuffled_columns(rows, capsys))
+    labels = [(row.master_id, row.product_asin) for row in rows.collect()]
+    assert sorted(labels) == sorted((f"M{n}", f"A{n}") for n in range(3000))
