@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.dates import period_start
-from tallyhouse.functions.numeric import sums
+from tallyhouse.functions.numeric import sums, total
 from tallyhouse.operators.distinct_counts import Distinct, first_occurrences, repeat_corrections
 from tallyhouse.operators.hot_keys import hot_keys
 from tallyhouse.operators.joins import fan_out_join, skew_join
@@ -122,27 +122,36 @@ def with_weight(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     return _weighted(_with_snapshots(lines, snapshots, summarised=True))
 
 
+def staged_lines(lines: DataFrame) -> DataFrame:
+    """Listed lines, classified and stored for ``sales_rows``, unless they already are."""
+    if "outlet_key" in lines.columns:
+        return lines
+    # A hash skips nulls, so it is also told where they are.
+    outlet = F.xxhash64(*dimensions.OUTLET, *map(F.isnull, dimensions.OUTLET))
+    lines = _classified(lines).drop(CHANNEL, STOREFRONT, "order_brand_name", "loaded_at")
+    return staged(lines.withColumn("outlet_key", outlet), "report-lines", **_COMPACT)
+
+
 def sales_rows(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
     """The report's sales rows, from listed lines and the ``product_labels`` of their products.
 
     The lines are joined and classified once. From then on a cell is three short keys, and every
     measure a plain sum, so the wide rows are shuffled only once to be totalled.
     """
-    # A hash skips nulls, so it is also told where they are.
-    outlet = F.xxhash64(*dimensions.OUTLET, *map(F.isnull, dimensions.OUTLET))
-    lines = _classified(lines).drop(CHANNEL, STOREFRONT, "order_brand_name", "loaded_at")
-    lines = staged(lines.withColumn("outlet_key", outlet), "report-lines", **_COMPACT)
-
-    cells = _totals(lines, snapshots, labels).withColumns(_averages())
+    lines = staged_lines(lines)
     # Only a lookup of known size is broadcast before the cells have been shuffled to meet it.
-    outlets = staged(lines.select("outlet_key", *dimensions.OUTLET).distinct(), "outlets")
-    rows = dimensions.with_derived_labels(skew_join(cells, outlets, "outlet_key"), "period")
-    return rows.select(*dimensions.DIMENSIONS, *MEASURES)
+    outlets = staged(lines.groupBy("outlet_key", *dimensions.OUTLET).count(), "outlets")
+    line_count = outlets.agg(total("count")).first()[0]
 
+    cells = _totals(lines, snapshots, labels, line_count).withColumns(_averages())
+    rows = skew_join(cells, outlets.drop("count"), "outlet_key")
+    return dimensions.with_derived_labels(rows, "period").select(*dimensions.DIMENSIONS, *MEASURES)
 
-def _totals(lines: DataFrame, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
+
+def _totals(
+    lines: DataFrame, snapshots: DataFrame, labels: DataFrame, line_count: int
+) -> DataFrame:
     """The labelled sums and distinct counts of every cell, in the way that suits its size."""
-    line_count = lines.count()
 
     def gathered(rows: DataFrame) -> DataFrame:
         if line_count <= SMALL_REPORT_LINES:

@@ -11,6 +11,7 @@ Only sales lines are followed. A product or snapshot must be there before the li
 after correcting one, or to use other settings, start a new folder.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -22,7 +23,13 @@ from tallyhouse.functions.dates import local_time, week_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import split_by_keys
 from tallyhouse.operators.unions import stack
-from tallyhouse.plans.report.actuals import SALES_DAY, listed_lines, reported_sales, sales_rows
+from tallyhouse.plans.report.actuals import (
+    SALES_DAY,
+    listed_lines,
+    reported_sales,
+    sales_rows,
+    staged_lines,
+)
 from tallyhouse.plans.report.channels import CHANNEL
 from tallyhouse.plans.report.dimensions import (
     LAUNCH_WEEKS,
@@ -30,9 +37,9 @@ from tallyhouse.plans.report.dimensions import (
     product_labels,
     with_keyed_products,
 )
-from tallyhouse.plans.report.products import earliest_launch, master_launches
+from tallyhouse.plans.report.products import earliest_launch, master_launches, with_product
 from tallyhouse.plans.report.settings import ReportSettings
-from tallyhouse.plans.report.snapshots import FEEDS
+from tallyhouse.plans.report.snapshots import INVENTORY, PRICING
 from tallyhouse.sources.files import child
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.stored import StoredTable
@@ -83,22 +90,23 @@ class SalesRefresh:
         """The listed lines of the ``touched`` masters' weeks. Other weeks are not even scanned."""
         weeks = touched.select(F.isnull("master_id"), _WEEK).distinct().collect()
 
-        def in_weeks(without_master: bool) -> DataFrame:
-            mondays = (date.fromisoformat(week) for kind, week in weeks if kind == without_master)
+        def in_weeks(labels: Iterable[str]) -> DataFrame:
+            mondays = map(date.fromisoformat, sorted(set(labels)))
             days = [f"DATE'{monday + timedelta(day)}'" for monday in mondays for day in range(7)]
-            return history.where(f"{SALES_DAY} IN ({', '.join(days or ['NULL'])})")
+            sales = history.where(f"{SALES_DAY} IN ({', '.join(days or ['NULL'])})")
+            return reported_sales(sales, self.settings).withColumn(_WEEK, week_label(SALES_DAY))
 
-        columns = ["item_variation_id", "master_id", "product_asin", "product_key"]
-        variations = skew_join(self._products.select(columns), touched, "master_id")
-        sold = reported_sales(in_weeks(False), self.settings).withColumn(
-            _WEEK, week_label(SALES_DAY)
-        )
-        # A few late lines can touch every week, but only a small part of each week's lines.
+        columns = ["master_id", "product_asin", "product_key"]
+        catalogue = self._products.select("item_variation_id", *columns)
+        named = skew_join(catalogue, touched, "master_id")
+        # Variations that the catalogue lacks are known only from the ids on the lines.
         variation_week = ["item_variation_id", _WEEK]
-        sold, _ = split_by_keys(sold, variations, variation_week)
-        # Variations that the catalogue lacks cannot be named in advance.
-        unnamed = self._listed(in_weeks(True)).where(F.isnull("master_id"))
-        return stack(skew_join(sold, variations, variation_week), unnamed)
+        seen = in_weeks(week for no_master, week in weeks if no_master).select(variation_week)
+        unnamed = with_product(seen.distinct(), catalogue, *columns).where(F.isnull("master_id"))
+        variations = staged(stack(named, unnamed), "touched-variations")
+        # A few late lines can touch every week, but only a small part of each week's lines.
+        sold, _ = split_by_keys(in_weeks(week for _, week in weeks), variations, variation_week)
+        return skew_join(sold, variations, variation_week, nulls_match=True).drop(_WEEK)
 
     @cached_property
     def _products(self) -> DataFrame:
@@ -123,23 +131,25 @@ class SalesRefresh:
             lines=lambda: self._lines_of_touched_weeks(load, history),
             moved=lambda: self._move_launches(load, since, label),
         )
-        lines, moved = effects["lines"], effects["moved"]
+        (touched, lines), moved = effects["lines"], effects["moved"]
 
         days = lines.withColumnRenamed(SALES_DAY, "snapshot_date")
-        snapshots = stack(*(feed.on_days(self.tables.snapshots, days) for feed in FEEDS))
-        rows = self._rows_of(lines, snapshots)
+        snapshots = INVENTORY.on_days(self.tables.snapshots, days, along_with=[PRICING])
+        # The totals read these several times, and would search all snapshots for them each time.
+        rows = self._rows_of(lines, staged(snapshots, "touched-snapshots"))
         # A master has no rows before the week in which it was thought to be launched.
         oldest = moved.agg(F.min("first_week")).first()[0]
         if oldest is None:
             return rows
-        stored = self.report.read().where(F.col(_WEEK) >= oldest).drop(*LAUNCH_WEEKS)
-        relabelled = skew_join(stored, moved.drop("first_week"), "master_id")
-        touched = lines.select(_MASTER_WEEK).distinct()
+        stored = self.report.read_matching(moved, "master_id").where(F.col(_WEEK) >= oldest)
+        relabelled = skew_join(stored.drop(*LAUNCH_WEEKS), moved.drop("first_week"), "master_id")
         return stack(rows, skew_join(relabelled, touched, _MASTER_WEEK, "anti"))
 
-    def _lines_of_touched_weeks(self, load: DataFrame, history: DataFrame) -> DataFrame:
-        touched = staged(self._listed(load).select(_MASTER_WEEK).distinct(), "touched-weeks")
-        return staged(self.lines_to_reread(touched, history), "lines")
+    def _lines_of_touched_weeks(self, load: DataFrame, history: DataFrame) -> tuple[DataFrame, ...]:
+        """The masters' weeks that a load touches, and all their lines."""
+        weeks = self._listed(load).select("master_id", week_label(SALES_DAY).alias(_WEEK))
+        touched = staged(weeks.distinct(), "touched-weeks")
+        return touched, staged_lines(self.lines_to_reread(touched, history))
 
     def _move_launches(self, load: DataFrame, since: datetime, label: str) -> DataFrame:
         """Store the launches after a load, and return the new weeks of those that it has moved."""
@@ -153,8 +163,7 @@ class SalesRefresh:
         return master_launches(sales, self.tables.products, self.settings.run_date)
 
     def _listed(self, sales: DataFrame) -> DataFrame:
-        lines = listed_lines(sales, self._products, self.settings)
-        return lines.withColumn(_WEEK, week_label(SALES_DAY))
+        return listed_lines(sales, self._products, self.settings)
 
     def _rows_of(self, lines: DataFrame, snapshots: DataFrame) -> DataFrame:
         return sales_rows(lines, snapshots, product_labels(self._products, self.launches.read()))

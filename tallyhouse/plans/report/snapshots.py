@@ -1,10 +1,12 @@
 """Daily stock and price snapshots. Days can be missing or delivered more than once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import split_by_keys
 
@@ -27,10 +29,21 @@ class Feed:
         named = (F.col("feed") == self.name) & F.col(self.product_column).isNotNull()
         return snapshots.where(named).select(*self.key, *self.readings)
 
-    def on_days(self, snapshots: DataFrame, days: DataFrame) -> DataFrame:
-        """This feed's snapshots, whole, for the products and dates that occur in ``days``."""
-        own, _ = split_by_keys(snapshots.where(F.col("feed") == self.name), days, self.key)
-        return skew_join(own, days.select(self.key).distinct(), self.key, "semi")
+    def on_days(
+        self, snapshots: DataFrame, days: DataFrame, along_with: Sequence["Feed"] = ()
+    ) -> DataFrame:
+        """This feed's snapshots, whole, for the products and dates that occur in ``days``.
+
+        The same scan also finds those of the feeds ``along_with`` it.
+        """
+        feeds, key = (self, *along_with), ["feed", "_product", "snapshot_date"]
+        product = first_match(
+            (F.col("feed") == feed.name, F.col(feed.product_column)) for feed in feeds
+        )
+        wanted = days.withColumn("feed", F.explode(F.lit([feed.name for feed in feeds])))
+        wanted = wanted.withColumn("_product", product).select(key)
+        own, _ = split_by_keys(snapshots.withColumn("_product", product), wanted, key)
+        return skew_join(own, wanted.distinct(), key, "semi").drop("_product")
 
     def daily_summary(self, snapshots: DataFrame) -> DataFrame:
         """Per product and day: the number of snapshots, and each reading's sum and count."""

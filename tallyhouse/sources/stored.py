@@ -1,7 +1,7 @@
 """Parquet result tables that can be replaced, appended to and upserted safely."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,22 @@ class StoredTable(VersionedFolder):
         versions = self.in_force(as_of)
         return self._open(versions) if versions else None
 
+    def read_matching(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in ``wanted``.
+
+        If it is one of the upserts' keys, all other rows are left out before versions are merged.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, wanted.select(key), key, "semi")
+
+        versions = self.in_force()
+        description = self._description(versions[-1]) if versions else {}
+        if key not in description.get("keys", ()):
+            return matching(self.read())
+        schema = StructType.fromJson(description["schema"])
+        return self._merge(versions, schema, description["keys"], matching)
+
     def appended(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
         return self._open(self.labelled(label)[:1])
@@ -162,14 +178,21 @@ class StoredTable(VersionedFolder):
         # Spark puts partition columns last.
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _merge(self, versions: list[Version], schema: StructType, keys: list[str]) -> DataFrame:
-        base, *upserts = (
+    def _merge(
+        self,
+        versions: list[Version],
+        schema: StructType,
+        keys: list[str],
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        parts = (
             self._scan([version], schema).withColumn("_version", F.lit(version.number))
             for version in versions
         )
+        base, *upserts = map(narrow, parts) if narrow else parts
         last_change = stack(*upserts).groupBy(*keys).agg(F.max("_version").alias("_changed"))
         untouched = []
-        if self.files.size(versions[0].path) >= LARGE_TABLE_BYTES:
+        if not narrow and self.files.size(versions[0].path) >= LARGE_TABLE_BYTES:
             base, *untouched = split_by_keys(base, stack(*upserts), keys)
         rows = skew_join(stack(base, *upserts), last_change, keys, "left", nulls_match=True)
         current = stack(rows.where(fails(F.col("_version") < F.col("_changed"))), *untouched)

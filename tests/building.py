@@ -1,5 +1,6 @@
 """Small input tables written by hand, and ways to look at results and to interrupt jobs."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -8,7 +9,8 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +71,34 @@ def only_row(result: DataFrame):
     return row
 
 
+@contextmanager
+def counted_scans() -> Iterator[Counter]:
+    """How often each folder, by name, occurs in the plans that are run inside."""
+    names = []
+
+    def noting(kind: type, action: str):
+        run = getattr(kind, action)
+
+        def note_and_run(target, *args, **options):
+            rows = target._df if kind is DataFrameWriter else target
+            leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    names.append(leaf.relation().location().rootPaths().head().getName())
+            return run(target, *args, **options)
+
+        return patch.object(kind, action, note_and_run)
+
+    scans = Counter()
+    with (
+        noting(DataFrameWriter, "parquet"),
+        noting(ClassicDataFrame, "collect"),
+        noting(ClassicDataFrame, "count"),
+    ):
+        yield scans
+    scans.update(name.removesuffix(".parquet") for name in names)
+
+
 @contextmanager
 def stopped_before_committing(table_name: str) -> Iterator[None]:
     """Stop the job inside once it has written a table's files but not yet put them in force."""

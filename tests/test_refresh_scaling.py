@@ -1,6 +1,7 @@
 """A few scattered changes must not send a whole history through a shuffle."""
 
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,8 +11,19 @@ from tallyhouse.plans.report import refresh
 from tallyhouse.plans.report.settings import ReportSettings
 from tallyhouse.sources import stored
 from tallyhouse.sources.literals import literal_rows
-from tallyhouse.sources.schemas import PRODUCTS, SALES
-from tests.building import rows_of
+from tallyhouse.sources.schemas import PRODUCTS, SALES, SNAPSHOTS
+from tests.building import counted_scans, rows_of
+from tests.comparing import assert_same_rows
+
+DAY = date(2024, 9, 10)
+LOADS = [datetime(2024, 9, day) for day in (16, 23, 30)]
+SALE = {
+    "order_purchased_on": DAY,
+    "order_referrer_grouping": "Amazon",
+    "item_revenue_net": 10.0,
+    "shipping_probability": 1.0,
+    "loaded_at": datetime(2024, 9, 11),
+}
 
 
 @pytest.fixture
@@ -28,6 +40,24 @@ def rows_joined(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def odd_loads(data):
+    """Three loads with null, unknown and repeated variations. The last one moves a launch."""
+    masters = [(1, "M"), (1, "M"), (2, None), (2, None), (3, "N"), (3, None), (None, "O")]
+    variations = ({"item_variation_id": n, "master_id": master} for n, master in masters)
+    data.add(PRODUCTS, *variations, product_asin="A")
+    price = {"feed": "pricing", "snapshot_date": DAY, "list_price": 7.0}
+    data.add(SNAPSHOTS, {}, {"product_asin": None}, {"feed": None}, **price, product_asin="A")
+    stock = {"feed": "inventory", "snapshot_date": DAY, "daily_total_quantity": 4.0}
+    data.add(SNAPSHOTS, *({"master_id": master} for master in ("M", "M", None)), **stock)
+    lines = [{"item_variation_id": n} for n in (1, 1, 2, 3, 98, None)]
+    data.add(SALES, *lines, {"item_variation_id": 1, "order_purchased_on": None}, **SALE)
+    data.add(SALES, {"item_variation_id": 99}, lines[0], **SALE | {"loaded_at": LOADS[0]})
+    old = {"item_variation_id": 1, "order_purchased_on": date(2023, 5, 2)}
+    data.add(SALES, old, lines[-1], **SALE | {"loaded_at": LOADS[1]})
+    return data
+
+
 def test_a_split_by_keys_loses_no_row_and_no_match(spark):
     rows = spark.range(9000).selectExpr("int(nullif(id % 3000, 0)) AS key")
     wanted = spark.range(0, 3000, 30).selectExpr("nullif(id, 0) AS key")
@@ -58,3 +88,41 @@ def test_a_late_line_does_not_join_the_other_lines_of_its_week(spark, data, out,
     reread = job.lines_to_reread(touched, data.tables.sales)
     assert rows_of(reread, "item_variation_id") == [(7,)] * 4
     assert rows_joined[-1] == 4
+
+
+def test_a_line_without_a_master_does_not_read_its_week_whole_twice(spark, odd_loads, out):
+    weeks = [("M", "2024-09-09"), (None, "2024-09-09")]
+    touched = literal_rows(spark, weeks, "master_id string, week_iso string")
+    job = refresh.SalesRefresh(odd_loads.tables, ReportSettings(), out)
+    reread = job.lines_to_reread(touched, odd_loads.tables.sales)
+    with counted_scans() as scans:
+        counts = rows_of(reread.groupBy("item_variation_id").count())
+    assert counts == [(None, 2), (1, 6), (2, 2), (3, 1), (98, 1), (99, 1)]
+    assert scans[SALES.name] == 1
+
+
+def test_a_load_reads_the_snapshots_and_the_stored_report_once(odd_loads, out, monkeypatch):
+    monkeypatch.setattr(stored, "LARGE_TABLE_BYTES", 0)
+    job = refresh.SalesRefresh(odd_loads.tables, ReportSettings(), out)
+    for until in LOADS[:2]:
+        job.apply_load(until)
+    with counted_scans() as scans:
+        job.apply_load(LOADS[2])
+    assert_same_rows(job.report.read(), odd_loads.query("sales_report_actuals"))
+    assert scans[SNAPSHOTS.name] == 1
+    assert scans[Path(job.report.in_force()[0].path).name] == 1
+    assert len([name for name in scans if "lines-" in name]) == 1
+
+
+def test_matching_rows_are_current_whichever_column_they_are_matched_by(spark, out):
+    def pairs(*rows):
+        return literal_rows(spark, rows, "key int, value int")
+
+    table, wanted = stored.StoredTable(spark, out), pairs((1, 0), (1, 0), (2, 0), (None, 0))
+    table.replace(pairs((None, 0), (1, 0), (2, 0), (3, 0)))
+    assert rows_of(table.read_matching(wanted, "key")) == [(1, 0), (2, 0)]
+    changes = pairs((1, 5), (2, 6))
+    table.upsert(changes, ["key"], delete_where=changes.value == 6)
+    assert rows_of(table.read_matching(wanted, "key")) == [(1, 5)]
+    assert rows_of(table.read_matching(wanted, "value")) == [(None, 0), (3, 0)]
+    assert rows_of(table.read_matching(pairs(), "key")) == []
