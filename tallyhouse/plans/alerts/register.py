alert_register: work out all run dates of an analysis in one plan

Symptom: Each of the four analyses ran once per run date, so nine weekly runs read the sales, snapshots, supplier settings and stored shipping lines nine times over.
Evidence: On 2.0 million sales lines and 750,000 order lines the register read 43,756,841 rows in 187 scans and 334 stages and shuffled 402 MB; 18.1 million of the rows were for the stock alert alone.
Fix: The run is now one more key of each analysis, so its run dates share every scan and shuffle, and repeated alerts are removed once at the end. Each analysis still runs alone for a single date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1680 -> 1130 s, shuffle 4.46 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.93 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5306 -> 4430 s, shuffle 28.23 -> 25.50 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 11.83 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1515 -> 1142 s, shuffle 4.26 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.93 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.runs import RUN, of_run
 from tallyhouse.operators.unions import stack
 from tallyhouse.plans.fulfillment.orders import LookBack
 from tallyhouse.plans.fulfillment.report import source_performance_as_known
@@ -32,33 +33,26 @@ _BROADCAST_BYTES = 1 << 20
 def alerts_on(tables: Warehouse, *run_dates: date) -> DataFrame:
     """Each ``alert`` of each run with its one subject. Shipments packed later are unknown to a run.
 
-    The runs share their passes over the orders. A plan holds all its broadcast lookups in memory
-    until it ends, so one analysis of one run is finished at a time and only its subjects are kept.
+    Each analysis works out all runs in one plan. A plan holds all its broadcast lookups in memory
+    until it ends, so one analysis is finished at a time and only its subjects are kept.
     """
     look_backs = [LookBack.before(day) for day in run_dates]
     with broadcasts_up_to(tables.spark, _BROADCAST_BYTES):
-        low_stock = (
-            running_low(tables.sales, tables.products, tables.snapshots, day) for day in run_dates
-        )
-        slow = map(slow_variants, source_performance_as_known(tables, look_backs))
-        outliers = (
-            large_changes(recommended, tables.supplier_settings)
-            for recommended in recommend_as_known(tables, run_dates)
-        )
+        low_stock = running_low(tables.sales, tables.products, tables.snapshots, run_dates)
+        slow = slow_variants(source_performance_as_known(tables, look_backs).rows)
+        recommended = recommend_as_known(tables, run_dates).rows
+        outliers = large_changes(recommended, tables.supplier_settings)
         analyses = {
             "restock": ("master_id", low_stock),
-            "vendor_degradation": (VENDOR, slowing_vendors_as_known(tables, look_backs)),
+            "vendor_degradation": (VENDOR, slowing_vendors_as_known(tables, look_backs).rows),
             "slow_performer": ("variant_id", slow),
             "lead_time_outlier": ("variant_id", outliers),
         }
         raised = [
-            staged(rows.select(subject).distinct(), "alerts").withColumns(
-                {"alert": F.lit(name), "run_date": F.lit(day)}
-            )
-            for name, (subject, runs) in analyses.items()
-            for day, rows in zip(run_dates, runs)
+            staged(rows.select(RUN, subject), "alerts").withColumn("alert", F.lit(name))
+            for name, (subject, rows) in analyses.items()
         ]
-    return stack(*raised).select(*ALERT, "run_date")
+    return stack(*raised).select(*ALERT, of_run(run_dates).alias("run_date")).distinct()
 
 
 def alert_periods(raised: DataFrame) -> DataFrame:

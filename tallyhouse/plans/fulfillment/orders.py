@@ -13,6 +13,7 @@ from tallyhouse.functions.numeric import or_zero
 from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.ordered import with_rank
 from tallyhouse.operators.pruning import with_key_in
+from tallyhouse.operators.runs import RUN, Runs
 from tallyhouse.plans import DEFAULT_RUN_TIME
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
@@ -93,7 +94,7 @@ def recent_ship_days(tables: Warehouse, look_back: LookBack) -> DataFrame:
     return _ship_days(*_lines_shipped(tables, look_back.start, look_back.run_time))
 
 
-def ship_days_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> list[DataFrame]:
+def ship_days_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> Runs:
     """Per look-back, the days to ship by what was packed before its run, from one shared pass.
 
     Each result covers the lines with any shipment in the whole span of the look-backs.
@@ -107,7 +108,8 @@ def ship_days_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> lis
     shipped = shipments.groupBy("ordr_item_id").agg(*named(known))
     lines = purchased_lines(order_lines, purchases).join(shipped, "ordr_item_id", "left")
     lines = staged(lines, "first-shipments")
-    return [_with_days(lines.withColumn("shipped_at", F.col(name)).drop(*known)) for name in known]
+    per_run = lines.select("*", F.posexplode(F.array(*known)).alias(RUN, "shipped_at"))
+    return Runs(_with_days(per_run.drop(*known)), len(look_backs))
 
 
 def _lines_shipped(tables: Warehouse, first: datetime, last: datetime) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import local_time, second_number, workday_number
 from tallyhouse.functions.numeric import total, whole_mean
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import with_key_in
+from tallyhouse.operators.runs import Runs, in_runs, run_key
 from tallyhouse.operators.set_unions import count_united
 from tallyhouse.plans.fulfillment.orders import WAREHOUSE_SUPPLIER, LookBack, fulfilled
 from tallyhouse.sources.scratch import staged
@@ -55,16 +56,12 @@ def source_performance(tables: Warehouse, look_back: LookBack) -> DataFrame:
     return _by_source(_shipped(*_recent_orders(tables, look_back)), tables.variants)
 
 
-def source_performance_as_known(
-    tables: Warehouse, look_backs: Sequence[LookBack]
-) -> list[DataFrame]:
+def source_performance_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> Runs:
     """``source_performance`` per look-back, by what was packed before its run, from one pass."""
     earliest = min(look_backs, key=lambda look_back: look_back.start)
     shipped = staged(_shipped(*_recent_orders(tables, earliest)), "shipped-lines")
-    return [
-        _by_source(shipped.where(_sold_since(span) & span.knows_shipment()), tables.variants)
-        for span in look_backs
-    ]
+    known = in_runs(shipped, [_sold_since(span) & span.knows_shipment() for span in look_backs])
+    return Runs(_by_source(known, tables.variants), len(look_backs))
 
 
 def build_report(tables: Warehouse, look_back: LookBack) -> DataFrame:
@@ -128,7 +125,8 @@ def _shipped(lines: DataFrame, shipments: DataFrame, purchase_times: DataFrame)
 
 def _by_source(shipped: DataFrame, variants: DataFrame) -> DataFrame:
     workday, dated = F.col("ship_workday"), F.col("dated_purchases")
-    by_vendor = shipped.groupBy("variant_id", "fulfillment_vendor_id").agg(
+    variant = [*run_key(shipped), "variant_id"]
+    by_vendor = shipped.groupBy(*variant, "fulfillment_vendor_id").agg(
         F.sum("purchases").alias("pairs"),
         F.sum(F.when(workday.isNotNull(), dated)).alias("dated_pairs"),
         F.sum(workday * dated - F.col("purchase_workdays")).alias("days"),
@@ -140,7 +138,7 @@ def _by_source(shipped: DataFrame, variants: DataFrame) -> DataFrame:
 
     return (
         with_maker(by_vendor, variants)
-        .groupBy("variant_id")
+        .groupBy(variant)
         .agg(
             *(of(source, "pairs").alias(source.count_column) for source in SOURCES),
             *(

@@ -11,6 +11,7 @@ from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import with_rank
 from tallyhouse.operators.picking import last_by
+from tallyhouse.operators.runs import run_key
 from tallyhouse.plans.fulfillment.orders import SLOW_AFTER_DAYS, LookBack
 from tallyhouse.plans.fulfillment.report import SOURCES, source_conditions, with_maker
 from tallyhouse.sources.scratch import checkpointed
@@ -49,7 +50,7 @@ def _observed_sources() -> Column:
 
 def slow_variants(performance: DataFrame, slow_after_days: int = SLOW_AFTER_DAYS) -> DataFrame:
     """Each variant and source whose mean is slow."""
-    sources = performance.select("variant_id", F.inline(_observed_sources()))
+    sources = performance.select(*run_key(performance), "variant_id", F.inline(_observed_sources()))
     return sources.where(F.col("avg_days") > slow_after_days)
 
 

@@ -1,7 +1,6 @@
 """Speed and reliability of the vendors that ship, from the days that each order line took."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of, month_label
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import with_rank
+from tallyhouse.operators.runs import RUN, Runs, of_run
 from tallyhouse.plans.fulfillment.orders import (
     SLOW_AFTER_DAYS,
     LookBack,
@@ -48,29 +48,31 @@ def monthly_scorecard(ship_days: DataFrame, slow_after_days: int = SLOW_AFTER_DA
 
 def slowing_vendors(tables: Warehouse, look_back: LookBack) -> DataFrame:
     """Vendors whose mean days in the look-back exceed those of the equally long time before."""
-    return _slowing(recent_ship_days(tables, _doubled(look_back)), look_back)
+    ship_days = recent_ship_days(tables, _doubled(look_back))
+    return _slowing(ship_days.withColumn(RUN, F.lit(0)), [look_back]).drop(RUN)
 
 
-def slowing_vendors_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> list[DataFrame]:
+def slowing_vendors_as_known(tables: Warehouse, look_backs: Sequence[LookBack]) -> Runs:
     """``slowing_vendors`` per look-back, by what was packed before its run, from one pass."""
     ship_days = ship_days_as_known(tables, [_doubled(look_back) for look_back in look_backs])
-    return list(map(_slowing, ship_days, look_backs))
+    return Runs(_slowing(ship_days.rows, look_backs), len(look_backs))
 
 
 def _doubled(look_back: LookBack) -> LookBack:
     return LookBack(look_back.run_time, 2 * look_back.days)
 
 
-def _slowing(ship_days: DataFrame, look_back: LookBack) -> DataFrame:
+def _slowing(ship_days: DataFrame, look_backs: Sequence[LookBack]) -> DataFrame:
     days, shipped_on = F.col("business_days"), day_of("shipped_at")
-    middle = look_back.start.date()
-    first, end = middle - timedelta(days=look_back.days), look_back.run_time.date()
+    first = of_run(_doubled(span).start.date() for span in look_backs)
+    middle = of_run(span.start.date() for span in look_backs)
+    end = of_run(span.run_time.date() for span in look_backs)
     is_recent = shipped_on >= middle
     periods = {"earlier": F.when(~is_recent, days), "recent": F.when(is_recent, days)}
     return (
         _measured(ship_days)
         .where((shipped_on >= first) & (shipped_on < end))
-        .groupBy(VENDOR)
+        .groupBy(RUN, VENDOR)
         .agg(
             *(F.count(values).alias(f"{name}_lines") for name, values in periods.items()),
             *(F.avg(values).alias(f"{name}_avg_days") for name, values in periods.items()),

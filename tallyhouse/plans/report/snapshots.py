@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import first_match
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.pruning import split_by_keys
+from tallyhouse.operators.runs import RUN, run_key
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,11 @@ PRICING = Feed("pricing", "product_asin", ("list_price", "list_price_d2c"))
 FEEDS = (INVENTORY, PRICING)
 
 
-def latest_stock(snapshots: DataFrame) -> DataFrame:
+def latest_stock(snapshots: DataFrame, run_dates: Sequence[date] = ()) -> DataFrame:
     """Each master's last known stock; of several readings on that day, the lowest.
 
-    A single aggregation, so it also runs on a stream, whatever the order of arrival.
+    A single aggregation, so it also runs on a stream, whatever the order of arrival. With
+    ``run_dates``, each ``RUN`` gets the last stock from before its date.
     """
     quantity = F.col("daily_total_quantity")
     newest_first = F.struct(
@@ -74,10 +77,14 @@ def latest_stock(snapshots: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("stock_date"),
         quantity.alias("stock"),
     )
-    return (
-        INVENTORY.rows(snapshots)
-        .where(quantity.isNotNull())
-        .groupBy("master_id")
-        .agg(F.min(newest_first).alias("reading"))
-        .select("master_id", "reading.stock_date", "reading.stock")
-    )
+    masters = INVENTORY.rows(snapshots).where(quantity.isNotNull()).groupBy("master_id")
+    if run_dates:
+        known = (F.min(F.when(F.col("snapshot_date") < day, newest_first)) for day in run_dates)
+        latest = (
+            masters.agg(F.array(*known).alias("readings"))
+            .select("master_id", F.posexplode("readings").alias(RUN, "reading"))
+            .where(F.isnotnull("reading"))
+        )
+    else:
+        latest = masters.agg(F.min(newest_first).alias("reading"))
+    return latest.select(*run_key(latest), "master_id", "reading.stock_date", "reading.stock")

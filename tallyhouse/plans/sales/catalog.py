@@ -1,12 +1,14 @@
 """The catalogue seen through sales and snapshots: what sells, what runs out, what it costs."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numeric import or_zero
 from tallyhouse.functions.rules import fails
+from tallyhouse.operators.runs import in_runs, run_key
 from tallyhouse.plans.report.actuals import SALES_DAY
 from tallyhouse.plans.report.products import with_product
 from tallyhouse.plans.report.snapshots import PRICING, latest_stock
@@ -40,19 +42,32 @@ def sales_coverage(sales: DataFrame, products: DataFrame, run_date: date) -> Dat
 
 
 def running_low(
-    sales: DataFrame, products: DataFrame, snapshots: DataFrame, run_date: date
+    sales: DataFrame, products: DataFrame, snapshots: DataFrame, run_date: date | Sequence[date]
 ) -> DataFrame:
-    """Masters whose latest stock is less than what they sold in the last four weeks."""
-    day, units = F.col(SALES_DAY), F.col("units_28d")
-    recent = sales.where((day >= run_date - timedelta(weeks=COVER_WEEKS)) & (day < run_date))
+    """Masters whose latest stock is less than what they sold in the last four weeks.
+
+    A list of run dates shares one scan of each table, and the rows then carry their ``RUN``.
+    """
+    day, stock_day, units = F.col(SALES_DAY), F.col("snapshot_date"), F.col("units_28d")
+
+    def is_recent(end: date) -> Column:
+        return (day >= end - timedelta(weeks=COVER_WEEKS)) & (day < end)
+
+    if isinstance(run_date, date):
+        recent = sales.where(is_recent(run_date))
+        stock = latest_stock(snapshots.where(stock_day < run_date))
+    else:
+        recent = in_runs(sales, [is_recent(end) for end in run_date])
+        stock = latest_stock(snapshots.where(stock_day < max(run_date)), run_date)
+    run = run_key(recent)
+    sold = recent.groupBy(*run, "item_variation_id").agg(items_sold())
     demand = (
-        with_product(recent.groupBy("item_variation_id").agg(items_sold()), products, "master_id")
-        .groupBy("master_id")
+        with_product(sold, products, "master_id")
+        .groupBy("master_id", *run)
         .agg(F.sum("items_sold").alias("units_28d"))
     )
     return (
-        latest_stock(snapshots.where(F.col("snapshot_date") < run_date))
-        .join(demand, "master_id")
+        stock.join(demand, ["master_id", *run])
         .where((units > 0) & (units > F.col("stock")))
         .withColumn("weeks_of_cover", COVER_WEEKS * F.col("stock") / units)
     )

@@ -5,14 +5,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse.plans.alerts.register import AlertRegister
+from tallyhouse.catalog import QUERIES
+from tallyhouse.operators.runs import Runs
+from tallyhouse.plans.alerts.register import AlertRegister, alerts_on
 from tallyhouse.plans.fulfillment.orders import LookBack
 from tallyhouse.plans.fulfillment.report import source_performance, source_performance_as_known
 from tallyhouse.plans.fulfillment.vendors import slowing_vendors, slowing_vendors_as_known
 from tallyhouse.plans.lead_time.policy import LeadTimePolicy
 from tallyhouse.plans.lead_time.recommendations import recommend, recommend_as_known
+from tallyhouse.plans.sales.catalog import running_low
 from tallyhouse.session import broadcasts_up_to
-from tallyhouse.sources.schemas import ORDER_LINES, SHIPMENTS
+from tallyhouse.sources.schemas import ORDER_LINES, PRODUCTS, SALES, SHIPMENTS, SNAPSHOTS
+from tests.building import counted_scans, rows_of
 from tests.comparing import assert_same_rows
 
 RUNS = [date(2024, 9, 17), date(2024, 10, 1)]
@@ -52,6 +56,46 @@ def test_shared_passes_give_what_each_run_gives_alone(awkward_data):
         assert_same_rows(lead_times, recommend(known, LeadTimePolicy.on(day)))
 
 
+def test_more_runs_take_no_more_scans_and_raise_what_the_analyses_find(spark, awkward_data):
+    tables, day = awkward_data.tables, RUNS[0]
+    with counted_scans() as scans_of_one:
+        alone = alerts_on(tables, day)
+    with counted_scans() as scans_of_three:
+        together = alerts_on(tables, RUNS[1], day, date(2024, 8, 6))
+    assert scans_of_three.total() <= scans_of_one.total()
+    assert scans_of_three[SALES.name] == scans_of_three[SNAPSHOTS.name] == 1
+    assert_same_rows(together.where(together.run_date == day), alone)
+
+    known = tables.shipments.where(LookBack.before(day).knows_shipment())
+    for alert in ("slow_performer", "lead_time_outlier"):
+        found = QUERIES[f"{alert}s"](spark, tables.replacing(shipments=known), day)
+        subjects = rows_of(found.select("variant_id").distinct())
+        assert rows_of(alone.where(alone.alert == alert), "variant_id") == subjects
+
+
+def test_each_run_takes_its_own_last_stock_and_four_weeks_of_sales(data):
+    masters = [(1, "M"), (1, "M"), (2, None)]
+    data.add(PRODUCTS, *({"item_variation_id": n, "master_id": master} for n, master in masters))
+    sale = {"item_quantity_4er": 5, "shipping_probability": 1.0}
+    for sold_on in (date(2024, 8, 20), date(2024, 9, 17), date(2024, 9, 17), None):
+        variations = ({"item_variation_id": n} for n in (1, 2, 99, None))
+        data.add(SALES, *variations, order_purchased_on=sold_on, **sale)
+    old, new = date(2024, 1, 5), date(2024, 9, 17)
+    readings = [(old, 3.0), (new, 8.0), (new, 6.0), (date(2024, 9, 20), None), (None, 0.0)]
+    for master in ("M", None):
+        rows = ({"snapshot_date": day, "daily_total_quantity": stock} for day, stock in readings)
+        data.add(SNAPSHOTS, *rows, feed="inventory", master_id=master)
+
+    tables, days = data.tables, [date(2024, 10, 1), date(2024, 8, 20), new, date(2024, 9, 3)]
+    low = Runs(running_low(tables.sales, tables.products, tables.snapshots, days), len(days))
+    assert [rows_of(run, "master_id", "stock_date", "stock", "units_28d") for run in low] == [
+        [("M", new, 6.0, 20.0)],
+        [],
+        [("M", old, 3.0, 10.0)],
+        [("M", old, 3.0, 10.0)],
+    ]
+
+
 @pytest.mark.parametrize("limit, lowered", [("10MB", "2048"), ("1k", "1k"), ("-1", "-1")])
 def test_the_broadcast_limit_is_only_lowered_and_comes_back(spark, with_settings, limit, lowered):
     with_settings({LIMIT: limit})
