@@ -35,7 +35,8 @@ def build_extract(star: Star, first: datetime, last: datetime) -> DataFrame:
         lookups[key] = attributes.toDF(*names)
         taken.update(map(str.lower, names))
     dates = lookups.pop("date_key")
-    return skew_join(double_lookup(lines, lookups), dates, "date_key", "left")
+    lines = double_lookup(lines, lookups, sized_like=[star.customers, star.products])
+    return skew_join(lines, dates, "date_key", "left")
 
 
 def publish_extract(

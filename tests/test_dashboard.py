@@ -13,7 +13,7 @@ from tallyhouse.plans.dashboard.extract import build_extract, publish_extract
 from tallyhouse.plans.dashboard.forecast import sales_against_forecast
 from tallyhouse.plans.dashboard.star import STAR_TABLES, Star
 from tallyhouse.sources.schemas import SchemaError, declare
-from tests.building import DataFolder, rows_of, stopped_before_committing
+from tests.building import DataFolder, counted_scans, rows_of, stopped_before_committing
 
 FIRST, LAST = datetime(2024, 1, 1), datetime(2024, 12, 31)
 
@@ -62,6 +62,31 @@ def test_large_dimensions_meet_the_fact_in_one_shuffle(spark, star, monkeypatch,
     assert rows_of(extract) == expected
 
 
+@pytest.mark.parametrize("small_rows, product_scans", [(1, 2), (2, 1)])
+def test_dimensions_are_flattened_once_per_run(star, out, monkeypatch, small_rows, product_scans):
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_ROWS", small_rows)
+    with counted_scans() as scans:
+        publish_extract(star, FIRST, LAST, out)
+    roles = ("geographies", "subcategories", "categories", "products")
+    assert [scans[STAR_TABLES[role].name] for role in roles] == [1, 1, 1, product_scans]
+
+
+@pytest.mark.parametrize("small_rows", [1, 2])
+def test_repeated_and_empty_dimensions_give_the_same_under_either_plan(
+    spark, star, monkeypatch, small_rows
+):
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_ROWS", small_rows)
+    many = replace(star, sales=star.sales.crossJoin(spark.range(100)))
+
+    def cities(**dimensions):
+        extract = build_extract(replace(many, **dimensions), FIRST, LAST)
+        return rows_of(extract.groupBy("city").count())
+
+    twice = star.geographies.union(star.geographies)
+    assert cities(geographies=twice) == [(None, 200), ("Lyon", 200)]
+    assert cities(customers=star.customers.limit(0)) == [(None, 300)]
+
+
 def test_a_rerun_replaces_the_extract(star, out):
     publish_extract(star, FIRST, LAST, out)
     assert rows_of(publish_extract(star, FIRST, FIRST, out).read(), "order_key") == [(1,)]
